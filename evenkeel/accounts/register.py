@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions import all_matches, first_match, named
-from evenkeel.functions.numbers import is_finite
+from evenkeel.functions.numbers import finite_or_null
 
 # The broker's product codes, which follow the hyphen of an account number.
 PRODUCT_CODES = {"general": "01", "pension_savings": "22", "irp": "29"}
@@ -71,7 +71,7 @@ def resolve_policies(accounts: DataFrame, defaults: Policy = DEFAULT_POLICY) ->
                 is_valid="violations = ''",
             ),
         )
-        .withColumn(ratio, F.expr(f"IF({is_finite(ratio)}, {ratio}, NULL)"))
+        .withColumn(ratio, F.expr(finite_or_null(ratio)))
     )
 
 

@@ -17,18 +17,21 @@ def integer_or_zero(text: str) -> str:
 
 def decimal_text(text: str) -> str:
     """``text`` as a double if it is a plain, finite decimal number, else null."""
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"IF({text} RLIKE r'{DECIMAL_PATTERN}' AND {is_finite(value)}, {value}, NULL)"
+    return finite_or_null(f"double(IF({text} RLIKE r'{DECIMAL_PATTERN}', {text}, NULL))")
 
 
-def is_finite(value: str) -> str:
-    """False for both infinities and for NaN, which Spark orders above infinity."""
-    return f"(abs({value}) < double('inf'))"
+def finite_or_null(value: str) -> str:
+    """``value``, or null where it is NaN or infinite.
+
+    Modulo infinity, a finite number stays as it is and any other becomes NaN. Unlike a
+    comparison, this evaluates ``value`` only once.
+    """
+    return f"nanvl(mod({value}, double('inf')), NULL)"
 
 
 def finite_or_zero(value: str) -> str:
     """``value``, or 0 where it is null or not finite."""
-    return f"IF({is_finite(value)}, {value}, 0D)"
+    return f"coalesce({finite_or_null(value)}, 0)"
 
 
 def whole_part(value: str) -> str:

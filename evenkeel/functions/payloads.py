@@ -5,6 +5,8 @@ _BARE_NUMBER = (
     r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
 )
+# A quick test that spares most payloads the pattern above.
+_MAY_HAVE_BARE_NUMBER = r":\s*+[-0-9]"
 _END_MARK = "end of payload"
 
 MEMBERS = "MAP<STRING, VARIANT>"
@@ -17,7 +19,8 @@ def json_object(text: str) -> str:
     ``42.0`` into the integer 42. The parser also ignores whatever follows the first value,
     so the text is read as the head of a list whose only other element must be an end mark.
     """
-    quoted = f"""regexp_replace({text}, r'{_BARE_NUMBER}', '$1"$2"')"""
+    quoted = f"""IF({text} RLIKE r'{_MAY_HAVE_BARE_NUMBER}',
+                    regexp_replace({text}, r'{_BARE_NUMBER}', '$1"$2"'), {text})"""
     framed = f"""try_parse_json(concat('[', {quoted}, ',{{"{_END_MARK}":0}}]'))"""
     is_whole = f"size(pair) = 2 AND map_contains_key(get(pair, 1), '{_END_MARK}')"
     return (

@@ -32,12 +32,12 @@ class ActionPlans:
             newest=["bigint(requested_at_micros)", "bigint(request_id)"],
         )
 
-    def publish(self, worksheets: DataFrame) -> None:
+    def publish(self, worksheets: DataFrame, plan_url: str | None = None) -> None:
         """Replace the plans of the accounts with a ready worksheet, and notify their owners."""
         plan = checkpoint(newest_plans(worksheets))
         cells = {name: f"coalesce(string({value}), '')" for name, value in CELLS.items()}
         self.table.merge(plan.select(*named(**cells)))
-        self.workspace.post("plan_notices", manual_plan_messages(plan), ["request_id"])
+        self.workspace.post("plan_notices", manual_plan_messages(plan, plan_url), ["request_id"])
 
     def read(self) -> DataFrame:
         """The published lines, as text."""

@@ -23,13 +23,15 @@ from evenkeel.sources.workspace import Workspace
 
 @dataclass(frozen=True)
 class RunOptions:
-    """Which accounts to handle (by default all), and whether to ignore calendar and gate."""
+    """Which accounts to handle (by default all), under which rules, and what messages link to."""
 
     account_ids: Sequence[int] = ()
     account_type: str | None = None
     force: bool = False
     policy: Policy = DEFAULT_POLICY
     rule: GateRule = DEFAULT_RULE
+    log_url: str | None = None
+    plan_url: str | None = None
 
     def selected_requests(self, landing: Landing) -> DataFrame | None:
         """The landed requests as these options alter them, or None if they alter nothing."""
@@ -90,11 +92,12 @@ class RebalanceRun:
         self.log.mark_completed(self._requests("completed"))
 
     def publish_plans(self) -> None:
-        ActionPlans(self.workspace).publish(self._of(self.rebalancer.worksheets, "planned"))
+        planned = self._of(self.rebalancer.worksheets, "planned")
+        ActionPlans(self.workspace).publish(planned, self.options.plan_url)
 
     def post_reports(self) -> None:
         lines = self.rebalancer.with_totals(self._of(self.results, "completed", "tested"))
-        self.workspace.post("run_reports", run_messages(lines), ["request_id"])
+        self.workspace.post("run_reports", run_messages(lines, self.options.log_url), ["request_id"])
 
     @cached_property
     def results(self) -> DataFrame:

@@ -91,7 +91,9 @@ def scan(
     )
     across_blocks = {n: c.over(n, key, ["_block"]) for n, c in columns.items()}
     within_block = {n: c.over(n, [*key, "_block"], order) for n, c in columns.items()}
-    carried = summaries.select(*key, "_block", "_carried", *named(**across_blocks))
+    carried = summaries.select(*key, "_block", "_carried", *named(**across_blocks)).where(
+        " OR ".join(f"{name} IS NOT NULL" for name in columns)
+    )
     return (
         tagged.unionByName(carried, allowMissingColumns=True)
         .select(*rows.columns, "_carried", *named(**within_block))

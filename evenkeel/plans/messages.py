@@ -12,8 +12,9 @@ RUN_TITLE = "[{account_type}] 리밸런싱 완료"
 RUN_HEADER = (
     "*[{account_type}] 리밸런싱 완료* · {time} KST\n"
     "전 총자산: *{before_total}원* (현금 {cash_before})\n"
-    "후 총자산: *{after_total}원* (현금 {cash_after})\n"
+    "후 총자산: *{after_total}원* (현금 {cash_after})"
 )
+RUN_LINK = "<{url}|trade_log 보기 →>"
 RUN_TICKER = (
     "• *{display_name}* ({ticker})\n"
     "  목표 {target_pct}%\n"
@@ -28,6 +29,9 @@ PLAN_COUNTS = "총 {total}건\n🟢 매수 {buys}건 · 🔴 매도 {sells}건"
 PLAN_DIVIDER = "━━━━━━━━━━━━━━"
 PLAN_SIDES = {"sell": "🔴 SELL", "buy": "🟢 BUY"}
 PLAN_ACTION = "[{ticker}] {display_name}\n{quantity}주\n{current_pct}% → {target_pct}% ({delta_pct}%)"
+PLAN_LINK = "<{url}|IRP_action_plan 시트 보기 →>"
+
+_ADDRESS = ("request_id", "account_id", "account_type", "requested_at")
 
 
 def _texts_in_order(condition: str, order: str, text: str) -> str:
@@ -35,8 +39,15 @@ def _texts_in_order(condition: str, order: str, text: str) -> str:
     return f"sort_array(collect_list(IF({condition}, struct({order}, {text} AS text), NULL))).text"
 
 
-def run_messages(lines: DataFrame) -> DataFrame:
-    """One report per request among lines ``with_run_totals`` whose closing cash is known."""
+def _link(wording: str, url: str | None) -> str:
+    return "NULL" if url is None else fill(wording, url=fill(url))
+
+
+def run_messages(lines: DataFrame, log_url: str | None = None) -> DataFrame:
+    """One report per request among lines ``with_run_totals`` whose closing cash is known.
+
+    ``log_url`` adds a link, and may hold ``{account_id}``, ``{account_type}`` or ``{request_id}``.
+    """
     amounts = ("before_total", "cash_before", "after_total", "cash_after")
     header = fill(RUN_HEADER, time=kst_text("requested_at"), **{name: amount(name) for name in amounts})
     block = fill(
@@ -44,17 +55,21 @@ def run_messages(lines: DataFrame) -> DataFrame:
         **{name: fixed(name) for name in ("target_pct", "before_pct", "after_pct")},
         **{name: signed(name, minus=GAP_MINUS) for name in ("before_gap", "after_gap")},
     )
+    message = rf"concat_ws('\n', {header}, {_link(RUN_LINK, log_url)}, '', blocks)"
     return (
         with_shares(lines.where("after_total IS NOT NULL"))
         .select("*", *named(block=block))
-        .groupBy("request_id", "account_type", "requested_at", *amounts)
+        .groupBy(*_ADDRESS, *amounts)
         .agg(*named(blocks=_texts_in_order(IS_STOCK, "ticker", "block")))
-        .select("request_id", *named(title=fill(RUN_TITLE), message=rf"concat_ws('\n', {header}, blocks)"))
+        .select("request_id", *named(title=fill(RUN_TITLE), message=message))
     )
 
 
-def manual_plan_messages(plan: DataFrame) -> DataFrame:
-    """One notice per request in ``plan``: its sells and buys, or that nothing changes."""
+def manual_plan_messages(plan: DataFrame, plan_url: str | None = None) -> DataFrame:
+    """One notice per request in ``plan``: its sells and buys, or that nothing changes.
+
+    ``plan_url`` adds a link, with the same placeholders as in ``run_messages``.
+    """
     action = fill(
         PLAN_ACTION,
         quantity="concat(IF(signed_quantity < 0, '', '+'), signed_quantity)",
@@ -70,10 +85,11 @@ def manual_plan_messages(plan: DataFrame) -> DataFrame:
     for side, title in PLAN_SIDES.items():
         heading = fill(f"{PLAN_DIVIDER}\n{title}\n{PLAN_DIVIDER}")
         paragraphs += [f"IF({side}s > 0, {heading}, NULL)", f"{side}_actions"]
+    paragraphs.append(_link(PLAN_LINK, plan_url))
     return (
         with_manual_actions(plan)
         .select("*", *named(action=action))
-        .groupBy("request_id", "account_type", "requested_at")
+        .groupBy(*_ADDRESS)
         .agg(*named(buys="count_if(side = 'buy')", sells="count_if(side = 'sell')", **actions))
         .select(
             "request_id", "buys", "sells", *named(message=rf"concat_ws('\n\n', {', '.join(paragraphs)})")

@@ -65,24 +65,32 @@ def _track_cash(lines: DataFrame, limits: DataFrame) -> DataFrame:
     """Add ``cash_before`` and ``cash_after``, starting from each request's buy limit.
 
     The size of a buy depends on what the earlier ones spent, which no window frame can
-    express. So each request's lines are folded in plan order, inside the JVM. Only accepted
-    buys spend, and at the broker's cautious price, so the account is never overdrawn.
+    express. So a request's buys are folded once, on its first line, into the list of cash
+    balances that its lines then look up. Only accepted buys spend, and at the broker's
+    cautious price, so the account is never overdrawn.
     """
+    in_order = "PARTITION BY request_id ORDER BY plan_order ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    spends = "(required_transaction = 'buy' AND is_accepted AND calc_price > 0 AND NOT is_test) IS TRUE"
+    buy = "struct(required_quantity, calc_price)"
     cash = "element_at(balances, -1)"
-    enabled = affordable_quantity(cash, "line.calc_price", "line.buy_cash_safety_ratio")
-    cost = f"{_possible_quantity('line.required_quantity', enabled)} * line.calc_price"
-    spends = "line.required_transaction = 'buy' AND line.is_accepted AND NOT line.is_test"
-    balances = f"""aggregate(lines, array(limit_amount),
-        (balances, line) -> array_append(balances, {cash} - IF({spends}, coalesce({cost}, 0), 0)))"""
-    others = [name for name in lines.columns if name not in ("request_id", "plan_order")]
+    enabled = affordable_quantity(cash, "buy.calc_price", "buy_cash_safety_ratio")
+    fold = f"""aggregate(_buys, array(limit_amount), (balances, buy) ->
+        array_append(balances, {cash} - least(buy.required_quantity, {enabled}) * buy.calc_price))"""
     return (
-        lines.groupBy("request_id")
-        .agg(*named(lines=f"sort_array(collect_list(struct(plan_order, {', '.join(others)})))"))
-        .join(limits, "request_id", "left")
-        .select("request_id", "lines", *named(balances=balances))
-        .selectExpr("request_id", "balances", "posexplode(lines) AS (i, line)")
-        .selectExpr(
-            "request_id", "line.*", "balances[i] AS cash_before", "balances[i + 1] AS cash_after"
+        lines.join(limits, "request_id", "left")
+        .select(
+            "*",
+            *named(
+                _buys=f"collect_list(IF({spends}, {buy}, NULL)) OVER ({in_order} UNBOUNDED FOLLOWING)",
+                _spent=f"int(count_if({spends}) OVER ({in_order} CURRENT ROW))",
+            ),
+        )
+        .select(
+            "*", *named(_balances=f"first(IF(plan_order = 0, {fold}, NULL)) OVER ({in_order} CURRENT ROW)")
+        )
+        .select(
+            *lines.columns,
+            *named(cash_before=f"_balances[_spent - int({spends})]", cash_after="_balances[_spent]"),
         )
     )
 

@@ -33,14 +33,16 @@ MANUAL_PLAN_COLUMNS = (
 def with_run_totals(results: DataFrame, closing_cash: DataFrame) -> DataFrame:
     """Add each line's ``after_value`` and its request's ``TOTALS_COLUMNS``.
 
-    Only filled quantities move a value. Cash is the broker's D+2 figure on both sides, so
-    fees and slippage show as a difference between the totals.
+    Only filled quantities move a value; old results call them ``transaction_quantity``. Cash is
+    the broker's D+2 figure on both sides, so fees show as a difference between the totals.
     """
 
     def request_sum(condition: str, value: str) -> str:
         return f"sum(IF({IS_STOCK} AND {condition}, {value}, 0)) OVER (PARTITION BY request_id)"
 
-    after_value = f"current_value + {DIRECTION} * coalesce(filled_quantity, 0) * current_price"
+    if "filled_quantity" not in results.columns:
+        results = results.withColumnRenamed("transaction_quantity", "filled_quantity")
+    after_value = f"coalesce(current_value, 0) + coalesce({DIRECTION} * filled_quantity * current_price, 0)"
     return (
         results.drop("cash_before", "cash_after")
         .join(closing_cash.selectExpr("request_id", "prvs_rcdl_excc_amt AS cash_after"), "request_id", "left")

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     # Split the hot partition of a join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows here cost much work per byte, so a small shuffle should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # An answer that repeats a member name is still valid JSON; the last value counts.
@@ -19,10 +21,20 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings that take effect only when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Spark removes a checkpoint once nothing refers to it, which a long stream depends on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One plan has more generated classes than the default cache holds, and a stream repeats it.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
-def build_session(app_name: str = "evenkeel") -> SparkSession:
-    """Start or join a session; master and resources are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+def build_session(settings: dict[str, str] | None = None) -> SparkSession:
+    """Start or join a session; master and resources come from ``spark-submit`` or ``settings``."""
+    builder = SparkSession.builder.appName("evenkeel").config(map=STARTUP_SETTINGS | (settings or {}))
     return apply_defaults(builder.getOrCreate())
 
 

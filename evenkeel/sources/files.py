@@ -1,6 +1,7 @@
 """Paths and file formats, on any file system that Hadoop can reach."""
 
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -66,6 +67,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named as by ``DataFrame.inputFiles``."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).where("false")

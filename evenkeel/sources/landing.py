@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.session import apply_defaults
-from evenkeel.sources.files import exists, join_path, no_rows
+from evenkeel.sources.files import exists, file_size, join_path, no_rows
 from evenkeel.sources.schemas import LANDED
 
+# Tables whose rows take far longer to parse than to read.
+COSTLY_TO_PARSE = ("allocation_sheets", "balance_pages")
+ROW_GROUP_BYTES = 128 << 20
+
 
 class Landing:
     """Typed access to ``<folder>/<table>.parquet``, each a Parquet file or a folder of them.
@@ -24,7 +28,8 @@ class Landing:
         path = join_path(self.folder, f"{table}.parquet")
         if table == "trade_log" and not exists(self.spark, path):
             return no_rows(self.spark, LANDED[table])
-        return self.spark.read.schema(LANDED[table]).parquet(path)
+        rows = self.spark.read.schema(LANDED[table]).parquet(path)
+        return self._on_every_core(rows) if table in COSTLY_TO_PARSE else rows
 
     def stream(self, table: str) -> DataFrame:
         """A landed table as a stream of its files."""
@@ -33,3 +38,11 @@ class Landing:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         return reader.parquet(join_path(self.folder, f"{{{table}.parquet}}"))
+
+    def _on_every_core(self, rows: DataFrame) -> DataFrame:
+        """Deal out a table that has too few files and row groups to give each core a share."""
+        cores = self.spark.sparkContext.defaultParallelism
+        files = rows.inputFiles()
+        if len(files) >= cores or sum(file_size(self.spark, f) for f in files) >= cores * ROW_GROUP_BYTES:
+            return rows
+        return rows.repartition(cores)

@@ -1,9 +1,10 @@
 """Streams of price quotes. Their state is one row per ticker."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from evenkeel.history.positions import drift_at_prices
+from evenkeel.history.positions import PositionStore, drift_at_prices
+from evenkeel.ledger.trades import clean_trades
 from evenkeel.market.quotes import latest_prices, unusable_quotes
 from evenkeel.operators.reuse import broadcast_if_small
 from evenkeel.sources.landing import Landing
@@ -34,15 +35,22 @@ class LatestPrices(StreamJob):
 
 
 class DriftMonitor(StreamJob):
-    """Each account's drift from its targets, revalued whenever one of its prices moves."""
+    """Each account's drift from its targets, revalued whenever one of its prices moves.
 
-    def __init__(self, landing: Landing, workspace: Workspace, positions: DataFrame):
+    ``positions`` stand still while the job runs. By default they are those of the landed log.
+    """
+
+    def __init__(self, landing: Landing, workspace: Workspace, positions: DataFrame | None = None):
         super().__init__(landing, workspace)
+        if positions is None:
+            store = PositionStore(workspace)
+            store.merge(clean_trades(landing["trade_log"]))
+            positions = store.read()
         self.positions = positions
         self.prices = self.keyed_table("drift_prices", PRICES_SCHEMA, key=["ticker"])
         self.drift = self.keyed_table("drift", DRIFT_SCHEMA, key=["account_id"])
 
-    def start(self, **trigger: str | bool):
+    def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Value all accounts once, since some never get a quote and positions may have changed."""
         self.drift.replace(drift_at_prices(self.positions, self.prices.read()))
         return super().start(**trigger)

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenkeel.history.positions import PositionStore
-from evenkeel.ledger.trades import clean_trades
 from evenkeel.sources.landing import Landing
 from evenkeel.sources.workspace import Workspace
 from evenkeel.streaming.broker import BalanceAssembly, OrderFills, OutageAlerts
@@ -34,10 +32,7 @@ def stream_latest_price(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_drift_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How far each account has drifted since its last run, revalued as quotes arrive."""
-    landing, workspace = Landing(spark, data_dir), Workspace(spark, out_dir)
-    positions = PositionStore(workspace)
-    positions.merge(clean_trades(landing["trade_log"]))
-    return DriftMonitor(landing, workspace, positions.read()).catch_up()
+    return DriftMonitor(Landing(spark, data_dir), Workspace(spark, out_dir)).catch_up()
 
 
 def stream_balance_assembly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,10 +5,11 @@ import time
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from evenkeel.session import apply_defaults
+from evenkeel.session import build_session
 from evenkeel.sources.workspace import Workspace
+from tests.book import Book
+from tests.odd_data import write_odd_copy
 
 
 @pytest.fixture(scope="session")
@@ -17,18 +18,20 @@ def spark(tmp_path_factory):
     # zone is neither UTC nor KST and has daylight saving, because no result may depend on it.
     os.environ["TZ"] = "UTC"
     time.tzset()
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "6g",
+            # Tests run many small plans, for which the optimising compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
-    return apply_defaults(session)
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +40,17 @@ def sample_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, sample_root, tmp_path_factory) -> str:
+    """Landed tables with nulls, copies, strange text, ties and a hot account."""
+    return write_odd_copy(sample_root / "sf0.01", tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def book(spark) -> Book:
+    return Book()
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))
