@@ -34,7 +34,8 @@ def cluster_accounts(sheets: DataFrame, clusters: int = 8, restarts: int = 2) ->
     training = checkpoint(
         _with_features(portfolios.repartition(tasks, "weights").sortWithinPartitions("weights"))
     )
-    k_means = KMeans(k=clusters, weightCol="accounts", predictionCol="cluster_id")
+    # The block solver fails when seeding finds fewer distinct centres than were asked for.
+    k_means = KMeans(k=clusters, weightCol="accounts", predictionCol="cluster_id", solver="row")
     best = min(
         (k_means.setSeed(seed).fit(training) for seed in range(restarts)),
         key=lambda model: float(f"{model.summary.trainingCost:.9g}"),

@@ -11,12 +11,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.functions import named
+from evenkeel.functions.clock import HOUR, MINUTE
 
-# With blocks of five minutes, a key has at most 105,120 summaries per year of data.
-BLOCK_SECONDS = 300
 HASH_BLOCKS = 4096
 
 
@@ -71,9 +70,12 @@ def sum_overall(value: str) -> Running:
     return Running("sum", value, "all")
 
 
-def time_block(instant: str) -> str:
-    """The block for rows that are ordered by a timestamp."""
-    return f"unix_seconds({instant}) DIV {BLOCK_SECONDS}"
+def block_seconds(spark: SparkSession) -> int:
+    """The length of a time block: short enough to deal a trading day out over all shuffle partitions.
+
+    It is never under a minute, which bounds a key's summaries to 525,600 per year of data.
+    """
+    return max(8 * HOUR // int(spark.conf.get("spark.sql.shuffle.partitions")), MINUTE)
 
 
 def scan(
@@ -106,7 +108,8 @@ def scan_by_time(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
     """``scan`` for an order whose first term is a timestamp."""
-    return scan(rows, key, time_block(order[0]), order, **columns)
+    block = f"unix_seconds({order[0]}) DIV {block_seconds(rows.sparkSession)}"
+    return scan(rows, key, block, order, **columns)
 
 
 def with_totals(

@@ -1,7 +1,9 @@
 """What all streaming jobs share: starting, draining and resuming their queries."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +12,8 @@ from evenkeel.sources.landing import Landing
 from evenkeel.sources.tables import KeyedTable
 from evenkeel.sources.workspace import Workspace
 
+_LOG = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """Streaming queries whose progress lives in the workspace, beside the tables they keep."""
@@ -56,4 +60,10 @@ class StreamJob(ABC):
 
 def on_changes(rows: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Pass each micro-batch's new or changed ``rows`` to ``handle``."""
-    return rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
+    return rows.writeStream.outputMode("update").foreachBatch(partial(handle_batch, handle))
+
+
+def handle_batch(handle: Callable[[DataFrame], None], batch: DataFrame, batch_id: int) -> None:
+    """Run a sink on one micro-batch. Sinks are idempotent, so they need not know its id."""
+    _LOG.info("%s: batch %d", handle.__qualname__, batch_id)
+    handle(batch)

@@ -1,6 +1,7 @@
 """Comparing Spark results with plain SQL and with literal rows."""
 
 import math
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -46,6 +47,18 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _in_order((result.select(*columns) if columns else result).collect())
 
 
+def by_key(result: DataFrame, *key: str) -> dict:
+    """The rows of ``result`` by their unique key, which is a tuple if it has several columns."""
+    rows = result.collect()
+    found = {itemgetter(*key)(row): row for row in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _in_order(rows) -> list[tuple]:
     def key(row):
         exact = [(v is not None, v) for v in row if not isinstance(v, float)]

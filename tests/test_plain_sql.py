@@ -1,27 +1,44 @@
 """Every query with an exact result agrees with its plain SQL, on sound and on corrupted tables."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from evenkeel import plain_sql
 from evenkeel.catalog import all_queries
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 
-STATED = [name for name in all_queries() if name in plain_sql.statement_files()]
+QUERIES = all_queries()
+STATED = [name for name in QUERIES if name in plain_sql.statement_files()]
+SLOW_OPERATORS = re.compile(r"EvalPython|InPandas|InArrow|CartesianProduct|BroadcastNestedLoopJoin")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_root, name):
-    data_dir = str(sample_root / "sf0.01")
-    assert assert_matches_sql(all_queries()[name](spark, data_dir), plain_sql.statement(name), data_dir) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_root, odd_dir):
+    """All selected comparisons, a few at a time, since each one alone leaves most cores idle."""
+    folders = {"sample": str(sample_root / "sf0.01"), "corrupted": odd_dir}
+
+    def compare(name: str, tables: str) -> tuple[int, str]:
+        result = QUERIES[name](spark, folders[tables])
+        return assert_matches_sql(result, plain_sql.statement(name), folders[tables]), physical_plan(result)
 
+    selected = [item for item in request.session.items if item.originalname == "test_query_equals_plain_sql"]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", [name for name in STATED if not name.startswith("stream_")])
-def test_corrupted_tables(spark, odd_dir, name):
-    assert_matches_sql(all_queries()[name](spark, odd_dir), plain_sql.statement(name), odd_dir)
+
+@pytest.mark.parametrize("tables", ["sample", "corrupted"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_plain_sql(request, comparisons, name, tables):
+    row_count, plan = comparisons[request.node.name].result()
+    assert row_count > 0
+    assert not SLOW_OPERATORS.search(plan)
 
 
 def test_only_estimates_and_models_lack_a_statement():
-    assert set(all_queries()) - set(STATED) == {
+    assert set(QUERIES) - set(STATED) == {
         "allocation_clusters",
         "buy_limit_model",
         "drift_quantiles",
