@@ -30,8 +30,8 @@ def finite_or_null(value: str) -> str:
 
 
 def finite_or_zero(value: str) -> str:
-    """``value``, or 0 where it is null or not finite."""
-    return f"coalesce({finite_or_null(value)}, 0)"
+    """``value``, or 0 where it is null or not finite; Spark orders NaN above infinity."""
+    return f"IF(abs({value}) < double('inf'), {value}, 0D)"
 
 
 def whole_part(value: str) -> str:

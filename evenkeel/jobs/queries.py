@@ -57,7 +57,7 @@ def order_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def pension_plan_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the newest plan of each retirement account, and return all published lines."""
     landing = Landing(spark, data_dir)
-    retirement = Rebalancer(landing).worksheets.where("is_irp")
+    retirement = Rebalancer.for_retirement_accounts(landing).worksheets
     plans = ActionPlans(Workspace(spark, out_dir))
     plans.publish(judge_eligibility(retirement, landing["market_calendar"], log=None).where("should_run"))
     return plans.read().selectExpr(

@@ -66,7 +66,7 @@ class RebalanceRun:
         )
         self._earlier_rows = self.log.own_rows()
         self.rebalancer = Rebalancer(landing, self._open_requests(), options.policy)
-        self.rebalancer.worksheets = checkpoint(self.rebalancer.worksheets)
+        self.rebalancer.keep_worksheets()
 
     def execute(self) -> DataFrame:
         """Do every step, in the order that makes a crash harmless, and return all outcomes."""

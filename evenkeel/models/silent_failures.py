@@ -2,8 +2,8 @@
 
 A sound answer is modelled from the data: its log total scatters around its account's own
 level, which leans on the level of all accounts while little is known of that account, and
-each oddity occurs at its overall rate. A wrong answer may show any total and any oddity.
-Bayes' rule over the two gives the chance that an answer is wrong.
+each oddity occurs at its overall rate. A wrong answer shows each oddity half of the time, and
+half of the time its total is arbitrary. Bayes' rule gives the chance that an answer is wrong.
 """
 
 import math
@@ -45,8 +45,9 @@ def score_answers(verified: DataFrame, trades: DataFrame) -> DataFrame:
         for name in ODDITIES
     )
     # Student's t with four degrees of freedom, whose tails allow for deposits and withdrawals.
-    sound_density = "ln(0.375 / scatter) - 2.5 * log1p(deviation * deviation / 4)"
-    prior_odds = math.log(PRIOR_FAILURE_CHANCE / (1 - PRIOR_FAILURE_CHANCE) / LEVEL_RANGE)
+    sound_density = "0.375 / scatter * pow(1 + deviation * deviation / 4, -2.5)"
+    level_term = f"ln(0.5 + 0.5 / ({LEVEL_RANGE}D * {sound_density}))"
+    prior_odds = math.log(PRIOR_FAILURE_CHANCE / (1 - PRIOR_FAILURE_CHANCE))
     return (
         answers.withColumns({name: F.lit(value) for name, value in learned.items()})
         .select(
@@ -56,7 +57,7 @@ def score_answers(verified: DataFrame, trades: DataFrame) -> DataFrame:
                 expected="(overall_level / variance_between + level_sum / variance_within) / certainty",
                 scatter="sqrt(variance_within + 1 / certainty)",
                 deviation="(level - expected) / scatter",
-                log_odds=f"{prior_odds}D - ({sound_density}) + {oddity_terms}",
+                log_odds=f"{prior_odds}D + {level_term} + {oddity_terms}",
             ),
         )
         .select(

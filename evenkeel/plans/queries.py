@@ -24,6 +24,10 @@ def _lines_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebalancer.with_totals(rebalancer.results())
 
 
+def _retirement_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Rebalancer.for_retirement_accounts(Landing(spark, data_dir)).plan()
+
+
 def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price that each allocated ticker had at the moment of each request."""
     landing = Landing(spark, data_dir)
@@ -37,9 +41,19 @@ def plan_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rebalancer(spark, data_dir).worksheets.select(*READINESS_COLUMNS)
 
 
-def rebalance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each ready request must buy and sell to reach its target weights."""
-    return _rebalancer(spark, data_dir).plan().select(*PLAN_COLUMNS)
+def rebalance_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each ready request must buy and sell; the other requests are quarantined."""
+    rebalancer = _rebalancer(spark, data_dir)
+    rebalancer.quarantine_unready(Workspace(spark, out_dir))
+    return rebalancer.plan().select(*PLAN_COLUMNS)
+
+
+def unallocated_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdings that an account's latest plan sells off, because its sheet does not list them."""
+    sold_off = rollups.newest_plans(_rebalancer(spark, data_dir).worksheets).where("is_liquidation")
+    return sold_off.select(
+        "account_id", "ticker", "request_id", "stock_nm", "required_quantity", "current_value", "current_pct"
+    )
 
 
 def sell_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +108,15 @@ def rebalance_message(spark: SparkSession, data_dir: str, out_dir: str | None =
     return Workspace(spark, out_dir).post("run_reports", run_reports, ["request_id"])
 
 
+def cash_tracking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's closing cash as the broker tells it, against what its fills should have left."""
+    rebalancer = _rebalancer(spark, data_dir)
+    return reports.audit_cash(rebalancer.results(), rebalancer.closing_cash())
+
+
 def manual_action_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked sells and buys that the owner of a retirement account places by hand."""
-    lines = reports.with_manual_actions(_rebalancer(spark, data_dir).plan("is_irp"))
+    lines = reports.with_manual_actions(_retirement_plans(spark, data_dir))
     shares = ("current_pct", "target_pct", "delta_pct")
     return lines.where("side IS NOT NULL").select(
         "request_id", "ticker", "action_no", "side", "display_name", "signed_quantity", *shares
@@ -105,7 +125,7 @@ def manual_action_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manual_plan_message(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Post the chat message for each retirement plan to an outbox, and return the outbox."""
-    notices = messages.manual_plan_messages(_rebalancer(spark, data_dir).plan("is_irp"))
+    notices = messages.manual_plan_messages(_retirement_plans(spark, data_dir))
     return Workspace(spark, out_dir).post("plan_notices", notices, ["request_id"])
 
 

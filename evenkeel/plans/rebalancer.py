@@ -1,17 +1,20 @@
 """The steps from landed tables to order results, wired together."""
 
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from evenkeel.accounts.register import DEFAULT_POLICY, Policy, classify_accounts, resolve_policies
 from evenkeel.broker.balances import cash_figures, opening_balances
-from evenkeel.operators.reuse import broadcast_if_small
+from evenkeel.operators.reuse import BROADCAST_ROWS, checkpoint
 from evenkeel.plans.lines import plan_lines
 from evenkeel.plans.orders import execute_plan, preview_plan
 from evenkeel.plans.reports import with_run_totals
-from evenkeel.plans.worksheets import build_worksheets, priced_targets
+from evenkeel.plans.worksheets import READINESS_COLUMNS, build_worksheets, priced_targets
 from evenkeel.sources.landing import Landing
+from evenkeel.sources.workspace import Workspace
 
 
 class Rebalancer:
@@ -22,13 +25,31 @@ class Rebalancer:
     ):
         self.landing = landing
         self.policy = policy
-        self.requests = landing["run_requests"] if requests is None else requests
-        self._scope = None if requests is None else broadcast_if_small(requests)
+        self.requests = landing["run_requests"] if requests is None else checkpoint(requests)
+        self._is_small_selection = requests is not None and self.requests.count() <= BROADCAST_ROWS
+
+    @classmethod
+    def for_retirement_accounts(cls, landing: Landing) -> Self:
+        """Just the requests of IRP accounts, so that no other balance or sheet is parsed."""
+        accounts = classify_accounts(landing["broker_accounts"]).where("is_irp")
+        return cls(landing, landing["run_requests"].join(accounts, "account_id", "left_semi"))
 
     def table(self, name: str, key: str) -> DataFrame:
-        """A landed table; for a selection of requests, cut down to theirs ahead of any shuffle."""
+        """A landed table, cut down to the requests' own rows where that takes no shuffle."""
         rows = self.landing[name]
-        return rows if self._scope is None else rows.join(self._scope.select(key), key, "left_semi")
+        if self._is_small_selection:
+            return rows.join(F.broadcast(self.requests.select(key)), key, "left_semi")
+        return rows
+
+    def keep_worksheets(self) -> DataFrame:
+        """Compute the worksheets now, for a job that uses them more than once."""
+        self.worksheets = checkpoint(self.worksheets)
+        return self.worksheets
+
+    def quarantine_unready(self, workspace: Workspace) -> None:
+        """Set aside the requests that cannot be planned, each with the guard that stopped it."""
+        stopped = self.keep_worksheets().where("status != 'ready'").select(*READINESS_COLUMNS)
+        workspace.quarantine("unready_requests", stopped, ["request_id"])
 
     @cached_property
     def worksheets(self) -> DataFrame:
@@ -59,7 +80,10 @@ class Rebalancer:
         """What could be ordered right now, for the accounts that may place orders."""
         return preview_plan(self.plan("NOT is_irp"), self.table("order_capacity", "request_id"))
 
+    def closing_cash(self) -> DataFrame:
+        """The broker's cash figures after each request's orders."""
+        return cash_figures(self.table("balance_pages", "request_id"), "after")
+
     def with_totals(self, results: DataFrame) -> DataFrame:
         """``results`` with each account's assets before and after its run."""
-        closing_cash = cash_figures(self.table("balance_pages", "request_id"), "after")
-        return with_run_totals(results, closing_cash)
+        return with_run_totals(results, self.closing_cash())

@@ -82,6 +82,38 @@ def with_shares(lines: DataFrame) -> DataFrame:
     )
 
 
+def audit_cash(results: DataFrame, closing_cash: DataFrame) -> DataFrame:
+    """One row per request that filled an order, to check the assumptions behind order sizing.
+
+    ``unexplained_cash`` is what fees, slippage and partial fills added to the closing cash.
+    ``is_cautious`` tells whether the tracked buy limit stayed within the cash really left.
+    """
+    per_request = results.groupBy("request_id", "account_id", "cash").agg(
+        *named(
+            orders_filled="count_if(filled_quantity > 0)",
+            net_spent=f"sum({DIRECTION} * filled_quantity * current_price)",
+            tracked_limit="max_by(cash_after, plan_order)",
+        )
+    )
+    return (
+        per_request.where("orders_filled > 0")
+        .join(closing_cash, "request_id", "left")
+        .select(
+            "request_id",
+            "account_id",
+            "orders_filled",
+            *named(
+                cash_before="cash",
+                expected_cash="cash - net_spent",
+                cash_after="prvs_rcdl_excc_amt",
+                unexplained_cash="cash_after - expected_cash",
+                tracked_limit="tracked_limit",
+                is_cautious="tracked_limit <= cash_after",
+            ),
+        )
+    )
+
+
 def with_manual_actions(plan: DataFrame) -> DataFrame:
     """Rank the lines that call for a trade: sells first, then by the largest change in share.
 

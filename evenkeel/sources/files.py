@@ -1,7 +1,7 @@
 """Paths and file formats, on any file system that Hadoop can reach."""
 
+import math
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -67,10 +67,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file, named as by ``DataFrame.inputFiles``."""
-    file_system, location = _locate(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there and is no folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
+def is_few_files(spark: SparkSession, path: str, pieces: int, piece_bytes: int) -> bool:
+    """Whether the files at ``path``, cut every ``piece_bytes``, make fewer than ``pieces`` pieces."""
+    file_system, location = _locate(spark, path)
+    files = file_system.listFiles(location, True)
+    while pieces > 0 and files.hasNext():
+        pieces -= math.ceil(files.next().getLen() / piece_bytes)
+    return pieces > 0
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

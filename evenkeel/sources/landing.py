@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.session import apply_defaults
-from evenkeel.sources.files import exists, file_size, join_path, no_rows
+from evenkeel.sources.files import exists, is_few_files, is_file, join_path, no_rows
 from evenkeel.sources.schemas import LANDED
 
 # Tables whose rows take far longer to parse than to read.
@@ -25,24 +25,27 @@ class Landing:
 
     def __getitem__(self, table: str) -> DataFrame:
         """A landed table. Only the trade log may be missing, as it is before the first run."""
-        path = join_path(self.folder, f"{table}.parquet")
-        if table == "trade_log" and not exists(self.spark, path):
+        if table == "trade_log" and not exists(self.spark, self._path(table)):
             return no_rows(self.spark, LANDED[table])
-        rows = self.spark.read.schema(LANDED[table]).parquet(path)
-        return self._on_every_core(rows) if table in COSTLY_TO_PARSE else rows
+        return self._on_every_core(table, self.spark.read.schema(LANDED[table]).parquet(self._path(table)))
 
     def stream(self, table: str) -> DataFrame:
         """A landed table as a stream of its files."""
         reader = self.spark.readStream.schema(LANDED[table])
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # The file source refuses the path of a single file, but takes a pattern that matches it.
-        return reader.parquet(join_path(self.folder, f"{{{table}.parquet}}"))
+        path = self._path(table)
+        if is_file(self.spark, path):
+            # The file source refuses the path of a single file, but takes a pattern that matches it.
+            path = join_path(self.folder, f"{{{table}.parquet}}")
+        return self._on_every_core(table, reader.parquet(path))
 
-    def _on_every_core(self, rows: DataFrame) -> DataFrame:
-        """Deal out a table that has too few files and row groups to give each core a share."""
+    def _path(self, table: str) -> str:
+        return join_path(self.folder, f"{table}.parquet")
+
+    def _on_every_core(self, table: str, rows: DataFrame) -> DataFrame:
+        """Deal out a costly table that is too small for its scan to give each core a row group."""
         cores = self.spark.sparkContext.defaultParallelism
-        files = rows.inputFiles()
-        if len(files) >= cores or sum(file_size(self.spark, f) for f in files) >= cores * ROW_GROUP_BYTES:
-            return rows
-        return rows.repartition(cores)
+        if table in COSTLY_TO_PARSE and is_few_files(self.spark, self._path(table), cores, ROW_GROUP_BYTES):
+            return rows.repartition(cores)
+        return rows

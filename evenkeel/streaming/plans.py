@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from evenkeel.operators.reuse import checkpoint
 from evenkeel.plans.rebalancer import Rebalancer
 from evenkeel.plans.rollups import newest_plans, plan_volumes
-from evenkeel.plans.worksheets import READINESS_COLUMNS
 from evenkeel.sources.landing import Landing
 from evenkeel.sources.schemas import REQUEST_ORDER
 from evenkeel.sources.workspace import Workspace
@@ -31,10 +29,9 @@ class NewestPlans(StreamJob):
         return {"newest_plans": on_changes(self.landing.stream("run_requests"), self._plan)}
 
     def _plan(self, requests: DataFrame) -> None:
-        worksheets = checkpoint(Rebalancer(self.landing, requests).worksheets)
-        stopped = worksheets.where("status != 'ready'").select(*READINESS_COLUMNS)
-        self.workspace.quarantine("unready_requests", stopped, ["request_id"])
-        self.plans.merge(newest_plans(worksheets))
+        rebalancer = Rebalancer(self.landing, requests)
+        rebalancer.quarantine_unready(self.workspace)
+        self.plans.merge(newest_plans(rebalancer.worksheets))
 
     def read(self) -> DataFrame:
         """Each stored plan, summed up."""

@@ -1,6 +1,7 @@
 """Reading, checking, storing and exporting sheets of target weights."""
 
 import csv
+from pathlib import Path
 
 import pytest
 
@@ -87,6 +88,8 @@ def test_sheets_survive_a_round_trip_through_csv(spark, book, workspace):
         book.sheet(account, {"A": 1})
     folder = workspace.path("files")
     export_sheets(book.frame(spark, "allocation_sheets"), folder, lines_per_file=2)
+    files = list(Path(folder).rglob("part-*"))
+    assert len(files) > 3 and all(file.read_bytes().startswith(b'"account_id","line_no",') for file in files)
     assert rows_of(import_sheet_files(folder, workspace)) == [
         (1, 1, "0123E4", 0.25, "", memo),
         (1, 2, "", None, "", "#"),

@@ -87,7 +87,7 @@ def worked_examples() -> Book:
 @pytest.fixture(scope="module")
 def rebalancer(spark, tmp_path_factory) -> Rebalancer:
     rebalancer = Rebalancer(Landing(spark, worked_examples().land(tmp_path_factory.mktemp("examples"))))
-    rebalancer.worksheets = checkpoint(rebalancer.worksheets)
+    rebalancer.keep_worksheets()
     return rebalancer
 
 
@@ -105,6 +105,12 @@ def test_each_request_stops_at_its_first_guard(rebalancer):
     assert rows_of(stopped, "request_id", "status", "detail") == [(n, *why) for n, why in GUARDED.items()]
 
 
+def test_stopped_requests_are_quarantined(spark, rebalancer, workspace):
+    rebalancer.quarantine_unready(workspace)
+    stopped = spark.read.parquet(workspace.path("quarantine", "unready_requests"))
+    assert {row.request_id: (row.status, row.detail) for row in stopped.collect()} == GUARDED
+
+
 def test_the_buffer_stays_out_of_the_targets(results):
     assert of(results, PLAIN, "ticker", "target_value", "required_quantity") == [("A", 990_000, 9_900)]
     assert of(results, BUFFERED, "ticker", "target_value", "required_quantity") == [("A", 900_000, 9_000)]
@@ -169,6 +175,13 @@ def test_totals_count_cash_on_both_sides(rebalancer, results, absent):
     assert set(totals) == {(5_180, 2_820, 8_000, 7_480, 520, 8_000, 1, 1)}
 
 
+def test_fills_explain_the_closing_cash(rebalancer, results):
+    audit = reports.audit_cash(results, rebalancer.closing_cash())
+    assert of(audit, MIXED, "expected_cash", "unexplained_cash", "tracked_limit", "is_cautious") == [
+        (520, 0, 140, True)
+    ]
+
+
 def test_the_run_report(rebalancer, results):
     reported = by_key(
         messages.run_messages(rebalancer.with_totals(results), "https://example.org/{account_id}"), "request_id"
