@@ -1,7 +1,7 @@
 """The rebalancing job for all accounts."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from evenkeel.accounts.register import DEFAULT_POLICY, Policy
 from evenkeel.jobs.action_plans import ActionPlans
 from evenkeel.jobs.outcomes import OUTCOMES_SCHEMA, decide_outcomes
-from evenkeel.ledger.gate import DEFAULT_RULE, GateRule
+from evenkeel.ledger.gate import DEFAULT_RULE, GateRule, within_lookback
 from evenkeel.ledger.log import TradeLog
 from evenkeel.operators.reuse import checkpoint
 from evenkeel.plans.messages import run_messages
@@ -107,7 +107,9 @@ class RebalanceRun:
     @cached_property
     def outcomes(self) -> DataFrame:
         """What becomes of every open request; a request is never blocked by its own log rows."""
-        settled = self._earlier_rows.join(self.rebalancer.requests, "request_id", "left_anti")
+        requests, rule = self.rebalancer.requests, self.options.rule
+        recent = within_lookback(self._earlier_rows, requests, replace(rule, trust_reg_date=True))
+        settled = recent.join(requests, "request_id", "left_anti")
         log = self.rebalancer.table("trade_log", "account_id")
         return checkpoint(
             decide_outcomes(
@@ -115,7 +117,7 @@ class RebalanceRun:
                 self.results,
                 self.landing["market_calendar"],
                 log.unionByName(settled.select(*log.columns)),
-                self.options.rule,
+                rule,
             )
         )
 

@@ -21,10 +21,15 @@ from evenkeel.operators.scan import max_before, scan_by_time, sum_before
 
 @dataclass(frozen=True)
 class GateRule:
-    """How long a logged run keeps further ones away."""
+    """How long a logged run keeps further ones away.
+
+    The gate goes by ``update_dt``. With ``trust_reg_date`` it also skips the log's older
+    partitions unopened, which is safe if no row is filed under a date before its UTC date.
+    """
 
     lookback_days: int = 7
     stale_minutes: int = 30
+    trust_reg_date: bool = False
 
     def forgotten_at(self, logged_at: str) -> str:
         """When a row leaves the look-back, which compares its UTC date with today's KST date."""
@@ -46,6 +51,14 @@ RUN_REASONS = {
 }
 
 
+def within_lookback(log: DataFrame, requests: DataFrame, rule: GateRule = DEFAULT_RULE) -> DataFrame:
+    """``log`` without the rows that are too old for any of ``requests``; the filter reaches the scan."""
+    horizon = plus_minutes("min(requested_at)", -rule.lookback_days * 24 * 60)
+    if rule.trust_reg_date:
+        log = log.where(F.col("reg_date") >= requests.agg(F.expr(utc_date(horizon))).scalar())
+    return log.where(F.col("update_dt") >= requests.agg(F.expr(horizon)).scalar())
+
+
 def blocking_spans(log: DataFrame, rule: GateRule = DEFAULT_RULE) -> DataFrame:
     """The spans from ``blocks_from`` up to ``blocks_until`` in which each run blocks its account.
 
@@ -85,9 +98,7 @@ def gate_requests(requests: DataFrame, log: DataFrame, rule: GateRule = DEFAULT_
     Requests are not paired with runs. Each span adds one where it begins and takes one away
     where it ends, and a request reads the running sum at its own instant.
     """
-    horizon = plus_minutes("min(requested_at)", -rule.lookback_days * 24 * 60)
-    relevant = log.where(F.col("update_dt") >= requests.agg(F.expr(horizon)).scalar())
-    steps = blocking_spans(relevant, rule).selectExpr(
+    steps = blocking_spans(within_lookback(log, requests, rule), rule).selectExpr(
         "account_id", "stack(2, blocks_from, 1, blocks_until, -1) AS (requested_at, step)"
     )
     timeline = (

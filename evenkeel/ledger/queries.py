@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.accounts.register import with_irp_flag
 from evenkeel.ledger import audit, gate, runs
-from evenkeel.ledger.trades import clean_trades
+from evenkeel.ledger.trades import clean_trades, migrated_trades
 from evenkeel.operators.reuse import checkpoint
 from evenkeel.sources.landing import Landing
 from evenkeel.sources.workspace import Workspace
@@ -51,8 +51,9 @@ def retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_log_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the log's trade rows as the table of clean trades, partitioned by trade date."""
-    trades = clean_trades(Landing(spark, data_dir)["trade_log"])
-    return Workspace(spark, out_dir).publish("clean_trades", trades, partition_by="trade_date")
+    table = migrated_trades(Workspace(spark, out_dir))
+    table.replace(clean_trades(Landing(spark, data_dir)["trade_log"]))
+    return table.read()
 
 
 def trade_log_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,11 +9,21 @@ from evenkeel.functions import named
 from evenkeel.functions.clock import kst_date
 from evenkeel.functions.numbers import finite_or_zero
 from evenkeel.plans.lines import DIRECTION
+from evenkeel.sources.files import no_rows
+from evenkeel.sources.schemas import LANDED
+from evenkeel.sources.tables import SnapshotTable
+from evenkeel.sources.workspace import Workspace
 
 LOAD_KEY = ["account_id", "update_dt"]
 _MEASURES = ("weight", "current_price", "current_quantity", "current_value", "current_pct")
 
 
+def migrated_trades(workspace: Workspace) -> SnapshotTable:
+    """The stored clean trades. Reports that read them are spared the search for repeated rows."""
+    schema = clean_trades(no_rows(workspace.spark, LANDED["trade_log"])).schema
+    return SnapshotTable(workspace.spark, workspace.path("clean_trades"), schema, partition_by="trade_date")
+
+
 def clean_trades(log: DataFrame) -> DataFrame:
     """The log's distinct trade rows, with unknown numbers as 0.
 

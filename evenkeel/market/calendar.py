@@ -1,7 +1,6 @@
 """The trading calendar.
 
-It has one row per date and does not grow with the business, so it alone is windowed as a
-whole and broadcast without a check of its size.
+It has at most one row per date and does not grow with the business, so it is always broadcast.
 """
 
 from pyspark.sql import DataFrame
@@ -32,19 +31,15 @@ def every_day(calendar: DataFrame) -> DataFrame:
     """Every date that the calendar spans, listed or not, with the next trading day."""
     listed = listed_days(calendar)
     span = listed.agg(*named(dates="sequence(min(calendar_date), max(calendar_date))"))
-    later_days = "ORDER BY calendar_date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return (
+    days = (
         span.select(*named(calendar_date="explode(dates)"))
         .join(F.broadcast(listed), "calendar_date", "left")
         .select(
             "calendar_date",
-            *named(
-                is_listed="is_trading_day IS NOT NULL",
-                is_trading_day="is_trading_day IS TRUE",
-                next_trading_day=f"min(IF(is_trading_day, calendar_date, NULL)) OVER ({later_days})",
-            ),
+            *named(is_listed="is_trading_day IS NOT NULL", is_trading_day="is_trading_day IS TRUE"),
         )
     )
+    return _with_later_day(days, "calendar_date", listed.where("is_trading_day"), 1, "next_trading_day")
 
 
 def with_trading_flag(rows: DataFrame, calendar: DataFrame, date: str) -> DataFrame:
@@ -60,26 +55,26 @@ def with_trading_flag(rows: DataFrame, calendar: DataFrame, date: str) -> DataFr
 def with_settle_date(rows: DataFrame, calendar: DataFrame, date: str) -> DataFrame:
     """Add ``settle_date``, the second settlement day after ``date``, else null."""
     days = listed_days(calendar).where("is_settlement_day")
-    eve = days.agg(*named(calendar_date="date_sub(min(calendar_date), 1)"))
-    # All dates from one settlement day up to the next settle together. The eve of the first
-    # settlement day stands for every date before it.
+    return _with_later_day(rows, date, days, SETTLEMENT_LAG_DAYS, "settle_date")
+
+
+def _with_later_day(rows: DataFrame, date: str, days: DataFrame, nth: int, name: str) -> DataFrame:
+    """Add the column ``name``: the ``nth`` of ``days`` strictly after ``date``, else null.
+
+    All dates from one of the days up to the next share their answer. The eve of the first
+    day stands for every date before it.
+    """
     schedule = (
-        days.select("calendar_date")
-        .union(eve)
-        .select(
-            "calendar_date",
-            *named(
-                next_date="lead(calendar_date) OVER (ORDER BY calendar_date)",
-                settle_date=f"lead(calendar_date, {SETTLEMENT_LAG_DAYS}) "
-                "OVER (ORDER BY calendar_date)",
-            ),
-        )
-        .select(
-            "settle_date", *named(_date="explode(sequence(calendar_date, date_sub(next_date, 1)))")
+        days.agg(*named(days="sort_array(collect_list(calendar_date))"))
+        .selectExpr("days", "posexplode(days) AS (i, day)")
+        .selectExpr(
+            "explode(sequence(coalesce(get(days, i - 1), day - 1), day - 1)) AS _date",
+            f"get(days, i + {nth - 1}) AS {name}",
         )
     )
+    eve = days.agg(F.date_sub(F.min("calendar_date"), 1)).scalar()
     return (
-        rows.withColumn("_date", F.greatest(F.expr(date), eve.scalar()))
+        rows.withColumn("_date", F.greatest(F.expr(date), eve))
         .join(F.broadcast(schedule), "_date", "left")
         .drop("_date")
     )

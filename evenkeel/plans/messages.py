@@ -32,6 +32,7 @@ PLAN_ACTION = "[{ticker}] {display_name}\n{quantity}주\n{current_pct}% → {tar
 PLAN_LINK = "<{url}|IRP_action_plan 시트 보기 →>"
 
 _ADDRESS = ("request_id", "account_id", "account_type", "requested_at")
+_RUN_DATE = kst_date("requested_at")
 
 
 def _texts_in_order(condition: str, order: str, text: str) -> str:
@@ -61,7 +62,7 @@ def run_messages(lines: DataFrame, log_url: str | None = None) -> DataFrame:
         .select("*", *named(block=block))
         .groupBy(*_ADDRESS, *amounts)
         .agg(*named(blocks=_texts_in_order(IS_STOCK, "ticker", "block")))
-        .select("request_id", *named(title=fill(RUN_TITLE), message=message))
+        .select("request_id", *named(title=fill(RUN_TITLE), message=message, run_date=_RUN_DATE))
     )
 
 
@@ -79,19 +80,17 @@ def manual_plan_messages(plan: DataFrame, plan_url: str | None = None) -> DataFr
     )
     actions = {f"{s}_actions": _texts_in_order(f"side = '{s}'", "action_no", "action") for s in PLAN_SIDES}
     paragraphs = [
-        fill(PLAN_HEADER, date=kst_date("requested_at")),
+        fill(PLAN_HEADER, date=_RUN_DATE),
         f"IF(buys + sells = 0, {fill(PLAN_UNCHANGED)}, {fill(PLAN_COUNTS, total='buys + sells')})",
     ]
     for side, title in PLAN_SIDES.items():
         heading = fill(f"{PLAN_DIVIDER}\n{title}\n{PLAN_DIVIDER}")
         paragraphs += [f"IF({side}s > 0, {heading}, NULL)", f"{side}_actions"]
-    paragraphs.append(_link(PLAN_LINK, plan_url))
+    message = rf"concat_ws('\n\n', {', '.join(paragraphs)}, {_link(PLAN_LINK, plan_url)})"
     return (
         with_manual_actions(plan)
         .select("*", *named(action=action))
         .groupBy(*_ADDRESS)
         .agg(*named(buys="count_if(side = 'buy')", sells="count_if(side = 'sell')", **actions))
-        .select(
-            "request_id", "buys", "sells", *named(message=rf"concat_ws('\n\n', {', '.join(paragraphs)})")
-        )
+        .select("request_id", "buys", "sells", *named(message=message, run_date=_RUN_DATE))
     )

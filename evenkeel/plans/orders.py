@@ -10,6 +10,7 @@ from evenkeel.broker.capacity import (
     trading_limits,
 )
 from evenkeel.functions import first_match, named
+from evenkeel.functions.clock import kst_date
 
 LINE_KEY = ["request_id", "ticker"]
 
@@ -141,6 +142,7 @@ def broker_requests(results: DataFrame) -> DataFrame:
                 ord_qty="string(requested_quantity)",
                 ord_unpr="'0'",
                 wait_seconds=f"IF(plans_a_sell AND {is_first_buy}, sell_to_buy_wait_seconds, 0)",
+                run_date=kst_date("requested_at"),
             ),
         )
     )

@@ -6,7 +6,7 @@ from evenkeel.functions import first_match, named
 from evenkeel.functions.clock import kst_date
 from evenkeel.functions.numbers import share, sum_if
 from evenkeel.operators.pick import earliest, latest
-from evenkeel.operators.scan import with_totals
+from evenkeel.operators.reuse import checkpoint
 from evenkeel.plans.lines import plan_lines
 from evenkeel.sources.schemas import REQUEST_ORDER
 
@@ -23,7 +23,7 @@ def exposure_by_category(plan: DataFrame) -> DataFrame:
     """Held and targeted money per pair of categories, with subtotals and a grand total."""
     levels = {"all": "category_1 IS NULL", "category": "category_2 IS NULL"}
     categories = ("category_1", "category_2")
-    rolled_up = (
+    rolled_up = checkpoint(
         plan.select(
             "account_id",
             "current_value",
@@ -40,8 +40,8 @@ def exposure_by_category(plan: DataFrame) -> DataFrame:
             )
         )
     )
-    grand_total = "IF(category_1 IS NULL, current_value, NULL)"
-    return with_totals(rolled_up, [], categories, grand_total=grand_total).select(
+    grand_total = rolled_up.where(levels["all"]).select("current_value").scalar()
+    return rolled_up.withColumn("grand_total", grand_total).select(
         *named(group_level=first_match(levels, "detail")),
         *named(**{name: f"coalesce({name}, '')" for name in categories}),
         "accounts",

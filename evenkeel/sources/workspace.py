@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evenkeel.operators.reuse import checkpoint
 from evenkeel.session import shared_folder
 from evenkeel.sources.files import JSON, join_path
 from evenkeel.sources.tables import AppendTable, SnapshotTable
@@ -29,10 +30,14 @@ class Workspace:
         AppendTable(self.spark, path, rows.schema, key=key).append_new(rows)
 
     def post(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Put ``rows`` into a JSON outbox, each ``key`` once, and return all that it holds."""
-        outbox = AppendTable(self.spark, self.path("outbox", name), rows.schema, JSON, key=key)
-        outbox.append_new(rows)
-        return outbox.read()
+        """Put ``rows`` into a JSON outbox, each ``key`` once, and return all that it holds.
+
+        Records are filed by their ``run_date``, so only those days are searched for repeats.
+        """
+        path = self.path("outbox", name)
+        outbox = AppendTable(self.spark, path, rows.schema, JSON, partition_by="run_date", key=key)
+        outbox.append_new(checkpoint(rows) if outbox.exists() else rows)
+        return outbox.read().drop("run_date")
 
     def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace the table ``name`` by ``rows`` and return it as read back."""

@@ -5,7 +5,8 @@ from collections import defaultdict
 
 from evenkeel import plain_sql
 from evenkeel.history import activity, drift, fills, positions, queries, valuation
-from evenkeel.ledger.trades import clean_trades
+from evenkeel.ledger.queries import trade_log_migration
+from evenkeel.ledger.trades import clean_trades, migrated_trades
 from tests.book import DAY, MINUTE, NOW, TICK
 from tests.compare import by_key, connect, rows_of
 
@@ -91,6 +92,17 @@ def test_slippage_needs_a_quote_of_the_last_day(spark, book):
     assert rows_of(costs) == [("A", "buy", 2, 1, 200, 2, 100), ("A", "sell", 1, 1, 100, 2, 200)]
 
 
+def test_a_report_on_the_migrated_table_equals_one_on_the_log(spark, book, tmp_path, workspace):
+    for day in (0, 0, 1, 40):
+        buy(book, day, "A", filled=2, current_price=10, current_value=100)
+    data_dir = book.land(tmp_path)
+    for _ in range(2):
+        trade_log_migration(spark, data_dir, workspace.folder)
+    turnover = rows_of(activity.turnover_by_month(migrated_trades(workspace).read()))
+    assert [row[2:4] for row in turnover] == [(2, 40), (1, 20)]
+    assert turnover == rows_of(queries.monthly_turnover(spark, data_dir))
+
+
 def assert_quantiles_are_close(estimate, gaps: list[float]) -> None:
     gaps, count = sorted(gaps), len(gaps)
     assert (estimate.row_count, estimate.max_gap) == (count, gaps[-1])

@@ -38,7 +38,7 @@ def book(book) -> Book:
 
 def outbox(workspace, name: str) -> list[int]:
     """The request of every record in an outbox, read without Spark."""
-    files = Path(workspace.path("outbox", name)).glob("*.json")
+    files = Path(workspace.path("outbox", name)).glob("run_date=*/*.json")
     return sorted(json.loads(line)["request_id"] for file in files for line in file.read_bytes().splitlines())
 
 

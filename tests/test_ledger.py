@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -56,6 +57,21 @@ def test_the_gate_at_its_edges(spark, book):
     assert rows_of(gated, "account_id", "blocking_runs") == [(n, case[0]) for n, case in enumerate(cases)]
 
 
+def test_the_gate_reads_only_the_recent_part_of_the_log(spark, book, workspace):
+    book.request(1, 1)
+    for run, at in {"old": HORIZON - 2 * DAY, "recent": HORIZON}.items():
+        book.marker(1, run, at, "completed")
+    log = TradeLog(workspace)
+    log.adopt(book.frame(spark, "trade_log"))
+    # The old partition is damaged on purpose, so that reading it would fail.
+    for file in Path(workspace.path("trade_log", "reg_date=2025-06-30")).glob("*.parquet"):
+        file.write_text("not Parquet")
+    gated = gate.gate_requests(book.frame(spark, "run_requests"), log.read(), gate.GateRule(trust_reg_date=True))
+    assert rows_of(gated, "blocking_runs") == [(1,)]
+    with pytest.raises(Exception, match="reg_date=2025-06-30"):
+        gate.gate_requests(book.frame(spark, "run_requests"), log.read()).collect()
+
+
 def test_the_gate_equals_its_rule_on_a_tangled_log(spark, book):
     chance = random.Random(7)
 
@@ -146,9 +162,11 @@ def test_crashes_in_a_row_form_one_outage(spark, book):
 
 def test_old_rows_take_their_quantities_from_the_alias(spark, book):
     late_evening = datetime(2025, 3, 2, 23)
+    old_sale = {"required_transaction": "sell", "transaction_quantity": 2, "current_quantity": 5}
     for _ in range(2):
-        book.log(1, None, late_evening, ticker="A", required_transaction="sell", transaction_quantity=2, current_quantity=5)
-    book.trade(1, NOW, "B", required_transaction="buy", filled_quantity=0, transaction_quantity=9, current_price=float("nan"))
+        book.log(1, None, late_evening, ticker="A", **old_sale)
+    unfilled = {"required_transaction": "buy", "filled_quantity": 0, "transaction_quantity": 9}
+    book.trade(1, NOW, "B", current_price=float("nan"), **unfilled)
     book.trade(1, NOW, None)
     columns = ("ticker", "trade_date", "requested_quantity", "filled_quantity", "after_quantity", "traded_value")
     assert rows_of(clean_trades(book.frame(spark, "trade_log")), *columns) == [

@@ -84,7 +84,8 @@ def test_clusters_are_tight_repeatable_and_measured_exactly(spark, sample_root,
     distances = ((vectors.to_numpy() - means.loc[first.cluster_id].to_numpy()) ** 2).sum(axis=1)
     assert first.squared_distance.to_numpy() == pytest.approx(distances, abs=1e-9)
     assert distances.sum() <= 0.55 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
-    stored = SnapshotTable(spark, workspace.path("model_portfolios"), "cluster_id INT, ticker STRING, mean_weight DOUBLE")
+    schema = "cluster_id INT, ticker STRING, mean_weight DOUBLE"
+    stored = SnapshotTable(spark, workspace.path("model_portfolios"), schema)
     expected = means.stack()[lambda weight: weight != 0].to_dict()
     assert {row[:2]: row[2] for row in rows_of(stored.read())} == pytest.approx(expected)
 
