@@ -81,21 +81,26 @@ class RebalanceRun:
         return self.journal.read()
 
     def log_starts(self) -> None:
+        """Mark every run that passed the gate, before anything is ordered."""
         self.log.mark_started(self.outcomes.where("rows_logged > 0"))
 
     def post_orders(self) -> DataFrame:
+        """Put the orders of the runs that complete into their outbox, and return the outbox."""
         orders = broker_requests(self._of(self.results, "completed"))
         return self.workspace.post("orders", orders, ["request_id", "send_no"])
 
     def log_results(self) -> None:
+        """Log the results, and only then that their runs are complete."""
         self.log.add_trades(self._of(self.results, "completed"))
         self.log.mark_completed(self._requests("completed"))
 
     def publish_plans(self) -> None:
+        """Replace the action plans of the retirement accounts that ran."""
         planned = self._of(self.rebalancer.worksheets, "planned")
         ActionPlans(self.workspace).publish(planned, self.options.plan_url)
 
     def post_reports(self) -> None:
+        """Tell the owners of completed and tested runs where their accounts stand."""
         lines = self.rebalancer.with_totals(self._of(self.results, "completed", "tested"))
         self.workspace.post("run_reports", run_messages(lines, self.options.log_url), ["request_id"])
 

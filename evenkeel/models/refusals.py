@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from evenkeel.functions import named
 from evenkeel.functions.clock import kst_minute_of_day
 from evenkeel.functions.numbers import finite_or_zero
+from evenkeel.operators.reuse import checkpoint
 
 MARKET_OPEN_MINUTE = 9 * 60
 
-# Only what is known before an order is sent, each scaled to about unit size.
+# Only what is known before an order is sent. Each feature takes few values, of about unit size.
 FEATURES = {
     "listing": "ticker",
     "side": "required_transaction",
     "before_open": f"double({kst_minute_of_day('update_dt')} < {MARKET_OPEN_MINUTE})",
     "side_at_capacity": "IF(requested_quantity >= enable_quantity, required_transaction, NULL)",
     "was_cut": "double((requested_quantity < required_quantity) IS TRUE)",
-    "order_size": finite_or_zero("log10(requested_quantity * current_price / 1e5)"),
+    "order_size": finite_or_zero("rint(2 * log10(requested_quantity * current_price / 1e5)) / 2"),
 }
 
 # Hashing fixes the model's size, and gives a ticker that training never saw a slot too.
@@ -41,19 +42,28 @@ def answered_orders(log: DataFrame) -> DataFrame:
 
 
 def fit_refusal_model(orders: DataFrame) -> PipelineModel:
-    """A logistic regression; the plain refusal rate if ``orders`` do not show both outcomes."""
-    examples, refusals = orders.agg(F.count("*"), F.count_if("refused")).first()
-    if refusals in (0, examples):
-        rate = refusals / examples if examples else 0.0
+    """A logistic regression; the plain refusal rate if ``orders`` do not show both outcomes.
+
+    Equal examples are counted first and enter with that weight. The history is thus read once,
+    and the solver iterates over a table whose size depends on the listings alone.
+    """
+    counted = checkpoint(
+        orders.groupBy(*FEATURES, *named(label="double(refused)")).agg(*named(examples="double(count(*))"))
+    )
+    examples, rate = counted.agg(
+        *named(total="sum(examples)", rate="coalesce(sum(label * examples) / sum(examples), 0)")
+    ).first()
+    if rate in (0, 1):
         constant = SQLTransformer(statement=f"SELECT *, {rate}D AS refusal_chance FROM __THIS__")
         return PipelineModel([constant])
-    stages = [
-        FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES),
-        LogisticRegression(
-            regParam=max(PRIOR_EXAMPLES / examples, MIN_PENALTY), standardization=False, maxIter=40
-        ),
-    ]
-    return Pipeline(stages=stages).fit(orders.select("*", *named(label="double(refused)")))
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
+    regression = LogisticRegression(
+        weightCol="examples",
+        regParam=max(PRIOR_EXAMPLES / examples, MIN_PENALTY),
+        standardization=False,
+        maxIter=40,
+    )
+    return Pipeline(stages=[hasher, regression]).fit(counted)
 
 
 def score_refusals(model: PipelineModel, orders: DataFrame) -> DataFrame:

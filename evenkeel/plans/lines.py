@@ -26,8 +26,6 @@ PLAN_COLUMNS = (
     "plan_order",
 )
 
-DIRECTION = "CASE required_transaction WHEN 'buy' THEN 1 WHEN 'sell' THEN -1 ELSE 0 END"
-
 
 def _by_ticker(records: str) -> str:
     return f"map_from_arrays({records}.ticker, {records})"

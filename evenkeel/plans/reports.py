@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from evenkeel.broker.balances import CASH_TICKER
 from evenkeel.functions import named
+from evenkeel.ledger.trades import DIRECTION
 from evenkeel.operators.columns import require_columns
-from evenkeel.plans.lines import DIRECTION
 
 IS_STOCK = f"ticker != '{CASH_TICKER}'"
 DISPLAY_NAME = "coalesce(stock_nm, ticker)"

@@ -30,15 +30,19 @@ IS_OUTAGE = "failed_calls >= 3 AND failed_calls * 5 >= calls"
 class BalanceAssembly(StreamJob):
     """Publishes a balance once all its pages are in, and corrects it after a late retry.
 
-    The stream chooses each page among its retries. Every request with a changed page is then
-    put together again from the stored pages, by the same code as in a batch.
+    The last good call for each page is kept in a table, so the stream itself needs no state.
+    A request with a new page is put together again from there, by the same code as in a batch.
     """
 
     def __init__(self, landing: Landing, workspace: Workspace):
         super().__init__(landing, workspace)
         self._calls = landing.stream("balance_pages")
-        self._chosen = chosen_pages(self._calls, "before")
-        self.pages = self.keyed_table("balance_pages", self._chosen.schema, key=["request_id", "page_no"])
+        self.pages = self.keyed_table(
+            "balance_pages",
+            chosen_pages(self._calls, "before").schema,
+            key=["request_id", "page_no"],
+            newest=["page.call_id"],
+        )
         self.balances = self.keyed_table(
             "whole_balances", BALANCES_SCHEMA, key=["request_id"], deleted="problem IS NOT NULL"
         )
@@ -46,14 +50,14 @@ class BalanceAssembly(StreamJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         failed = call_verdicts(judge_calls(self._calls)).where("verdict != 'ok'")
         return {
-            "whole_balances": on_changes(self._chosen, self._assemble),
+            "whole_balances": on_changes(self._calls, self._assemble),
             "failed_calls": self.quarantine_writer("streamed_calls", failed),
         }
 
-    def _assemble(self, changed: DataFrame) -> None:
-        changed = checkpoint(changed)
-        self.pages.merge(changed)
-        pages = self.pages.read_matching(changed, "request_id")
+    def _assemble(self, calls: DataFrame) -> None:
+        arrived = checkpoint(chosen_pages(calls, "before"))
+        self.pages.merge(arrived)
+        pages = self.pages.read_matching(arrived, "request_id")
         self.balances.merge(
             assemble_balances(pages).select(
                 "request_id",
