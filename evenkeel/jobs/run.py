@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,18 +11,24 @@ from evenkeel.jobs.action_plans import ActionPlans
 from evenkeel.jobs.outcomes import OUTCOMES_SCHEMA, decide_outcomes
 from evenkeel.ledger.gate import DEFAULT_RULE, GateRule, within_lookback
 from evenkeel.ledger.log import TradeLog
+from evenkeel.operators.pick import latest
 from evenkeel.operators.reuse import checkpoint
 from evenkeel.plans.messages import run_messages
 from evenkeel.plans.orders import broker_requests
 from evenkeel.plans.rebalancer import Rebalancer
 from evenkeel.sources.landing import Landing
+from evenkeel.sources.schemas import REQUEST_ORDER
 from evenkeel.sources.tables import KeyedTable
 from evenkeel.sources.workspace import Workspace
 
 
 @dataclass(frozen=True)
 class RunOptions:
-    """Which accounts to handle (by default all), under which rules, and what messages link to."""
+    """Which accounts to handle (by default all), under which rules, and what messages link to.
+
+    ``force`` ignores the calendar and the gate, and takes up an account's latest request again
+    if an earlier pass skipped it.
+    """
 
     account_ids: Sequence[int] = ()
     account_type: str | None = None
@@ -52,8 +57,9 @@ ALL_ACCOUNTS = RunOptions()
 class RebalanceRun:
     """One pass over the requests that the workspace has no outcome for yet.
 
-    All decisions follow from the inputs alone, and every write skips what is already there.
-    A job that stopped at any point is therefore finished by starting it again.
+    Creating it decides every request and changes nothing in the workspace. The decisions follow
+    from the inputs alone, and each step skips what is already written. A job that stopped at
+    any point is therefore finished by starting it again.
     """
 
     def __init__(self, landing: Landing, workspace: Workspace, options: RunOptions = ALL_ACCOUNTS):
@@ -61,17 +67,26 @@ class RebalanceRun:
         self.workspace = workspace
         self.options = options
         self.log = TradeLog(workspace)
-        self.journal = KeyedTable(
-            workspace.spark, workspace.path("outcomes"), OUTCOMES_SCHEMA, key=["request_id"]
+        self.journal = KeyedTable(workspace.spark, workspace.path("outcomes"), OUTCOMES_SCHEMA, key=["request_id"])
+
+        has_run_before = self.log.table.exists()
+        requests = options.selected_requests(landing)
+        if has_run_before:
+            requests = self._still_open(landing["run_requests"] if requests is None else requests)
+        self.rebalancer = Rebalancer(landing, requests, options.policy)
+        self.worksheets = self.rebalancer.keep_worksheets()
+        self.results = checkpoint(self.rebalancer.results())
+
+        log = self.rebalancer.table("trade_log", "account_id")
+        if has_run_before:
+            log = log.unionByName(self._earlier_passes(self.rebalancer.requests), allowMissingColumns=True)
+        self.outcomes = checkpoint(
+            decide_outcomes(self.worksheets, self.results, landing["market_calendar"], log, options.rule)
         )
-        self._earlier_rows = self.log.own_rows()
-        self.rebalancer = Rebalancer(landing, self._open_requests(), options.policy)
-        self.rebalancer.keep_worksheets()
 
     def execute(self) -> DataFrame:
         """Do every step, in the order that makes a crash harmless, and return all outcomes."""
-        stopped = self._requests("rejected", "failed")
-        self.workspace.quarantine("requests", stopped, ["request_id"])
+        self.workspace.quarantine("requests", self._requests("rejected", "failed"), ["request_id"])
         self.log_starts()
         self.post_orders()
         self.log_results()
@@ -96,54 +111,46 @@ class RebalanceRun:
 
     def publish_plans(self) -> None:
         """Replace the action plans of the retirement accounts that ran."""
-        planned = self._of(self.rebalancer.worksheets, "planned")
-        ActionPlans(self.workspace).publish(planned, self.options.plan_url)
+        ActionPlans(self.workspace).publish(self._of(self.worksheets, "planned"), self.options.plan_url)
 
     def post_reports(self) -> None:
         """Tell the owners of completed and tested runs where their accounts stand."""
         lines = self.rebalancer.with_totals(self._of(self.results, "completed", "tested"))
         self.workspace.post("run_reports", run_messages(lines, self.options.log_url), ["request_id"])
 
-    @cached_property
-    def results(self) -> DataFrame:
-        """The orders of every open request, should it be allowed to run."""
-        return checkpoint(self.rebalancer.results())
-
-    @cached_property
-    def outcomes(self) -> DataFrame:
-        """What becomes of every open request; a request is never blocked by its own log rows."""
-        requests, rule = self.rebalancer.requests, self.options.rule
-        recent = within_lookback(self._earlier_rows, requests, replace(rule, trust_reg_date=True))
-        settled = recent.join(requests, "request_id", "left_anti")
-        log = self.rebalancer.table("trade_log", "account_id")
-        return checkpoint(
-            decide_outcomes(
-                self.rebalancer.worksheets,
-                self.results,
-                self.landing["market_calendar"],
-                log.unionByName(settled.select(*log.columns)),
-                rule,
-            )
-        )
-
-    def _open_requests(self) -> DataFrame | None:
-        """The requests still to handle, or None for all landed ones."""
-        selected = self.options.selected_requests(self.landing)
-        if not self.log.table.exists():
-            return selected
+    def _still_open(self, requests: DataFrame) -> DataFrame:
+        """Those of ``requests`` that no earlier pass has settled."""
         settled = self.journal.read()
         if self.options.force:
-            settled = settled.where("outcome != 'skipped'")
+            newest = latest(requests, ["account_id"], REQUEST_ORDER).selectExpr("request_id", "true AS is_newest")
+            settled = settled.join(newest, "request_id", "left").where("outcome != 'skipped' OR is_newest IS NULL")
+        requests = checkpoint(requests.join(settled, "request_id", "left_anti"))
         # A run that has logged its start has passed the gate, whatever has arrived since.
-        begun = self._earlier_rows.where("entry_no = 0").selectExpr("request_id", "true AS has_begun")
+        begun = self._recent_rows(requests).where("entry_no = 0").selectExpr("request_id", "true AS has_begun")
         return (
-            (self.landing["run_requests"] if selected is None else selected)
-            .join(settled, "request_id", "left_anti")
-            .join(begun, "request_id", "left")
+            requests.join(begun, "request_id", "left")
             .withColumn("is_force", F.expr("is_force OR has_begun IS TRUE"))
             .drop("has_begun")
         )
 
+    def _earlier_passes(self, requests: DataFrame) -> DataFrame:
+        """What the gate must know of earlier passes; a request is never blocked by its own rows.
+
+        A request may arrive after a later one of its account has traded. So that it does not
+        trade again, the gate is shown a finished run at the very instant of that request.
+        """
+        rows = self._recent_rows(requests).join(requests, "request_id", "left_anti")
+        completions = rows.where("run_status = 'completed'").select("account_id", "update_dt")
+        overtaken = (
+            requests.join(checkpoint(latest(completions, ["account_id"], ["update_dt"])), "account_id")
+            .where("requested_at < update_dt")
+            .selectExpr("account_id", "requested_at AS update_dt", "'completed' AS run_status")
+        )
+        return rows.unionByName(overtaken, allowMissingColumns=True)
+
+    def _recent_rows(self, requests: DataFrame) -> DataFrame:
+        return within_lookback(self.log.own_rows(), requests, replace(self.options.rule, trust_reg_date=True))
+
     def _requests(self, *outcomes: str) -> DataFrame:
         return self.outcomes.where(F.col("outcome").isin(*outcomes))
 

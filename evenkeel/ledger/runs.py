@@ -9,7 +9,7 @@ from evenkeel.ledger.gate import DEFAULT_RULE, GateRule, gate_requests
 from evenkeel.ledger.log import IS_FINISH, IS_KNOWN_TYPE, IS_START
 from evenkeel.market.calendar import with_trading_flag
 from evenkeel.operators.reuse import checkpoint
-from evenkeel.operators.scan import max_before, max_overall, min_after, scan_by_time
+from evenkeel.operators.scan import max_before, max_overall, min_after, scan_by_time, scan_unordered
 
 RUN_KEY = ["account_id", "run_id"]
 
@@ -45,10 +45,10 @@ def classify_runs(runs: DataFrame, log: DataFrame, rule: GateRule = DEFAULT_RULE
 
 def unrecovered_accounts(log: DataFrame, calendar: DataFrame, rule: GateRule = DEFAULT_RULE) -> DataFrame:
     """The accounts with a dead run and no success since, and whether they may run again now."""
-    runs = scan_by_time(
+    runs = scan_unordered(
         classify_runs(summarise_runs(log), log, rule).drop("finished_at", "log_rows"),
         ["account_id"],
-        ["last_at"],
+        ["run_id"],
         last_success=max_overall("IF(run_state IN ('finished', 'legacy'), last_at, NULL)"),
     )
     accounts = checkpoint(

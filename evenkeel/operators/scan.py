@@ -112,9 +112,13 @@ def scan_by_time(
     return scan(rows, key, block, order, **columns)
 
 
-def with_totals(
-    rows: DataFrame, key: Sequence[str], spread_by: Sequence[str], **totals: str
+def scan_unordered(
+    rows: DataFrame, key: Sequence[str], spread_by: Sequence[str], **columns: Running
 ) -> DataFrame:
-    """Add each key's sums to its rows, which are spread over tasks by a hash of ``spread_by``."""
-    block = f"pmod(hash({', '.join(spread_by)}), {HASH_BLOCKS})"
-    return scan(rows, key, block, [], **{name: sum_overall(sql) for name, sql in totals.items()})
+    """``scan`` for aggregates over the whole key, with blocks from a hash of ``spread_by``."""
+    return scan(rows, key, f"pmod(hash({', '.join(spread_by)}), {HASH_BLOCKS})", [], **columns)
+
+
+def with_totals(rows: DataFrame, key: Sequence[str], spread_by: Sequence[str], **totals: str) -> DataFrame:
+    """Add each key's sums to its rows."""
+    return scan_unordered(rows, key, spread_by, **{name: sum_overall(sql) for name, sql in totals.items()})

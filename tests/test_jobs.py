@@ -7,8 +7,10 @@ import pytest
 
 from evenkeel.cli import main
 from evenkeel.jobs.action_plans import ActionPlans
-from evenkeel.jobs.queries import pension_plan_publish, rebalance_run
+from evenkeel.jobs.queries import pension_plan_publish, rebalance_run, trade_log_append
+from evenkeel.jobs.run import RebalanceRun
 from evenkeel.ledger.log import TradeLog
+from evenkeel.sources.landing import Landing
 from evenkeel.sources.tables import KeyedTable
 from tests.book import DAY, MINUTE, NOW, Book, holding, summary
 from tests.compare import rows_of
@@ -105,10 +107,27 @@ def test_the_command_line_selects_previews_and_forces(spark, book, tmp_path, wor
     assert not Path(workspace.folder).exists()
 
     assert rows_of(run("--account", "1"), "request_id", "outcome") == [(1, "completed")]
-    sound_request(book, 3, 1, NOW + DAY)
-    assert rows_of(run(), "request_id", "outcome") == [(1, "completed"), (2, "completed"), (3, "skipped")]
-    assert rows_of(run("--force"), "outcome") == [("completed",)] * 3
-    assert outbox(workspace, "orders") == [1, 1, 2, 2, 3, 3]
+    # One request arrives late, after the account has already traded, and one follows a day after.
+    sound_request(book, 3, 1, NOW - DAY)
+    sound_request(book, 4, 1, NOW + DAY)
+    handled = [(1, "completed"), (2, "completed"), (3, "skipped")]
+    assert rows_of(run(), "request_id", "outcome") == [*handled, (4, "skipped")]
+    assert rows_of(run("--force"), "request_id", "outcome") == [*handled, (4, "completed")]
+    assert outbox(workspace, "orders") == [1, 1, 2, 2, 4, 4]
+
+
+def test_a_half_written_append_is_completed_beside_the_untouched_history(spark, book, tmp_path, workspace):
+    for _ in range(2):
+        book.marker(1, "earlier", NOW - 20 * DAY, "completed")
+    sound_request(book, 1, 1)
+    data_dir, log = book.land(tmp_path), TradeLog(workspace)
+    stopped = RebalanceRun(Landing(spark, data_dir), workspace)
+    stopped.log_starts()
+    log.add_trades(stopped.results.where("ticker = 'A'"))
+    appended = trade_log_append(spark, data_dir, workspace.folder)
+    assert rows_of(appended, "entry_no", "filled_quantity") == [(0, None), (1, 5), (2, 10), (3, None)]
+    assert rows_of(log.read().where("request_id IS NULL"), "run_id") == [("earlier",)] * 2
+    assert rows_of(log.read().where("ticker = 'A'"), "target_value", "enable_quantity") == [(1_000, 103)]
 
 
 def test_a_new_plan_replaces_only_its_own_accounts_lines(spark, book, tmp_path, workspace):

@@ -10,7 +10,7 @@ from evenkeel.ledger import gate, queries, runs
 from evenkeel.ledger.log import TradeLog, column_coverage
 from evenkeel.ledger.trades import clean_trades
 from evenkeel.sources.tables import SnapshotTable
-from tests.book import DAY, MINUTE, NOW, TICK
+from tests.book import DAY, MINUTE, NOW, TICK, land
 from tests.compare import assert_same_rows, rows_of
 
 # The first instant that a request made at NOW looks back to.
@@ -134,6 +134,14 @@ def test_eligibility_by_flags_calendar_and_log(spark, book, tmp_path):
     ]
 
 
+def test_a_missing_log_blocks_nothing_and_has_nothing_to_retry(spark, book, tmp_path):
+    book.request(1, 1)
+    for table in ("run_requests", "market_calendar"):
+        land(tmp_path, table, book.rows[table])
+    assert rows_of(queries.run_gate(spark, str(tmp_path))) == [(1, 1, 0, False)]
+    assert rows_of(queries.stale_run_restart(spark, str(tmp_path))) == []
+
+
 def test_dead_runs_are_queued_once(spark, book, tmp_path, workspace):
     for account in (1, 2, 3):
         book.marker(account, "dead", NOW - 30 * MINUTE)
