@@ -110,7 +110,7 @@ def _stream(args: argparse.Namespace) -> DataFrame:
     job = STREAM_JOBS[args.job](landing, Workspace(spark, args.out))
     if args.every is None:
         return job.catch_up()
-    job.start(processingTime=args.every)
+    job.start(args.every)
     spark.streams.awaitAnyTermination()
     return job.read()
 

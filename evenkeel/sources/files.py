@@ -67,6 +67,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is there and is no folder."""
     file_system, location = _locate(spark, path)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from evenkeel.functions import named
-from evenkeel.sources.files import PARQUET, FileFormat, child_names, exists, join_path, no_rows
+from evenkeel.operators.reuse import BROADCAST_ROWS, checkpoint
+from evenkeel.sources.files import PARQUET, FileFormat, child_names, exists, join_path, make_folder, no_rows
 
 
 @dataclass
@@ -52,26 +53,44 @@ class AppendTable(_Table):
         """Every column that was ever appended, at the price of opening each file's footer."""
         return self.file_format.reader(self.spark).option("mergeSchema", "true").load(self.path)
 
+    def stream(self) -> DataFrame:
+        """The table's rows, without their partition column, as they are appended."""
+        make_folder(self.spark, self.path)
+        stored = StructType([field for field in self.schema if field.name != self.partition_by])
+        reader = self.spark.readStream.format(self.file_format.name).options(**self.file_format.options)
+        return reader.schema(stored).option("recursiveFileLookup", "true").load(self.path)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` with whatever columns they have."""
         self.file_format.writer(rows, self.partition_by).mode("append").save(self.path)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose ``key``, by default all columns, is not stored; nulls are equal."""
-        if self.exists():
-            same_key = " AND ".join(f"new.{n} <=> stored.{n}" for n in self.key or self.schema.names)
-            stored = self._stored_beside(rows).alias("stored")
-            rows = rows.alias("new").join(stored, F.expr(same_key), "left_anti")
+        if child_names(self.spark, self.path):
+            key = self.key or self.schema.names
+            if self.partition_by is None:
+                stored = self.read()
+            else:
+                rows = checkpoint(rows)
+                stored = self._possible_repeats(rows, key)
+            same_key = " AND ".join(f"new.{name} <=> stored.{name}" for name in key)
+            rows = rows.alias("new").join(stored.alias("stored"), F.expr(same_key), "left_anti")
         self.append(rows)
 
-    def _stored_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those date partitions that ``rows`` belong to."""
-        if self.partition_by is None:
-            return self.read()
-        dates = rows.select(self.partition_by).distinct().collect()
-        wanted = {f"{self.partition_by}={date}" for (date,) in dates}
+    def _possible_repeats(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows in the date partitions of ``rows``.
+
+        For a small batch, only those with the hash of one of its keys, so that a large
+        partition is scanned but not shuffled.
+        """
+        dates = dict(rows.groupBy(self.partition_by).count().collect())
+        wanted = {f"{self.partition_by}={date}" for date in dates}
         present = [name for name in child_names(self.spark, self.path) if name in wanted]
-        return self._load(self.path, [join_path(self.path, name) for name in present], self.schema)
+        stored = self._load(self.path, [join_path(self.path, name) for name in present], self.schema)
+        if sum(dates.values()) > BROADCAST_ROWS:
+            return stored
+        digest = f"xxhash64({', '.join(key)}) AS _digest"
+        return stored.selectExpr("*", digest).join(F.broadcast(rows.selectExpr(digest)), "_digest", "left_semi")
 
 
 @dataclass

@@ -1,6 +1,6 @@
 """Jobs that keep tables up to date as files land, with Structured Streaming.
 
 A result never depends on the order of arrival, the size of batches or restarts. So no job
-sets a watermark by default: rows are days late, and a dropped one would make a table wrong.
+sets a watermark: rows are days late, and a dropped one would make a table wrong.
 Every sink is idempotent, which makes a replayed micro-batch harmless.
 """

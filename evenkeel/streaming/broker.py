@@ -11,6 +11,7 @@ from evenkeel.history.fills import ORDER_KEY, order_progress
 from evenkeel.operators.reuse import checkpoint
 from evenkeel.sources.landing import Landing
 from evenkeel.sources.workspace import Workspace
+from evenkeel.streaming.copies import FirstCopies
 from evenkeel.streaming.job import StreamJob, on_changes
 
 BALANCES_SCHEMA = """
@@ -73,23 +74,19 @@ class BalanceAssembly(StreamJob):
 
 
 class OutageAlerts(StreamJob):
-    """The share of failed balance calls per endpoint in sliding windows, with an alert flag.
+    """The share of failed balance calls per endpoint in sliding windows, with an alert flag."""
 
-    ``horizon``, such as ``"4 days"``, trades exactness for bounded state: calls that arrive
-    later than that are ignored.
-    """
-
-    def __init__(self, landing: Landing, workspace: Workspace, horizon: str | None = None):
-        super().__init__(landing, workspace)
-        self.horizon = horizon
+    def __init__(self, landing: Landing, workspace: Workspace):
+        calls = judge_calls(landing.stream("balance_pages")).selectExpr(
+            "call_id", "fetched_at", "tr_id", "verdict != 'ok' AS has_failed"
+        )
+        self.calls = FirstCopies(landing, workspace, "judged_calls", calls, "call_id", "fetched_at")
+        super().__init__(landing, workspace, fed_by=self.calls)
         self.windows = self.keyed_table("call_windows", WINDOWS_SCHEMA, key=["window_start", "tr_id"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        calls = judge_calls(self.landing.stream("balance_pages")).selectExpr(
-            "call_id", "fetched_at", "tr_id", "verdict != 'ok' AS has_failed"
-        )
         windows = (
-            _without_copies(calls, "call_id", "fetched_at", self.horizon)
+            self.calls.table.stream()
             .groupBy(F.window("fetched_at", OUTAGE_WINDOW, OUTAGE_SLIDE), "tr_id")
             .agg(*named(calls="count(*)", failed_calls="count_if(has_failed)"))
             .select("*", *named(window_start="window.start", is_alert=IS_OUTAGE))
@@ -101,27 +98,16 @@ class OutageAlerts(StreamJob):
 
 
 class OrderFills(StreamJob):
-    """Each broker order's filled quantity, average price and state.
-
-    With a ``horizon``, notices are remembered only that long, and later ones are ignored.
-    """
+    """Each broker order's filled quantity, average price and state."""
 
-    def __init__(self, landing: Landing, workspace: Workspace, horizon: str | None = None):
-        super().__init__(landing, workspace)
-        self.horizon = horizon
+    def __init__(self, landing: Landing, workspace: Workspace):
+        notices = landing.stream("fill_notices")
+        self.notices = FirstCopies(landing, workspace, "fill_notices", notices, "notice_id", "noticed_at")
+        super().__init__(landing, workspace, fed_by=self.notices)
         self.orders = self.keyed_table("broker_orders", ORDERS_SCHEMA, key=ORDER_KEY)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        notices = self.landing.stream("fill_notices")
-        orders = order_progress(_without_copies(notices, "notice_id", "noticed_at", self.horizon))
-        return {"broker_orders": on_changes(orders, self.orders.merge)}
+        return {"broker_orders": on_changes(order_progress(self.notices.table.stream()), self.orders.merge)}
 
     def read(self) -> DataFrame:
         return self.orders.read()
-
-
-def _without_copies(rows: DataFrame, row_id: str, event_time: str, horizon: str | None) -> DataFrame:
-    """Copies share their event time; having it in the key lets a watermark evict the state."""
-    if horizon is not None:
-        rows = rows.withWatermark(event_time, horizon)
-    return rows.dropDuplicates([row_id, event_time])

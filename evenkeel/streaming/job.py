@@ -16,11 +16,15 @@ _LOG = logging.getLogger(__name__)
 
 
 class StreamJob(ABC):
-    """Streaming queries whose progress lives in the workspace, beside the tables they keep."""
+    """Streaming queries whose progress lives in the workspace, beside the tables they keep.
 
-    def __init__(self, landing: Landing, workspace: Workspace):
+    ``fed_by`` is a job whose table this one reads, and which therefore runs with it.
+    """
+
+    def __init__(self, landing: Landing, workspace: Workspace, fed_by: "StreamJob | None" = None):
         self.landing = landing
         self.workspace = workspace
+        self.fed_by = fed_by
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -30,18 +34,19 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as it stands."""
 
-    def start(self, **trigger: str | bool) -> list[StreamingQuery]:
-        """Start or resume the queries, for example with ``processingTime="1 minute"``."""
-        return [
-            writer.option("checkpointLocation", self.workspace.path("checkpoints", name))
-            .trigger(**trigger)
-            .start()
-            for name, writer in self.writers().items()
-        ]
+    def prepare(self) -> None:
+        """Whatever must be done once each time the job starts; by default nothing."""
+
+    def start(self, every: str) -> list[StreamingQuery]:
+        """Start or resume the job, with a micro-batch at an interval like ``"1 minute"``."""
+        feeding = self.fed_by.start(every) if self.fed_by else []
+        return feeding + self._start(processingTime=every)
 
     def catch_up(self) -> DataFrame:
         """Process all files that have landed since the last time, stop, and return the result."""
-        queries = self.start(availableNow=True)
+        if self.fed_by:
+            self.fed_by.catch_up()
+        queries = self._start(availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -50,6 +55,13 @@ class StreamJob(ABC):
                 query.stop()
         return self.read()
 
+    def _start(self, **trigger: str | bool) -> list[StreamingQuery]:
+        self.prepare()
+        return [
+            writer.option("checkpointLocation", self.workspace.path("checkpoints", name)).trigger(**trigger).start()
+            for name, writer in self.writers().items()
+        ]
+
     def keyed_table(self, name: str, schema: str, **options) -> KeyedTable:
         return KeyedTable(self.workspace.spark, self.workspace.path(name), schema, **options)
 

@@ -1,7 +1,7 @@
 """Streams of price quotes. Their state is one row per ticker."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from evenkeel.history.positions import PositionStore, drift_at_prices
 from evenkeel.ledger.trades import clean_trades
@@ -50,10 +50,9 @@ class DriftMonitor(StreamJob):
         self.prices = self.keyed_table("drift_prices", PRICES_SCHEMA, key=["ticker"])
         self.drift = self.keyed_table("drift", DRIFT_SCHEMA, key=["account_id"])
 
-    def start(self, **trigger: str | bool) -> list[StreamingQuery]:
+    def prepare(self) -> None:
         """Value all accounts once, since some never get a quote and positions may have changed."""
         self.drift.replace(drift_at_prices(self.positions, self.prices.read()))
-        return super().start(**trigger)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"drift": on_changes(latest_prices(self.landing.stream("price_quotes")), self._revalue)}

@@ -32,7 +32,9 @@ def land(folder, table: str, rows: list[dict]) -> None:
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(target.iterdir())):04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(table)), target / name)
+    # Written under a name that Spark ignores, so that a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(table)), target / f"_{name}")
+    (target / f"_{name}").rename(target / name)
 
 
 def holding(ticker: str, quantity, price) -> dict:

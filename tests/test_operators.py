@@ -13,6 +13,7 @@ from evenkeel.operators.links import follow_links
 from evenkeel.operators.periods import split_into_periods
 from evenkeel.operators.pick import earliest, latest
 from evenkeel.operators.reuse import broadcast_if_small
+from evenkeel.session import apply_defaults
 from tests.book import NOW
 from tests.compare import assert_same_rows, physical_plan, rows_of
 
@@ -101,6 +102,19 @@ def test_as_of_joins_equal_a_search(spark, direction):
     assert_same_rows(joined.select("key", "asked_at", "probe", "at", "id", "value").collect(), expected)
 
 
+def test_probes_fired_at_one_instant_are_split_over_tasks(spark):
+    session = apply_defaults(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    probes = session.range(0, 200_000, 1, 8).selectExpr("id DIV 199999 AS key", "timestamp_seconds(key) AS at", "id")
+    events = session.range(50).selectExpr("id AS key", "timestamp_seconds(-id) AS since")
+    joined = join_latest(probes, events, ["key"], "at", ["since"])
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("since"), F.max("id")).collect()
+    assert sum(size for _, size, _ in tasks) == 200_000
+    assert max(size for _, size, _ in tasks) < 200_000 / 3
+
+
 @pytest.mark.parametrize("small_group", [256, 5], ids=["in one row", "by doubling"])
 def test_links_are_followed_through_loops_and_dead_ends(spark, small_group):
     chance = random.Random(4)

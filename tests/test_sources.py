@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from evenkeel.session import apply_defaults, shared_folder
+from evenkeel.sources import tables
 from evenkeel.sources.files import CSV
 from evenkeel.sources.landing import Landing
 from evenkeel.sources.tables import AppendTable, KeyedTable, SnapshotTable
@@ -66,12 +67,14 @@ def test_csv_keeps_its_header_and_every_character(spark, tmp_path):
     assert rows_of(table.read()) == cells
 
 
-def test_appending_again_adds_only_what_is_missing(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path / "t"), "item STRING, day DATE", partition_by="day")
-    rows = [(None, MONDAY), ("a", MONDAY), ("a", TUESDAY)]
-    for batch in (rows[:1], rows, rows):
+@pytest.mark.parametrize("broadcast_rows", [100, 0], ids=["small batch", "large batch"])
+def test_appending_again_adds_only_what_is_missing(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
+    table = AppendTable(spark, str(tmp_path / "t"), "item STRING, day DATE, size DOUBLE", partition_by="day")
+    rows = [(None, MONDAY, float("nan")), ("a", MONDAY, 0.0), ("a", TUESDAY, None)]
+    for batch in (rows[:1], rows, rows, [("a", MONDAY, -0.0)]):
         table.append_new(spark.createDataFrame(batch, table.schema))
-    assert rows_of(table.read()) == rows
+    assert rows_of(table.read(), "item", "day") == [row[:2] for row in rows]
 
 
 def test_new_columns_leave_old_files_untouched(spark, tmp_path):
