@@ -1,6 +1,6 @@
 """From raw sheet grids to typed, checked lines.
 
-A sheet is one input row, so it is read and judged inside that row, without a shuffle.
+A sheet is one input row, so it is read and checked inside that row, without a shuffle.
 """
 
 from pyspark.sql import DataFrame

@@ -33,7 +33,7 @@ CALL_TABLES = {
 }
 
 
-def judge_calls(balance_pages: DataFrame) -> DataFrame:
+def check_calls(balance_pages: DataFrame) -> DataFrame:
     """Add the parsed ``body``, its ``rt_cd`` and ``msg1``, and the call's ``verdict``.
 
     ``body`` is null unless the HTTP call succeeded and brought one whole JSON object.
@@ -50,7 +50,7 @@ def judge_calls(balance_pages: DataFrame) -> DataFrame:
 
 
 def call_verdicts(calls: DataFrame) -> DataFrame:
-    """What an operator may see of judged calls: never the payload, which holds account data."""
+    """What an operator may see of checked calls: never the payload, which holds account data."""
     return calls.select("call_id", "request_id", "tr_id", "http_status", "verdict", "rt_cd", "msg1")
 
 
@@ -77,7 +77,7 @@ def daily_failure_rates(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _daily_counts(table: str, rows: DataFrame) -> DataFrame:
     call_id, called_at = CALL_TABLES[table]
     if table == "balance_pages":
-        rows, failed = judge_calls(rows), "verdict != 'ok'"
+        rows, failed = check_calls(rows), "verdict != 'ok'"
     else:
         failed = CALL_FAULTS["bad_code"]
     return (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from evenkeel.broker.answers import HOLDING_ENTRIES, judge_calls
+from evenkeel.broker.answers import HOLDING_ENTRIES, check_calls
 from evenkeel.broker.paging import choose_pages, up_to_last_page
 from evenkeel.functions import first_match, named
 from evenkeel.functions.numbers import decimal_text, integer_or_zero, integer_text
@@ -35,7 +35,7 @@ def chosen_pages(balance_pages: DataFrame, *phases: str) -> DataFrame:
     summaries = member_records("body", "output2", REQUIRED_FIGURES + OPTIONAL_FIGURES)
     figures = [f"{integer_text(f'summary.{name}')} AS {name}" for name in REQUIRED_FIGURES]
     figures += [f"{integer_or_zero(f'summary.{name}')} AS {name}" for name in OPTIONAL_FIGURES]
-    calls = judge_calls(balance_pages.where(balance_pages["phase"].isin(*phases)))
+    calls = check_calls(balance_pages.where(balance_pages["phase"].isin(*phases)))
     return choose_pages(
         calls.select("*", *named(summary=f"IF(page_no = 1, get({summaries}, 0), NULL)")),
         BALANCE_KEY,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from evenkeel.broker.answers import HOLDING_ENTRIES, judge_calls
+from evenkeel.broker.answers import HOLDING_ENTRIES, check_calls
 from evenkeel.broker.paging import IS_LAST_PAGE
 from evenkeel.functions import first_match, named
 from evenkeel.functions.numbers import integer_or_zero, integer_text
@@ -62,7 +62,7 @@ def compare_probes(balance_pages: DataFrame, requests: DataFrame) -> DataFrame:
         **{name: integer_or_zero(f"summary.{name}") for name in PROBE_FIGURES},
     }
     return (
-        judge_calls(probes)
+        check_calls(probes)
         .select("*", *named(summary=f"get({member_records('body', 'output2', PROBE_FIGURES)}, 0)"))
         .select(
             "call_id",
@@ -87,7 +87,7 @@ def walk_cursors(balance_pages: DataFrame) -> DataFrame:
         call_id, {IS_LAST_PAGE} AS is_last, size({HOLDING_ENTRIES}) AS entries,
         IF({IS_LAST_PAGE}, NULL, {member_text("body", "ctx_area_nk100")}) AS next_node)"""
     nodes = (
-        judge_calls(opening)
+        check_calls(opening)
         .where("verdict = 'ok'")
         .groupBy("request_id", *named(node="ctx_area_nk100"))
         .agg(*named(page=f"max({page})"))

@@ -24,7 +24,7 @@ def _oversea_lines(landing: Landing) -> DataFrame:
 
 def response_guard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The verdict on every balance call; failed ones are quarantined, without their payload."""
-    calls = answers.judge_calls(Landing(spark, data_dir)["balance_pages"])
+    calls = answers.check_calls(Landing(spark, data_dir)["balance_pages"])
     verdicts = checkpoint(answers.call_verdicts(calls).distinct())
     Workspace(spark, out_dir).quarantine("calls", verdicts.where("verdict != 'ok'"), ["call_id"])
     return verdicts
@@ -38,7 +38,7 @@ def broker_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holding entries of all usable balance calls, whether sent as a list or one object."""
-    return answers.holding_entries(answers.judge_calls(Landing(spark, data_dir)["balance_pages"]))
+    return answers.holding_entries(answers.check_calls(Landing(spark, data_dir)["balance_pages"]))
 
 
 def balance_reassembly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- Balance calls without their copies, with the payload opened and judged.
+-- Balance calls without their copies, with the payload opened and checked.
 WITH opened AS (
     SELECT DISTINCT * REPLACE (make_timestamp(epoch_us(fetched_at)) AS fetched_at),
            CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS document,

@@ -12,6 +12,7 @@ from evenkeel.broker.queries import cash_verification
 from evenkeel.catalog import all_queries
 from evenkeel.jobs.queries import rebalance_dry_run, rebalance_run
 from evenkeel.jobs.run import RunOptions
+from evenkeel.ledger.gate import GateRule
 from evenkeel.session import build_session
 from evenkeel.sources.landing import Landing
 from evenkeel.sources.workspace import Workspace
@@ -65,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--account-type", help="only accounts with this label")
     run.add_argument("--test", action="store_true", help="show the possible orders and write nothing")
     run.add_argument("--force", action="store_true", help="ignore the calendar and the re-run gate")
+    run.add_argument("--trust-reg-date", action="store_true", help="let the gate skip old log partitions")
     run.add_argument("--log-url", help="link for run reports; may hold {account_id}")
     run.add_argument("--plan-url", help="link for plan notices; may hold {account_id}")
     command("verify-cash", _verify_cash, "data", "out")
@@ -82,7 +84,12 @@ def _parser() -> argparse.ArgumentParser:
 def _run(args: argparse.Namespace) -> DataFrame:
     """Rebalance the accounts that have open run requests."""
     options = RunOptions(
-        args.account, args.account_type, args.force, log_url=args.log_url, plan_url=args.plan_url
+        account_ids=args.account,
+        account_type=args.account_type,
+        force=args.force,
+        rule=GateRule(trust_reg_date=args.trust_reg_date),
+        log_url=args.log_url,
+        plan_url=args.plan_url,
     )
     if args.test:
         return rebalance_dry_run(build_session(), args.data, options)

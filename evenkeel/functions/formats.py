@@ -30,6 +30,13 @@ def signed(value: str, decimals: int = 1, minus: str = "-") -> str:
     return f"concat(IF(({value}) < 0, '{minus}', '+'), {_magnitude(value, decimals)})"
 
 
+def plain(value: str) -> str:
+    """A double in text that reads back as the same number, without an exponent where it fits."""
+    decimal = f"try_cast({value} AS DECIMAL(38, 20))"
+    digits = f"regexp_replace(string({decimal}), '[.]?0*$', '')"
+    return f"IF({value} = 0, '0', IF(try_cast({digits} AS DOUBLE) = {value}, {digits}, string({value})))"
+
+
 def fill(template: str, **values: str) -> str:
     """``template`` with each ``{name}`` replaced by its expression in ``values``, or by that column."""
     parts = []

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from evenkeel.functions import named
+from evenkeel.functions.formats import plain
 from evenkeel.operators.reuse import checkpoint
 from evenkeel.plans.lines import PLAN_COLUMNS
 from evenkeel.plans.messages import manual_plan_messages
@@ -35,7 +36,8 @@ class ActionPlans:
     def publish(self, worksheets: DataFrame, plan_url: str | None = None) -> None:
         """Replace the plans of the accounts with a ready worksheet, and notify their owners."""
         plan = checkpoint(newest_plans(worksheets))
-        cells = {name: f"coalesce(string({value}), '')" for name, value in CELLS.items()}
+        doubles = {name: plain(name) for name, kind in plan.dtypes if kind == "double"}
+        cells = {name: f"coalesce(string({doubles.get(name, value)}), '')" for name, value in CELLS.items()}
         self.table.merge(plan.select(*named(**cells)))
         self.workspace.post("plan_notices", manual_plan_messages(plan, plan_url), ["request_id"])
 

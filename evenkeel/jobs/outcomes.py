@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from evenkeel.functions import first_match, named
-from evenkeel.ledger.gate import DEFAULT_RULE, GateRule, admit_in_turn, judge_eligibility
+from evenkeel.ledger.gate import DEFAULT_RULE, GateRule, admit_in_turn, with_eligibility
 from evenkeel.operators.reuse import checkpoint
 from evenkeel.plans.worksheets import SETUP_GUARDS
 
@@ -29,7 +29,7 @@ def decide_outcomes(
     """Each request's outcome, as if every account's requests had been run one after another.
 
     A request's plan and orders do not depend on other requests; only the gate does. So all
-    requests are first judged alone, and then those that would write to the log take turns.
+    requests are first checked alone, and then those that would write to the log take turns.
     """
     requests = worksheets.select(
         "request_id", "account_id", "account_type", "requested_at", "is_test", "is_force", "is_irp", "status"
@@ -42,18 +42,18 @@ def decide_outcomes(
             lacks_capacity="bool_or(skipped_reason = 'no_capacity')",
         )
     )
-    judged = checkpoint(
-        judge_eligibility(requests, calendar, log, rule)
+    checked = checkpoint(
+        with_eligibility(requests, calendar, log, rule)
         .join(orders, "request_id", "left")
         .select("*", *named(outcome_alone=first_match(OUTCOMES, "completed")))
         .select("*", *named(takes_turn="writes_log AND outcome_alone IN ('failed', 'completed')"))
     )
-    attempts = judged.where("takes_turn").select("*", *named(finishes="outcome_alone = 'completed'"))
+    attempts = checked.where("takes_turn").select("*", *named(finishes="outcome_alone = 'completed'"))
     admitted = admit_in_turn(attempts, rule).select("*", *named(is_admitted="true"))
     reason = """CASE
         WHEN outcome = 'skipped' THEN IF(should_run, 'already_run', reason)
         WHEN outcome IN ('rejected', 'failed') THEN IF(status = 'ready', 'no_capacity', status) END"""
-    return judged.join(admitted, "request_id", "left").select(
+    return checked.join(admitted, "request_id", "left").select(
         "request_id",
         "account_id",
         "account_type",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.jobs.action_plans import ActionPlans
 from evenkeel.jobs.run import ALL_ACCOUNTS, RebalanceRun, RunOptions
-from evenkeel.ledger.gate import judge_eligibility
+from evenkeel.ledger.gate import with_eligibility
 from evenkeel.plans.rebalancer import Rebalancer
 from evenkeel.sources.landing import Landing
 from evenkeel.sources.workspace import Workspace
@@ -59,7 +59,7 @@ def pension_plan_publish(spark: SparkSession, data_dir: str, out_dir: str | None
     landing = Landing(spark, data_dir)
     retirement = Rebalancer.for_retirement_accounts(landing).worksheets
     plans = ActionPlans(Workspace(spark, out_dir))
-    plans.publish(judge_eligibility(retirement, landing["market_calendar"], log=None).where("should_run"))
+    plans.publish(with_eligibility(retirement, landing["market_calendar"], log=None).where("should_run"))
     return plans.read().selectExpr(
         "bigint(account_id)",
         "ticker",

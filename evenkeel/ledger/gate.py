@@ -93,7 +93,7 @@ def blocking_spans(log: DataFrame, rule: GateRule = DEFAULT_RULE) -> DataFrame:
 
 
 def gate_requests(requests: DataFrame, log: DataFrame, rule: GateRule = DEFAULT_RULE) -> DataFrame:
-    """Add ``blocking_runs`` and ``is_blocked`` to ``requests``, each judged alone against ``log``.
+    """Add ``blocking_runs`` and ``is_blocked`` to ``requests``, each checked alone against ``log``.
 
     Requests are not paired with runs. Each span adds one where it begins and takes one away
     where it ends, and a request reads the running sum at its own instant.
@@ -114,7 +114,7 @@ def gate_requests(requests: DataFrame, log: DataFrame, rule: GateRule = DEFAULT_
     return requests.join(counts, ["account_id", "requested_at"], "left")
 
 
-def judge_eligibility(
+def with_eligibility(
     requests: DataFrame, calendar: DataFrame, log: DataFrame | None, rule: GateRule = DEFAULT_RULE
 ) -> DataFrame:
     """Add to ``requests`` (with ``is_irp``) the ``reason``, ``should_run`` and ``writes_log``."""

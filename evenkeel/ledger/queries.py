@@ -21,8 +21,8 @@ def run_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request may run, by its flags, the trading calendar and the gate."""
     landing = Landing(spark, data_dir)
     requests = with_irp_flag(landing["run_requests"], landing["broker_accounts"])
-    judged = gate.judge_eligibility(requests, landing["market_calendar"], landing["trade_log"])
-    return judged.select("request_id", "account_id", "reason", "should_run", "writes_log")
+    checked = gate.with_eligibility(requests, landing["market_calendar"], landing["trade_log"])
+    return checked.select("request_id", "account_id", "reason", "should_run", "writes_log")
 
 
 def run_classification(spark: SparkSession, data_dir: str) -> DataFrame:

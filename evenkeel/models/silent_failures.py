@@ -29,7 +29,8 @@ ODDITIES = {
 
 PRIOR_FAILURE_CHANCE = 0.02
 # Totals have at most 15 digits, and a wrong one is equally likely at every order of magnitude.
-LEVEL_RANGE = 15 * math.log(10)
+MAX_TOTAL = 10**15
+LEVEL_RANGE = math.log(MAX_TOTAL)
 # Floors for the learned scatter of log totals, which a few equal balances would put at zero.
 MIN_SCATTER_WITHIN = 0.05
 MIN_SCATTER_BETWEEN = 0.5
@@ -93,7 +94,7 @@ def _with_account_levels(verified: DataFrame, trades: DataFrame) -> DataFrame:
     logged = (
         trades.groupBy(*LOAD_KEY)
         .agg(*named(total_value=share("sum(current_value) * 100", "sum(current_pct)"), trust="1"))
-        .where("total_value > 0")
+        .where(f"total_value > 0 AND total_value < {MAX_TOTAL}")
     )
     levels = answers.unionByName(logged, allowMissingColumns=True).select(
         "*", *named(level="log1p(greatest(total_value, 0))")

@@ -53,6 +53,7 @@ class Rebalancer:
 
     @cached_property
     def worksheets(self) -> DataFrame:
+        """One row per request, with all that its plan needs and whether it is ready."""
         accounts = classify_accounts(self.table("broker_accounts", "account_id"))
         sheets = self.table("allocation_sheets", "account_id")
         return build_worksheets(

@@ -134,10 +134,11 @@ class SnapshotTable(_VersionedTable):
 class KeyedTable(_VersionedTable):
     """A table whose rows are inserted, replaced and deleted by ``key``.
 
-    A merge writes only its own rows, so its cost does not grow with the table. For each key,
-    readers see the rows that are greatest by the ``newest`` expressions, from the last merge
-    that brought them. A key may have a few rows, such as an account's plan lines, and they
-    are replaced together. A row that meets ``deleted`` hides its predecessors and itself.
+    A merge writes only its own rows; the whole table is rewritten once in ``compact_after``
+    merges. For each key, readers see the rows that are greatest by the ``newest`` expressions,
+    from the last merge that brought them. A key may have a few rows, such as an account's plan
+    lines, which are replaced together. A row that meets ``deleted`` hides its predecessors and
+    itself.
     """
 
     key: Sequence[str] = ()

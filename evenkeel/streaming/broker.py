@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from evenkeel.broker.answers import call_verdicts, judge_calls
+from evenkeel.broker.answers import call_verdicts, check_calls
 from evenkeel.broker.balances import assemble_balances, chosen_pages
 from evenkeel.functions import named
 from evenkeel.history.fills import ORDER_KEY, order_progress
@@ -49,7 +49,7 @@ class BalanceAssembly(StreamJob):
         )
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        failed = call_verdicts(judge_calls(self._calls)).where("verdict != 'ok'")
+        failed = call_verdicts(check_calls(self._calls)).where("verdict != 'ok'")
         return {
             "whole_balances": on_changes(self._calls, self._assemble),
             "failed_calls": self.quarantine_writer("streamed_calls", failed),
@@ -77,10 +77,10 @@ class OutageAlerts(StreamJob):
     """The share of failed balance calls per endpoint in sliding windows, with an alert flag."""
 
     def __init__(self, landing: Landing, workspace: Workspace):
-        calls = judge_calls(landing.stream("balance_pages")).selectExpr(
+        calls = check_calls(landing.stream("balance_pages")).selectExpr(
             "call_id", "fetched_at", "tr_id", "verdict != 'ok' AS has_failed"
         )
-        self.calls = FirstCopies(landing, workspace, "judged_calls", calls, "call_id", "fetched_at")
+        self.calls = FirstCopies(landing, workspace, "checked_calls", calls, "call_id", "fetched_at")
         super().__init__(landing, workspace, fed_by=self.calls)
         self.windows = self.keyed_table("call_windows", WINDOWS_SCHEMA, key=["window_start", "tr_id"])
 

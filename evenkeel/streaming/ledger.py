@@ -29,7 +29,7 @@ class StaleRunAlerts(StreamJob):
     """An alert for each run that had not finished by its deadline, on the log's own clock.
 
     A run can become overdue without a row of its own, so the runs whose deadline is still
-    ahead are kept in a small table and judged again with every batch.
+    ahead are kept in a small table and checked again with every batch.
     """
 
     def __init__(self, landing: Landing, workspace: Workspace, rule: GateRule = DEFAULT_RULE):
@@ -57,9 +57,9 @@ class StaleRunAlerts(StreamJob):
                 )
             )
         )
-        return {"stale_run_alerts": on_changes(runs, self._judge)}
+        return {"stale_run_alerts": on_changes(runs, self._update_alerts)}
 
-    def _judge(self, changed: DataFrame) -> None:
+    def _update_alerts(self, changed: DataFrame) -> None:
         changed = checkpoint(changed)
         runs = self.watched.read().join(changed, RUN_KEY, "left_anti").unionByName(changed)
         now = runs.agg(F.unix_micros(F.max("last_at"))).first()[0]

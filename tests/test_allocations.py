@@ -25,7 +25,7 @@ def test_cells_are_found_by_header_and_kept_as_text(spark, book):
     ]
 
 
-def test_a_sheet_is_judged_by_its_first_fault(spark, book):
+def test_the_verdict_is_a_sheets_first_fault(spark, book):
     cases = [
         ([], ("missing_column", 0, 0, "")),
         ([None, ["A", "1"]], ("missing_column", 1, 0, "")),

@@ -54,6 +54,13 @@ def test_numbers_are_rounded_as_python_rounds_them(evaluate):
     assert evaluate(formats.amount("x"), values) == [f"{v:,.0f}" for v in values]
 
 
+def test_plain_numbers_read_back_unchanged(evaluate):
+    assert evaluate(formats.plain("x"), [35_944_000.0, -0.125, 0.0, None]) == ["35944000", "-0.125", "0", None]
+    chance = random.Random(2)
+    values = [chance.uniform(-1, 1) * 10.0 ** chance.randrange(-25, 25) for _ in range(2000)] + [1e-10, 1e300]
+    assert [float(text) for text in evaluate(formats.plain("x"), values)] == values
+
+
 def test_text_templates(evaluate):
     assert evaluate(formats.fill("it's {x}\\\n{twice}%", twice="x * 2"), [4]) == ["it's 4\\\n8%"]
     assert evaluate(formats.ascii_lower("x"), ["AbÄİ z"]) == ["abÄİ z"]

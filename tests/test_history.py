@@ -108,8 +108,8 @@ def assert_quantiles_are_close(estimate, gaps: list[float]) -> None:
     assert (estimate.row_count, estimate.max_gap) == (count, gaps[-1])
     for name, level in drift.QUANTILES.items():
         first, last = bisect.bisect_left(gaps, estimate[name]) + 1, bisect.bisect_right(gaps, estimate[name])
-        slack = 0.005 * count + 1
-        assert first <= last and first - slack <= level * count <= last + slack
+        tolerance = 0.005 * count + 1
+        assert first <= last and first - tolerance <= level * count <= last + tolerance
 
 
 def test_estimates_on_corrupted_tables(spark, odd_dir):

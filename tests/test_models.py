@@ -114,6 +114,8 @@ def test_planted_wrong_answers_outscore_all_sound_ones(spark, book, tmp_path):
             value = size * chance.uniform(0.85, 0.95)
             book.trade(account, NOW - 7 * week * DAY, "A", current_value=value, current_pct=90.0)
         answer(account, account, int(size * chance.uniform(0.8, 1)), int(size / 10))
+    # A logged load whose implied total is infinite says nothing about its account.
+    book.trade(3, NOW - DAY, "A", current_value=1e308, current_pct=1e-300)
     answer(100, 100, 9_000_000, 1_000_000)
     answer(200, 0, 0, 0)
     answer(201, 1, 0, int(sizes[1] / 10))
