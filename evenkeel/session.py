@@ -22,9 +22,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Settings that take effect only when a session starts.
+# Further settings of a session that the library starts itself.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Errors already quote their SQL expression; recording Python call sites only slows planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Spark removes a checkpoint once nothing refers to it, which a long stream depends on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One plan has more generated classes than the default cache holds, and a stream repeats it.

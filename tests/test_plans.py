@@ -9,7 +9,7 @@ from evenkeel.sources.landing import Landing
 from tests.book import DAY, NOW, TICK, Book, holding, summary
 from tests.compare import by_key, rows_of
 
-PLAIN, BUFFERED, MIXED, TRACKED, TESTED, RETIRED, SETTLED, NO_LIMIT = range(1, 9)
+PLAIN, BUFFERED, MIXED, TRACKED, TESTED, RETIRED, SETTLED, NO_LIMIT, ABSURD = range(1, 10)
 GUARDED = {
     20: ("bad_account", None),
     21: ("bad_policy", None),
@@ -72,6 +72,9 @@ def worked_examples() -> Book:
     portfolio(book, RETIRED, weights, 7_000, [holding("A", 30, 100)], code="29")
     portfolio(book, SETTLED, {"A": 1}, 0, [holding("A", 30, 100)], code="29")
 
+    book.quote("DUST", "1e-300")
+    portfolio(book, ABSURD, {"DUST": 0.5, "A": 0.5}, 1_000)
+
     book.request(20, 20)
     portfolio(book, 21, {"A": 2}, 1, buffer_cash=-1)
     book.account(22)
@@ -116,6 +119,10 @@ def test_the_buffer_stays_out_of_the_targets(results):
     assert of(results, BUFFERED, "ticker", "target_value", "required_quantity") == [("A", 900_000, 9_000)]
 
 
+def test_a_quantity_beyond_64_bits_stops_no_other_line(results):
+    assert of(results, ABSURD, "ticker", "required_quantity") == [("A", 5), ("DUST", None)]
+
+
 def test_unlisted_holdings_are_sold_and_the_largest_sell_comes_first(results):
     columns = ("plan_order", "ticker", "required_transaction", "required_quantity", "is_liquidation", "current_pct")
     assert of(results, MIXED, *columns) == [
