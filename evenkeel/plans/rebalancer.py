@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.accounts.register import DEFAULT_POLICY, Policy, classify_accounts, resolve_policies
 from evenkeel.broker.balances import cash_figures, opening_balances
+from evenkeel.functions import named
 from evenkeel.operators.reuse import BROADCAST_ROWS, checkpoint
 from evenkeel.plans.lines import plan_lines
 from evenkeel.plans.orders import execute_plan, preview_plan
@@ -18,15 +19,23 @@ from evenkeel.sources.workspace import Workspace
 
 
 class Rebalancer:
-    """Plans and results for ``requests``, by default all landed ones. Nothing is sent or logged."""
+    """Plans and results for ``requests`` at ``quotes``, by default the landed ones. Nothing is sent or logged."""
 
     def __init__(
-        self, landing: Landing, requests: DataFrame | None = None, policy: Policy = DEFAULT_POLICY
+        self,
+        landing: Landing,
+        requests: DataFrame | None = None,
+        policy: Policy = DEFAULT_POLICY,
+        quotes: DataFrame | None = None,
     ):
         self.landing = landing
         self.policy = policy
+        self.quotes = landing["price_quotes"] if quotes is None else quotes
         self.requests = landing["run_requests"] if requests is None else checkpoint(requests)
-        self._is_small_selection = requests is not None and self.requests.count() <= BROADCAST_ROWS
+        self._selection = None
+        if requests is not None:
+            ranges = {key: f"array(min({key}), max({key}))" for key in ("request_id", "account_id")}
+            self._selection = self.requests.agg(*named(size="count(*)", **ranges)).first()
 
     @classmethod
     def for_retirement_accounts(cls, landing: Landing) -> Self:
@@ -35,11 +44,17 @@ class Rebalancer:
         return cls(landing, landing["run_requests"].join(accounts, "account_id", "left_semi"))
 
     def table(self, name: str, key: str) -> DataFrame:
-        """A landed table, cut down to the requests' own rows where that takes no shuffle."""
+        """A landed table, cut down to a selection's own rows as far as that takes no shuffle.
+
+        The range of ``key`` reaches the scan, and a selection counted small is matched exactly.
+        """
         rows = self.landing[name]
-        if self._is_small_selection:
-            return rows.join(F.broadcast(self.requests.select(key)), key, "left_semi")
-        return rows
+        if self._selection is None:
+            return rows
+        rows = rows.where(F.col(key).between(*self._selection[key]))
+        if self._selection.size > BROADCAST_ROWS:
+            return rows
+        return rows.join(F.broadcast(self.requests.select(key)), key, "left_semi")
 
     def keep_worksheets(self) -> DataFrame:
         """Compute the worksheets now, for a job that uses them more than once."""
@@ -61,7 +76,7 @@ class Rebalancer:
             resolve_policies(accounts, self.policy).drop(
                 "user_id", "account_number", "account_class", "violations"
             ),
-            priced_targets(self.requests, sheets, self.landing["price_quotes"]),
+            priced_targets(self.requests, sheets, self.quotes),
             opening_balances(self.table("balance_pages", "request_id")),
         )
 
