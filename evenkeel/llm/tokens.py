@@ -37,7 +37,8 @@ class WordwiseEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one array, and the bounds of each text's ids in it."""
-        _, offsets, data = texts.cast(pa.large_string()).buffers()
+        texts = texts.cast(pa.large_string())
+        _, offsets, data = texts.buffers()
         text_bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         if text_bounds[0] == text_bounds[-1]:
             return np.zeros(0, "<u4"), np.zeros(len(text_bounds), np.int64)
