@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.llm.documents import or_empty
-from evenkeel.llm.warc.source import HEADER_SCHEMA, register
+from evenkeel.llm.warc.source import read_records, register
 from evenkeel.operators.reuse import broadcast_if_small
 
 PAGE_ID_HEADER = "Page-ID"
@@ -59,22 +59,16 @@ def read_pages(spark: SparkSession, folder: str, digest: Callable[[Column], Colu
     A revisit gets the payload of its response, or null if that is not in the folder. ``digest`` reduces
     a payload to what is needed of it, before anything is shuffled.
     """
-    register(spark)
     page_id = F.col("headers")[PAGE_ID_HEADER.lower()].try_cast("long")
     revisits = F.col("record_type") == "revisit"
-    visits = (
-        spark.read.load(folder, "warc", HEADER_SCHEMA)
-        .where(F.col("record_type").isin("response", "revisit"))
-        .select(
-            page_id.alias("page_id"),
-            F.col("target_uri").alias("url"),
-            "record_type",
-            F.when(revisits, F.col("refers_to")).otherwise(F.col("record_id")).alias("record_id"),
-        )
+    visits = read_records(spark, folder, "record_type IN ('response', 'revisit')", payloads=False).select(
+        page_id.alias("page_id"),
+        F.col("target_uri").alias("url"),
+        "record_type",
+        F.when(revisits, F.col("refers_to")).otherwise(F.col("record_id")).alias("record_id"),
     )
     responses = (
-        spark.read.load(folder, "warc")
-        .where("record_type = 'response'")
+        read_records(spark, folder, "record_type = 'response'")
         .select("record_id", page_id.alias("original"), digest(F.col("payload")).alias("payload"))
         .dropDuplicates(["record_id", "original"])
     )

@@ -1,14 +1,16 @@
 """The ``warc`` data source.
 
-    register(spark)
-    spark.read.format("warc").load(folder).where("record_type = 'response' AND target_uri LIKE 'https:%'")
+    read_records(spark, folder, where="record_type = 'response' AND target_uri LIKE 'https:%'")
 
 The reader packs whole files into partitions. Filters on the header columns are pushed into it and
 decided before a record's block is touched, so unwanted payloads are neither inflated nor copied. Giving
 a schema without ``payload`` and ``http_head`` skips every block. A damaged archive raises, naming the file.
 
-The path is a file or a folder on any file system that PyArrow reaches. Options: ``partitionBytes`` for
-reading; ``compression`` (``gzip`` or ``none``), ``level`` and ``fileBytes`` for writing.
+The path is a file or a folder on any file system that PyArrow reaches. Options: ``partitionBytes`` and
+``pushFilters`` for reading; ``compression`` (``gzip`` or ``none``), ``level`` and ``fileBytes`` for writing.
+
+Spark 4.1 keeps the filters last pushed into a Python source with the loaded table, and applies them to every
+other query on it. So ``pushFilters`` is right only for a table that is loaded for one filter, as in ``read_records``.
 """
 
 import io
@@ -16,14 +18,16 @@ import itertools
 import operator
 import os
 import uuid
+import weakref
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,12 +64,23 @@ _SUFFIXES = (".warc", ".warc.gz", ".wet", ".wet.gz", ".wat", ".wat.gz")
 _OPEN_COST_BYTES = 1 << 20
 _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 1 << 10
+_REGISTERED: weakref.WeakSet[SparkSession] = weakref.WeakSet()
 
 
 def register(spark: SparkSession) -> None:
     """Make the format known to the session, and let filters reach it."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcDataSource)
+    if spark not in _REGISTERED:
+        spark.dataSource.register(WarcDataSource)
+        _REGISTERED.add(spark)
+
+
+def read_records(spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True) -> DataFrame:
+    """The records that meet ``where``, which is pushed into the reader. The result may be used any number of times."""
+    register(spark)
+    records = spark.read.load(path, "warc", SCHEMA if payloads else HEADER_SCHEMA, pushFilters=True).where(where)
+    # This condition always holds, but as Spark cannot tell, it moves no later filter past it.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 class WarcDataSource(api.DataSource):
@@ -77,7 +92,8 @@ class WarcDataSource(api.DataSource):
         return SCHEMA
 
     def reader(self, schema: StructType) -> "WarcReader":
-        return WarcReader(self.options["path"], schema, int(self.options.get("partitionBytes", 16 << 20)))
+        takes_filters = self.options.get("pushFilters", "false").lower() == "true"
+        return WarcReader(self.options["path"], schema, int(self.options.get("partitionBytes", 16 << 20)), takes_filters)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         compression = self.options.get("compression", "gzip")
@@ -95,15 +111,16 @@ class Files(api.InputPartition, api.WriterCommitMessage):
 
 
 class WarcReader(api.DataSourceReader):
-    def __init__(self, path: str, schema: StructType, partition_bytes: int):
+    def __init__(self, path: str, schema: StructType, partition_bytes: int, takes_filters: bool = True):
         self.file_system, self.path = _locate(path)
         self.schema = to_arrow_schema(schema)
         self.partition_bytes = partition_bytes
+        self.takes_filters = takes_filters
         self.filters: list[api.Filter] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
-        self.filters = [condition for condition in filters if _is_on_headers(condition)]
-        return [condition for condition in filters if not _is_on_headers(condition)]
+        self.filters = [condition for condition in filters if self.takes_filters and _is_on_headers(condition)]
+        return [condition for condition in filters if condition not in self.filters]
 
     def partitions(self) -> list[Files]:
         top = self.file_system.get_file_info(self.path)
