@@ -25,6 +25,7 @@ from evenkeel.llm.label_model import LabelModel, fit_label_model
 from evenkeel.llm.text_profile import FEATURES, LABELLERS, Profile, hashed_features, votes
 
 THRESHOLD = 0.5
+_TELLING_CHARACTERS = 60
 _LEAST_DOUBT = 1e-3
 _TRAINING_PARTITIONS = 4
 
@@ -38,11 +39,14 @@ class QualityModel:
     intercept: float
 
     def score(self, text: bytes) -> float:
+        """The scorer's probability. A text of a few characters says little, and leans on the share of good ones."""
         profile = Profile(text)
         if not profile.visible:
             return 0.0
         indices, values = hashed_features(profile)
-        return (1 + math.tanh((self.intercept + self.weights[indices] @ values) / 2)) / 2
+        chance = (1 + math.tanh((self.intercept + self.weights[indices] @ values) / 2)) / 2
+        evidence = min(1.0, profile.visible / _TELLING_CHARACTERS)
+        return evidence * chance + (1 - evidence) * self.label_model.good_share
 
 
 def fit_quality(docs: DataFrame, max_examples: int = 10_000) -> QualityModel:

@@ -115,21 +115,18 @@ def hashed_features(profile: Profile) -> tuple[np.ndarray, np.ndarray]:
     """Indices below ``FEATURES``, which may repeat, and their values.
 
     The families are runs of character kinds, how soon words and pairs of words come again, and the
-    words. Values are roots of shares, so they do not grow with the text. Each share is taken of a
-    total that includes a fixed allowance, so that the few words of a short text weigh little.
+    words. Values are roots of shares, so each family has unit length whatever the length of the text.
     """
     shapes = np.zeros(max(0, len(profile.kinds) - _SHAPE_LENGTH + 1), np.uint16)
     for offset in range(_SHAPE_LENGTH):
         shapes = shapes * len(_KINDS) + profile.kinds[offset : offset + len(shapes)]
-    families = [
-        np.append(np.bincount(shapes, minlength=_SHAPES), MIN_CHARACTERS),
-        np.append(_gap_counts(profile.words), MIN_WORDS),
-        np.append(_gap_counts(profile.pairs), MIN_WORDS),
-    ]
-    shares = np.concatenate([counts / counts.sum() for counts in families])
+    new, *near, distant = _gap_counts(profile.words)
+    # Any long text uses its words again sooner or later, so a distant repeat counts as new.
+    families = [np.bincount(shapes, minlength=_SHAPES), np.array([new + distant, *near]), _gap_counts(profile.pairs)]
+    shares = np.concatenate([counts / max(1, counts.sum()) for counts in families])
     present = np.flatnonzero(shares)
     word_indices = len(shares) + profile.vocabulary % (FEATURES - len(shares))
-    word_shares = profile.word_counts / (len(profile.words) + MIN_WORDS)
+    word_shares = profile.word_counts / max(1, len(profile.words))
     return np.concatenate([present, word_indices]), np.sqrt(np.concatenate([shares[present], word_shares]))
 
 
