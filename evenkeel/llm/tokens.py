@@ -1,21 +1,40 @@
 """Token ids of many texts, with each distinct word sent through the tokenizer once.
 
-A byte-level BPE tokenizer never joins a word to the space after it. So a text can be cut there, and
-its ids are those of its parts. Most parts of a batch are repeats, which makes this several times
-cheaper than encoding the texts, with the same result.
+A byte-level BPE tokenizer never joins a word to the space or the punctuation after it. So a text can
+be cut there, and its ids are those of its parts. Most parts of a batch are repeats, and most others are
+bare words, which need only the tokenizer's merges and not its costly splitting. The result is the same.
 """
 
 import itertools
 import json
+import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_PARTS_PER_CALL = 256
-# A space starts a new part unless the byte before it may end a white space character (the last is U+3000).
-_ENDS_A_WORD = np.ones(256, bool)
-_ENDS_A_WORD[[chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]] = False
+BARE_WORD = r"\A ?\pL+\z"
+_GAPS, _MARKS = " \n", ".,;:!?"
+# No UTF-8 text has this byte, so no merge crosses it.
+_FENCE = 0xFF
+_WORDS_PER_TEXT = 32
+_PARTS_PER_CALL = 1024
+
+
+def _cut_table() -> np.ndarray:
+    """By the byte before and the byte after: whether a text may be cut between them."""
+    table = np.zeros((256, 256), bool)
+    table[:, list(_GAPS.encode())] = True
+    table[[chr(point).encode()[-1] for point in range(ord("\N{IDEOGRAPHIC SPACE}") + 1) if chr(point).isspace()]] = False
+    table[np.ix_(list(string.ascii_letters.encode()), list(_MARKS.encode()))] = True
+    return table
+
+
+def _byte_spellings() -> np.ndarray:
+    """The character by which a vocabulary spells each byte: itself if visible, else the next free one from U+0100."""
+    substitutes = itertools.count(0x100)
+    return np.array([byte if chr(byte).isprintable() and byte != 0x20 else next(substitutes) for byte in range(256)], "<u2")
 
 
 class WordwiseEncoder:
@@ -24,44 +43,72 @@ class WordwiseEncoder:
     def __init__(self, definition: str):
         """``definition`` is the content of a ``tokenizer.json``."""
         settings = json.loads(definition)
-        splitter = settings["pre_tokenizer"] or {}
-        plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-        spaced = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
-        if not plain or spaced or any(settings[step] for step in ("normalizer", "truncation", "padding")):
+        if not _works_by_word(settings):
             raise ValueError("only a plain byte-level tokenizer can be applied word by word")
         self.tokenizer = Tokenizer.from_str(definition)
-        # The vocabulary spells each byte as one character; added tokens are spelt as they are.
+        self.merges_alone = Tokenizer(self.tokenizer.model)
+        self.may_cut, self.spellings = _cut_table(), _byte_spellings()
         sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
         sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
         self.token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one array, and the bounds of each text's ids in it."""
-        texts = texts.cast(pa.large_string())
-        _, offsets, data = texts.buffers()
-        text_bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        if text_bounds[0] == text_bounds[-1]:
-            return np.zeros(0, "<u4"), np.zeros(len(text_bounds), np.int64)
-        content = np.frombuffer(data, np.uint8)[text_bounds[0] : text_bounds[-1]]
-        text_bounds = text_bounds - text_bounds[0]
-
+        content, text_bounds = _bytes_and_bounds(texts)
         is_cut = np.zeros(len(content) + 1, bool)
-        spaces = np.flatnonzero(content == ord(" "))
-        is_cut[spaces] = _ENDS_A_WORD[content[spaces - 1]]
+        candidates = np.flatnonzero(self.may_cut.any(axis=0)[content])
+        is_cut[candidates] = self.may_cut[content[candidates - 1], content[candidates]]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
 
         distinct = parts.dictionary_encode()
-        encoded = self._encode_parts(distinct.dictionary).take(distinct.indices)
+        is_bare = pc.match_substring_regex(distinct.dictionary, BARE_WORD).to_numpy(zero_copy_only=False)
+        bare, others = distinct.dictionary.filter(is_bare), distinct.dictionary.filter(~is_bare)
+        known = pa.concat_arrays([self._by_part(bare, self._merge(bare)), self._by_part(others, self._tokenize(others))])
+        place = np.where(is_bare, np.cumsum(is_bare), len(bare) + np.cumsum(~is_bare)) - 1
+        encoded = known.take(place[distinct.indices.to_numpy()])
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
-    def _encode_parts(self, parts: pa.Array) -> pa.LargeListArray:
-        def encode(start: int) -> list[int]:
-            some = [parts[start : start + _PARTS_PER_CALL].to_pylist()]
-            return self.tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)[0].ids
+    def _merge(self, words: pa.Array) -> np.ndarray:
+        """The ids of bare words, a few dozen of which go through the merges as one text with fences in it."""
+        content, bounds = _bytes_and_bounds(words)
+        spelt = self.spellings[np.insert(content, bounds[1:], _FENCE)].tobytes().decode("utf-16-le")
+        starts = (bounds + np.arange(len(bounds)))[::_WORDS_PER_TEXT].tolist()
+        texts = [spelt[start:stop] for start, stop in itertools.pairwise([*starts, len(spelt)])]
+        ids = _all_ids(self.merges_alone, texts)
+        return ids[ids != self.tokenizer.token_to_id(chr(_FENCE))]
+
+    def _tokenize(self, parts: pa.Array) -> np.ndarray:
+        return _all_ids(self.tokenizer, parts.to_pylist())
 
-        ids = np.fromiter(itertools.chain.from_iterable(map(encode, range(0, len(parts), _PARTS_PER_CALL))), "<u4")
-        part_bounds = np.frombuffer(parts.buffers()[1], np.int64)[: len(parts) + 1]
-        id_bounds = np.searchsorted(np.cumsum(self.token_bytes[ids]), part_bounds, side="right")
+    def _by_part(self, parts: pa.Array, ids: np.ndarray) -> pa.LargeListArray:
+        id_bounds = np.searchsorted(np.cumsum(self.token_bytes[ids]), _bytes_and_bounds(parts)[1], side="right")
         return pa.LargeListArray.from_arrays(id_bounds, ids)
+
+
+def _works_by_word(settings: dict) -> bool:
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    return (
+        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and not any(settings[step] for step in ("normalizer", "truncation", "padding"))
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+        and [token for token in model["vocab"] if chr(_FENCE) in token] == [chr(_FENCE)]
+        and not any(
+            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(_GAPS + _MARKS)
+            for token in settings["added_tokens"]
+        )
+    )
+
+
+def _bytes_and_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all ``texts`` without a copy, and where each starts and the last ends."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _all_ids(tokenizer: Tokenizer, texts: list[str]) -> np.ndarray:
+    calls = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in itertools.batched(texts, _PARTS_PER_CALL))
+    return np.fromiter(itertools.chain.from_iterable(encoding.ids for call in calls for encoding in call), "<u4")

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,11 +15,11 @@ from tokenizers import Tokenizer
 from evenkeel.llm import packing
 from evenkeel.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, cut_into_pieces, pack_pieces
 from evenkeel.llm.packing_plan import best_fit, plan_layouts
-from evenkeel.llm.tokens import WordwiseEncoder
+from evenkeel.llm.tokens import BARE_WORD, WordwiseEncoder
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, with_clashes
 
-FRAGMENTS = [*"aZ7.'s \n\t\r\x00\x1c\x85\xa0  　é한😀", "  ", " the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"aZ7.,!'sÿ \n\t\r\x00\x1c\x85\xa0  　é한😀", "  ", " the", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +49,12 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(wordwise, encode, texts)
     assert [ids[start:stop].tolist() for start, stop in zip(bounds, bounds[1:], strict=False)] == list(map(encode, texts))
 
 
+def test_the_tokenizer_splits_no_bare_word(wordwise):
+    characters = pa.array([chr(point) for point in range(0x110000) if not 0xD800 <= point <= 0xDFFF])
+    letters = "".join(characters.filter(pc.match_substring_regex(characters, BARE_WORD)).to_pylist())
+    assert len(wordwise.tokenizer.pre_tokenizer.pre_tokenize_str(f" {letters}")) == 1
+
+
 def test_a_tokenizer_that_cannot_be_applied_by_word_is_refused():
     with pytest.raises(ValueError, match="word by word"):
         WordwiseEncoder(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8"))
