@@ -6,49 +6,53 @@ from evenkeel.broker.answers import HOLDING_ENTRIES, check_calls
 from evenkeel.broker.paging import IS_LAST_PAGE
 from evenkeel.functions import first_match, named
 from evenkeel.functions.numbers import integer_or_zero, integer_text
-from evenkeel.functions.payloads import MEMBERS, json_object, member_records, member_text
+from evenkeel.functions.payloads import (
+    MEMBERS,
+    dereferenced,
+    json_parts,
+    max_depth,
+    member_records,
+    member_text,
+    outer_members,
+    reference_name,
+)
+from evenkeel.operators.columns import evaluate_once
 from evenkeel.operators.links import follow_links
-from evenkeel.operators.reuse import checkpoint
 
 PROBE_PARAMETERS = ("acnt_prdt_cd", "acca_dvsn_cd", "inqr_dvsn")
 PROBE_FIGURES = ("dnca_tot_amt", "prvs_rcdl_excc_amt", "scts_evlu_amt", "tot_evlu_amt")
 
-_LEVELS_PER_PASS = 6
-_AS_OBJECT = f"try_cast(value AS {MEMBERS})"
-_AS_LIST = "try_cast(value AS ARRAY<VARIANT>)"
-_IS_NESTED = f"({_AS_OBJECT} IS NOT NULL OR {_AS_LIST} IS NOT NULL)"
-_LEAF_TEXT = "try_cast(value AS STRING)"
+_AS_OBJECT = f"try_cast(node.value AS {MEMBERS})"
+_AS_LIST = "try_cast(node.value AS ARRAY<VARIANT>)"
+_LEAF_TEXT = "try_cast(node.value AS STRING)"
 
 
 def find_app_amounts(balance_pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Every member, at any depth of a request's payloads, that equals its ``app_amount``.
 
-    Payloads are unfolded level by level without a shuffle, keeping only matches and values
-    that nest further. Passes of a few levels repeat until nothing nested is left.
+    Each payload is unfolded level by level within its row, keeping only matches and values that
+    nest further.
     """
+
+    def node(path: str, value: str, is_member: bool) -> str:
+        return f"named_struct('path', {path}, 'value', {dereferenced(value, 'parts', 'reference')}, 'is_member', {is_member})"
+
+    top = f"transform(map_entries({outer_members('parts')}), member -> {node('member.key', 'member.value', True)})"
+    children = f"""coalesce(
+        transform(map_entries({_AS_OBJECT}), member -> {node("concat(node.path, '.', member.key)", "member.value", True)}),
+        transform({_AS_LIST}, (element, i) -> {node("concat(node.path, '[', i, ']')", "element", False)}),
+        array(node))"""
+    matches = f"node.is_member AND {integer_text(_LEAF_TEXT)} = app_amount"
+    unfolded = f"""aggregate(sequence(1, {max_depth("payload")}), {top}, (nodes, level) -> filter(
+        flatten(transform(nodes, node -> {children})),
+        node -> {_AS_OBJECT} IS NOT NULL OR {_AS_LIST} IS NOT NULL OR {matches}))"""
     sought = requests.where("app_amount IS NOT NULL").select("request_id", "app_amount")
-    call = ("call_id", "request_id", "app_amount")
-    values = (
-        balance_pages.join(sought, "request_id")
-        .select(*call, "payload")
-        .distinct()
-        .selectExpr(
-            *call, f"explode({json_object('payload')}) AS (json_path, value)", "true AS is_member"
-        )
+    calls = balance_pages.join(sought, "request_id").select("call_id", "request_id", "app_amount", "payload").distinct()
+    return (
+        evaluate_once(calls, parts=json_parts("payload"), reference=reference_name("payload"))
+        .selectExpr("call_id", "request_id", f"explode({unfolded}) AS node")
+        .select("call_id", *named(json_path="node.path"), "request_id", *named(leaf_text=_LEAF_TEXT))
     )
-    children = f"""coalesce(
-        transform(map_entries({_AS_OBJECT}), member -> named_struct(
-            'json_path', concat(json_path, '.', member.key), 'value', member.value, 'is_member', true)),
-        transform({_AS_LIST}, (element, i) -> named_struct(
-            'json_path', concat(json_path, '[', i, ']'), 'value', element, 'is_member', false)),
-        array(struct(json_path, value, is_member)))"""
-    worth_keeping = f"{_IS_NESTED} OR is_member AND {integer_text(_LEAF_TEXT)} = app_amount"
-    while True:
-        for _ in range(_LEVELS_PER_PASS):
-            values = values.selectExpr(*call, f"inline({children})").where(worth_keeping)
-        values = checkpoint(values)
-        if values.where(_IS_NESTED).isEmpty():
-            return values.select("call_id", "json_path", "request_id", *named(leaf_text=_LEAF_TEXT))
 
 
 def compare_probes(balance_pages: DataFrame, requests: DataFrame) -> DataFrame:

@@ -24,3 +24,8 @@ def all_matches(rules: dict[str, str]) -> str:
     """An array with the labels of all ``rules`` (label to condition) that hold, in order."""
     labels = ", ".join(f"IF({condition}, '{label}', NULL)" for label, condition in rules.items())
     return f"array_compact(array({labels}))"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``, which is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -1,4 +1,11 @@
-"""Reading JSON answers whose shape varies, through Spark's variant type."""
+"""Reading JSON answers whose shape varies, through Spark's variant type.
+
+Spark's parser refuses more than 1,000 levels of nesting. A text that deep is cut into shallower
+*parts*: a list or object far down is taken out, and a reference to it is left in its place. The
+text is valid if all its parts are.
+"""
+
+from evenkeel.functions import let
 
 # Everything up to the next bare number, then that number. Strings are stepped over whole.
 _BARE_NUMBER = (
@@ -7,26 +14,53 @@ _BARE_NUMBER = (
 )
 # A quick test that spares most payloads the pattern above.
 _MAY_HAVE_BARE_NUMBER = r":\s*+[-0-9]"
-_END_MARK = "end of payload"
+_THROUGH_NEXT_BRACKET = r'(?s)(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+"?)*+.?'
+_PART_DEPTH = 200
 
 MEMBERS = "MAP<STRING, VARIANT>"
 
 
 def json_object(text: str) -> str:
-    """The members of ``text`` if it is one whole, valid JSON object, else null.
+    """The members of ``text`` if it is one whole, valid JSON object, else null."""
+    return let("parts", json_parts(text), outer_members("parts"))
+
 
-    Bare numbers are quoted first so that they keep their spelling: the parser would turn
-    ``42.0`` into the integer 42. The parser also ignores whatever follows the first value,
-    so the text is read as the head of a list whose only other element must be an end mark.
+def json_parts(text: str) -> str:
+    """The parsed parts of ``text``, the outermost last; one that is not one whole, valid value is null.
+
+    Bare numbers are quoted first so that they keep their spelling: the parser would turn ``42.0``
+    into the integer 42. The parser also ignores whatever follows the first value, so a part is read
+    as the head of a list whose next element must be the part's own digest, which it cannot contain.
     """
-    quoted = f"""IF({text} RLIKE r'{_MAY_HAVE_BARE_NUMBER}',
-                    regexp_replace({text}, r'{_BARE_NUMBER}', '$1"$2"'), {text})"""
-    framed = f"""try_parse_json(concat('[', {quoted}, ',{{"{_END_MARK}":0}}]'))"""
-    is_whole = f"size(pair) = 2 AND map_contains_key(get(pair, 1), '{_END_MARK}')"
-    return (
-        f"transform(array(try_cast({framed} AS ARRAY<{MEMBERS}>)), "
-        f"pair -> IF({is_whole}, pair[0], NULL))[0]"
-    )
+    is_too_deep = f"""octet_length({text}) > {8 * _PART_DEPTH} AND {max_depth(text)} > {4 * _PART_DEPTH}
+        AND try_parse_json(concat('[', {text}, ']')) IS NULL"""
+    quoted = f"""IF(part RLIKE r'{_MAY_HAVE_BARE_NUMBER}', regexp_replace(part, r'{_BARE_NUMBER}', '$1"$2"'), part)"""
+    framed = f"""try_parse_json(concat('[', {quoted}, ',"', mark, '"]'))"""
+    whole = let("framed", framed, "IF(try_variant_get(framed, '$[1]', 'string') = mark, framed, NULL)")
+    parts = f"IF({is_too_deep}, {_cut_into_parts(text)}, array({text}))"
+    return f"transform({parts}, part -> {let('mark', 'md5(part)', whole)})"
+
+
+def outer_members(parts: str) -> str:
+    """The members of the object that ``json_parts`` gave, or null if it is none."""
+    outermost = f"try_variant_get(element_at({parts}, -1), '$[0]', '{MEMBERS}')"
+    return f"IF(forall({parts}, part -> part IS NOT NULL), {outermost}, NULL)"
+
+
+def reference_name(text: str) -> str:
+    """The name of the only member of an object that stands for a part of ``text``."""
+    return f"md5({text})"
+
+
+def dereferenced(value: str, parts: str, name: str) -> str:
+    """The part that the variant ``value`` refers to under the ``reference_name``, else ``value`` itself."""
+    number = f"try_variant_get({value}, concat('$.', {name}), 'int')"
+    return f"coalesce(IF(size({parts}) > 1, variant_get(get({parts}, {number}), '$[0]'), NULL), {value})"
+
+
+def max_depth(text: str) -> str:
+    """A bound on how deep ``text`` nests: the number of its opening brackets."""
+    return f"(octet_length({text}) - octet_length(replace(replace({text}, '['), '{{')))"
 
 
 def member_text(members: str, name: str) -> str:
@@ -45,3 +79,31 @@ def member_records(members: str, name: str, fields: tuple[str, ...]) -> str:
         f"IF(size(try_cast({value} AS {MEMBERS})) > 0, array(try_cast({value} AS {record})), "
         f"coalesce(try_cast({value} AS ARRAY<{record}>), array()))"
     )
+
+
+def _cut_into_parts(text: str) -> str:
+    """One pass from bracket to bracket, with a stack of the parts that wait for an inner one to end."""
+
+    def state(depth: str, head: str, waiting: str = "cut.waiting", done: str = "cut.done") -> str:
+        return f"named_struct('depth', {depth}, 'head', {head}, 'waiting', {waiting}, 'done', {done})"
+
+    opens, closes = "right(stretch, 1) IN ('[', '{')", "right(stretch, 1) IN (']', '}')"
+    begin = state(
+        "cut.depth + 1",
+        "right(stretch, 1)",
+        "array_append(cut.waiting, concat(cut.head, left(stretch, length(stretch) - 1)))",
+    )
+    end = state(
+        "cut.depth - 1",
+        f"""concat(element_at(cut.waiting, -1), '{{"', {reference_name(text)}, '":"', size(cut.done), '"}}')""",
+        "slice(cut.waiting, 1, size(cut.waiting) - 1)",
+        "array_append(cut.done, concat(cut.head, stretch))",
+    )
+    none = "CAST(array() AS ARRAY<STRING>)"
+    return f"""aggregate(
+        regexp_extract_all({text}, r'{_THROUGH_NEXT_BRACKET}', 0), {state("0", "''", none, none)},
+        (cut, stretch) -> CASE
+            WHEN {opens} AND cut.depth = (size(cut.waiting) + 1) * {_PART_DEPTH} THEN {begin}
+            WHEN {closes} AND cut.depth > 1 AND cut.depth = size(cut.waiting) * {_PART_DEPTH} + 1 THEN {end}
+            ELSE {state(f"cut.depth + int({opens}) - int({closes})", "concat(cut.head, stretch)")} END,
+        cut -> concat(cut.done, cut.waiting, array(cut.head)))"""

@@ -226,3 +226,12 @@ def test_cursor_walks_end_in_four_ways(spark, book):
         ("loop", 1, 2),
         ("no_start", 0, 0),
     ]
+
+
+def test_an_amount_is_found_at_any_depth(spark, book, tmp_path):
+    book.request(1, 1, app_amount=42)
+    book.page(1, payload='{"rt_cd": "0", "top": 42, "a": ' + '[{"b": ' * 550 + '" 42", "c": 42.0' + "}]" * 550 + "}")
+    data_dir = book.land(tmp_path)
+    found = queries.payload_value_hunt(spark, data_dir)
+    assert rows_of(found, "json_path", "leaf_text") == [("a" + "[0].b" * 550, " 42"), ("top", "42")]
+    assert rows_of(queries.response_guard(spark, data_dir), "verdict") == [("ok",)]

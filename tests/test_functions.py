@@ -1,5 +1,6 @@
 """Row-level expressions against Python's own parsing, formatting and date arithmetic."""
 
+import hashlib
 import random
 from datetime import date, datetime, timedelta
 
@@ -83,11 +84,23 @@ def test_only_one_whole_object_is_a_payload(evaluate):
     # The broken payloads are made up for this test.
     whole = ["{}", ' {"a": [1, {"b": -2.5e3}]}\n', '{"a": 1, "a": 2}']
     broken = [None, "", "[]", '"x"', "null", '{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{}]", '{"a": 01}']
+    broken += ['{"a": "0"},{"end of payload":0}] cut off', f'{{}},"{hashlib.md5(b"{}").hexdigest()}"]']
     lenient = ["{'a': 1}", "{a: 1}", "{1: 2}", '{"a": NaN}', '{"a": 1,}', "<html></html>"]
     verdicts = evaluate(f"{payloads.json_object('x')} IS NOT NULL", whole + broken + lenient)
     assert verdicts == [True] * len(whole) + [False] * len(broken + lenient)
 
 
+@pytest.mark.parametrize("depth", [999, 1000, 1001, 1200, 20_000])
+def test_no_payload_is_too_deep(evaluate, depth):
+    def nested(core: str, closing: str = "]") -> str:
+        return f'{{"deep": {"[" * (depth - 1)}{core}{closing}{"]" * (depth - 2)}, "a": 4.0}}'
+
+    whole = [nested(""), nested('"\\\\", "]\\"[", {"n": 1}')]
+    broken = [nested("", "}"), nested("", ""), nested("", "]]"), nested("1,"), nested('"'), nested("")[: depth + 300]]
+    values = evaluate(payloads.member_text(payloads.json_object("x"), "a"), whole + broken)
+    assert values == ["4.0"] * len(whole) + [None] * len(broken)
+
+
 def test_members_keep_their_spelling(evaluate):
     cases = {
         '{"a": 42.0}': "42.0",
