@@ -7,9 +7,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.allocations.sheets import read_sheets
-from evenkeel.broker.balances import opening_balances
-from evenkeel.broker.capacity import IRP_LIMIT_FIELD, LIMIT_FIELD, limit_answers
-from evenkeel.broker.cash_checks import verify_cash
 from evenkeel.functions.clock import kst_midnight
 from evenkeel.ledger.trades import clean_trades
 from evenkeel.models import margins, portfolios, refusals, silent_failures
@@ -47,10 +44,7 @@ def allocation_clusters(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def silent_failure_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each usable opening balance, the chance that it is empty or wrong all the same."""
+    """For each balance call that succeeded, in any phase, the chance that it is empty or wrong all the same."""
     landing = Landing(spark, data_dir)
-    limits = limit_answers(landing["order_capacity"]).selectExpr(
-        "*", f"coalesce({LIMIT_FIELD}, {IRP_LIMIT_FIELD}) AS limit_amount"
-    )
-    verified = verify_cash(landing["run_requests"], opening_balances(landing["balance_pages"]), limits)
-    return silent_failures.score_answers(verified, clean_trades(landing["trade_log"]))
+    answers = silent_failures.describe_answers(landing["balance_pages"], landing["run_requests"], landing["order_capacity"])
+    return silent_failures.score_answers(answers, clean_trades(landing["trade_log"]))

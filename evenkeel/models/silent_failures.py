@@ -2,7 +2,7 @@
 
 A sound answer is modelled from the data: its log total scatters around its account's own
 level, which leans on the level of all accounts while little is known of that account, and
-each oddity occurs at its overall rate. A wrong answer shows each oddity half of the time, and
+each oddity occurs at its usual rate. A wrong answer shows each oddity half of the time, and
 half of the time its total is arbitrary. Bayes' rule gives the chance that an answer is wrong.
 """
 
@@ -11,20 +11,27 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.broker.answers import HOLDING_ENTRIES, check_calls
+from evenkeel.broker.balances import opening_balances
+from evenkeel.broker.capacity import IRP_LIMIT_FIELD, LIMIT_FIELD, limit_answers
+from evenkeel.broker.paging import IS_LAST_PAGE
 from evenkeel.functions import all_matches, named
-from evenkeel.functions.numbers import share
+from evenkeel.functions.numbers import decimal_text, integer_text, share
+from evenkeel.functions.payloads import member_records
 from evenkeel.ledger.trades import LOAD_KEY
 from evenkeel.operators.reuse import checkpoint
 from evenkeel.operators.scan import with_totals
 
-# Conditions on the rows of ``verify_cash``.
+# The fields of an answer's summary, by the names that they have here.
+FIGURES = {"cash": "prvs_rcdl_excc_amt", "stock_value": "scts_evlu_amt", "stated_total": "tot_evlu_amt"}
 ODDITIES = {
     "no_holdings": "stock_value = 0",
     "no_cash": "cash = 0",
     "no_buy_limit": "limit_amount = 0",
-    "limit_above_total": "limit_amount > greatest(total_value, 0)",
-    "holdings_disagree": "stock_gap != 0",
-    "total_disagrees": "total_gap != 0",
+    "limit_above_total": "limit_amount > greatest(total_value, 0) AND total_value IS NOT NULL",
+    "holdings_disagree": "abs(listed_value - stock_value) >= 1",
+    "total_disagrees": "total_value != stated_total",
+    "unreadable": "page_no = 1 AND total_value + stated_total IS NULL",
 }
 
 PRIOR_FAILURE_CHANCE = 0.02
@@ -35,11 +42,50 @@ LEVEL_RANGE = math.log(MAX_TOTAL)
 MIN_SCATTER_WITHIN = 0.05
 MIN_SCATTER_BETWEEN = 0.5
 _MEDIAN_TO_DEVIATION = 1.4826
+_CALL = ("call_id", "request_id", "phase", "page_no")
 
 
-def score_answers(verified: DataFrame, trades: DataFrame) -> DataFrame:
-    """Each row of ``verify_cash`` with the total to expect, its oddities and its ``failure_chance``."""
-    answers = checkpoint(_with_account_levels(verified, trades))
+def describe_answers(balance_pages: DataFrame, requests: DataFrame, order_capacity: DataFrame) -> DataFrame:
+    """Every successful call once, whatever its phase or page, with its total and its oddities.
+
+    The listed holdings are held against the summary where all of them are known: in an answer of one
+    page, and in a whole opening balance. Calls after the orders are kept without theirs.
+    """
+    own_holdings = f"aggregate({HOLDING_ENTRIES}, 0D, (total, entry) -> total + {decimal_text('entry.evlu_amt')})"
+    calls = (
+        check_calls(balance_pages)
+        .where("verdict = 'ok'")
+        .select("*", *named(summary=f"get({member_records('body', 'output2', tuple(FIGURES.values()))}, 0)"))
+        .select(
+            *_CALL,
+            *named(
+                **{name: integer_text(f"summary.{field}") for name, field in FIGURES.items()},
+                own_value=f"IF(phase != 'after' AND page_no = 1 AND {IS_LAST_PAGE}, {own_holdings}, NULL)",
+            ),
+        )
+        .distinct()
+    )
+    paged = opening_balances(balance_pages).where("problem IS NULL AND last_page > 1")
+    limits = limit_answers(order_capacity).where("call_kind = 'opening'")
+    return (
+        calls.join(requests.select("request_id", "account_id"), "request_id", "left")
+        .join(paged.selectExpr("request_id", "stock_value AS paged_value"), "request_id", "left")
+        .join(limits, "request_id", "left")
+        .select(
+            "*",
+            *named(
+                total_value="double(stock_value) + cash",
+                listed_value="coalesce(own_value, IF(phase = 'before', paged_value, NULL))",
+                limit_amount=f"coalesce({LIMIT_FIELD}, {IRP_LIMIT_FIELD})",
+            ),
+        )
+        .select(*_CALL, "account_id", "total_value", *named(oddities=all_matches(ODDITIES)))
+    )
+
+
+def score_answers(answers: DataFrame, trades: DataFrame) -> DataFrame:
+    """Each row of ``describe_answers`` with the total to expect and its ``failure_chance``."""
+    answers = checkpoint(_with_account_levels(checkpoint(answers), trades))
     learned = _learn(answers)
     oddity_terms = " + ".join(
         f"ln(0.5 / IF(array_contains(oddities, '{name}'), {name}_rate, 1 - {name}_rate))"
@@ -47,7 +93,7 @@ def score_answers(verified: DataFrame, trades: DataFrame) -> DataFrame:
     )
     # Student's t with four degrees of freedom, whose tails allow for deposits and withdrawals.
     sound_density = "0.375 / scatter * pow(1 + deviation * deviation / 4, -2.5)"
-    level_term = f"ln(0.5 + 0.5 / ({LEVEL_RANGE}D * {sound_density}))"
+    level_term = f"coalesce(ln(0.5 + 0.5 / ({LEVEL_RANGE}D * {sound_density})), 0)"
     prior_odds = math.log(PRIOR_FAILURE_CHANCE / (1 - PRIOR_FAILURE_CHANCE))
     return (
         answers.withColumns({name: F.lit(value) for name, value in learned.items()})
@@ -62,7 +108,7 @@ def score_answers(verified: DataFrame, trades: DataFrame) -> DataFrame:
             ),
         )
         .select(
-            "request_id",
+            *_CALL,
             "account_id",
             "total_value",
             *named(expected_total="expm1(expected)"),
@@ -77,46 +123,44 @@ def score_answers(verified: DataFrame, trades: DataFrame) -> DataFrame:
     )
 
 
-def _with_account_levels(verified: DataFrame, trades: DataFrame) -> DataFrame:
-    """Add the count and sum of the account's other trusted log totals; no answer vouches for itself.
+def _with_account_levels(answers: DataFrame, trades: DataFrame) -> DataFrame:
+    """Add the count and sum of the account's other trusted log totals; no request vouches for itself.
 
-    Trusted are the totals implied by logged runs, and the answers without any oddity.
+    Trusted are the totals implied by logged runs, and for each request the mean of its answers
+    without any oddity.
     """
-    answers = verified.select(
-        "request_id",
-        "account_id",
-        *named(
-            total_value="double(stock_value) + cash",
-            oddities=all_matches(ODDITIES),
-            trust="int(size(oddities) = 0 AND (total_value > 0) IS TRUE)",
-        ),
+    level = named(level="IF(total_value < 0, 0, log1p(total_value))")
+    answers = answers.select("*", *level)
+    requested = answers.groupBy("request_id", "account_id").agg(
+        *named(trusted="avg(level) FILTER (WHERE size(oddities) = 0 AND total_value > 0 AND account_id IS NOT NULL)")
     )
     logged = (
         trades.groupBy(*LOAD_KEY)
-        .agg(*named(total_value=share("sum(current_value) * 100", "sum(current_pct)"), trust="1"))
+        .agg(*named(total_value=share("sum(current_value) * 100", "sum(current_pct)")))
         .where(f"total_value > 0 AND total_value < {MAX_TOTAL}")
+        .select(*LOAD_KEY, *named(trusted="log1p(total_value)"))
     )
-    levels = answers.unionByName(logged, allowMissingColumns=True).select(
-        "*", *named(level="log1p(greatest(total_value, 0))")
-    )
-    return (
-        with_totals(levels, ["account_id"], ["request_id", "update_dt"], n="trust", total="trust * level")
-        .where("request_id IS NOT NULL")
-        .select("*", *named(observations="n - trust", level_sum="total - trust * level"))
+    count, amount = "int(trusted IS NOT NULL)", "coalesce(trusted, 0)"
+    sightings = requested.unionByName(logged, allowMissingColumns=True)
+    others = with_totals(sightings, ["account_id"], ["request_id", "update_dt"], n=count, total=amount).select(
+        "request_id", *named(observations=f"n - {count}", level_sum=f"total - {amount}")
     )
+    return answers.join(others, "request_id")
 
 
 def _learn(answers: DataFrame) -> dict[str, float]:
     """The handful of parameters that all accounts share."""
     miss = "abs(level - try_divide(level_sum, observations))"
-    within = f"{_MEDIAN_TO_DEVIATION} * percentile_approx({miss}, 0.5)"
-    between = "stddev(level) FILTER (WHERE trust = 1)"
+    within = f"{_MEDIAN_TO_DEVIATION} * percentile_approx({miss}, 0.5) FILTER (WHERE size(oddities) = 0)"
+    between = "stddev(level) FILTER (WHERE size(oddities) = 0)"
+    # Empty answers can be common, as among probes, and must not pass for what sound ones look like.
+    has_money = "total_value IS DISTINCT FROM 0"
     rates = {
-        f"{name}_rate": f"(count_if(array_contains(oddities, '{name}')) + 1) / (count(*) + 2)"
+        f"{name}_rate": f"(count_if({has_money} AND array_contains(oddities, '{name}')) + 1) / (count_if({has_money}) + 2)"
         for name in ODDITIES
     }
     parameters = named(
-        overall_level=f"coalesce(avg(level) FILTER (WHERE trust = 1), {LEVEL_RANGE / 2}D)",
+        overall_level=f"coalesce(avg(level) FILTER (WHERE size(oddities) = 0), {LEVEL_RANGE / 2}D)",
         variance_within=f"pow(greatest({within}, {MIN_SCATTER_WITHIN}), 2)",
         variance_between=f"pow(greatest({between}, {MIN_SCATTER_BETWEEN}), 2)",
         **rates,

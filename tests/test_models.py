@@ -128,9 +128,24 @@ def test_planted_wrong_answers_outscore_all_sound_ones(spark, book, tmp_path):
     assert (scores[200].oddities, scores[202].oddities) == ("no_holdings,no_cash,no_buy_limit", "")
 
 
-def test_every_usable_balance_of_the_corrupted_tables_gets_a_chance(spark, odd_dir):
-    scores = by_key(queries.silent_failure_score(spark, odd_dir), "request_id")
-    verified = connect(odd_dir).sql(plain_sql.statement("cash_verification")).df()
-    assert set(scores) == set(verified.request_id)
+def test_empty_answers_are_suspect_in_every_phase_but_unlisted_holdings_only_before_the_orders(spark, book, tmp_path):
+    for account in range(40):
+        book.request(account, account)
+        book.page(account, [holding("A", 1, 9_000_000)], summary(1_000_000, 9_000_000))
+        book.page(account, figures=summary(1_000_000, 9_000_000), phase="after")
+    empty = [book.page(n % 5, phase="probe") for n in range(30)] + [book.page(6, phase="after"), book.page(99)]
+    scores = by_key(queries.silent_failure_score(spark, book.land(tmp_path)), "call_id")
+    assert len(scores) == 112
+    assert {call for call, score in scores.items() if score.is_suspect} == {page["call_id"] for page in empty}
+    assert {score.oddities for score in scores.values() if not score.is_suspect} == {""}
+
+
+def test_every_successful_call_of_the_corrupted_tables_gets_a_chance(spark, odd_dir):
+    scores = by_key(queries.silent_failure_score(spark, odd_dir), "call_id")
+    successful = connect(odd_dir).sql(plain_sql.statement("response_guard")).df().query("verdict == 'ok'")
+    assert set(scores) == set(successful.call_id)
     assert all(0 <= score.failure_chance <= 1 for score in scores.values())
-    assert all(scores[request].is_suspect for request in verified.query("warning == 'all_zero'").request_id)
+    suspect_requests = {score.request_id for score in scores.values() if score.is_suspect}
+    verified = connect(odd_dir).sql(plain_sql.statement("cash_verification")).df()
+    assert suspect_requests >= set(verified.query("warning == 'all_zero'").request_id)
+    assert len(suspect_requests) < 0.2 * len(set(successful.request_id))
