@@ -1,8 +1,8 @@
 """Sheets as CSV files.
 
-Every file starts with a header line: ``account_id``, ``line_no``, then the sheet's own
-columns in the sheet's own order. Spark's CSV source applies one header to all files, so
-files are read by position, and each file's header is joined to its lines.
+Every file starts with a header line that names its columns, in any order. Spark's CSV source
+applies one header to all files, so records are read as plain cells, and each file's own header
+is joined to its lines.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from evenkeel.allocations.sheets import BODY, HAS_REQUIRED_COLUMNS, HEADER
 from evenkeel.functions import named
 from evenkeel.functions.numbers import decimal_text
-from evenkeel.operators.pick import latest
+from evenkeel.operators.pick import earliest, latest
 from evenkeel.operators.reuse import checkpoint
 from evenkeel.operators.scan import with_totals
 from evenkeel.sources.files import CSV
 from evenkeel.sources.workspace import Workspace
 
+REQUIRED_COLUMNS = ("account_id", "line_no", "ticker", "weight")
 # A file with quoted line feeds cannot be split, so its size bounds the work of one task.
 LINES_PER_FILE = 1_000_000
 _FIRST_WIDTH = 16
@@ -30,7 +31,9 @@ def _csv_line(cells: str) -> str:
 def export_sheets(sheets: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Write each account's newest sheet, if it has a ticker and a weight column, to a new folder.
 
-    Sheets with the same header share files. Of a repeated header name the leftmost is kept.
+    Sheets with the same header share files: ``account_id``, ``line_no``, then their own columns. Of a
+    repeated name the leftmost is kept. A carriage return in a name becomes a space, since readers
+    would take it for the file's line end.
     """
     newest = (
         latest(sheets, ["account_id"], ["saved_at", "sheet_id"])
@@ -38,7 +41,7 @@ def export_sheets(sheets: DataFrame, folder: str, lines_per_file: int = LINES_PE
         .select(
             "account_id",
             *named(
-                header=f"transform({HEADER}, name -> coalesce(name, ''))",
+                header=rf"transform({HEADER}, name -> replace(coalesce(name, ''), '\r', ' '))",
                 names="array_distinct(header)",
                 positions="transform(names, name -> int(array_position(header, name)) - 1)",
                 body=BODY,
@@ -72,59 +75,65 @@ def export_sheets(sheets: DataFrame, folder: str, lines_per_file: int = LINES_PE
     )
 
 
-def read_sheet_files(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
-    """One row per line of the CSV files below ``folder``, with cells found by header name.
+def read_sheet_files(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+    """One row per line of the CSV files below ``folder`` whose header has the ``REQUIRED_COLUMNS``.
 
-    A missing cell or column is ''. ``weight`` is null where ``weight_text`` is unreadable.
+    Cells are found by header name; a missing cell or column is ''. ``weight`` is null where
+    ``weight_text`` is unreadable. Unless ``line_end`` is given, each file's first line shows its own.
     """
-    records, headers = _records_and_headers(spark, folder, line_end)
-    names = {"ticker": "ticker", "weight_text": "weight", "stock_nm": "stock_nm", "memo": "memo"}
-    positions = {f"{c}_at": f"int(array_position(cells, '{name}')) - 1" for c, name in names.items()}
+    return _lines(*_records_and_headers(spark, folder, line_end))
+
+
+def import_sheet_files(folder: str, workspace: Workspace) -> DataFrame:
+    """Read the CSV files below ``folder``. Files without a header and unreadable lines are reported."""
+    records, headers = _records_and_headers(workspace.spark, folder, None)
+    workspace.quarantine("sheet_files", headers.where("missing != ''").select("file", "missing"))
+    lines = checkpoint(_lines(records, headers))
+    unreadable = lines.where("weight IS NULL OR account_id IS NULL OR line_no IS NULL")
+    workspace.quarantine("sheet_lines", unreadable.select("account_id", "line_no", "ticker", "weight_text"))
+    return lines.select("account_id", "line_no", "ticker", "weight", "stock_nm", "memo")
+
+
+def _lines(records: DataFrame, headers: DataFrame) -> DataFrame:
+    def cell(name: str) -> str:
+        return f"coalesce(get(cells, {name}_at), '')"
+
+    places = {f"{name}_at": f"int(array_position(header, '{name}')) - 1" for name in (*REQUIRED_COLUMNS, "stock_nm", "memo")}
     return (
-        records.where("NOT is_header")
-        .join(headers.select("file", *named(**positions)), "file")
+        records.join(headers.where("missing = ''").select("file", "header", *named(**places)), "file")
+        .where("cells != header")
         .select(
             *named(
-                account_id="try_cast(cells[0] AS BIGINT)",
-                line_no="try_cast(cells[1] AS INT)",
-                **{column: f"coalesce(get(cells, {column}_at), '')" for column in names},
+                account_id=f"try_cast({cell('account_id')} AS BIGINT)",
+                line_no=f"try_cast({cell('line_no')} AS INT)",
+                ticker=cell("ticker"),
+                weight_text=cell("weight"),
+                stock_nm=cell("stock_nm"),
+                memo=cell("memo"),
                 weight=decimal_text("weight_text"),
             )
         )
     )
 
 
-def _records_and_headers(
-    spark: SparkSession, folder: str, line_end: str
-) -> tuple[DataFrame, DataFrame]:
-    """All records as arrays of text, under a schema widened until every header fits into it."""
+def _records_and_headers(spark: SparkSession, folder: str, line_end: str | None) -> tuple[DataFrame, DataFrame]:
+    """All records as arrays of text, and each file's first, under a schema widened until those fit into it."""
     width = _FIRST_WIDTH
     while True:
         columns = [f"c{i}" for i in range(width)]
-        records = (
-            CSV.reader(spark)
-            .options(header=False, lineSep=line_end, recursiveFileLookup=True)
-            .schema(", ".join(f"{column} STRING" for column in [*columns, "_corrupt_record"]))
-            .load(folder)
-            .select(
-                *named(
-                    file="_metadata.file_path",
-                    cells=f"array({', '.join(columns)})",
-                    is_header="c0 <=> 'account_id'",
-                    commas="regexp_count(_corrupt_record, ',')",
-                )
+        schema = ", ".join(f"{column} STRING" for column in [*columns, "_corrupt_record"])
+        options = {"escape": '"', "multiLine": True, "lineSep": line_end, "recursiveFileLookup": True}
+        records = spark.read.csv(folder, schema, **options).select(
+            *named(
+                file="_metadata.file_path",
+                cells=f"array({', '.join(columns)})",
+                commas="regexp_count(_corrupt_record, ',')",
+                place="monotonically_increasing_id()",
             )
         )
-        headers = checkpoint(records.where("is_header"))
+        headers = checkpoint(earliest(records, ["file"], ["place"]))
         widest = (headers.agg(F.max("commas")).first()[0] or 0) + 1
         if widest <= width:
-            return records.drop("commas"), headers
+            missing = f"array_join(array_except(array{REQUIRED_COLUMNS}, cells), ',')"
+            return records.select("file", "cells"), headers.select("file", *named(header="cells", missing=missing))
         width = widest
-
-
-def import_sheet_files(folder: str, workspace: Workspace) -> DataFrame:
-    """Read the CSV files below ``folder`` and report the lines whose weight is unreadable."""
-    lines = checkpoint(read_sheet_files(workspace.spark, folder))
-    unreadable = lines.where("weight IS NULL").select("account_id", "line_no", "ticker", "weight_text")
-    workspace.quarantine("sheet_lines", unreadable)
-    return lines.select("account_id", "line_no", "ticker", "weight", "stock_nm", "memo")

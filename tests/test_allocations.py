@@ -8,6 +8,7 @@ import pytest
 from evenkeel.allocations.csv_files import export_sheets, import_sheet_files, read_sheet_files
 from evenkeel.allocations.sheets import read_sheets, sheet_lines, sheet_verdicts
 from evenkeel.allocations.store import TargetHistory, TargetStore
+from evenkeel.cli import main
 from tests.book import DAY, NOW
 from tests.compare import rows_of
 
@@ -106,3 +107,26 @@ def test_files_from_another_program_are_read(spark, tmp_path):
         csv.writer(file).writerows([["account_id", "line_no", "weight", "ticker"], [7, 1, 0.5, "005930"]])
     lines = read_sheet_files(spark, str(tmp_path), line_end="\r\n")
     assert rows_of(lines, "account_id", "ticker", "weight") == [(7, "005930", 0.5)]
+
+
+def test_any_order_of_columns_and_any_line_end_is_imported(spark, tmp_path, workspace):
+    files = {
+        "reordered.csv": "ticker,weight,account_id,line_no\n005930,0.5,1,1\n",
+        "swapped.csv": "account_id,ticker,line_no,weight\n2,005930,3,0.25\nx,A,1,1\n",
+        "windows.csv": '"account_id","line_no","ticker","weight"\r\n3,1,"A",0.75\r\n3,2,"B",0.125\r\n',
+        "headless.csv": "4,1,A,1\n",
+    }
+    (tmp_path / "files").mkdir()
+    for name, content in files.items():
+        (tmp_path / "files" / name).write_bytes(content.encode())
+    main(["import-sheets", "--files", str(tmp_path / "files"), "--out", workspace.folder, "--save", str(tmp_path / "lines")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "lines")), "account_id", "line_no", "ticker", "weight") == [
+        (None, 1, "A", 1),
+        (1, 1, "005930", 0.5),
+        (2, 3, "005930", 0.25),
+        (3, 1, "A", 0.75),
+        (3, 2, "B", 0.125),
+    ]
+    (unread,) = spark.read.parquet(workspace.path("quarantine", "sheet_files")).collect()
+    assert unread.file.endswith("headless.csv") and unread.missing == "account_id,line_no,ticker,weight"
+    assert rows_of(spark.read.parquet(workspace.path("quarantine", "sheet_lines"))) == [(None, 1, "A", "1")]
