@@ -5,18 +5,38 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions import named
 from evenkeel.ledger.trades import LOAD_KEY
-from evenkeel.market.calendar import with_trading_flag
+from evenkeel.market.calendar import trading_days_between
 from evenkeel.market.quotes import closing_prices
 from evenkeel.operators.reuse import broadcast_if_small, checkpoint
 
 
 def value_by_day(trades: DataFrame, quotes: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per account and trading day since its first load, valued at that day's last prices."""
+    days, prices = _positions_by_day(trades, quotes, calendar, wanted="quantity != 0")
+    return (
+        days.join(broadcast_if_small(prices), ["ticker", "value_date"], "left")
+        .groupBy("account_id", "value_date")
+        .agg(
+            *named(
+                holdings="count(quantity)",
+                unpriced="count(quantity) - count(current_price)",
+                market_value="coalesce(sum(quantity * current_price), 0)",
+            )
+        )
+    )
+
+
+def _positions_by_day(trades: DataFrame, quotes: DataFrame, calendar: DataFrame, wanted: str) -> tuple[DataFrame, DataFrame]:
+    """The ``wanted`` positions on each trading day on which their load stands, and the prices of those days.
+
+    A load without any has one row of nulls for each day.
+    """
     positions = checkpoint(
-        trades.groupBy(*LOAD_KEY, "trade_date", "ticker").agg(*named(quantity="sum(after_quantity)"))
+        trades.groupBy(*LOAD_KEY, "trade_date", "ticker").agg(*named(quantity="sum(after_quantity)", weight="max(weight)"))
     )
     span = positions.agg(F.min("trade_date"), F.max("trade_date")).first()
     first_date, last_date = (F.lit(date).cast("date") for date in span)
+    trading_days = trading_days_between(calendar, first_date, last_date)
 
     # Only a day's last load counts, so an account's window is bounded by the calendar.
     next_load = F.expr("lead(trade_date) OVER (PARTITION BY account_id ORDER BY trade_date)")
@@ -24,23 +44,10 @@ def value_by_day(trades: DataFrame, quotes: DataFrame, calendar: DataFrame) -> D
         positions.groupBy("account_id", "trade_date")
         .agg(*named(update_dt="max(update_dt)"))
         .withColumn("stands_until", F.coalesce(F.date_sub(next_load, 1), last_date))
-        .drop("trade_date")
+        .withColumn("days", F.filter(trading_days, lambda day: day.between(F.col("trade_date"), F.col("stands_until"))))
     )
     # Days are unfolded after the last shuffle of positions, and summed up before the next.
-    days = positions.join(loads, LOAD_KEY).selectExpr(
-        "*", "explode(sequence(trade_date, stands_until)) AS value_date"
-    )
-    prices = broadcast_if_small(closing_prices(quotes, first_date, last_date))
-    return (
-        with_trading_flag(days, calendar, "value_date")
-        .where("is_trading_day")
-        .join(prices, ["ticker", "value_date"], "left")
-        .groupBy("account_id", "value_date")
-        .agg(
-            *named(
-                holdings="count_if(quantity != 0)",
-                unpriced="count_if(quantity != 0 AND current_price IS NULL)",
-                market_value="coalesce(sum(quantity * current_price), 0)",
-            )
-        )
+    days = loads.join(positions.where(wanted), LOAD_KEY, "left").selectExpr(
+        "account_id", "ticker", "quantity", "weight", "explode(days) AS value_date"
     )
+    return days, closing_prices(quotes, first_date, last_date).where(F.array_contains(trading_days, F.col("value_date")))

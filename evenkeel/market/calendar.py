@@ -3,7 +3,7 @@
 It has at most one row per date and does not grow with the business, so it is always broadcast.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions import named
@@ -52,6 +52,13 @@ def with_trading_flag(rows: DataFrame, calendar: DataFrame, date: str) -> DataFr
     )
 
 
+def trading_days_between(calendar: DataFrame, first_date: Column, last_date: Column) -> Column:
+    """A constant array of the trading days in a span, in order."""
+    days = listed_days(calendar).where("is_trading_day").where(F.col("calendar_date").between(first_date, last_date))
+    dates = ", ".join(f"'{day}'" for (day,) in sorted(days.select("calendar_date").collect()))
+    return F.expr(f"CAST(array({dates}) AS ARRAY<DATE>)")
+
+
 def with_settle_date(rows: DataFrame, calendar: DataFrame, date: str) -> DataFrame:
     """Add ``settle_date``, the second settlement day after ``date``, else null."""
     days = listed_days(calendar).where("is_settlement_day")
