@@ -13,6 +13,7 @@ from evenkeel.catalog import all_queries
 from evenkeel.jobs.queries import rebalance_dry_run, rebalance_run
 from evenkeel.jobs.run import RunOptions
 from evenkeel.ledger.gate import GateRule
+from evenkeel.plans.messages import Link
 from evenkeel.session import build_session
 from evenkeel.sources.landing import Landing
 from evenkeel.sources.workspace import Workspace
@@ -56,6 +57,8 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--data", required=True, help="folder of the landed tables")
         if "files" in folders:
             added.add_argument("--files", required=True, help="folder of the CSV files")
+        if "log" in folders:
+            added.add_argument("--log", help="workspace of the rebalancing job, to cover its own runs too")
         if "out" in folders:
             added.add_argument("--out", help="workspace folder; the same one again resumes a job")
             added.add_argument("--save", help="new folder for the whole result, as Parquet")
@@ -69,9 +72,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--trust-reg-date", action="store_true", help="let the gate skip old log partitions")
     run.add_argument("--log-url", help="link for run reports; may hold {account_id}")
     run.add_argument("--plan-url", help="link for plan notices; may hold {account_id}")
+    run.add_argument("--log-label", help="the text of the link for run reports")
+    run.add_argument("--plan-label", help="the text of the link for plan notices")
     command("verify-cash", _verify_cash, "data", "out")
-    command("query", _query, "data", "out").add_argument("name", choices=all_queries(), metavar="NAME")
-    stream = command("stream", _stream, "data", "out")
+    command("query", _query, "data", "out", "log").add_argument("name", choices=all_queries(), metavar="NAME")
+    stream = command("stream", _stream, "data", "out", "log")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", help="keep running, with a batch at this interval, like '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="most new files to take into one batch")
@@ -88,8 +93,8 @@ def _run(args: argparse.Namespace) -> DataFrame:
         account_type=args.account_type,
         force=args.force,
         rule=GateRule(trust_reg_date=args.trust_reg_date),
-        log_url=args.log_url,
-        plan_url=args.plan_url,
+        log_link=Link(args.log_url, args.log_label) if args.log_url else None,
+        plan_link=Link(args.plan_url, args.plan_label) if args.plan_url else None,
     )
     if args.test:
         return rebalance_dry_run(build_session(), args.data, options)
@@ -106,14 +111,19 @@ def _verify_cash(args: argparse.Namespace) -> DataFrame:
 def _query(args: argparse.Namespace) -> DataFrame:
     """Run one of the queries and jobs that 'list' names."""
     query = all_queries()[args.name]
-    keeps_tables = "out_dir" in inspect.signature(query).parameters
-    return query(build_session(), args.data, **({"out_dir": args.out} if keeps_tables else {}))
+    accepted = inspect.signature(query).parameters
+    if args.log and "log_dir" not in accepted:
+        raise SystemExit(f"{args.name} is no report on the trade log, so it takes no --log")
+    folders = {"out_dir": args.out, "log_dir": args.log}
+    return query(build_session(), args.data, **{name: folder for name, folder in folders.items() if name in accepted})
 
 
 def _stream(args: argparse.Namespace) -> DataFrame:
     """Bring a streaming job's tables up to date, once or continuously."""
+    if args.log and args.job != "stale-runs":
+        raise SystemExit("only stale-runs takes --log")
     spark = build_session()
-    landing = Landing(spark, args.data, args.files_per_batch)
+    landing = Landing(spark, args.data, args.files_per_batch, args.log)
     job = STREAM_JOBS[args.job](landing, Workspace(spark, args.out))
     if args.every is None:
         return job.catch_up()

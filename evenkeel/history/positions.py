@@ -1,10 +1,12 @@
 """What accounts held from one run to the next."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from evenkeel.functions import first_match, named
 from evenkeel.functions.numbers import share
 from evenkeel.ledger.trades import LOAD_KEY
+from evenkeel.operators.columns import evaluate_once
 from evenkeel.operators.reuse import checkpoint
 from evenkeel.operators.scan import max_before, min_after, scan_by_time, sum_before, sum_overall
 from evenkeel.sources.tables import KeyedTable
@@ -14,6 +16,7 @@ POSITIONS_SCHEMA = """
     account_id BIGINT, ticker STRING, quantity DOUBLE, weight DOUBLE, last_price DOUBLE,
     as_of TIMESTAMP"""
 IS_CLOSED = "quantity = 0 AND weight = 0"
+SMALL_MARKET = 5_000
 
 
 def latest_positions(trades: DataFrame) -> DataFrame:
@@ -50,28 +53,52 @@ class PositionStore:
         return self.table.read()
 
 
-def drift_at_prices(positions: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each account's value and distance from its targets, in percentage points, at ``prices``.
+def portfolios(positions: DataFrame) -> DataFrame:
+    """One row per account with its ``positions``, of which it has at most one per listed ticker."""
+    held = "sort_array(collect_list(struct(ticker, quantity, weight, last_price)))"
+    return positions.groupBy("account_id").agg(*named(positions=held))
 
-    A position without a price keeps the one that was logged with it.
+
+def drift_at_prices(accounts: DataFrame, prices: DataFrame, moved: DataFrame | None = None) -> DataFrame:
+    """The value of ``portfolios`` and their distance from the targets, in percentage points, at ``prices``.
+
+    A position without a price keeps the one that was logged with it. If ``moved`` is given, only
+    accounts with one of its tickers are valued.
     """
-    gap = f"abs({share('value', 'sum(value) OVER (PARTITION BY account_id)')} * 100 - weight * 100)"
+    flags = (prices if moved is None else moved).selectExpr("ticker", "true AS has_moved")
+    quotes = prices.join(flags, "ticker", "left").selectExpr("ticker", "struct(current_price, has_moved) AS quote")
+    values = "zip_with(positions, quotes, (held, quote) -> held.quantity * coalesce(quote.current_price, held.last_price))"
+    gaps = f"zip_with(positions, worth, (held, value) -> abs({share('value', 'market_value')} * 100 - held.weight * 100))"
     return (
-        positions.join(prices.select("ticker", "current_price"), "ticker", "left")
-        .select("*", *named(value="quantity * coalesce(current_price, last_price)"))
-        .select("*", *named(gap=gap))
-        .groupBy("account_id")
-        .agg(
-            *named(
-                unquoted="count_if(current_price IS NULL)",
-                market_value="sum(value)",
-                max_drift="round(max(gap), 6)",
-                total_drift="round(sum(gap), 6)",
-            )
+        _with_quotes(accounts, checkpoint(quotes))
+        .where("true" if moved is None else "array_contains(quotes.has_moved, true)")
+        .select("*", *named(worth=values))
+        .select("*", *named(market_value="aggregate(worth, 0D, (total, value) -> total + value)"))
+        .select("*", *named(gaps=gaps))
+        .select(
+            "account_id",
+            *named(unquoted="bigint(size(quotes) - size(array_compact(quotes)))"),
+            "market_value",
+            *named(max_drift="round(array_max(gaps), 6)", total_drift="round(aggregate(gaps, 0D, (total, gap) -> total + gap), 6)"),
         )
     )
 
 
+def _with_quotes(accounts: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Add ``quotes``, one per position. A market counted small goes to every task, and no position is shuffled."""
+    if quotes.count() <= SMALL_MARKET:
+        market = quotes.agg(F.map_from_entries(F.collect_list(F.struct("ticker", "quote")))).scalar()
+        looked_up = "transform(positions, held -> market[held.ticker])"
+        return evaluate_once(accounts.withColumn("market", market), quotes=looked_up).drop("market")
+    found = (
+        accounts.selectExpr("account_id", "posexplode(positions.ticker) AS (place, ticker)")
+        .join(quotes, "ticker", "left")
+        .groupBy("account_id")
+        .agg(*named(quotes="sort_array(collect_list(struct(place, quote))).quote"))
+    )
+    return accounts.join(found, "account_id")
+
+
 def breaks_between_loads(trades: DataFrame) -> DataFrame:
     """Where a run found other quantities than the run before should have left."""
     positions = checkpoint(

@@ -1,4 +1,7 @@
-"""Queries and jobs over the history of trades."""
+"""Queries and jobs over the history of trades.
+
+With ``log_dir``, the workspace of a rebalancing job, each also covers the runs of that job.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,74 +17,74 @@ def _trades(landing: Landing) -> DataFrame:
 
 
 def position_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3, log_dir: str | None = None
 ) -> DataFrame:
     """Merge the logged runs into the table of current positions, and return that table."""
     store = positions.PositionStore(Workspace(spark, out_dir))
-    for batch in split_into_periods(Landing(spark, data_dir)["trade_log"], "update_dt", batches):
+    for batch in split_into_periods(Landing(spark, data_dir, log_dir=log_dir)["trade_log"], "update_dt", batches):
         store.merge(clean_trades(batch))
     return store.read()
 
 
-def position_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_breaks(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Holdings that changed between two runs, through partial fills or trades by hand."""
-    return positions.breaks_between_loads(_trades(Landing(spark, data_dir)))
+    return positions.breaks_between_loads(_trades(Landing(spark, data_dir, log_dir=log_dir)))
 
 
-def underfilled_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def underfilled_streaks(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Tickers that an account fails to buy in full, run after run."""
-    return positions.shortfall_streaks(_trades(Landing(spark, data_dir)))
+    return positions.shortfall_streaks(_trades(Landing(spark, data_dir, log_dir=log_dir)))
 
 
-def drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_history(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """How far each account had drifted at every run, beside the run before."""
-    return drift.drift_per_load(_trades(Landing(spark, data_dir)))
+    return drift.drift_per_load(_trades(Landing(spark, data_dir, log_dir=log_dir)))
 
 
-def drift_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_quantiles(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """The approximate monthly distribution of drift per asset category."""
-    return drift.gap_quantiles(_trades(Landing(spark, data_dir)))
+    return drift.gap_quantiles(_trades(Landing(spark, data_dir, log_dir=log_dir)))
 
 
-def monthly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_turnover(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """What each account bought and sold per month, relative to what it held."""
-    return activity.turnover_by_month(_trades(Landing(spark, data_dir)))
+    return activity.turnover_by_month(_trades(Landing(spark, data_dir, log_dir=log_dir)))
 
 
-def top_traded_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_traded_tickers(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """The ten most traded tickers of each day, with their net flow."""
-    return activity.most_traded(_trades(Landing(spark, data_dir)))
+    return activity.most_traded(_trades(Landing(spark, data_dir, log_dir=log_dir)))
 
 
-def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_outcomes(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Filled, refused, skipped and unanswered orders per month, with the reasons."""
-    return activity.outcomes_by_month(_trades(Landing(spark, data_dir)))
+    return activity.outcomes_by_month(_trades(Landing(spark, data_dir, log_dir=log_dir)))
 
 
-def ticker_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_reach(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """The approximate number of accounts that held each ticker, per month and ever."""
-    return activity.holders_per_ticker(_trades(Landing(spark, data_dir)))
+    return activity.holders_per_ticker(_trades(Landing(spark, data_dir, log_dir=log_dir)))
 
 
-def settlement_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_ladder(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """The cash that each account receives and pays on each settlement day."""
-    landing = Landing(spark, data_dir)
+    landing = Landing(spark, data_dir, log_dir=log_dir)
     return activity.cash_by_settle_date(_trades(landing), landing["market_calendar"])
 
 
-def daily_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_valuation(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Every account's holdings on every trading day, at that day's last prices."""
-    landing = Landing(spark, data_dir)
+    landing = Landing(spark, data_dir, log_dir=log_dir)
     return valuation.value_by_day(_trades(landing), landing["price_quotes"], landing["market_calendar"])
 
 
-def partial_fill_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def partial_fill_reconcile(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Whether the orders that the log takes as filled were filled by the broker's notices."""
-    landing = Landing(spark, data_dir)
+    landing = Landing(spark, data_dir, log_dir=log_dir)
     return fills.reconcile_fills(_trades(landing), landing["fill_notices"])
 
 
-def fill_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_slippage(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """What market orders cost against the last quoted price, per ticker and side."""
-    landing = Landing(spark, data_dir)
+    landing = Landing(spark, data_dir, log_dir=log_dir)
     return fills.slippage(landing["fill_notices"], landing["price_quotes"])

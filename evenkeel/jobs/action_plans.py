@@ -4,10 +4,7 @@ from pyspark.sql import DataFrame
 
 from evenkeel.functions import named
 from evenkeel.functions.formats import plain
-from evenkeel.operators.reuse import checkpoint
 from evenkeel.plans.lines import PLAN_COLUMNS
-from evenkeel.plans.messages import manual_plan_messages
-from evenkeel.plans.rollups import newest_plans
 from evenkeel.sources.files import CSV
 from evenkeel.sources.tables import KeyedTable
 from evenkeel.sources.workspace import Workspace
@@ -23,7 +20,6 @@ class ActionPlans:
     """Each account's current plan as CSV: every cell is text, and null is ''."""
 
     def __init__(self, workspace: Workspace):
-        self.workspace = workspace
         self.table = KeyedTable(
             workspace.spark,
             workspace.path("action_plans"),
@@ -33,13 +29,11 @@ class ActionPlans:
             newest=["bigint(requested_at_micros)", "bigint(request_id)"],
         )
 
-    def publish(self, worksheets: DataFrame, plan_url: str | None = None) -> None:
-        """Replace the plans of the accounts with a ready worksheet, and notify their owners."""
-        plan = checkpoint(newest_plans(worksheets))
+    def publish(self, plan: DataFrame) -> None:
+        """Replace the plans of the accounts in ``plan``, which holds the lines of one request for each."""
         doubles = {name: plain(name) for name, kind in plan.dtypes if kind == "double"}
         cells = {name: f"coalesce(string({doubles.get(name, value)}), '')" for name, value in CELLS.items()}
         self.table.merge(plan.select(*named(**cells)))
-        self.workspace.post("plan_notices", manual_plan_messages(plan, plan_url), ["request_id"])
 
     def read(self) -> DataFrame:
         """The published lines, as text."""

@@ -5,7 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from evenkeel.jobs.action_plans import ActionPlans
 from evenkeel.jobs.run import ALL_ACCOUNTS, RebalanceRun, RunOptions
 from evenkeel.ledger.gate import with_eligibility
+from evenkeel.operators.reuse import checkpoint
+from evenkeel.plans.messages import manual_plan_messages
 from evenkeel.plans.rebalancer import Rebalancer
+from evenkeel.plans.rollups import newest_plans
 from evenkeel.sources.landing import Landing
 from evenkeel.sources.workspace import Workspace
 
@@ -28,9 +31,8 @@ def rebalance_dry_run(
 def trade_log_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take over the landed log, append each run's markers and results, and return those rows."""
     run = RebalanceRun(Landing(spark, data_dir), Workspace(spark, out_dir))
-    run.log.adopt(run.landing["trade_log"])
-    run.log_starts()
-    run.log_results()
+    run.log.adopt(run.landing)
+    run.execute(["log_starts", "log_results"])
     return run.log.own_rows().select(
         "request_id",
         "entry_no",
@@ -51,15 +53,21 @@ def trade_log_append(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def order_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Post the market orders of all runs that complete, each once, and return the outbox."""
-    return RebalanceRun(Landing(spark, data_dir), Workspace(spark, out_dir)).post_orders()
+    run = RebalanceRun(Landing(spark, data_dir), Workspace(spark, out_dir))
+    run.execute(["post_orders"])
+    return run.orders.read().drop("run_date")
 
 
 def pension_plan_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the newest plan of each retirement account, and return all published lines."""
     landing = Landing(spark, data_dir)
     retirement = Rebalancer.for_retirement_accounts(landing).worksheets
-    plans = ActionPlans(Workspace(spark, out_dir))
-    plans.publish(with_eligibility(retirement, landing["market_calendar"], log=None).where("should_run"))
+    running = with_eligibility(retirement, landing["market_calendar"], log=None).where("should_run")
+    plan = checkpoint(newest_plans(running))
+    workspace = Workspace(spark, out_dir)
+    plans = ActionPlans(workspace)
+    plans.publish(plan)
+    workspace.post("plan_notices", manual_plan_messages(plan), ["request_id"])
     return plans.read().selectExpr(
         "bigint(account_id)",
         "ticker",

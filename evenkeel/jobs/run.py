@@ -1,26 +1,31 @@
 """The rebalancing job for all accounts."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.accounts.register import DEFAULT_POLICY, Policy
 from evenkeel.jobs.action_plans import ActionPlans
-from evenkeel.jobs.outcomes import OUTCOMES_SCHEMA, decide_outcomes
-from evenkeel.ledger.gate import DEFAULT_RULE, GateRule, within_lookback
-from evenkeel.ledger.log import TradeLog
+from evenkeel.jobs.decisions import Decisions, Pass
+from evenkeel.jobs.outcomes import decide_outcomes
+from evenkeel.ledger.gate import DEFAULT_RULE, GateRule
+from evenkeel.ledger.log import TradeLog, markers
+from evenkeel.market.quote_book import QuoteBook
 from evenkeel.operators.pick import latest
 from evenkeel.operators.reuse import checkpoint
-from evenkeel.plans.messages import run_messages
-from evenkeel.plans.orders import broker_requests
+from evenkeel.plans.messages import MESSAGE_SCHEMA, Link, manual_plan_messages, run_messages
+from evenkeel.plans.orders import BROKER_REQUEST_SCHEMA, broker_requests
 from evenkeel.plans.rebalancer import Rebalancer
+from evenkeel.plans.reports import with_run_totals
 from evenkeel.sources.landing import Landing
 from evenkeel.sources.schemas import REQUEST_ORDER
-from evenkeel.sources.tables import KeyedTable
 from evenkeel.sources.workspace import Workspace
 
+# The methods of ``RebalanceRun`` that act on decisions, in the order that makes a crash harmless.
+STEPS = ("quarantine", "log_starts", "post_orders", "log_results", "publish_plans", "post_messages")
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -35,8 +40,8 @@ class RunOptions:
     force: bool = False
     policy: Policy = DEFAULT_POLICY
     rule: GateRule = DEFAULT_RULE
-    log_url: str | None = None
-    plan_url: str | None = None
+    log_link: Link | None = None
+    plan_link: Link | None = None
 
     def selected_requests(self, landing: Landing) -> DataFrame | None:
         """The landed requests as these options alter them, or None if they alter nothing."""
@@ -55,11 +60,11 @@ ALL_ACCOUNTS = RunOptions()
 
 
 class RebalanceRun:
-    """One pass over the requests that the workspace has no outcome for yet.
+    """Decides the requests that the workspace has no outcome for yet, and acts on what is decided.
 
-    Creating it decides every request and changes nothing in the workspace. The decisions follow
-    from the inputs alone, and each step skips what is already written. A job that stopped at
-    any point is therefore finished by starting it again.
+    A request is planned once. Its decision is stored before anything is done about it, and each
+    step skips what it has already written. A job that stopped at any point is therefore finished
+    by starting it again, whatever has landed in between.
     """
 
     def __init__(self, landing: Landing, workspace: Workspace, options: RunOptions = ALL_ACCOUNTS):
@@ -67,92 +72,89 @@ class RebalanceRun:
         self.workspace = workspace
         self.options = options
         self.log = TradeLog(workspace)
-        self.journal = KeyedTable(workspace.spark, workspace.path("outcomes"), OUTCOMES_SCHEMA, key=["request_id"])
-
-        has_run_before = self.log.table.exists()
-        requests = options.selected_requests(landing)
-        if has_run_before:
-            requests = self._still_open(landing["run_requests"] if requests is None else requests)
-        self.rebalancer = Rebalancer(landing, requests, options.policy)
-        self.worksheets = self.rebalancer.keep_worksheets()
-        self.results = checkpoint(self.rebalancer.results())
-
-        log = self.rebalancer.table("trade_log", "account_id")
-        if has_run_before:
-            log = log.unionByName(self._earlier_passes(self.rebalancer.requests), allowMissingColumns=True)
-        self.outcomes = checkpoint(
-            decide_outcomes(self.worksheets, self.results, landing["market_calendar"], log, options.rule)
-        )
-
-    def execute(self) -> DataFrame:
-        """Do every step, in the order that makes a crash harmless, and return all outcomes."""
-        self.workspace.quarantine("requests", self._requests("rejected", "failed"), ["request_id"])
-        self.log_starts()
-        self.post_orders()
-        self.log_results()
-        self.publish_plans()
-        self.post_reports()
-        self.journal.merge(self.outcomes)
-        return self.journal.read()
-
-    def log_starts(self) -> None:
+        self.decisions = Decisions(workspace)
+        self.orders = workspace.outbox("orders", BROKER_REQUEST_SCHEMA, ["request_id", "send_no"])
+        self.messages = workspace.outbox("messages", MESSAGE_SCHEMA, ["request_id"])
+
+    def execute(self, steps: Sequence[str] = STEPS) -> DataFrame:
+        """Decide, take all decisions through ``steps``, and return every request's outcome."""
+        self.decide()
+        for step in steps:
+            self.decisions.carry_out(step, getattr(self, step))
+        return self.decisions.outcomes.read().drop("account_type", "requested_at", "pass_name")
+
+    def decide(self) -> None:
+        """Plan and gate the open requests, and commit the result. Without any, no answer or quote is read."""
+        requests = self.options.selected_requests(self.landing)
+        is_first_pass = not self.decisions.outcomes.exists()
+        if not is_first_pass:
+            requests = self._still_open(self.landing["run_requests"] if requests is None else requests)
+            if requests.isEmpty():
+                return
+        quote_book = None if is_first_pass else QuoteBook(self.landing, self.workspace)
+        rebalancer = Rebalancer(self.landing, requests, self.options.policy, quote_book)
+        worksheets = rebalancer.keep_worksheets()
+        results = checkpoint(rebalancer.with_closing_cash(rebalancer.results()))
+
+        log = rebalancer.table("trade_log", "account_id")
+        if not is_first_pass:
+            log = log.unionByName(self._earlier_runs(requests), allowMissingColumns=True)
+        calendar = self.landing["market_calendar"]
+        outcomes = checkpoint(decide_outcomes(worksheets, results, calendar, log, self.options.rule))
+        running = outcomes.where("outcome IN ('completed', 'tested', 'planned')").select("request_id", "outcome")
+        lines = results.unionByName(rebalancer.plan("is_irp"), allowMissingColumns=True)
+        self.decisions.commit(outcomes, lines.join(running, "request_id"))
+
+    def quarantine(self, decided: Pass) -> None:
+        """Set aside the requests that could not run, with the reason."""
+        self.workspace.quarantine("requests", decided.requests("rejected", "failed"), ["request_id"])
+
+    def log_starts(self, decided: Pass) -> None:
         """Mark every run that passed the gate, before anything is ordered."""
-        self.log.mark_started(self.outcomes.where("rows_logged > 0"))
+        self.log.mark_started(decided.all_requests.where("rows_logged > 0"))
 
-    def post_orders(self) -> DataFrame:
-        """Put the orders of the runs that complete into their outbox, and return the outbox."""
-        orders = broker_requests(self._of(self.results, "completed"))
-        return self.workspace.post("orders", orders, ["request_id", "send_no"])
+    def post_orders(self, decided: Pass) -> None:
+        """Put the orders of the runs that complete into their outbox."""
+        self.orders.append_new(broker_requests(decided.lines("completed")))
 
-    def log_results(self) -> None:
-        """Log the results, and only then that their runs are complete."""
-        self.log.add_trades(self._of(self.results, "completed"))
-        self.log.mark_completed(self._requests("completed"))
+    def log_results(self, decided: Pass) -> None:
+        """Log the results, without account numbers and working figures, and only then that their runs are complete."""
+        lines = decided.lines("completed")
+        self.log.add_trades(lines.select("requested_at", *(c for c in self.log.table.schema.names if c in lines.columns)))
+        self.log.mark_completed(decided.requests("completed"))
 
-    def publish_plans(self) -> None:
+    def publish_plans(self, decided: Pass) -> None:
         """Replace the action plans of the retirement accounts that ran."""
-        ActionPlans(self.workspace).publish(self._of(self.worksheets, "planned"), self.options.plan_url)
+        newest = latest(decided.requests("planned"), ["account_id"], REQUEST_ORDER)
+        ActionPlans(self.workspace).publish(decided.lines("planned").join(newest, "request_id", "left_semi"))
 
-    def post_reports(self) -> None:
-        """Tell the owners of completed and tested runs where their accounts stand."""
-        lines = self.rebalancer.with_totals(self._of(self.results, "completed", "tested"))
-        self.workspace.post("run_reports", run_messages(lines, self.options.log_url), ["request_id"])
+    def post_messages(self, decided: Pass) -> None:
+        """Tell the owners where completed and tested runs left them, and what a retirement plan asks of them."""
+        reports = run_messages(with_run_totals(decided.lines("completed", "tested")), self.options.log_link)
+        notices = manual_plan_messages(decided.lines("planned"), self.options.plan_link)
+        self.messages.append_new(reports.union(notices.select(*reports.columns)))
 
     def _still_open(self, requests: DataFrame) -> DataFrame:
         """Those of ``requests`` that no earlier pass has settled."""
-        settled = self.journal.read()
+        settled = self.decisions.outcomes.read()
         if self.options.force:
             newest = latest(requests, ["account_id"], REQUEST_ORDER).selectExpr("request_id", "true AS is_newest")
             settled = settled.join(newest, "request_id", "left").where("outcome != 'skipped' OR is_newest IS NULL")
-        requests = checkpoint(requests.join(settled, "request_id", "left_anti"))
-        # A run that has logged its start has passed the gate, whatever has arrived since.
-        begun = self._recent_rows(requests).where("entry_no = 0").selectExpr("request_id", "true AS has_begun")
-        return (
-            requests.join(begun, "request_id", "left")
-            .withColumn("is_force", F.expr("is_force OR has_begun IS TRUE"))
-            .drop("has_begun")
-        )
+        return checkpoint(requests.join(settled, "request_id", "left_anti"))
 
-    def _earlier_passes(self, requests: DataFrame) -> DataFrame:
-        """What the gate must know of earlier passes; a request is never blocked by its own rows.
+    def _earlier_runs(self, requests: DataFrame) -> DataFrame:
+        """For the gate, the markers of all runs that were admitted, whether or not they are logged yet.
 
-        A request may arrive after a later one of its account has traded. So that it does not
+        A request may arrive after a later one of its account has been let trade. So that it does not
         trade again, the gate is shown a finished run at the very instant of that request.
         """
-        rows = self._recent_rows(requests).join(requests, "request_id", "left_anti")
-        completions = rows.where("run_status = 'completed'").select("account_id", "update_dt")
+        admitted = self.decisions.outcomes.read().where("rows_logged > 0")
+        admitted = checkpoint(admitted.join(requests, "account_id", "left_semi"))
+        completions = markers(admitted.where("outcome = 'completed'"), "completed")
+        last_completions = completions.groupBy("account_id").agg(F.max("update_dt").alias("update_dt"))
         overtaken = (
-            requests.join(checkpoint(latest(completions, ["account_id"], ["update_dt"])), "account_id")
+            requests.join(checkpoint(last_completions), "account_id")
             .where("requested_at < update_dt")
             .selectExpr("account_id", "requested_at AS update_dt", "'completed' AS run_status")
         )
-        return rows.unionByName(overtaken, allowMissingColumns=True)
-
-    def _recent_rows(self, requests: DataFrame) -> DataFrame:
-        return within_lookback(self.log.own_rows(), requests, replace(self.options.rule, trust_reg_date=True))
-
-    def _requests(self, *outcomes: str) -> DataFrame:
-        return self.outcomes.where(F.col("outcome").isin(*outcomes))
-
-    def _of(self, rows: DataFrame, *outcomes: str) -> DataFrame:
-        return rows.join(self._requests(*outcomes), "request_id", "left_semi")
+        return markers(admitted, "started").union(completions).unionByName(overtaken, allowMissingColumns=True)

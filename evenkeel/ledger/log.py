@@ -1,11 +1,12 @@
 """The stored trade log and the kinds of row in it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from evenkeel.functions import named
 from evenkeel.functions.clock import kst_date
-from evenkeel.sources.schemas import LANDED
-from evenkeel.sources.tables import AppendTable
+from evenkeel.sources.arrivals import take_in_new_files
+from evenkeel.sources.landing import Landing
 from evenkeel.sources.workspace import Workspace
 
 # Rows from before run markers existed have no type.
@@ -13,9 +14,7 @@ IS_KNOWN_TYPE = "(row_type IS NULL OR row_type IN ('run_marker', 'trade'))"
 IS_START = "run_status = 'started'"
 IS_FINISH = "(row_type = 'trade' OR run_status = 'completed')"
 
-LOG_SCHEMA = f"""{LANDED["trade_log"]},
-    request_id BIGINT, entry_no INT, account_type STRING, target_value DOUBLE,
-    required_value DOUBLE, is_liquidation BOOLEAN, plan_order INT"""
+_RUN_COLUMNS = ("request_id", "account_id", "account_type", "requested_at")
 
 # Derived from the request and not drawn at random, so that a retried task or job agrees.
 RUN_ID = "md5(concat_ws('/', 'run', account_id, request_id, unix_micros(requested_at)))"
@@ -29,13 +28,8 @@ class TradeLog:
     """
 
     def __init__(self, workspace: Workspace):
-        self.table = AppendTable(
-            workspace.spark,
-            workspace.path("trade_log"),
-            LOG_SCHEMA,
-            partition_by="reg_date",
-            key=["request_id", "entry_no"],
-        )
+        self.workspace = workspace
+        self.table = workspace.log_table()
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -44,40 +38,42 @@ class TradeLog:
         """The rows that runs appended here, as opposed to adopted ones."""
         return self.read().where("request_id IS NOT NULL")
 
-    def adopt(self, history: DataFrame) -> None:
-        """Take over an existing log unchanged; doing so again adds only what is missing."""
-        if self.table.exists():
-            adopted = self.read().where("request_id IS NULL")
-            history = history.exceptAll(adopted.select(*history.columns))
-        self.table.append(history)
+    def adopt(self, landing: Landing) -> None:
+        """Take over the landed log unchanged, with all its columns. Doing so again looks only at new files."""
+
+        def take(arrived: DataFrame) -> None:
+            if self.table.exists():
+                # A stopped attempt may have stored some of them, so their days are counted off on both sides.
+                on_their_days = F.col("reg_date").isin([day for (day,) in arrived.select("reg_date").distinct().collect()])
+                landed = landing.spark.read.schema(arrived.schema).parquet(landing.path("trade_log"))
+                adopted = self.read().where("request_id IS NULL").unionByName(landed.limit(0), allowMissingColumns=True)
+                arrived = landed.where(on_their_days).exceptAll(adopted.where(on_their_days).to(landed.schema))
+            self.table.append(arrived)
+
+        take_in_new_files(landing, "trade_log", self.workspace, "trade_log", take)
 
     def mark_started(self, runs: DataFrame) -> None:
         """Log that ``runs`` are about to order, so that a crash leaves a trace."""
-        self._append(runs, row_type="'run_marker'", run_status="'started'", entry_no="0")
+        self.table.append_new(markers(runs, "started"))
 
     def add_trades(self, results: DataFrame) -> None:
-        """Log every plan line with its order, also the lines that needed none."""
-        self._append(results, row_type="'trade'", entry_no="plan_order + 1")
+        """Log every plan line with its order, also the lines that needed none. Any new column is kept."""
+        self.table.append_new(_stamped(results, row_type="'trade'", entry_no="plan_order + 1"))
 
     def mark_completed(self, runs: DataFrame) -> None:
         """Log the last of the ``rows_logged`` rows of ``runs``."""
-        self._append(runs, row_type="'run_marker'", run_status="'completed'", entry_no="rows_logged - 1")
-
-    def _append(self, rows: DataFrame, **stamps: str) -> None:
-        stamped = rows.select(
-            "*",
-            *named(run_id=RUN_ID, update_dt="requested_at", reg_date=kst_date("requested_at"), **stamps),
-        )
-        present = set(stamped.columns)
-        self.table.append_new(
-            stamped.selectExpr(
-                *(
-                    f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-                    for field in self.table.schema
-                    if field.name in present
-                )
-            )
-        )
+        self.table.append_new(markers(runs, "completed"))
+
+
+def markers(runs: DataFrame, status: str) -> DataFrame:
+    """The log rows that say that ``runs`` have ``started`` or are ``completed``."""
+    numbered = runs.select(*_RUN_COLUMNS, *named(entry_no="0" if status == "started" else "rows_logged - 1"))
+    return _stamped(numbered, row_type="'run_marker'", run_status=f"'{status}'")
+
+
+def _stamped(rows: DataFrame, **stamps: str) -> DataFrame:
+    run = named(run_id=RUN_ID, update_dt="requested_at", reg_date=kst_date("requested_at"), **stamps)
+    return rows.select("*", *run).drop("requested_at")
 
 
 def column_coverage(log: DataFrame, columns: tuple[str, ...]) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Queries and jobs on the trade log's runs and rows. None of them changes the log."""
+"""Queries and jobs on the trade log's runs and rows. None of them changes the log.
+
+With ``log_dir``, the workspace of a rebalancing job, each also covers the runs of that job.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,53 +13,59 @@ from evenkeel.sources.landing import Landing
 from evenkeel.sources.workspace import Workspace
 
 
-def run_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_gate(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """For each request, how many finished or still running runs of the last week block it."""
-    landing = Landing(spark, data_dir)
+    landing = Landing(spark, data_dir, log_dir=log_dir)
     gated = gate.gate_requests(landing["run_requests"], landing["trade_log"])
     return gated.select("request_id", "account_id", "blocking_runs", "is_blocked")
 
 
-def run_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_eligibility(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Whether each request may run, by its flags, the trading calendar and the gate."""
-    landing = Landing(spark, data_dir)
+    landing = Landing(spark, data_dir, log_dir=log_dir)
     requests = with_irp_flag(landing["run_requests"], landing["broker_accounts"])
     checked = gate.with_eligibility(requests, landing["market_calendar"], landing["trade_log"])
     return checked.select("request_id", "account_id", "reason", "should_run", "writes_log")
 
 
-def run_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_classification(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Every logged run as finished, running, stale, unmarked or legacy."""
-    log = Landing(spark, data_dir)["trade_log"]
+    log = Landing(spark, data_dir, log_dir=log_dir)["trade_log"]
     return runs.classify_runs(runs.summarise_runs(log.distinct()), log).drop("now")
 
 
-def stale_run_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stale_run_restart(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """The accounts whose last run died; those that may run again become the retry queue."""
-    landing = Landing(spark, data_dir)
+    landing = Landing(spark, data_dir, log_dir=log_dir)
     accounts = checkpoint(runs.unrecovered_accounts(landing["trade_log"], landing["market_calendar"]))
     Workspace(spark, out_dir).publish("retry_queue", accounts.where("action = 'retry'"))
     return accounts
 
 
-def repeat_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_run_audit(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """The runs that the gate should have stopped, which were forced or won a race."""
-    return runs.runs_past_the_gate(Landing(spark, data_dir)["trade_log"])
+    return runs.runs_past_the_gate(Landing(spark, data_dir, log_dir=log_dir)["trade_log"])
 
 
-def retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def retry_chains(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Each account's outages: how many runs crashed in a row, and how long recovery took."""
-    return runs.crash_chains(Landing(spark, data_dir)["trade_log"])
+    return runs.crash_chains(Landing(spark, data_dir, log_dir=log_dir)["trade_log"])
 
 
-def trade_log_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def trade_log_migration(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """Rewrite the log's trade rows as the table of clean trades, partitioned by trade date."""
     table = migrated_trades(Workspace(spark, out_dir))
-    table.replace(clean_trades(Landing(spark, data_dir)["trade_log"]))
+    table.replace(clean_trades(Landing(spark, data_dir, log_dir=log_dir)["trade_log"]))
     return table.read()
 
 
-def trade_log_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def trade_log_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """Publish the log rows that break a rule, and count them per partition and rule."""
-    offenders = audit.offending_rows(Landing(spark, data_dir)["trade_log"])
+    offenders = audit.offending_rows(Landing(spark, data_dir, log_dir=log_dir)["trade_log"])
     return audit.offences_by_partition(Workspace(spark, out_dir).publish("offending_log_rows", offenders))

@@ -36,11 +36,6 @@ def with_quote_at(
     return join_latest(rows, prices, ["ticker"], at, QUOTE_ORDER, since)
 
 
-def standing_quotes(quotes: DataFrame, instant: Column) -> DataFrame:
-    """Of the raw quotes before ``instant``, the one per ticker that can still price a later request."""
-    return latest(quotes.where("rt_cd = '0'").where(F.col("quoted_at") < instant), ["ticker"], QUOTE_ORDER)
-
-
 def latest_prices(quotes: DataFrame) -> DataFrame:
     """Each ticker's newest usable quote, from a table or a stream."""
     return latest(usable_quotes(quotes), ["ticker"], QUOTE_ORDER)

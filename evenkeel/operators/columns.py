@@ -5,6 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
     """Fail early, naming every one of ``names`` that ``rows`` lacks."""
     present = set(rows.columns)

@@ -1,5 +1,7 @@
 """The chat messages that tell owners about their runs, in the owners' language, Korean."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from evenkeel.functions import named
@@ -14,7 +16,6 @@ RUN_HEADER = (
     "전 총자산: *{before_total}원* (현금 {cash_before})\n"
     "후 총자산: *{after_total}원* (현금 {cash_after})"
 )
-RUN_LINK = "<{url}|trade_log 보기 →>"
 RUN_TICKER = (
     "• *{display_name}* ({ticker})\n"
     "  목표 {target_pct}%\n"
@@ -23,32 +24,39 @@ RUN_TICKER = (
 GAP_MINUS = "−"
 
 # Wording of the notice on a plan that is traded by hand.
+PLAN_TITLE = "[{account_type}] IRP 리밸런싱 플랜 생성"
 PLAN_HEADER = "📌 {account_type} 리밸런싱 플랜: {date}"
 PLAN_UNCHANGED = "변동 없음 (현재 비중 = 목표)"
 PLAN_COUNTS = "총 {total}건\n🟢 매수 {buys}건 · 🔴 매도 {sells}건"
 PLAN_DIVIDER = "━━━━━━━━━━━━━━"
 PLAN_SIDES = {"sell": "🔴 SELL", "buy": "🟢 BUY"}
 PLAN_ACTION = "[{ticker}] {display_name}\n{quantity}주\n{current_pct}% → {target_pct}% ({delta_pct}%)"
-PLAN_LINK = "<{url}|IRP_action_plan 시트 보기 →>"
 
+MESSAGE_SCHEMA = """
+    request_id BIGINT, account_id BIGINT, account_type STRING, requested_at TIMESTAMP,
+    message_kind STRING, title STRING, message STRING, run_date DATE"""
 _ADDRESS = ("request_id", "account_id", "account_type", "requested_at")
 _RUN_DATE = kst_date("requested_at")
 
 
+class Link(NamedTuple):
+    """A link in a message. Both parts may hold ``{account_id}``, ``{account_type}`` or ``{request_id}``."""
+
+    url: str
+    label: str | None = None
+
+
 def _texts_in_order(condition: str, order: str, text: str) -> str:
     """Aggregate: the ``text`` of a request's lines that meet ``condition``, as a sorted array."""
     return f"sort_array(collect_list(IF({condition}, struct({order}, {text} AS text), NULL))).text"
 
 
-def _link(wording: str, url: str | None) -> str:
-    return "NULL" if url is None else fill(wording, url=fill(url))
-
+def _link(link: Link | None) -> str:
+    return "NULL" if link is None else fill(f"<{'|'.join(filter(None, link))}>")
 
-def run_messages(lines: DataFrame, log_url: str | None = None) -> DataFrame:
-    """One report per request among lines ``with_run_totals`` whose closing cash is known.
 
-    ``log_url`` adds a link, and may hold ``{account_id}``, ``{account_type}`` or ``{request_id}``.
-    """
+def run_messages(lines: DataFrame, log_link: Link | None = None) -> DataFrame:
+    """One report per request among lines ``with_run_totals`` whose closing cash is known."""
     amounts = ("before_total", "cash_before", "after_total", "cash_after")
     header = fill(RUN_HEADER, time=kst_text("requested_at"), **{name: amount(name) for name in amounts})
     block = fill(
@@ -56,21 +64,18 @@ def run_messages(lines: DataFrame, log_url: str | None = None) -> DataFrame:
         **{name: fixed(name) for name in ("target_pct", "before_pct", "after_pct")},
         **{name: signed(name, minus=GAP_MINUS) for name in ("before_gap", "after_gap")},
     )
-    message = rf"concat_ws('\n', {header}, {_link(RUN_LINK, log_url)}, '', blocks)"
+    message = rf"concat_ws('\n', {header}, {_link(log_link)}, '', blocks)"
     return (
         with_shares(lines.where("after_total IS NOT NULL"))
         .select("*", *named(block=block))
         .groupBy(*_ADDRESS, *amounts)
         .agg(*named(blocks=_texts_in_order(IS_STOCK, "ticker", "block")))
-        .select("request_id", *named(title=fill(RUN_TITLE), message=message, run_date=_RUN_DATE))
+        .select(*_ADDRESS, *named(message_kind="'report'", title=fill(RUN_TITLE), message=message, run_date=_RUN_DATE))
     )
 
 
-def manual_plan_messages(plan: DataFrame, plan_url: str | None = None) -> DataFrame:
-    """One notice per request in ``plan``: its sells and buys, or that nothing changes.
-
-    ``plan_url`` adds a link, with the same placeholders as in ``run_messages``.
-    """
+def manual_plan_messages(plan: DataFrame, plan_link: Link | None = None) -> DataFrame:
+    """One notice per request in ``plan``: its sells and buys, or that nothing changes."""
     action = fill(
         PLAN_ACTION,
         quantity="concat(IF(signed_quantity < 0, '', '+'), signed_quantity)",
@@ -86,11 +91,16 @@ def manual_plan_messages(plan: DataFrame, plan_url: str | None = None) -> DataFr
     for side, title in PLAN_SIDES.items():
         heading = fill(f"{PLAN_DIVIDER}\n{title}\n{PLAN_DIVIDER}")
         paragraphs += [f"IF({side}s > 0, {heading}, NULL)", f"{side}_actions"]
-    message = rf"concat_ws('\n\n', {', '.join(paragraphs)}, {_link(PLAN_LINK, plan_url)})"
+    message = rf"concat_ws('\n\n', {', '.join(paragraphs)}, {_link(plan_link)})"
     return (
         with_manual_actions(plan)
         .select("*", *named(action=action))
         .groupBy(*_ADDRESS)
         .agg(*named(buys="count_if(side = 'buy')", sells="count_if(side = 'sell')", **actions))
-        .select("request_id", "buys", "sells", *named(message=message, run_date=_RUN_DATE))
+        .select(
+            *_ADDRESS,
+            "buys",
+            "sells",
+            *named(message_kind="'plan'", title=fill(PLAN_TITLE), message=message, run_date=_RUN_DATE),
+        )
     )

@@ -14,6 +14,10 @@ from evenkeel.functions.clock import kst_date
 
 LINE_KEY = ["request_id", "ticker"]
 
+BROKER_REQUEST_SCHEMA = """
+    request_id BIGINT, send_no INT, side STRING, cano STRING, acnt_prdt_cd STRING, pdno STRING,
+    ord_dvsn STRING, ord_qty STRING, ord_unpr STRING, wait_seconds INT, run_date DATE"""
+
 SKIP_REASONS = {
     "test_mode": "is_test",
     "no_capacity": "enable_quantity IS NULL",
@@ -39,27 +43,37 @@ def execute_plan(plan: DataFrame, order_capacity: DataFrame, order_responses: Da
     ``requested_quantity`` is what was sent. ``filled_quantity`` equals it if the broker
     accepted the order, and is 0 otherwise.
     """
-    lines = plan.join(ticker_capacity(order_capacity).drop("broker_quantity"), LINE_KEY, "left").join(
+    lines = _with_answers(plan, order_capacity, order_responses)
+    return _with_orders(_track_cash(lines, trading_limits(order_capacity, "funded")))
+
+
+def execute_sells(plan: DataFrame, order_capacity: DataFrame, order_responses: DataFrame) -> DataFrame:
+    """The sells of ``execute_plan``, which do not depend on any cash."""
+    sells = _with_answers(plan.where("required_transaction = 'sell'"), order_capacity, order_responses)
+    return _with_orders(sells.select("*", *named(cash_before="bigint(NULL)")))
+
+
+def _with_answers(plan: DataFrame, order_capacity: DataFrame, order_responses: DataFrame) -> DataFrame:
+    return plan.join(ticker_capacity(order_capacity).drop("broker_quantity"), LINE_KEY, "left").join(
         order_answers(order_responses), LINE_KEY, "left"
     )
+
+
+def _with_orders(lines: DataFrame) -> DataFrame:
     possible = _possible_quantity("required_quantity", "enable_quantity")
-    return (
-        _track_cash(lines, trading_limits(order_capacity, "funded"))
-        .select(
-            "*",
-            *named(
-                transaction_order=_if_ordered("plan_order"),
-                enable_quantity=_ENABLE_QUANTITY,
-                requested_quantity=_if_ordered(f"IF(is_test, 0, coalesce({possible}, 0))"),
-                skipped_reason=_if_ordered(first_match(SKIP_REASONS)),
-                is_success="IF(requested_quantity > 0, is_accepted, NULL)",
-                response_msg="IF(requested_quantity > 0, answer_msg, NULL)",
-                filled_quantity=_if_ordered("IF(is_accepted, requested_quantity, 0)"),
-                transaction_quantity="filled_quantity",
-            ),
-        )
-        .drop("sellable_quantity", "is_accepted", "answer_msg")
-    )
+    return lines.select(
+        "*",
+        *named(
+            transaction_order=_if_ordered("plan_order"),
+            enable_quantity=_ENABLE_QUANTITY,
+            requested_quantity=_if_ordered(f"IF(is_test, 0, coalesce({possible}, 0))"),
+            skipped_reason=_if_ordered(first_match(SKIP_REASONS)),
+            is_success="IF(requested_quantity > 0, is_accepted, NULL)",
+            response_msg="IF(requested_quantity > 0, answer_msg, NULL)",
+            filled_quantity=_if_ordered("IF(is_accepted, requested_quantity, 0)"),
+            transaction_quantity="filled_quantity",
+        ),
+    ).drop("sellable_quantity", "is_accepted", "answer_msg")
 
 
 def _track_cash(lines: DataFrame, limits: DataFrame) -> DataFrame:

@@ -58,8 +58,7 @@ def unallocated_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sell_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each planned sell, sized by what the broker lets the account sell."""
-    sells = _rebalancer(spark, data_dir).results().where("required_transaction = 'sell'")
-    return sells.select(*_ORDER, *_QUANTITIES, *_OUTCOME)
+    return _rebalancer(spark, data_dir).sells().select(*_ORDER, *_QUANTITIES, *_OUTCOME)
 
 
 def buy_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +104,8 @@ def rebalance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebalance_message(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Post the chat message that reports each run to an outbox, and return the outbox."""
     run_reports = messages.run_messages(_lines_with_totals(spark, data_dir))
-    return Workspace(spark, out_dir).post("run_reports", run_reports, ["request_id"])
+    posted = Workspace(spark, out_dir).post("run_reports", run_reports, ["request_id"])
+    return posted.select("request_id", "title", "message")
 
 
 def cash_tracking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,8 @@ def manual_action_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def manual_plan_message(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Post the chat message for each retirement plan to an outbox, and return the outbox."""
     notices = messages.manual_plan_messages(_retirement_plans(spark, data_dir))
-    return Workspace(spark, out_dir).post("plan_notices", notices, ["request_id"])
+    posted = Workspace(spark, out_dir).post("plan_notices", notices, ["request_id"])
+    return posted.select("request_id", "buys", "sells", "message")
 
 
 def category_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

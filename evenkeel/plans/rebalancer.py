@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from evenkeel.accounts.register import DEFAULT_POLICY, Policy, classify_accounts, resolve_policies
 from evenkeel.broker.balances import cash_figures, opening_balances
 from evenkeel.functions import named
+from evenkeel.market.quote_book import QuoteBook
 from evenkeel.operators.reuse import BROADCAST_ROWS, checkpoint
 from evenkeel.plans.lines import plan_lines
-from evenkeel.plans.orders import execute_plan, preview_plan
+from evenkeel.plans.orders import execute_plan, execute_sells, preview_plan
 from evenkeel.plans.reports import with_run_totals
 from evenkeel.plans.worksheets import READINESS_COLUMNS, build_worksheets, priced_targets
 from evenkeel.sources.landing import Landing
@@ -19,23 +20,27 @@ from evenkeel.sources.workspace import Workspace
 
 
 class Rebalancer:
-    """Plans and results for ``requests`` at ``quotes``, by default the landed ones. Nothing is sent or logged."""
+    """Plans and results for ``requests``, by default the landed ones. Nothing is sent or logged.
+
+    A job that plans again and again gives a ``quote_book``, which spares it the old quotes.
+    """
 
     def __init__(
         self,
         landing: Landing,
         requests: DataFrame | None = None,
         policy: Policy = DEFAULT_POLICY,
-        quotes: DataFrame | None = None,
+        quote_book: QuoteBook | None = None,
     ):
         self.landing = landing
         self.policy = policy
-        self.quotes = landing["price_quotes"] if quotes is None else quotes
+        self.quote_book = quote_book
         self.requests = landing["run_requests"] if requests is None else checkpoint(requests)
         self._selection = None
         if requests is not None:
             ranges = {key: f"array(min({key}), max({key}))" for key in ("request_id", "account_id")}
-            self._selection = self.requests.agg(*named(size="count(*)", **ranges)).first()
+            last = "coalesce(unix_micros(max(requested_at)), 0)"
+            self._selection = self.requests.agg(*named(size="count(*)", last_micros=last, **ranges)).first()
 
     @classmethod
     def for_retirement_accounts(cls, landing: Landing) -> Self:
@@ -56,6 +61,13 @@ class Rebalancer:
             return rows
         return rows.join(F.broadcast(self.requests.select(key)), key, "left_semi")
 
+    def quotes(self, sheets: DataFrame) -> DataFrame:
+        """The quotes that can price ``sheets``; the time of a selection's last request reaches the scan."""
+        quotes = self.quote_book.quotes_for(self.requests, sheets) if self.quote_book else self.landing["price_quotes"]
+        if self._selection is None:
+            return quotes
+        return quotes.where(f"quoted_at <= timestamp_micros({self._selection.last_micros})")
+
     def keep_worksheets(self) -> DataFrame:
         """Compute the worksheets now, for a job that uses them more than once."""
         self.worksheets = checkpoint(self.worksheets)
@@ -76,7 +88,7 @@ class Rebalancer:
             resolve_policies(accounts, self.policy).drop(
                 "user_id", "account_number", "account_class", "violations"
             ),
-            priced_targets(self.requests, sheets, self.quotes),
+            priced_targets(self.requests, sheets, self.quotes(sheets)),
             opening_balances(self.table("balance_pages", "request_id")),
         )
 
@@ -86,11 +98,11 @@ class Rebalancer:
 
     def results(self) -> DataFrame:
         """Plan lines with their orders, for the accounts that may place any."""
-        return execute_plan(
-            self.plan("NOT is_irp"),
-            self.table("order_capacity", "request_id"),
-            self.table("order_responses", "request_id"),
-        )
+        return execute_plan(self.plan("NOT is_irp"), *self._order_calls())
+
+    def sells(self) -> DataFrame:
+        """The sells among the ``results``."""
+        return execute_sells(self.plan("NOT is_irp"), *self._order_calls())
 
     def preview(self) -> DataFrame:
         """What could be ordered right now, for the accounts that may place orders."""
@@ -100,6 +112,14 @@ class Rebalancer:
         """The broker's cash figures after each request's orders."""
         return cash_figures(self.table("balance_pages", "request_id"), "after")
 
+    def with_closing_cash(self, results: DataFrame) -> DataFrame:
+        """``results`` with the D+2 cash after their request's orders, as ``closing_cash``."""
+        closing = self.closing_cash().selectExpr("request_id", "prvs_rcdl_excc_amt AS closing_cash")
+        return results.join(closing, "request_id", "left")
+
     def with_totals(self, results: DataFrame) -> DataFrame:
         """``results`` with each account's assets before and after its run."""
-        return with_run_totals(results, self.closing_cash())
+        return with_run_totals(self.with_closing_cash(results))
+
+    def _order_calls(self) -> tuple[DataFrame, DataFrame]:
+        return self.table("order_capacity", "request_id"), self.table("order_responses", "request_id")

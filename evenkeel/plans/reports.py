@@ -30,8 +30,8 @@ MANUAL_PLAN_COLUMNS = (
 )
 
 
-def with_run_totals(results: DataFrame, closing_cash: DataFrame) -> DataFrame:
-    """Add each line's ``after_value`` and its request's ``TOTALS_COLUMNS``.
+def with_run_totals(results: DataFrame) -> DataFrame:
+    """Add to ``results`` with their ``closing_cash`` each line's ``after_value`` and its request's ``TOTALS_COLUMNS``.
 
     Only filled quantities move a value; old results call them ``transaction_quantity``. Cash is
     the broker's D+2 figure on both sides, so fees show as a difference between the totals.
@@ -45,8 +45,7 @@ def with_run_totals(results: DataFrame, closing_cash: DataFrame) -> DataFrame:
     after_value = f"coalesce(current_value, 0) + coalesce({DIRECTION} * filled_quantity * current_price, 0)"
     return (
         results.drop("cash_before", "cash_after")
-        .join(closing_cash.selectExpr("request_id", "prvs_rcdl_excc_amt AS cash_after"), "request_id", "left")
-        .select("*", *named(cash_before="cash", after_value=after_value))
+        .select("*", *named(cash_before="cash", cash_after="closing_cash", after_value=after_value))
         .select(
             "*",
             *named(
@@ -88,10 +87,12 @@ def audit_cash(results: DataFrame, closing_cash: DataFrame) -> DataFrame:
     ``unexplained_cash`` is what fees, slippage and partial fills added to the closing cash.
     ``is_cautious`` tells whether the tracked buy limit stayed within the cash really left.
     """
+    # Pension savings balances state no price, so that of a sold-off holding follows from its value.
+    price = "coalesce(nullif(current_price, 0), try_divide(current_value, current_quantity), 0)"
     per_request = results.groupBy("request_id", "account_id", "cash").agg(
         *named(
             orders_filled="count_if(filled_quantity > 0)",
-            net_spent=f"sum({DIRECTION} * filled_quantity * current_price)",
+            net_spent=f"sum({DIRECTION} * filled_quantity * {price})",
             tracked_limit="max_by(cash_after, plan_order)",
         )
     )

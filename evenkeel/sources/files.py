@@ -17,12 +17,13 @@ class FileFormat:
     def reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format(self.name).options(**self.options)
 
-    def writer(self, rows: DataFrame, partition_by: str | None = None) -> DataFrameWriter:
+    def writer(self, rows: DataFrame, partition_by: str | None = None, sorted_by: str | None = None) -> DataFrameWriter:
         """A writer; when partitioned, it merges small partitions and splits large ones."""
-        if partition_by is None:
-            writer = rows.write
-        else:
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+        if partition_by:
+            rows = rows.hint("rebalance", partition_by)
+        if sorted_by:
+            rows = rows.sortWithinPartitions(*filter(None, (partition_by, sorted_by)))
+        writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
         return writer.format(self.name).options(**self.options)
 
 
@@ -73,6 +74,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is there and is no folder."""
     file_system, location = _locate(spark, path)

@@ -1,14 +1,20 @@
 """The folder into which accounts, sheets, broker answers and the trade log are landed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from evenkeel.functions import named
+from evenkeel.functions.clock import kst_date
 from evenkeel.session import apply_defaults
 from evenkeel.sources.files import exists, is_few_files, is_file, join_path, no_rows
 from evenkeel.sources.schemas import LANDED
+from evenkeel.sources.workspace import Workspace
 
 # Tables whose rows take far longer to parse than to read.
 COSTLY_TO_PARSE = ("allocation_sheets", "balance_pages")
 ROW_GROUP_BYTES = 128 << 20
+# The job's log may also hold a copy of the landed one, whose rows have no request.
+_IS_JOBS_OWN = "request_id IS NOT NULL"
 
 
 class Landing:
@@ -16,36 +22,53 @@ class Landing:
 
     ``landing["price_quotes"]`` is a table and ``landing.stream("price_quotes")`` the same
     table as a stream, of at most ``files_per_batch`` new files per micro-batch if that is set.
+
+    ``log_dir`` names the workspace of a rebalancing job. The trade log then also holds that job's runs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None, log_dir: str | None = None):
         self.spark = apply_defaults(spark)
         self.folder = folder
         self.files_per_batch = files_per_batch
+        self._job_log = Workspace(spark, log_dir).log_table() if log_dir else None
 
     def __getitem__(self, table: str) -> DataFrame:
         """A landed table. Only the trade log may be missing, as it is before the first run."""
-        if table == "trade_log" and not exists(self.spark, self._path(table)):
-            return no_rows(self.spark, LANDED[table])
-        return self._on_every_core(table, self.spark.read.schema(LANDED[table]).parquet(self._path(table)))
+        if self._is_missing_log(table):
+            rows = no_rows(self.spark, LANDED[table])
+        else:
+            rows = self._on_every_core(table, self.spark.read.schema(LANDED[table]).parquet(self.path(table)))
+        if table == "trade_log" and self._job_log:
+            return rows.union(self._job_log.read().where(_IS_JOBS_OWN).select(*rows.columns))
+        return rows
 
     def stream(self, table: str) -> DataFrame:
         """A landed table as a stream of its files."""
+        if table != "trade_log" or not self._job_log:
+            return self._stream_files(table)
+        own = self._job_log.stream().where(_IS_JOBS_OWN).select("*", *named(reg_date=kst_date("update_dt")))
+        own = own.select(*StructType.fromDDL(LANDED[table]).names)
+        return own if self._is_missing_log(table) else own.union(self._stream_files(table))
+
+    def path(self, table: str) -> str:
+        return join_path(self.folder, f"{table}.parquet")
+
+    def _is_missing_log(self, table: str) -> bool:
+        return table == "trade_log" and not exists(self.spark, self.path(table))
+
+    def _stream_files(self, table: str) -> DataFrame:
         reader = self.spark.readStream.schema(LANDED[table])
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        path = self._path(table)
+        path = self.path(table)
         if is_file(self.spark, path):
             # The file source refuses the path of a single file, but takes a pattern that matches it.
             path = join_path(self.folder, f"{{{table}.parquet}}")
         return self._on_every_core(table, reader.parquet(path))
 
-    def _path(self, table: str) -> str:
-        return join_path(self.folder, f"{table}.parquet")
-
     def _on_every_core(self, table: str, rows: DataFrame) -> DataFrame:
         """Deal out a costly table that is too small for its scan to give each core a row group."""
         cores = self.spark.sparkContext.defaultParallelism
-        if table in COSTLY_TO_PARSE and is_few_files(self.spark, self._path(table), cores, ROW_GROUP_BYTES):
+        if table in COSTLY_TO_PARSE and is_few_files(self.spark, self.path(table), cores, ROW_GROUP_BYTES):
             return rows.repartition(cores)
         return rows

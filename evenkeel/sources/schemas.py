@@ -50,5 +50,10 @@ LANDED = {
         currency_code STRING""",
 }
 
+# The log that the job keeps in its workspace. Rows that it took over have none of the added columns.
+LOG_SCHEMA = f"""{LANDED["trade_log"]},
+    request_id BIGINT, entry_no INT, account_type STRING, target_value DOUBLE,
+    required_value DOUBLE, is_liquidation BOOLEAN, plan_order INT"""
+
 # An account's requests are handled in this order.
 REQUEST_ORDER = ("requested_at", "request_id")

@@ -1,28 +1,34 @@
 """The three kinds of table that jobs keep, all plain folders written by Spark.
 
-None of them overwrites or removes a file, so a failed write cannot damage what is there
-and every write can be repeated. Each table expects one writing job at a time.
+None of them overwrites a file, so a failed write cannot damage what is there and every write
+can be repeated. Each table expects one writing job at a time.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from evenkeel.functions import named
+from evenkeel.operators.columns import quoted
+from evenkeel.operators.ranges import covering_ranges
 from evenkeel.operators.reuse import BROADCAST_ROWS, checkpoint
-from evenkeel.sources.files import PARQUET, FileFormat, child_names, exists, join_path, make_folder, no_rows
+from evenkeel.sources import files
+from evenkeel.sources.files import PARQUET, FileFormat, child_names, exists, join_path, no_rows
 
 
 @dataclass
 class _Table:
+    """Files are ``sorted_by`` an integer or a timestamp that is never null, so that lookups can skip most."""
+
     spark: SparkSession
     path: str
     schema: StructType | str
     file_format: FileFormat = PARQUET
     partition_by: str | None = None
+    sorted_by: str | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.schema, str):
@@ -35,39 +41,45 @@ class _Table:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.file_format.reader(self.spark).schema(schema).option("basePath", base)
-        return reader.load(list(folders)).selectExpr(*schema.names)
+        return reader.load(list(folders)).selectExpr(*map(quoted, schema.names))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self.file_format.writer(rows, self.partition_by, self.sorted_by)
 
 
 @dataclass
 class AppendTable(_Table):
-    """A table that only grows: logs, outboxes and quarantines."""
+    """A table that only grows, in rows and in columns: logs, outboxes and quarantines.
+
+    Rows with the same ``key`` must agree in ``partition_by`` and ``sorted_by``.
+    """
 
     key: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        """The declared columns; one that a file lacks is null on its rows."""
-        folders = [self.path] if self.exists() else []
-        return self._load(self.path, folders, self.schema)
-
-    def read_all_columns(self) -> DataFrame:
-        """Every column that was ever appended, at the price of opening each file's footer."""
-        return self.file_format.reader(self.spark).option("mergeSchema", "true").load(self.path)
+        """The declared columns and all that were appended since; one that a file lacks is null on its rows."""
+        return self._load(self.path, [self.path] if self.exists() else [], self._grown_schema())
 
     def stream(self) -> DataFrame:
         """The table's rows, without their partition column, as they are appended."""
-        make_folder(self.spark, self.path)
-        stored = StructType([field for field in self.schema if field.name != self.partition_by])
+        files.make_folder(self.spark, self.path)
+        stored = StructType([column for column in self.schema if column.name != self.partition_by])
         reader = self.spark.readStream.format(self.file_format.name).options(**self.file_format.options)
         return reader.schema(stored).option("recursiveFileLookup", "true").load(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` with whatever columns they have."""
-        self.file_format.writer(rows, self.partition_by).mode("append").save(self.path)
+        """Add ``rows`` with whatever columns they have. A known column keeps its type."""
+        known = {name.lower() for name in self._grown_schema().names}
+        new = StructType([column for column in rows.schema if column.name.lower() not in known])
+        if new.fields:
+            no_rows(self.spark, new).write.mode("append").parquet(self._columns_folder)
+        self._writer(self._in_stored_types(rows)).mode("append").save(self.path)
 
     def append_new(self, rows: DataFrame) -> None:
-        """Add the rows whose ``key``, by default all columns, is not stored; nulls are equal."""
+        """Add the rows whose ``key``, by default all declared columns, is not stored; nulls are equal."""
         if child_names(self.spark, self.path):
             key = self.key or self.schema.names
+            rows = self._in_stored_types(rows)
             if self.partition_by is None:
                 stored = self.read()
             else:
@@ -77,16 +89,32 @@ class AppendTable(_Table):
             rows = rows.alias("new").join(stored.alias("stored"), F.expr(same_key), "left_anti")
         self.append(rows)
 
+    @property
+    def _columns_folder(self) -> str:
+        """Beside the table, an empty Parquet file for each append that brought new columns."""
+        return f"{self.path.rstrip('/')}_columns"
+
+    def _grown_schema(self) -> StructType:
+        if not any(name.startswith("part-") for name in child_names(self.spark, self._columns_folder)):
+            return self.schema
+        return StructType([*self.schema, *self.spark.read.parquet(self._columns_folder, mergeSchema=True).schema])
+
+    def _in_stored_types(self, rows: DataFrame) -> DataFrame:
+        stored = {column.name.lower(): column.dataType.simpleString() for column in self._grown_schema()}
+        differing = [name for name, kind in rows.dtypes if stored.get(name.lower(), kind) != kind]
+        return rows.withColumns({name: F.col(quoted(name)).cast(stored[name.lower()]) for name in differing})
+
     def _possible_repeats(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows in the date partitions of ``rows``.
+        """The stored rows in the date partitions of ``rows``, and near them in ``sorted_by``.
 
-        For a small batch, only those with the hash of one of its keys, so that a large
-        partition is scanned but not shuffled.
+        For a small batch, only those with the hash of one of its keys, so that nothing large is shuffled.
         """
         dates = dict(rows.groupBy(self.partition_by).count().collect())
         wanted = {f"{self.partition_by}={date}" for date in dates}
         present = [name for name in child_names(self.spark, self.path) if name in wanted]
         stored = self._load(self.path, [join_path(self.path, name) for name in present], self.schema)
+        if present and self.sorted_by:
+            stored = stored.where(covering_ranges(rows, self.sorted_by))
         if sum(dates.values()) > BROADCAST_ROWS:
             return stored
         digest = f"xxhash64({', '.join(key)}) AS _digest"
@@ -95,31 +123,58 @@ class AppendTable(_Table):
 
 @dataclass
 class _VersionedTable(_Table):
-    """Numbered folders, each of which counts only once Spark has marked its write a success."""
+    """Numbered folders, each of which counts only once Spark has marked its write a success.
 
-    def _versions(self) -> list[str]:
-        return [name for name in child_names(self.spark, self.path) if name.startswith("version=")]
+    A version is ``full``, holds ``changes``, or stands for all versions ``from`` an earlier number on.
+    If ``keep_superseded`` is set, the object keeps so many of the superseded versions that it wrote
+    itself, for slow readers, and removes the older ones. It never removes what another run wrote.
+    """
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        numbers = [int(name.removeprefix("version=").split("-")[0]) for name in self._versions()]
-        folder = join_path(self.path, f"version={max(numbers, default=0) + 1:010d}-{kind}")
-        writer = self.file_format.writer(rows.selectExpr(*self.schema.names), self.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+    keep_superseded: int | None = None
+    _written: list[str] = field(default_factory=list, init=False, repr=False)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         self._write(rows, "full")
 
     def live_folders(self) -> list[str]:
-        """The last full version and the changes since; all other versions may be expired."""
-        live = []
+        """The versions that make up the table, newest first."""
+        live, covered_from = [], None
         for name in reversed(self._versions()):
-            if exists(self.spark, join_path(self.path, name, "_SUCCESS")):
+            number, kind = _parse_version(name)
+            if (covered_from is None or number < covered_from) and exists(self.spark, join_path(self.path, name, "_SUCCESS")):
                 live.append(join_path(self.path, name))
-                if name.endswith("-full"):
+                if kind == "full":
                     break
+                covered_from = _first_covered(name)
         return live
 
+    def superseded_folders(self) -> list[str]:
+        """The versions that no new reader needs, and that an operator may therefore remove."""
+        live = self.live_folders()
+        folders = (join_path(self.path, name) for name in self._versions())
+        return [folder for folder in folders if live and folder < live[0] and folder not in live]
+
+    def _versions(self) -> list[str]:
+        return [name for name in child_names(self.spark, self.path) if name.startswith("version=")]
+
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        number = max((_parse_version(name)[0] for name in self._versions()), default=0) + 1
+        folder = join_path(self.path, f"version={number:010d}-{kind}")
+        writer = self._writer(rows.selectExpr(*self.schema.names))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+        if self.keep_superseded is not None:
+            self._written.append(folder)
+            if kind != "changes":
+                self._expire_own_versions()
+
+    def _expire_own_versions(self) -> None:
+        live = self.live_folders()
+        superseded = [folder for folder in reversed(self._written) if folder not in live]
+        for folder in superseded[self.keep_superseded :]:
+            files.remove_folder(self.spark, folder)
+            self._written.remove(folder)
+
 
 @dataclass
 class SnapshotTable(_VersionedTable):
@@ -134,11 +189,13 @@ class SnapshotTable(_VersionedTable):
 class KeyedTable(_VersionedTable):
     """A table whose rows are inserted, replaced and deleted by ``key``.
 
-    A merge writes only its own rows; the whole table is rewritten once in ``compact_after``
-    merges. For each key, readers see the rows that are greatest by the ``newest`` expressions,
-    from the last merge that brought them. A key may have a few rows, such as an account's plan
-    lines, which are replaced together. A row that meets ``deleted`` hides its predecessors and
-    itself.
+    For each key, readers see the rows that are greatest by the ``newest`` expressions, from the last
+    merge that brought them. A key may have a few rows, such as an account's plan lines, which are
+    replaced together. A row that meets ``deleted`` hides its predecessors and itself.
+
+    A merge writes only its own rows. Beyond ``compact_after`` live versions the newest are joined,
+    with the older ones that are no larger than they are together. So a row is rewritten about as
+    often as the table doubles.
     """
 
     key: Sequence[str] = ()
@@ -149,20 +206,31 @@ class KeyedTable(_VersionedTable):
     def merge(self, rows: DataFrame) -> None:
         """Merge ``rows``, which hold one edition of each key that they mention."""
         self._write(rows, "changes")
-        if len(self.live_folders()) > self.compact_after:
-            # A deletion must be remembered only if an older edition can still arrive after it.
-            self.replace(self._winners() if self.newest else self.read())
+        live = self.live_folders()
+        if len(live) > self.compact_after:
+            self._compact(live)
 
     def read(self) -> DataFrame:
-        return self._winners().where(f"({self.deleted}) IS NOT TRUE")
+        return self._without_deleted(self._winners(self.live_folders()))
 
     def read_matching(self, wanted: DataFrame, column: str) -> DataFrame:
-        """The rows whose key ``column`` occurs in ``wanted``; its range lets files be skipped."""
-        least, greatest = wanted.agg(F.min(column), F.max(column)).first()
-        return self.read().where(F.col(column).between(least, greatest)).join(wanted, column, "left_semi")
+        """The rows whose key ``column`` occurs in ``wanted``; files far from its values are skipped."""
+        return self.read().where(covering_ranges(wanted, column)).join(wanted, column, "left_semi")
+
+    def _compact(self, live: list[str]) -> None:
+        sizes = [files.size_in_bytes(self.spark, folder) for folder in live]
+        count = next((count for count in range(2, len(live)) if sizes[count] > sum(sizes[:count])), len(live))
+        winners = self._winners(live[:count])
+        if count < len(live):
+            self._write(winners, f"from{_first_covered(live[count - 1]):010d}")
+        else:
+            # A deletion must be remembered only if an older edition can still arrive after it.
+            self.replace(winners if self.newest else self._without_deleted(winners))
 
-    def _winners(self) -> DataFrame:
-        folders = self.live_folders()
+    def _without_deleted(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"({self.deleted}) IS NOT TRUE")
+
+    def _winners(self, folders: list[str]) -> DataFrame:
         versioned = StructType([*self.schema, StructField("version", StringType())])
         rows = self._load(self.path, folders, versioned)
         if len(folders) > 1:
@@ -170,3 +238,13 @@ class KeyedTable(_VersionedTable):
             rank = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {order})"
             rows = rows.select("*", *named(_rank=rank)).where("_rank = 1")
         return rows.drop("version", "_rank")
+
+
+def _parse_version(folder: str) -> tuple[int, str]:
+    number, kind = folder.rpartition("version=")[2].split("-")
+    return int(number), kind
+
+
+def _first_covered(folder: str) -> int:
+    number, kind = _parse_version(folder)
+    return int(kind.removeprefix("from")) if kind.startswith("from") else number

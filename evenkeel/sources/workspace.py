@@ -4,9 +4,11 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from evenkeel.session import shared_folder
 from evenkeel.sources.files import JSON, join_path
+from evenkeel.sources.schemas import LOG_SCHEMA
 from evenkeel.sources.tables import AppendTable, SnapshotTable
 
 
@@ -23,18 +25,23 @@ class Workspace:
     def path(self, *names: str) -> str:
         return join_path(self.folder, *names)
 
+    def log_table(self) -> AppendTable:
+        """The trade log that the rebalancing job keeps here."""
+        key = ["request_id", "entry_no"]
+        return AppendTable(self.spark, self.path("trade_log"), LOG_SCHEMA, partition_by="reg_date", key=key)
+
     def quarantine(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> None:
         """Set ``rows`` aside for an operator, each row or ``key`` once however often a job runs."""
         path = self.path("quarantine", name)
         AppendTable(self.spark, path, rows.schema, key=key).append_new(rows)
 
-    def post(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Put ``rows`` into a JSON outbox, each ``key`` once, and return all that it holds.
+    def outbox(self, name: str, schema: StructType | str, key: Sequence[str]) -> AppendTable:
+        """JSON records for a sender. They are filed by their ``run_date``, so only those days are searched for repeats."""
+        return AppendTable(self.spark, self.path("outbox", name), schema, JSON, partition_by="run_date", key=key)
 
-        Records are filed by their ``run_date``, so only those days are searched for repeats.
-        """
-        path = self.path("outbox", name)
-        outbox = AppendTable(self.spark, path, rows.schema, JSON, partition_by="run_date", key=key)
+    def post(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Put ``rows`` into a JSON outbox, each ``key`` once, and return all that it holds."""
+        outbox = self.outbox(name, rows.schema, key)
         outbox.append_new(rows)
         return outbox.read().drop("run_date")
 

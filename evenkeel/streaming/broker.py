@@ -41,6 +41,7 @@ class BalanceAssembly(StreamJob):
         self.pages = self.keyed_table(
             "balance_pages",
             chosen_pages(self._calls, "before").schema,
+            sorted_by="request_id",
             key=["request_id", "page_no"],
             newest=["page.call_id"],
         )

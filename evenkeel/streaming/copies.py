@@ -16,7 +16,7 @@ class FirstCopies(StreamJob):
 
     ``dropDuplicates`` would keep every id in its state for ever, and send all copies of a row
     to one task. Here copies collapse before the shuffle, and as they share their timestamp,
-    a batch is compared with just the days that it touches.
+    a batch is compared with just the stored rows of about its own times.
     """
 
     def __init__(self, landing: Landing, workspace: Workspace, name: str, rows: DataFrame, row_id: str, at: str):
@@ -24,7 +24,7 @@ class FirstCopies(StreamJob):
         self.name = name
         self.rows = rows.select("*", *named(day=kst_date(at)))
         self.table = AppendTable(
-            workspace.spark, workspace.path(name), self.rows.schema, partition_by="day", key=[row_id]
+            workspace.spark, workspace.path(name), self.rows.schema, partition_by="day", sorted_by=at, key=[row_id]
         )
 
     def writers(self) -> dict[str, DataStreamWriter]:

@@ -13,6 +13,8 @@ from evenkeel.sources.tables import KeyedTable
 from evenkeel.sources.workspace import Workspace
 
 _LOG = logging.getLogger(__name__)
+# Of the table versions that a running job has written and superseded, it leaves so many to slow readers.
+KEEP_SUPERSEDED = 32
 
 
 class StreamJob(ABC):
@@ -63,7 +65,8 @@ class StreamJob(ABC):
         ]
 
     def keyed_table(self, name: str, schema: str, **options) -> KeyedTable:
-        return KeyedTable(self.workspace.spark, self.workspace.path(name), schema, **options)
+        path = self.workspace.path(name)
+        return KeyedTable(self.workspace.spark, path, schema, keep_superseded=KEEP_SUPERSEDED, **options)
 
     def quarantine_writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """Spark's file sink, which stores each arriving row exactly once."""

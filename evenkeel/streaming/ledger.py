@@ -13,7 +13,7 @@ from evenkeel.sources.landing import Landing
 from evenkeel.sources.schemas import LANDED
 from evenkeel.sources.tables import AppendTable, SnapshotTable
 from evenkeel.sources.workspace import Workspace
-from evenkeel.streaming.job import StreamJob, on_changes
+from evenkeel.streaming.job import KEEP_SUPERSEDED, StreamJob, on_changes
 
 _RUN_SCHEMA = """
     account_id BIGINT, run_id STRING, started_at TIMESTAMP, deadline TIMESTAMP,
@@ -39,7 +39,10 @@ class StaleRunAlerts(StreamJob):
             "stale_run_alerts", f"{_RUN_SCHEMA}, alert_kind STRING", key=RUN_KEY, deleted="alert_kind IS NULL"
         )
         self.watched = SnapshotTable(
-            workspace.spark, workspace.path("watched_runs"), f"{_RUN_SCHEMA}, last_at TIMESTAMP"
+            workspace.spark,
+            workspace.path("watched_runs"),
+            f"{_RUN_SCHEMA}, last_at TIMESTAMP",
+            keep_superseded=KEEP_SUPERSEDED,
         )
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -61,10 +64,17 @@ class StaleRunAlerts(StreamJob):
 
     def _update_alerts(self, changed: DataFrame) -> None:
         changed = checkpoint(changed)
-        runs = self.watched.read().join(changed, RUN_KEY, "left_anti").unionByName(changed)
-        now = runs.agg(F.unix_micros(F.max("last_at"))).first()[0]
-        runs = runs.withColumn("now", F.timestamp_micros(F.lit(now).cast("long")))
-        self.alerts.merge(runs.select("*", *named(alert_kind=first_match(ALERTS))))
+        watched = self.watched.read()
+        instants = watched.selectExpr("last_at AS before", "last_at AS now").union(changed.selectExpr("NULL", "last_at"))
+        clock = instants.agg(*named(before="unix_micros(max(before))", now="unix_micros(max(now))")).first()
+        runs = (
+            watched.join(changed, RUN_KEY, "left_anti")
+            .unionByName(changed)
+            .withColumns({name: F.timestamp_micros(F.lit(at).cast("long")) for name, at in clock.asDict().items()})
+            .select("*", *named(alert_kind=first_match(ALERTS)))
+        )
+        # Only a run whose deadline had passed before this batch can have an alert to withdraw.
+        self.alerts.merge(runs.where("alert_kind IS NOT NULL OR deadline <= before"))
         # The run with the newest row is kept too, to carry the clock into the next batch.
         self.watched.replace(runs.where("deadline > now OR last_at = now"))
 
@@ -75,8 +85,8 @@ class StaleRunAlerts(StreamJob):
 class LedgerIngest(StreamJob):
     """Lands each distinct log row once, and sets rows of an unknown type aside.
 
-    Identical rows share their ``reg_date``, so a batch is compared with just the partitions
-    that it touches, and the stream itself needs no state.
+    Identical rows share their ``reg_date`` and ``update_dt``, so a batch is compared with just the
+    stored rows of about its own times, and the stream itself needs no state.
     """
 
     def __init__(self, landing: Landing, workspace: Workspace):
@@ -85,8 +95,8 @@ class LedgerIngest(StreamJob):
         self.quarantine = self._table("quarantine", "log_rows")
 
     def _table(self, *names: str) -> AppendTable:
-        path = self.workspace.path(*names)
-        return AppendTable(self.workspace.spark, path, LANDED["trade_log"], partition_by="reg_date")
+        spark, path = self.workspace.spark, self.workspace.path(*names)
+        return AppendTable(spark, path, LANDED["trade_log"], partition_by="reg_date", sorted_by="update_dt")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"ledger_ingest": on_changes(self.landing.stream("trade_log"), self._store)}

@@ -1,12 +1,9 @@
 """The stream of run requests."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from evenkeel.functions.clock import DAY
-from evenkeel.market.quotes import standing_quotes
-from evenkeel.operators.reuse import checkpoint
+from evenkeel.market.quote_book import QuoteBook
 from evenkeel.plans.rebalancer import Rebalancer
 from evenkeel.plans.rollups import newest_plans, plan_volumes
 from evenkeel.sources.landing import Landing
@@ -21,8 +18,6 @@ PLANS_SCHEMA = """
     required_value DOUBLE, required_quantity BIGINT, required_transaction STRING,
     is_liquidation BOOLEAN"""
 
-QUOTE_FOLD_DAYS = 7
-
 
 class NewestPlans(StreamJob):
     """Plans each request as it arrives, and keeps every account's newest plan."""
@@ -30,31 +25,16 @@ class NewestPlans(StreamJob):
     def __init__(self, landing: Landing, workspace: Workspace):
         super().__init__(landing, workspace)
         self.plans = self.keyed_table("newest_plans", PLANS_SCHEMA, key=["account_id"], newest=REQUEST_ORDER)
-        self._folded_at: int | None = None
-        self._standing: DataFrame | None = None
+        self.quote_book = QuoteBook(landing, workspace)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"newest_plans": on_changes(self.landing.stream("run_requests"), self._plan)}
 
     def _plan(self, requests: DataFrame) -> None:
-        rebalancer = Rebalancer(self.landing, requests, quotes=self._quotes_for(requests))
+        rebalancer = Rebalancer(self.landing, requests, quote_book=self.quote_book)
         rebalancer.quarantine_unready(self.workspace)
         self.plans.merge(newest_plans(rebalancer.worksheets))
 
-    def _quotes_for(self, requests: DataFrame) -> DataFrame:
-        """The quotes that a batch can need, without reading all of history for every batch.
-
-        Quotes that are at least ``QUOTE_FOLD_DAYS`` older than the batch's first request are taken
-        as final. They are folded to one per ticker once per such period, and only the rest is read.
-        """
-        first = requests.agg(F.unix_seconds(F.min("requested_at"))).first()[0] or 0
-        period = QUOTE_FOLD_DAYS * DAY
-        fold_at = (first // period - 1) * period
-        quotes, cutoff = self.landing["price_quotes"], F.timestamp_seconds(F.lit(fold_at))
-        if fold_at != self._folded_at:
-            self._standing, self._folded_at = checkpoint(standing_quotes(quotes, cutoff)), fold_at
-        return quotes.where(F.col("quoted_at") >= cutoff).unionByName(self._standing)
-
     def read(self) -> DataFrame:
         """Each stored plan, summed up."""
         return plan_volumes(self.plans.read())

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from evenkeel.history.positions import PositionStore, drift_at_prices
+from evenkeel.history.positions import PositionStore, drift_at_prices, portfolios
 from evenkeel.ledger.trades import clean_trades
 from evenkeel.market.quotes import latest_prices, unusable_quotes
-from evenkeel.operators.reuse import broadcast_if_small
+from evenkeel.operators.ranges import covering_ranges
+from evenkeel.operators.reuse import checkpoint
+from evenkeel.sources.arrivals import take_in_new_files
 from evenkeel.sources.landing import Landing
 from evenkeel.sources.workspace import Workspace
 from evenkeel.streaming.job import StreamJob, on_changes
@@ -42,27 +44,33 @@ class DriftMonitor(StreamJob):
 
     def __init__(self, landing: Landing, workspace: Workspace, positions: DataFrame | None = None):
         super().__init__(landing, workspace)
-        if positions is None:
-            store = PositionStore(workspace)
-            store.merge(clean_trades(landing["trade_log"]))
-            positions = store.read()
         self.positions = positions
+        self.portfolios: DataFrame | None = None
         self.prices = self.keyed_table("drift_prices", PRICES_SCHEMA, key=["ticker"])
         self.drift = self.keyed_table("drift", DRIFT_SCHEMA, key=["account_id"])
 
     def prepare(self) -> None:
         """Value all accounts once, since some never get a quote and positions may have changed."""
-        self.drift.replace(drift_at_prices(self.positions, self.prices.read()))
+        self.portfolios = checkpoint(portfolios(self._logged_positions() if self.positions is None else self.positions))
+        self.drift.replace(drift_at_prices(self.portfolios, self.prices.read()))
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"drift": on_changes(latest_prices(self.landing.stream("price_quotes")), self._revalue)}
 
+    def _logged_positions(self) -> DataFrame:
+        store = PositionStore(self.workspace)
+
+        # A load may be spread over old and new files, so all rows of the new ones' instants are read.
+        def take(arrived: DataFrame) -> None:
+            store.merge(clean_trades(self.landing["trade_log"].where(covering_ranges(arrived, "update_dt"))))
+
+        take_in_new_files(self.landing, "trade_log", self.workspace, "positions", take)
+        return store.read()
+
     def _revalue(self, moved: DataFrame) -> None:
-        moved = broadcast_if_small(moved)
+        moved = checkpoint(moved)
         self.prices.merge(moved)
-        holders = self.positions.join(moved, "ticker", "left_semi")
-        affected = self.positions.join(holders, "account_id", "left_semi")
-        self.drift.merge(drift_at_prices(affected, self.prices.read()))
+        self.drift.merge(drift_at_prices(self.portfolios, self.prices.read(), moved))
 
     def read(self) -> DataFrame:
         return self.drift.read()

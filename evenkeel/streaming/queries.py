@@ -10,9 +10,11 @@ from evenkeel.streaming.plans import NewestPlans
 from evenkeel.streaming.prices import DriftMonitor, LatestPrices
 
 
-def stream_stale_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_stale_runs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """Alerts for the runs that had not finished half an hour after their start."""
-    return StaleRunAlerts(Landing(spark, data_dir), Workspace(spark, out_dir)).catch_up()
+    return StaleRunAlerts(Landing(spark, data_dir, log_dir=log_dir), Workspace(spark, out_dir)).catch_up()
 
 
 def stream_ledger_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

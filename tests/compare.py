@@ -59,6 +59,13 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run a plan without shuffles, and count the rows that its scans decode."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
+
+
 def _in_order(rows) -> list[tuple]:
     def key(row):
         exact = [(v is not None, v) for v in row if not isinstance(v, float)]

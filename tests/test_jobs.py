@@ -6,12 +6,15 @@ from pathlib import Path
 import pytest
 
 from evenkeel.cli import main
+from evenkeel.history.queries import top_traded_tickers
 from evenkeel.jobs.action_plans import ActionPlans
-from evenkeel.jobs.queries import pension_plan_publish, rebalance_run, trade_log_append
+from evenkeel.jobs.queries import order_outbox, pension_plan_publish, rebalance_run, trade_log_append
 from evenkeel.jobs.run import RebalanceRun
 from evenkeel.ledger.log import TradeLog
+from evenkeel.ledger.queries import run_classification, stale_run_restart
 from evenkeel.sources.landing import Landing
-from evenkeel.sources.tables import KeyedTable
+from evenkeel.sources.tables import AppendTable, KeyedTable
+from evenkeel.streaming.queries import stream_stale_runs
 from tests.book import DAY, MINUTE, NOW, Book, holding, summary
 from tests.compare import rows_of
 
@@ -48,6 +51,11 @@ def stop(*_):
     raise InterruptedError("the job is stopped here")
 
 
+def stop_after(patch, owner: type, name: str) -> None:
+    method = getattr(owner, name)
+    patch.setattr(owner, name, lambda *arguments: stop(method(*arguments)))
+
+
 def test_a_stopped_job_is_finished_by_starting_it_again(spark, book, tmp_path, workspace, monkeypatch):
     sound_request(book, 1, 1)
     sound_request(book, 2, 1)
@@ -64,9 +72,8 @@ def test_a_stopped_job_is_finished_by_starting_it_again(spark, book, tmp_path, w
         rebalance_run(spark, data_dir, workspace.folder)
     assert rows_of(log.read(), "request_id", "run_status") == [(1, "started"), (4, "started"), (6, "started")]
 
-    merge = KeyedTable.merge
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "merge", lambda t, rows: stop() if t.path.endswith("outcomes") else merge(t, rows))
+        stop_after(patch, RebalanceRun, "post_messages")
         rebalance_run(spark, data_dir, workspace.folder)
 
     assert rows_of(rebalance_run(spark, data_dir, workspace.folder).drop("account_id")) == [
@@ -88,12 +95,98 @@ def test_a_stopped_job_is_finished_by_starting_it_again(spark, book, tmp_path, w
     assert len(set(rows_of(log.read(), "run_id"))) == len(set(rows_of(log.read(), "run_id", "request_id"))) == 3
     assert Path(workspace.path("trade_log", "reg_date=2025-07-08")).is_dir()
     assert outbox(workspace, "orders") == [1, 1, 6, 6]
-    assert outbox(workspace, "run_reports") == [1, 3, 6]
-    assert outbox(workspace, "plan_notices") == [7]
+    assert rows_of(spark.read.json(workspace.path("outbox", "messages")), "request_id", "account_id", "title") == [
+        (1, 1, "[ISA] 리밸런싱 완료"),
+        (3, 1, "[ISA] 리밸런싱 완료"),
+        (6, 2, "[ISA] 리밸런싱 완료"),
+        (7, 3, "[IRP] IRP 리밸런싱 플랜 생성"),
+    ]
     assert rows_of(ActionPlans(workspace).read(), "account_id", "ticker") == [("3", "A"), ("3", "B")]
     assert rows_of(spark.read.parquet(workspace.path("quarantine", "requests")), "request_id") == [(4,), (8,)]
 
 
+@pytest.mark.parametrize(
+    ("job", "stops"),
+    [
+        (rebalance_run, [(RebalanceRun, "post_orders"), (TradeLog, "add_trades"), (TradeLog, "mark_completed")]),
+        (order_outbox, [(RebalanceRun, "post_orders")]),
+        (trade_log_append, [(RebalanceRun, "decide"), (TradeLog, "mark_started"), (TradeLog, "add_trades")]),
+    ],
+    ids=["the whole job", "orders alone", "the log alone"],
+)
+def test_what_lands_after_a_stop_changes_no_decision(spark, book, tmp_path, workspace, monkeypatch, job, stops):
+    sound_request(book, 2, 1)
+    book.capacity(2, "sell", "B", ord_psbl_qty=0)
+    data_dir = book.land(tmp_path)
+    # Late: a retry that would allow the sale, a quote that would double the buy, and an older request.
+    book.capacity(2, "sell", "B", ord_psbl_qty=5)
+    book.quote("A", 50, NOW - DAY)
+    sound_request(book, 1, 1, NOW - 5 * MINUTE)
+    for owner, name in stops:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            stop_after(patch, owner, name)
+            job(spark, data_dir, workspace.folder)
+        book.land(tmp_path)
+    job(spark, data_dir, workspace.folder)
+
+    outcomes = rebalance_run(spark, data_dir, workspace.folder)
+    assert rows_of(outcomes, "request_id", "outcome", "orders_sent") == [(1, "skipped", 0), (2, "completed", 1)]
+    assert rows_of(order_outbox(spark, data_dir, workspace.folder), "side", "pdno", "ord_qty") == [("buy", "A", "10")]
+    logged = rows_of(TradeLog(workspace).read(), "entry_no", "ticker", "requested_quantity")
+    assert logged == [(0, None, None), (1, "B", 0), (2, "A", 10), (3, None, None)]
+
+
+def test_a_pass_that_stopped_before_its_commit_has_not_happened(spark, book, tmp_path, workspace, monkeypatch):
+    sound_request(book, 1, 1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "merge", stop)
+        order_outbox(spark, book.land(tmp_path), workspace.folder)
+    book.quote("A", 50, NOW - DAY)
+    assert rows_of(order_outbox(spark, book.land(tmp_path), workspace.folder), "pdno", "ord_qty") == [("A", "20"), ("B", "5")]
+
+
+def test_a_pass_with_nothing_new_reads_no_quotes_and_no_log(spark, book, tmp_path, workspace, monkeypatch):
+    book.marker(1, "earlier", NOW - 20 * DAY, "completed")
+    sound_request(book, 1, 1)
+    data_dir, opened, open_table = book.land(tmp_path), [], Landing.__getitem__
+    first = rows_of(trade_log_append(spark, data_dir, workspace.folder))
+    monkeypatch.setattr(Landing, "__getitem__", lambda landing, name: opened.append(name) or open_table(landing, name))
+    monkeypatch.setattr(AppendTable, "append", stop)
+    assert rows_of(trade_log_append(spark, data_dir, workspace.folder)) == first and set(opened) == {"run_requests"}
+
+
+def test_reports_can_cover_the_jobs_own_crashes_and_trades(spark, book, tmp_path, workspace):
+    book.request(1, 1)
+    sound_request(book, 2, 2, NOW + 30 * MINUTE)
+    book.marker(3, "landed", NOW - DAY, "completed")
+    data_dir = book.land(tmp_path)
+    trade_log_append(spark, data_dir, workspace.folder)
+    own = {"log_dir": workspace.folder}
+    assert rows_of(stale_run_restart(spark, data_dir, **own), "account_id", "action") == [(1, "retry")]
+    assert rows_of(stream_stale_runs(spark, data_dir, **own), "account_id", "alert_kind") == [(1, "stale")]
+    assert rows_of(run_classification(spark, data_dir, **own), "account_id", "log_rows") == [(1, 1), (2, 4), (3, 1)]
+    assert rows_of(top_traded_tickers(spark, data_dir, **own), "ticker", "net_quantity") == [("A", 10), ("B", -5)]
+
+
+def test_undeclared_columns_survive_adopting_appending_and_reading(spark, book, tmp_path, workspace):
+    log, landing = TradeLog(workspace), Landing(spark, str(tmp_path))
+    book.marker(1, "old", NOW)
+    book.land(tmp_path)
+    log.adopt(landing)
+    book.marker(1, "old", NOW)
+    book.land(tmp_path)
+    book.marker(1, "newer", NOW)
+    book.frame(spark, "trade_log").selectExpr("*", "'web' AS channel").write.mode("append").parquet(landing.path("trade_log"))
+    log.adopt(landing)
+    line = "1 AS request_id, 1 AS account_id, timestamp_seconds(0) AS requested_at, 0 AS plan_order, 1.5D AS fee"
+    log.add_trades(spark.sql(f"SELECT {line}"))
+    assert rows_of(TradeLog(workspace).read(), "request_id", "channel", "fee") == [
+        *[(None, None, None)] * 2,
+        (None, "web", None),
+        (1, None, 1.5),
+    ]
+
+
 def test_the_command_line_selects_previews_and_forces(spark, book, tmp_path, workspace):
     def run(*options: str):
         saved = tmp_path / f"result-{len(list(tmp_path.iterdir()))}"
@@ -122,8 +215,8 @@ def test_a_half_written_append_is_completed_beside_the_untouched_history(spark,
     sound_request(book, 1, 1)
     data_dir, log = book.land(tmp_path), TradeLog(workspace)
     stopped = RebalanceRun(Landing(spark, data_dir), workspace)
-    stopped.log_starts()
-    log.add_trades(stopped.results.where("ticker = 'A'"))
+    stopped.execute(["log_starts"])
+    stopped.decisions.carry_out("half", lambda decided: log.add_trades(decided.lines("completed").where("ticker = 'A'")))
     appended = trade_log_append(spark, data_dir, workspace.folder)
     assert rows_of(appended, "entry_no", "filled_quantity") == [(0, None), (1, 5), (2, 10), (3, None)]
     assert rows_of(log.read().where("request_id IS NULL"), "run_id") == [("earlier",)] * 2
@@ -144,5 +237,6 @@ def test_a_new_plan_replaces_only_its_own_accounts_lines(spark, book, tmp_path,
         (4, 2, 1, "B", "sell", "5"),
         (4, 2, 2, "A", "buy", "10"),
     ]
-    assert outbox(workspace, "plan_notices") == [1, 2, 3]
+    notices = spark.read.json(workspace.path("outbox", "plan_notices")).where("title IS NOT NULL")
+    assert rows_of(notices, "request_id", "account_id") == [(1, 3), (2, 4), (3, 3)]
     assert not TradeLog(workspace).table.exists()

@@ -4,10 +4,11 @@ import pytest
 
 from evenkeel.operators.reuse import checkpoint
 from evenkeel.plans import messages, orders, reports
+from evenkeel.plans import rebalancer as rebalancer_module
 from evenkeel.plans.rebalancer import Rebalancer
 from evenkeel.sources.landing import Landing
 from tests.book import DAY, NOW, TICK, Book, holding, summary
-from tests.compare import by_key, rows_of
+from tests.compare import by_key, physical_plan, rows_of
 
 PLAIN, BUFFERED, MIXED, TRACKED, TESTED, RETIRED, SETTLED, NO_LIMIT, ABSURD = range(1, 10)
 GUARDED = {
@@ -114,6 +115,15 @@ def test_stopped_requests_are_quarantined(spark, rebalancer, workspace):
     assert {row.request_id: (row.status, row.detail) for row in stopped.collect()} == GUARDED
 
 
+@pytest.mark.parametrize("broadcast_rows", [100, 0], ids=["few requests", "many requests"])
+def test_a_selection_gets_the_results_that_it_has_among_all(rebalancer, results, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(rebalancer_module, "BROADCAST_ROWS", broadcast_rows)
+    chosen = f"request_id IN ({PLAIN}, {TRACKED})"
+    selection = Rebalancer(rebalancer.landing, rebalancer.requests.where(chosen))
+    assert rows_of(selection.results(), *results.columns) == rows_of(results.where(chosen))
+    assert "LessThanOrEqual(quoted_at" in physical_plan(selection.quotes(rebalancer.landing["allocation_sheets"]))
+
+
 def test_the_buffer_stays_out_of_the_targets(results):
     assert of(results, PLAIN, "ticker", "target_value", "required_quantity") == [("A", 990_000, 9_900)]
     assert of(results, BUFFERED, "ticker", "target_value", "required_quantity") == [("A", 900_000, 9_000)]
@@ -190,16 +200,15 @@ def test_fills_explain_the_closing_cash(rebalancer, results):
 
 
 def test_the_run_report(rebalancer, results):
-    reported = by_key(
-        messages.run_messages(rebalancer.with_totals(results), "https://example.org/{account_id}"), "request_id"
-    )
+    link = messages.Link("https://example.org/{account_id}", "거래 내역")
+    reported = by_key(messages.run_messages(rebalancer.with_totals(results), link), "request_id")
     assert set(reported) == {MIXED, TESTED}
     assert reported[MIXED].title == "[ISA] 리밸런싱 완료"
     assert reported[MIXED].message.split("\n") == [
         "*[ISA] 리밸런싱 완료* · 2025-07-08 10:00 KST",
         "전 총자산: *8,000원* (현금 2,820)",
         "후 총자산: *8,000원* (현금 520)",
-        "<https://example.org/3|trade_log 보기 →>",
+        "<https://example.org/3|거래 내역>",
         "",
         "• *Alpha* (A)",
         "  목표 25.0%",

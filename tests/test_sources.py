@@ -4,15 +4,17 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.dataset as ds
 import pytest
 
+from evenkeel.operators.ranges import MAX_RANGES, covering_ranges
 from evenkeel.session import apply_defaults, shared_folder
 from evenkeel.sources import tables
 from evenkeel.sources.files import CSV
 from evenkeel.sources.landing import Landing
 from evenkeel.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from evenkeel.sources.workspace import Workspace
-from tests.compare import rows_of
+from tests.compare import rows_of, rows_scanned
 
 SCHEMA = "owner INT, edition INT, item STRING"
 MONDAY, TUESDAY = date(2025, 7, 7), date(2025, 7, 8)
@@ -39,6 +41,51 @@ def test_keyed_table_inserts_replaces_and_deletes(spark, tmp_path):
     assert rows_of(table.read_matching(wanted, "owner")) == [(1, 2, "e"), (4, 1, "f")]
 
 
+def test_equal_merges_do_not_rewrite_the_history_and_old_versions_expire(spark, tmp_path):
+    def batch(start: int, stop: int):
+        return spark.range(start, stop, 1, 1).selectExpr("int(id) AS owner", "1 AS edition", "md5(string(id)) AS item")
+
+    KeyedTable(spark, str(tmp_path), SCHEMA, key=["owner"]).merge(batch(0, 50_000))
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["owner"], deleted="item IS NULL", compact_after=6, keep_superseded=3)
+    table.merge(spark.createDataFrame([(7, 1, None)], SCHEMA))
+    written = {}
+    for start in range(50_000, 54_000, 100):
+        table.merge(batch(start, start + 100))
+        written |= {folder: ds.dataset(folder).count_rows() for folder in table.live_folders()}
+    assert table.read().count() == 54_000 - 1
+    assert sum(written.values()) - 50_000 < 4 * 4_000
+    assert len(table.live_folders()) <= 6 and len(table.superseded_folders()) == 3
+
+
+def test_versions_of_another_run_are_listed_but_never_removed(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 1, "a")], SCHEMA)
+    SnapshotTable(spark, str(tmp_path), SCHEMA).replace(rows)
+    table = SnapshotTable(spark, str(tmp_path), SCHEMA, keep_superseded=0)
+    earlier = table.live_folders()
+    for _ in range(3):
+        table.replace(rows)
+    assert table.superseded_folders() == earlier
+
+
+def test_a_batch_with_late_rows_is_compared_with_few_stored_ones(spark, tmp_path):
+    def events(ids):
+        return ids.selectExpr("id", "timestamp_seconds(id) AS at", "DATE '2025-07-07' AS day")
+
+    history = events(spark.range(40_000))
+    table = AppendTable(spark, str(tmp_path), history.schema, partition_by="day", sorted_by="at", key=["id"])
+    history.repartitionByRange(40, "id").write.partitionBy("day").mode("append").parquet(table.path)
+    batch = events(spark.range(40_000, 41_000).union(spark.range(500, 501)).union(spark.range(-1, 0)))
+    assert rows_scanned(table.read().where(covering_ranges(batch, "at"))) <= 1_500
+    table.append_new(batch)
+    assert table.read().count() == 41_001
+
+
+def test_ranges_cover_more_clusters_than_there_are_ranges(spark):
+    wanted = spark.createDataFrame([(n**3,) for n in range(-MAX_RANGES, MAX_RANGES)] + [(-(2**63),), (2**63 - 1,)], "id long")
+    for rows in (wanted, wanted.where("id BETWEEN -1e9 AND 1e9"), wanted.limit(0)):
+        assert rows.where(covering_ranges(rows, "id")).count() == rows.count()
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), SCHEMA, key=["owner"])
     table.merge(spark.createDataFrame([(1, 1, "kept")], SCHEMA))
@@ -82,8 +129,7 @@ def test_new_columns_leave_old_files_untouched(spark, tmp_path):
     table.append(spark.createDataFrame([(MONDAY, 1)], "day DATE, a INT"))
     old_files = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
     table.append(spark.createDataFrame([(MONDAY, "x", 0.5)], "day DATE, b STRING, undeclared DOUBLE"))
-    assert rows_of(table.read()) == [(MONDAY, None, "x"), (MONDAY, 1, None)]
-    assert rows_of(table.read_all_columns(), "a", "undeclared") == [(None, 0.5), (1, None)]
+    assert rows_of(table.read()) == [(MONDAY, None, "x", 0.5), (MONDAY, 1, None, None)]
     assert all(path.read_bytes() == content for path, content in old_files.items())
 
 
