@@ -46,6 +46,8 @@ class WordwiseEncoder:
         if not _works_by_word(settings):
             raise ValueError("only a plain byte-level tokenizer can be applied word by word")
         self.tokenizer = Tokenizer.from_str(definition)
+        # Nothing reaches the model twice, and its cache would outlive the task in a reused worker.
+        self.tokenizer.model._resize_cache(0)
         self.merges_alone = Tokenizer(self.tokenizer.model)
         self.may_cut, self.spellings = _cut_table(), _byte_spellings()
         sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
