@@ -93,7 +93,8 @@ def _cut_tiles(tile_codes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def _close_tiles(tiles: DataFrame, max_distance: int) -> DataFrame:
     """The ``earlier`` and ``later`` tiles of a ``cell`` that the upper index cannot keep apart."""
-    numbered = checkpoint(tiles.withColumn("tile", F.row_number().over(Window.partitionBy("cell").orderBy("first")) - 1))
+    in_gray_order = Window.partitionBy("cell").orderBy("first")
+    numbered = checkpoint(tiles.withColumn("tile", F.row_number().over(in_gray_order) - 1))
     last_tile = numbered.agg(F.max("tile")).first()[0] or 0
     width = 1
     while width * UPPER_FAN_OUT <= last_tile:
@@ -110,7 +111,8 @@ def _close_tiles(tiles: DataFrame, max_distance: int) -> DataFrame:
             .join(level.toDF("cell", "later", "later_nodes"), ["cell", "later"])
         )
         pairs = _close_children(opened, max_distance)
-    return pairs.where("earlier.node < later.node").selectExpr("cell", "earlier.first AS earlier", "later.first AS later")
+    different = pairs.where("earlier.node < later.node")
+    return different.selectExpr("cell", "earlier.first AS earlier", "later.first AS later")
 
 
 def _nodes_by_parent(tiles: DataFrame, width: int) -> DataFrame:

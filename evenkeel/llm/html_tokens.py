@@ -108,7 +108,8 @@ def _open(name: str, attributes: str, parent: _Element, number: int) -> _Element
     words = re.findall("[a-z]+", _DESCRIBING.sub("", names)) if names else ()
     strength = 2 if name == "article" or "articlebody" in words else 1 if name == "main" else 0
     own_heading = name == "header" and parent.mark[0] == 2
-    furniture = parent.furniture or name in _FURNITURE_ELEMENTS and not own_heading or not _FURNITURE_WORDS.isdisjoint(words)
+    is_furniture = name in _FURNITURE_ELEMENTS and not own_heading or not _FURNITURE_WORDS.isdisjoint(words)
+    furniture = parent.furniture or is_furniture
     return _Element(
         name,
         name if name == "a" or name not in _INLINE else parent.holder,

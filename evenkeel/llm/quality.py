@@ -101,7 +101,8 @@ def _soft_labelled(model: LabelModel, schema: pa.Schema, batches: Iterator[pa.Re
     def example(profile: Profile) -> dict:
         indices, values = hashed_features(profile)
         distinct, place = np.unique(indices, return_inverse=True)
-        sparse = {"type": 0, "size": FEATURES, "indices": distinct.astype(np.int32), "values": np.bincount(place, values)}
+        summed = np.bincount(place, values)
+        sparse = {"type": 0, "size": FEATURES, "indices": distinct.astype(np.int32), "values": summed}
         good = np.clip(model.posterior(np.array(votes(profile))), _LEAST_DOUBT, 1 - _LEAST_DOUBT)
         return {"good": good, "features": sparse}
 

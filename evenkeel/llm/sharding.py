@@ -24,7 +24,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    shuffled = rows.select("doc_id", "source", seeded_fraction(seed, "doc_id").alias("draw"), F.struct("*").alias("row"))
+    draw = seeded_fraction(seed, "doc_id").alias("draw")
+    shuffled = rows.select("doc_id", "source", draw, F.struct("*").alias("row"))
     ranked = running_totals(shuffled, ["source"], "draw", ["doc_id"])
 
     # Each source starts at a phase of its own. Otherwise all one-row sources would share a shard.

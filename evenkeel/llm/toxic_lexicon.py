@@ -49,7 +49,8 @@ class Lexicon:
         return [(index, odds) for index in suspects if (odds := self._odds(tokens[index].lower() + END_MARK))]
 
     def _odds(self, marked: str) -> float | None:
-        return next((self.log_odds[stem] for size in reversed(STEM_LENGTHS) if (stem := marked[:size]) in self.log_odds), None)
+        stems = (marked[:size] for size in reversed(STEM_LENGTHS))
+        return next((self.log_odds[stem] for stem in stems if stem in self.log_odds), None)
 
 
 def fit_lexicon(examples: DataFrame) -> Lexicon:

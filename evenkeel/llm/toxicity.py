@@ -83,7 +83,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     )
     lexicon = fit_lexicon(examples)
     model = ToxicityModel(lexicon, *_fit_tail(lexicon, examples.where("NOT toxic")))
-    intercept, slope = _fit_curve(examples.select(per_text(model.evidence, "text", "double").alias("evidence"), "toxic"))
+    evidence = per_text(model.evidence, "text", "double").alias("evidence")
+    intercept, slope = _fit_curve(examples.select(evidence, "toxic"))
     return replace(model, intercept=intercept, slope=slope)
 
 
@@ -110,7 +111,8 @@ def _scan(lexicon: Lexicon, text: str) -> tuple[int, list[Segment]]:
         steps += [(index - position) * lexicon.background, log_odds]
         position = index + 1
     found = maximal_segments(steps)
-    return len(tokens), [Segment(hits[start // 2][0], hits[stop // 2 - 1][0] + 1, score) for start, stop, score in found]
+    places = [index for index, _ in hits]
+    return len(tokens), [Segment(places[start // 2], places[stop // 2 - 1] + 1, score) for start, stop, score in found]
 
 
 def _combined(surprises: list[float]) -> float:
@@ -125,7 +127,8 @@ def _peaks(lexicon: Lexicon, text: bytes) -> tuple[int, int, float]:
 
 def _fit_tail(lexicon: Lexicon, clean: DataFrame) -> tuple[float, float]:
     """The log rate and the decay of clean segments, as peaks over the least score that one can have."""
-    measured = clean.select(per_text(partial(_peaks, lexicon), "text", "tokens long, peaks long, score double").alias("of"))
+    per_example = per_text(partial(_peaks, lexicon), "text", "tokens long, peaks long, score double")
+    measured = clean.select(per_example.alias("of"))
     tokens, peaks, score = (total or 0 for total in measured.select("of.*").groupBy().sum().first())
     threshold = min(lexicon.log_odds.values(), default=0.0)
     decay = (peaks + _PRIOR_PEAKS) / (round(score, 6) - peaks * threshold + _PRIOR_PEAKS)

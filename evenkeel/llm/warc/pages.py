@@ -16,7 +16,9 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 
 
-def write_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, date: str = "1970-01-01T00:00:00Z") -> None:
+def write_pages(
+    pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, date: str = "1970-01-01T00:00:00Z"
+) -> None:
     """Add a record for each of ``pages`` (``page_id``, ``url``, ``html``) to the archives in ``folder``.
 
     Of equal payloads with at least ``min_revisit_bytes``, that of the largest id is the ``response``, and
@@ -53,7 +55,9 @@ def write_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, da
     records.write.format("warc").mode("append").save(folder)
 
 
-def read_pages(spark: SparkSession, folder: str, digest: Callable[[Column], Column] = lambda payload: payload) -> DataFrame:
+def read_pages(
+    spark: SparkSession, folder: str, digest: Callable[[Column], Column] = lambda payload: payload
+) -> DataFrame:
     """Each page's ``page_id``, ``url``, ``record_type``, ``refers_to`` (a page id) and full ``payload``.
 
     A revisit gets the payload of its response, or null if that is not in the folder. ``digest`` reduces

@@ -93,7 +93,8 @@ class WarcDataSource(api.DataSource):
 
     def reader(self, schema: StructType) -> "WarcReader":
         takes_filters = self.options.get("pushFilters", "false").lower() == "true"
-        return WarcReader(self.options["path"], schema, int(self.options.get("partitionBytes", 16 << 20)), takes_filters)
+        partition_bytes = int(self.options.get("partitionBytes", 16 << 20))
+        return WarcReader(self.options["path"], schema, partition_bytes, takes_filters)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         compression = self.options.get("compression", "gzip")

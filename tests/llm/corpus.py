@@ -52,7 +52,8 @@ def documents(spark: SparkSession, rows, partitions: int = 3) -> DataFrame:
 
 def with_clashes(rows: DataFrame) -> DataFrame:
     """``rows`` with further columns that no operator may mistake for its own."""
-    return rows.select("*", *(F.lit("clash").alias(name) for name in [*CLASHING, "odd.name"] if name not in rows.columns))
+    names = [name for name in [*CLASHING, "odd.name"] if name not in rows.columns]
+    return rows.select("*", *(F.lit("clash").alias(name) for name in names))
 
 
 def odd_documents(spark: SparkSession) -> DataFrame:

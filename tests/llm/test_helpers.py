@@ -31,7 +31,8 @@ def test_running_totals_equal_a_sequential_sum_with_a_hot_group_and_ties(spark):
 
 def test_binary_search_counts_the_smaller_items(spark):
     cases = [(sorted([n // 2 for n in range(size)]), value) for size in range(18) for value in range(-1, 10)]
-    found = spark.createDataFrame(cases, "items array<long>, value long").select("*", count_below(F.col("items"), F.col("value")))
+    searches = spark.createDataFrame(cases, "items array<long>, value long")
+    found = searches.select("*", count_below(F.col("items"), F.col("value")))
     assert all(count == sum(item < value for item in items) for items, value, count in found.collect())
 
 

@@ -22,7 +22,9 @@ LAYOUTS = {
         "{head}<div id='cookie-notice'><p>{long}</p></div><div class=menu>{menu}</div><div><h1>{title}</h1>{first}"
         "<!-- <p>hidden</p> -->{rest}</div><div class='comment-list'><p>{long}</p><p>{long}</p></div>"
     ),
-    "bare": "{head}<table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{menu}</table><div><div>{short}</div></div>",
+    "bare": (
+        "{head}<table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{menu}</table><div><div>{short}</div></div>"
+    ),
 }
 
 
@@ -31,7 +33,8 @@ def page(layout: str, seed: int) -> tuple[str, str]:
     title, *paragraphs = (prose(words, 10 * seed + n) for n, words in enumerate([5, 40, 70, 2, 25, 3]))
     first, *rest = (f"<p>{paragraph}</p>\n" for paragraph in paragraphs)
     filling = {"head": HEAD, "menu": MENU, "short": prose(4, -seed), "long": prose(60, -seed)}
-    return LAYOUTS[layout].format(title=title, first=first, rest="".join(rest), **filling), "\n".join([title, *paragraphs])
+    html = LAYOUTS[layout].format(title=title, first=first, rest="".join(rest), **filling)
+    return html, "\n".join([title, *paragraphs])
 
 
 @pytest.fixture(scope="module")

@@ -43,10 +43,10 @@ def sequence_count(layouts) -> int:
 
 
 @settings(deadline=None, max_examples=400)
-@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join) | st.text(), min_size=1, max_size=5))
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=5))
 def test_encoding_word_by_word_gives_the_tokenizers_ids(wordwise, encode, texts):
     ids, bounds = wordwise.encode(pa.array(["before the slice", *texts])[1:])
-    assert [ids[start:stop].tolist() for start, stop in zip(bounds, bounds[1:], strict=False)] == list(map(encode, texts))
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(encode, texts))
 
 
 def test_the_tokenizer_splits_no_bare_word(wordwise):
@@ -84,7 +84,8 @@ def test_sequences_give_back_every_document(spark, encode, monkeypatch):
     monkeypatch.setattr(packing, "_TEXT_BYTES_AT_ONCE", 2000)
     texts = [prose(words, words) for words in range(0, 90)] + ["the same"] * 60
     packed = pack_pieces(cut_into_pieces(documents(spark, texts), 64, end_id=2), 64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     restored = [[] for _ in texts]
     for doc_id, piece, start, length, sequence, offset in rows_of(packed.drop("ids")):
         assert start == len(restored[doc_id]) and (piece == 0 or length == 64)

@@ -27,7 +27,8 @@ def labels(spark, data_dir) -> dict:
 def test_exact_copies_equal_their_sql(spark, data_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        assert_same_rows(queries.exact_copies(spark, data_dir).collect(), connection.sql(queries.EXACT_COPIES_SQL).fetchall())
+        expected = connection.sql(queries.EXACT_COPIES_SQL).fetchall()
+    assert_same_rows(queries.exact_copies(spark, data_dir).collect(), expected)
 
 
 def test_quality_agrees_with_labels_that_it_never_saw(spark, data_dir, labels):

@@ -96,7 +96,8 @@ def test_links_span_the_components_of_all_close_pairs(spark, distance, sizes):
 
 def test_documents_are_grouped_as_by_comparing_all_pairs(spark):
     base = prose(700, 1)
-    texts = [prose(50, seed) for seed in range(2, 30)] + [f"{base} {prose(n, n)}" for n in range(60)] + [base.upper()] * 40
+    variants = [f"{base} {prose(n, n)}" for n in range(60)]
+    texts = [prose(50, seed) for seed in range(2, 30)] + variants + [base.upper()] * 40
     codes = dict(enumerate(map(by_definition, texts)))
     roots = least_reachable(codes, all_close_pairs(codes, 4))
     assert 28 < len(set(roots.values())) < 80

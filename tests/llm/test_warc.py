@@ -20,7 +20,8 @@ from tests.llm.corpus import LONG_TEXT, with_clashes
 PAGES = "page_id long, url string, html string"
 # The response's payload looks like a record itself.
 RECORDS = [
-    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nX-Note: folded\r\n  line\r\nx-note: again\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nX-Note: folded\r\n  line\r\nx-note: again\r\n"
+    b"Content-Length: 2\r\n\r\nhi\r\n\r\n",
     b"WARC/1.1\r\nwarc-type: response\r\nWARC-Target-URI: https://a.example/\r\nContent-Type: application/http\r\n"
     b"Content-Length: 35\r\n\r\nHTTP/1.1 200 OK\r\n\r\n\r\n\r\nWARC/1.0\r\n\r\n\r\n\r\n",
     b"WARC/1.0\nWARC-Type: request\nWARC-Target-URI: http://b.example/\nContent-Length: 0\n\n\n\n",
@@ -107,12 +108,13 @@ def test_small_files_share_partitions(folder):
 
 
 def test_only_committed_attempts_are_read_and_full_files_roll_over(spark, tmp_path):
-    rows = [{"record_type": "resource", "record_id": f"<urn:x:{n}>", "date": "2025", "payload": b"x" * 100} for n in range(5)]
+    ids = [f"<urn:x:{n}>" for n in range(5)]
+    rows = [{"record_type": "resource", "record_id": name, "date": "2025", "payload": b"x" * 100} for name in ids]
     writer = WarcWriter(str(tmp_path), gzip_level=None, file_bytes=300)
     lost, retried = (writer.write(iter([pa.RecordBatch.from_pylist(rows)])) for _ in range(2))
     assert read_directly(tmp_path) == []
     writer.commit([retried])
-    assert len(lost.paths) == 3 and sorted(row["record_id"] for row in read_directly(tmp_path)) == [r["record_id"] for r in rows]
+    assert len(lost.paths) == 3 and sorted(row["record_id"] for row in read_directly(tmp_path)) == ids
 
 
 def test_odd_pages_come_back_and_large_copies_are_stored_once(spark, tmp_path):
