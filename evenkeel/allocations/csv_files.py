@@ -98,7 +98,8 @@ def _lines(records: DataFrame, headers: DataFrame) -> DataFrame:
     def cell(name: str) -> str:
         return f"coalesce(get(cells, {name}_at), '')"
 
-    places = {f"{name}_at": f"int(array_position(header, '{name}')) - 1" for name in (*REQUIRED_COLUMNS, "stock_nm", "memo")}
+    names = (*REQUIRED_COLUMNS, "stock_nm", "memo")
+    places = {f"{name}_at": f"int(array_position(header, '{name}')) - 1" for name in names}
     return (
         records.join(headers.where("missing = ''").select("file", "header", *named(**places)), "file")
         .where("cells != header")

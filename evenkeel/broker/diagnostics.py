@@ -35,11 +35,13 @@ def find_app_amounts(balance_pages: DataFrame, requests: DataFrame) -> DataFrame
     """
 
     def node(path: str, value: str, is_member: bool) -> str:
-        return f"named_struct('path', {path}, 'value', {dereferenced(value, 'parts', 'reference')}, 'is_member', {is_member})"
+        whole_value = dereferenced(value, "parts", "reference")
+        return f"named_struct('path', {path}, 'value', {whole_value}, 'is_member', {is_member})"
 
     top = f"transform(map_entries({outer_members('parts')}), member -> {node('member.key', 'member.value', True)})"
     children = f"""coalesce(
-        transform(map_entries({_AS_OBJECT}), member -> {node("concat(node.path, '.', member.key)", "member.value", True)}),
+        transform(map_entries({_AS_OBJECT}),
+                  member -> {node("concat(node.path, '.', member.key)", "member.value", True)}),
         transform({_AS_LIST}, (element, i) -> {node("concat(node.path, '[', i, ']')", "element", False)}),
         array(node))"""
     matches = f"node.is_member AND {integer_text(_LEAF_TEXT)} = app_amount"

@@ -13,6 +13,8 @@ from evenkeel.catalog import all_queries
 from evenkeel.jobs.queries import rebalance_dry_run, rebalance_run
 from evenkeel.jobs.run import RunOptions
 from evenkeel.ledger.gate import GateRule
+from evenkeel.ledger.log import TradeLog
+from evenkeel.ledger.status import account_status
 from evenkeel.plans.messages import Link
 from evenkeel.session import build_session
 from evenkeel.sources.landing import Landing
@@ -74,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--plan-url", help="link for plan notices; may hold {account_id}")
     run.add_argument("--log-label", help="the text of the link for run reports")
     run.add_argument("--plan-label", help="the text of the link for plan notices")
+    command("status", _status, "data", "out")
     command("verify-cash", _verify_cash, "data", "out")
     command("query", _query, "data", "out", "log").add_argument("name", choices=all_queries(), metavar="NAME")
     stream = command("stream", _stream, "data", "out", "log")
@@ -103,6 +106,14 @@ def _run(args: argparse.Namespace) -> DataFrame:
     return rebalance_run(build_session(), args.data, args.out, options)
 
 
+def _status(args: argparse.Namespace) -> DataFrame:
+    """Report each account's runs, crashes and trades from the log in a job's workspace, without running it."""
+    if args.out is None:
+        raise SystemExit("status needs --out, the workspace of the job")
+    spark = build_session()
+    return account_status(TradeLog(Workspace(spark, args.out)).read(), Landing(spark, args.data)["market_calendar"])
+
+
 def _verify_cash(args: argparse.Namespace) -> DataFrame:
     """Show the balances that disagree with the broker's own figures."""
     return failed_checks(cash_verification(build_session(), args.data, args.out))

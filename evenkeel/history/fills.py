@@ -6,10 +6,15 @@ from evenkeel.functions import first_match, named
 from evenkeel.functions.clock import plus_minutes
 from evenkeel.functions.numbers import sum_if
 from evenkeel.history.activity import SIDE
+from evenkeel.ledger.gate import DEFAULT_RULE, GateRule
 from evenkeel.market.quotes import usable_quotes, with_quote_at
+from evenkeel.operators.asof import join_next
 from evenkeel.operators.reuse import checkpoint
 from evenkeel.operators.scan import min_after, scan_by_time
+from evenkeel.operators.spans import join_covering
 
+MAX_DELAY_MINUTES = 30
+TRADE_KEY = ["account_id", "ticker", "side"]
 ORDER_KEY = ["account_id", "order_no", "ticker", "side"]
 IS_FILL = "notice_kind = 'filled' AND fill_quantity > 0"
 
@@ -36,6 +41,7 @@ def order_progress(notices: DataFrame) -> DataFrame:
                 order_quantity="max(order_quantity)",
                 filled_quantity=sum_if(IS_FILL, "fill_quantity"),
                 average_price=f"try_divide({cost}, {sum_if(is_priced, 'fill_quantity')})",
+                placed_at="min(noticed_at)",
                 last_notice_at="max(noticed_at)",
                 is_refused="bool_or(notice_kind = 'refused')",
             )
@@ -45,16 +51,13 @@ def order_progress(notices: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_fills(trades: DataFrame, notices: DataFrame, max_delay_minutes: int = 30) -> DataFrame:
+def reconcile_fills(trades: DataFrame, notices: DataFrame, max_delay_minutes: int = MAX_DELAY_MINUTES) -> DataFrame:
     """Each logged order's filled quantity against what the broker confirmed.
 
     No column links the two. A run logs its orders when it ends, so a broker order belongs to
     the first logged order of its account, ticker and side that follows within the delay.
     """
-    trade = ["account_id", "ticker", "side"]
-    logged = trades.where("requested_quantity > 0 AND direction != 0").select(
-        "account_id", "ticker", *named(side=SIDE, instant="update_dt", logged="filled_quantity")
-    )
+    logged = _logged_orders(trades)
     placed = (
         notices.select("notice_id", *ORDER_KEY, "noticed_at", "notice_kind", "fill_quantity")
         .distinct()
@@ -63,12 +66,12 @@ def reconcile_fills(trades: DataFrame, notices: DataFrame, max_delay_minutes: in
     )
     timeline = checkpoint(
         logged.unionByName(placed, allowMissingColumns=True)
-        .groupBy(*trade, "instant")
+        .groupBy(*TRADE_KEY, "instant")
         .agg(*named(logged="sum(logged)", orders="count(order_no)", confirmed="sum(confirmed)"))
         .select("*", *named(logged_at="IF(logged IS NULL, NULL, instant)"))
     )
     return (
-        scan_by_time(timeline, trade, ["instant"], next_logged_at=min_after("logged_at"))
+        scan_by_time(timeline, TRADE_KEY, ["instant"], next_logged_at=min_after("logged_at"))
         .select("*", *named(update_dt="coalesce(logged_at, next_logged_at)"))
         .where(f"update_dt <= {plus_minutes('instant', max_delay_minutes)}")
         .groupBy("account_id", "update_dt", "ticker", "side")
@@ -83,6 +86,36 @@ def reconcile_fills(trades: DataFrame, notices: DataFrame, max_delay_minutes: in
     )
 
 
+def orders_without_log(
+    trades: DataFrame, runs: DataFrame, notices: DataFrame, rule: GateRule = DEFAULT_RULE
+) -> DataFrame:
+    """The broker orders that ``reconcile_fills`` cannot place, each with the last of ``runs`` that was under way.
+
+    An order outside any run was made by hand. One of a run that never finished would be made again by a retry.
+    """
+    orders = join_next(order_progress(notices.distinct()), _logged_orders(trades), TRADE_KEY, "placed_at", ["instant"])
+    unknown = checkpoint(orders.where(f"(instant <= {plus_minutes('placed_at', MAX_DELAY_MINUTES)}) IS NOT TRUE"))
+    last_instant = f"coalesce(finished_at, timestamp_micros(unix_micros({rule.stale_at('started_at')}) - 1))"
+    spans = runs.where("run_id IS NOT NULL").select(
+        "account_id", "started_at", "run_id", "finished_at", *named(under_way_until=last_instant)
+    )
+    findings = {"outside_run": "run_id IS NULL", "unfinished_run": "finished_at IS NULL"}
+    return join_covering(unknown, spans, ["account_id"], "placed_at", "started_at", "under_way_until").select(
+        *ORDER_KEY,
+        "placed_at",
+        "filled_quantity",
+        "order_state",
+        "run_id",
+        *named(finding=first_match(findings, "missing_rows")),
+    )
+
+
+def _logged_orders(trades: DataFrame) -> DataFrame:
+    return trades.where("requested_quantity > 0 AND direction != 0").select(
+        "account_id", "ticker", *named(side=SIDE, instant="update_dt", logged="filled_quantity")
+    )
+
+
 def slippage(notices: DataFrame, quotes: DataFrame, max_quote_age_minutes: int = 24 * 60) -> DataFrame:
     """What fills cost beyond the last recent quote, per ticker and side; positive is a loss."""
     fills = (

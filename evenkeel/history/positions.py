@@ -67,8 +67,10 @@ def drift_at_prices(accounts: DataFrame, prices: DataFrame, moved: DataFrame | N
     """
     flags = (prices if moved is None else moved).selectExpr("ticker", "true AS has_moved")
     quotes = prices.join(flags, "ticker", "left").selectExpr("ticker", "struct(current_price, has_moved) AS quote")
-    values = "zip_with(positions, quotes, (held, quote) -> held.quantity * coalesce(quote.current_price, held.last_price))"
-    gaps = f"zip_with(positions, worth, (held, value) -> abs({share('value', 'market_value')} * 100 - held.weight * 100))"
+    price = "coalesce(quote.current_price, held.last_price)"
+    values = f"zip_with(positions, quotes, (held, quote) -> held.quantity * {price})"
+    gap = f"abs({share('value', 'market_value')} * 100 - held.weight * 100)"
+    gaps = f"zip_with(positions, worth, (held, value) -> {gap})"
     return (
         _with_quotes(accounts, checkpoint(quotes))
         .where("true" if moved is None else "array_contains(quotes.has_moved, true)")
@@ -79,7 +81,10 @@ def drift_at_prices(accounts: DataFrame, prices: DataFrame, moved: DataFrame | N
             "account_id",
             *named(unquoted="bigint(size(quotes) - size(array_compact(quotes)))"),
             "market_value",
-            *named(max_drift="round(array_max(gaps), 6)", total_drift="round(aggregate(gaps, 0D, (total, gap) -> total + gap), 6)"),
+            *named(
+                max_drift="round(array_max(gaps), 6)",
+                total_drift="round(aggregate(gaps, 0D, (total, gap) -> total + gap), 6)",
+            ),
         )
     )
 

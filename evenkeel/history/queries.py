@@ -5,7 +5,11 @@ With ``log_dir``, the workspace of a rebalancing job, each also covers the runs
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenkeel.history import activity, drift, fills, positions, valuation
+from evenkeel.accounts.register import resolve_policies
+from evenkeel.allocations.sheets import read_sheets
+from evenkeel.allocations.store import current_targets
+from evenkeel.history import activity, backtest, drift, fills, positions, valuation
+from evenkeel.ledger.runs import summarise_runs
 from evenkeel.ledger.trades import clean_trades
 from evenkeel.operators.periods import split_into_periods
 from evenkeel.sources.landing import Landing
@@ -78,6 +82,26 @@ def daily_valuation(spark: SparkSession, data_dir: str, log_dir: str | None = No
     return valuation.value_by_day(_trades(landing), landing["price_quotes"], landing["market_calendar"])
 
 
+def account_performance(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """What each account's holdings earned against its target weights, and their worst fall."""
+    landing = Landing(spark, data_dir, log_dir=log_dir)
+    return valuation.performance(_trades(landing), landing["price_quotes"], landing["market_calendar"])
+
+
+def rebalance_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's current weights rebalanced weekly over all past prices, against buying once."""
+    landing = Landing(spark, data_dir)
+    targets = current_targets(read_sheets(landing["allocation_sheets"]).where("verdict = 'ok'"))
+    policies = resolve_policies(landing["broker_accounts"])
+    return backtest.replay_accounts(targets, policies, landing["price_quotes"], landing["market_calendar"])
+
+
+def unlogged_orders(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """The broker orders that the log does not know: made by hand, or by a run that lost them."""
+    landing = Landing(spark, data_dir, log_dir=log_dir)
+    return fills.orders_without_log(_trades(landing), summarise_runs(landing["trade_log"]), landing["fill_notices"])
+
+
 def partial_fill_reconcile(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Whether the orders that the log takes as filled were filled by the broker's notices."""
     landing = Landing(spark, data_dir, log_dir=log_dir)

@@ -26,13 +26,59 @@ def value_by_day(trades: DataFrame, quotes: DataFrame, calendar: DataFrame) -> D
     )
 
 
-def _positions_by_day(trades: DataFrame, quotes: DataFrame, calendar: DataFrame, wanted: str) -> tuple[DataFrame, DataFrame]:
+def performance(trades: DataFrame, quotes: DataFrame, calendar: DataFrame) -> DataFrame:
+    """What each account's holdings earned, and what its target weights would have.
+
+    Each step from one trading day to the next keeps the earlier day's positions, so deposits and trades
+    earn nothing. Steps without a priced holding or a priced target are left out.
+    """
+    days, prices = _positions_by_day(trades, quotes, calendar, wanted="quantity > 0 OR weight > 0")
+    next_price = "lead(current_price) OVER (PARTITION BY ticker ORDER BY value_date)"
+    moves = prices.select("*", *named(next_price=next_price)).where("next_price IS NOT NULL")
+    held, targeted = "FILTER (WHERE quantity > 0)", "FILTER (WHERE weight > 0)"
+    steps = (
+        days.join(broadcast_if_small(moves), ["ticker", "value_date"])
+        .groupBy("account_id", "value_date")
+        .agg(
+            *named(
+                gain=f"try_divide(sum(quantity * next_price) {held}, sum(quantity * current_price) {held})",
+                target=f"try_divide(sum(weight * next_price / current_price) {targeted}, sum(weight) {targeted})",
+            )
+        )
+        .dropna()
+    )
+    # The fold follows the value as a share of its peak so far, and the lowest that this share has been.
+    lowest_share = """aggregate(
+        steps.gain, named_struct('share', 1D, 'lowest', 1D),
+        (so_far, gain) -> named_struct(
+            'share', least(so_far.share * gain, 1), 'lowest', least(so_far.share * gain, so_far.lowest))).lowest"""
+    return (
+        steps.groupBy("account_id")
+        .agg(*named(steps="sort_array(collect_list(struct(value_date, gain, target)))", miss="stddev(gain - target)"))
+        .select(
+            "account_id",
+            *named(
+                day_count="bigint(size(steps))",
+                growth="aggregate(steps.gain, 1D, (product, gain) -> product * gain)",
+                target_growth="aggregate(steps.target, 1D, (product, gain) -> product * gain)",
+                tracking_error="round(miss, 8)",
+                max_drawdown=f"round(1 - {lowest_share}, 8)",
+            ),
+        )
+    )
+
+
+def _positions_by_day(
+    trades: DataFrame, quotes: DataFrame, calendar: DataFrame, wanted: str
+) -> tuple[DataFrame, DataFrame]:
     """The ``wanted`` positions on each trading day on which their load stands, and the prices of those days.
 
     A load without any has one row of nulls for each day.
     """
     positions = checkpoint(
-        trades.groupBy(*LOAD_KEY, "trade_date", "ticker").agg(*named(quantity="sum(after_quantity)", weight="max(weight)"))
+        trades.groupBy(*LOAD_KEY, "trade_date", "ticker").agg(
+            *named(quantity="sum(after_quantity)", weight="max(weight)")
+        )
     )
     span = positions.agg(F.min("trade_date"), F.max("trade_date")).first()
     first_date, last_date = (F.lit(date).cast("date") for date in span)
@@ -50,4 +96,5 @@ def _positions_by_day(trades: DataFrame, quotes: DataFrame, calendar: DataFrame,
     days = loads.join(positions.where(wanted), LOAD_KEY, "left").selectExpr(
         "account_id", "ticker", "quantity", "weight", "explode(days) AS value_date"
     )
-    return days, closing_prices(quotes, first_date, last_date).where(F.array_contains(trading_days, F.col("value_date")))
+    prices = closing_prices(quotes, first_date, last_date)
+    return days, prices.where(F.array_contains(trading_days, F.col("value_date")))

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from evenkeel.jobs.action_plans import ActionPlans
 from evenkeel.jobs.run import ALL_ACCOUNTS, RebalanceRun, RunOptions
 from evenkeel.ledger.gate import with_eligibility
+from evenkeel.ledger.log import TradeLog
+from evenkeel.ledger.status import account_status
 from evenkeel.operators.reuse import checkpoint
 from evenkeel.plans.messages import manual_plan_messages
 from evenkeel.plans.rebalancer import Rebalancer
@@ -30,10 +32,8 @@ def rebalance_dry_run(
 
 def trade_log_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take over the landed log, append each run's markers and results, and return those rows."""
-    run = RebalanceRun(Landing(spark, data_dir), Workspace(spark, out_dir))
-    run.log.adopt(run.landing)
-    run.execute(["log_starts", "log_results"])
-    return run.log.own_rows().select(
+    appended = _updated_log(spark, data_dir, out_dir).own_rows()
+    return appended.select(
         "request_id",
         "entry_no",
         "account_id",
@@ -58,6 +58,18 @@ def order_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return run.orders.read().drop("run_date")
 
 
+def message_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Post every run report and retirement plan notice, each once, and return the outbox."""
+    run = RebalanceRun(Landing(spark, data_dir), Workspace(spark, out_dir))
+    run.execute(["post_messages"])
+    return run.messages.read().drop("run_date")
+
+
+def live_log_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the job's log up to date, and report each account's runs, crashes and trades from it."""
+    return account_status(_updated_log(spark, data_dir, out_dir).read(), Landing(spark, data_dir)["market_calendar"])
+
+
 def pension_plan_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the newest plan of each retirement account, and return all published lines."""
     landing = Landing(spark, data_dir)
@@ -80,3 +92,11 @@ def pension_plan_publish(spark: SparkSession, data_dir: str, out_dir: str | None
         "double(weight)",
         "double(target_value)",
     )
+
+
+def _updated_log(spark: SparkSession, data_dir: str, out_dir: str | None) -> TradeLog:
+    """The job's log, once it holds the landed one and every decided run. The gate reads that same log."""
+    run = RebalanceRun(Landing(spark, data_dir), Workspace(spark, out_dir))
+    run.adopt_log()
+    run.execute(["log_starts", "log_results"])
+    return run.log

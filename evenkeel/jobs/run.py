@@ -75,6 +75,12 @@ class RebalanceRun:
         self.decisions = Decisions(workspace)
         self.orders = workspace.outbox("orders", BROKER_REQUEST_SCHEMA, ["request_id", "send_no"])
         self.messages = workspace.outbox("messages", MESSAGE_SCHEMA, ["request_id"])
+        self._has_adopted = False
+
+    def adopt_log(self) -> None:
+        """Copy what is new of the landed log into the job's own, which the gate then reads in its place."""
+        self.log.adopt(self.landing)
+        self._has_adopted = True
 
     def execute(self, steps: Sequence[str] = STEPS) -> DataFrame:
         """Decide, take all decisions through ``steps``, and return every request's outcome."""
@@ -96,7 +102,7 @@ class RebalanceRun:
         worksheets = rebalancer.keep_worksheets()
         results = checkpoint(rebalancer.with_closing_cash(rebalancer.results()))
 
-        log = rebalancer.table("trade_log", "account_id")
+        log = rebalancer.narrowed(self.log.read() if self._has_adopted else self.landing["trade_log"], "account_id")
         if not is_first_pass:
             log = log.unionByName(self._earlier_runs(requests), allowMissingColumns=True)
         calendar = self.landing["market_calendar"]
@@ -120,7 +126,8 @@ class RebalanceRun:
     def log_results(self, decided: Pass) -> None:
         """Log the results, without account numbers and working figures, and only then that their runs are complete."""
         lines = decided.lines("completed")
-        self.log.add_trades(lines.select("requested_at", *(c for c in self.log.table.schema.names if c in lines.columns)))
+        logged = [name for name in self.log.table.schema.names if name in lines.columns]
+        self.log.add_trades(lines.select("requested_at", *logged))
         self.log.mark_completed(decided.requests("completed"))
 
     def publish_plans(self, decided: Pass) -> None:

@@ -44,7 +44,8 @@ class TradeLog:
         def take(arrived: DataFrame) -> None:
             if self.table.exists():
                 # A stopped attempt may have stored some of them, so their days are counted off on both sides.
-                on_their_days = F.col("reg_date").isin([day for (day,) in arrived.select("reg_date").distinct().collect()])
+                days = [day for (day,) in arrived.select("reg_date").distinct().collect()]
+                on_their_days = F.col("reg_date").isin(days)
                 landed = landing.spark.read.schema(arrived.schema).parquet(landing.path("trade_log"))
                 adopted = self.read().where("request_id IS NULL").unionByName(landed.limit(0), allowMissingColumns=True)
                 arrived = landed.where(on_their_days).exceptAll(adopted.where(on_their_days).to(landed.schema))

@@ -44,7 +44,7 @@ class QuoteBook:
         return recent.unionByName(older).join(broadcast_if_small(tickers), "ticker", "left_semi")
 
     def _take(self, quotes: DataFrame) -> None:
-        answered = quotes.where("rt_cd = '0'").select(*self.last_of_day.schema.names[:-1], *named(day=_day("quoted_at")))
+        answered = quotes.where("rt_cd = '0'").select("*", *named(day=_day("quoted_at"))).to(self.last_of_day.schema)
         self.last_of_day.merge(latest(answered, ["ticker", "day"], QUOTE_ORDER))
 
 

@@ -46,5 +46,7 @@ def allocation_clusters(spark: SparkSession, data_dir: str, out_dir: str | None
 def silent_failure_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each balance call that succeeded, in any phase, the chance that it is empty or wrong all the same."""
     landing = Landing(spark, data_dir)
-    answers = silent_failures.describe_answers(landing["balance_pages"], landing["run_requests"], landing["order_capacity"])
+    answers = silent_failures.describe_answers(
+        landing["balance_pages"], landing["run_requests"], landing["order_capacity"]
+    )
     return silent_failures.score_answers(answers, clean_trades(landing["trade_log"]))

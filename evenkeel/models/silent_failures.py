@@ -156,7 +156,8 @@ def _learn(answers: DataFrame) -> dict[str, float]:
     # Empty answers can be common, as among probes, and must not pass for what sound ones look like.
     has_money = "total_value IS DISTINCT FROM 0"
     rates = {
-        f"{name}_rate": f"(count_if({has_money} AND array_contains(oddities, '{name}')) + 1) / (count_if({has_money}) + 2)"
+        f"{name}_rate": f"(count_if({has_money} AND array_contains(oddities, '{name}')) + 1)"
+        f" / (count_if({has_money}) + 2)"
         for name in ODDITIES
     }
     parameters = named(

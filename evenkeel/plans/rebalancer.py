@@ -49,11 +49,14 @@ class Rebalancer:
         return cls(landing, landing["run_requests"].join(accounts, "account_id", "left_semi"))
 
     def table(self, name: str, key: str) -> DataFrame:
-        """A landed table, cut down to a selection's own rows as far as that takes no shuffle.
+        """A landed table, ``narrowed`` by its column ``key``."""
+        return self.narrowed(self.landing[name], key)
+
+    def narrowed(self, rows: DataFrame, key: str) -> DataFrame:
+        """``rows``, cut down to a selection's own as far as that takes no shuffle.
 
         The range of ``key`` reaches the scan, and a selection counted small is matched exactly.
         """
-        rows = self.landing[name]
         if self._selection is None:
             return rows
         rows = rows.where(F.col(key).between(*self._selection[key]))

@@ -13,7 +13,9 @@ from evenkeel.sources.workspace import Workspace
 _FILE = "path STRING, length BIGINT, modified BIGINT"
 
 
-def take_in_new_files(landing: Landing, table: str, workspace: Workspace, into: str, take: Callable[[DataFrame], None]) -> None:
+def take_in_new_files(
+    landing: Landing, table: str, workspace: Workspace, into: str, take: Callable[[DataFrame], None]
+) -> None:
     """Pass ``take`` the rows, with every column, of the files that are new or changed since its last success.
 
     ``into`` names what ``take`` maintains. It is not called without such files, and after a stop it may

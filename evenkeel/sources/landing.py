@@ -26,7 +26,9 @@ class Landing:
     ``log_dir`` names the workspace of a rebalancing job. The trade log then also holds that job's runs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None, log_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, files_per_batch: int | None = None, log_dir: str | None = None
+    ):
         self.spark = apply_defaults(spark)
         self.folder = folder
         self.files_per_batch = files_per_batch

@@ -142,7 +142,8 @@ class _VersionedTable(_Table):
         live, covered_from = [], None
         for name in reversed(self._versions()):
             number, kind = _parse_version(name)
-            if (covered_from is None or number < covered_from) and exists(self.spark, join_path(self.path, name, "_SUCCESS")):
+            is_covered = covered_from is not None and number >= covered_from
+            if not is_covered and exists(self.spark, join_path(self.path, name, "_SUCCESS")):
                 live.append(join_path(self.path, name))
                 if kind == "full":
                     break

@@ -36,7 +36,7 @@ class Workspace:
         AppendTable(self.spark, path, rows.schema, key=key).append_new(rows)
 
     def outbox(self, name: str, schema: StructType | str, key: Sequence[str]) -> AppendTable:
-        """JSON records for a sender. They are filed by their ``run_date``, so only those days are searched for repeats."""
+        """JSON records for a sender, filed by ``run_date`` so that only those days are searched for repeats."""
         return AppendTable(self.spark, self.path("outbox", name), schema, JSON, partition_by="run_date", key=key)
 
     def post(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:

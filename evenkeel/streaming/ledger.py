@@ -65,7 +65,9 @@ class StaleRunAlerts(StreamJob):
     def _update_alerts(self, changed: DataFrame) -> None:
         changed = checkpoint(changed)
         watched = self.watched.read()
-        instants = watched.selectExpr("last_at AS before", "last_at AS now").union(changed.selectExpr("NULL", "last_at"))
+        instants = watched.selectExpr("last_at AS before", "last_at AS now").union(
+            changed.selectExpr("NULL AS before", "last_at AS now")
+        )
         clock = instants.agg(*named(before="unix_micros(max(before))", now="unix_micros(max(now))")).first()
         runs = (
             watched.join(changed, RUN_KEY, "left_anti")

@@ -119,7 +119,8 @@ def test_any_order_of_columns_and_any_line_end_is_imported(spark, tmp_path, work
     (tmp_path / "files").mkdir()
     for name, content in files.items():
         (tmp_path / "files" / name).write_bytes(content.encode())
-    main(["import-sheets", "--files", str(tmp_path / "files"), "--out", workspace.folder, "--save", str(tmp_path / "lines")])
+    folders = ["--files", str(tmp_path / "files"), "--out", workspace.folder, "--save", str(tmp_path / "lines")]
+    main(["import-sheets", *folders])
     assert rows_of(spark.read.parquet(str(tmp_path / "lines")), "account_id", "line_no", "ticker", "weight") == [
         (None, 1, "A", 1),
         (1, 1, "005930", 0.5),

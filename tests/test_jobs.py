@@ -8,7 +8,7 @@ import pytest
 from evenkeel.cli import main
 from evenkeel.history.queries import top_traded_tickers
 from evenkeel.jobs.action_plans import ActionPlans
-from evenkeel.jobs.queries import order_outbox, pension_plan_publish, rebalance_run, trade_log_append
+from evenkeel.jobs.queries import live_log_status, order_outbox, pension_plan_publish, rebalance_run, trade_log_append
 from evenkeel.jobs.run import RebalanceRun
 from evenkeel.ledger.log import TradeLog
 from evenkeel.ledger.queries import run_classification, stale_run_restart
@@ -142,7 +142,8 @@ def test_a_pass_that_stopped_before_its_commit_has_not_happened(spark, book, tmp
         patch.setattr(KeyedTable, "merge", stop)
         order_outbox(spark, book.land(tmp_path), workspace.folder)
     book.quote("A", 50, NOW - DAY)
-    assert rows_of(order_outbox(spark, book.land(tmp_path), workspace.folder), "pdno", "ord_qty") == [("A", "20"), ("B", "5")]
+    orders = order_outbox(spark, book.land(tmp_path), workspace.folder)
+    assert rows_of(orders, "pdno", "ord_qty") == [("A", "20"), ("B", "5")]
 
 
 def test_a_pass_with_nothing_new_reads_no_quotes_and_no_log(spark, book, tmp_path, workspace, monkeypatch):
@@ -160,7 +161,14 @@ def test_reports_can_cover_the_jobs_own_crashes_and_trades(spark, book, tmp_path
     sound_request(book, 2, 2, NOW + 30 * MINUTE)
     book.marker(3, "landed", NOW - DAY, "completed")
     data_dir = book.land(tmp_path)
-    trade_log_append(spark, data_dir, workspace.folder)
+    status = [
+        (1, "ISA", 1, 0, 0, 1, "retry", NOW, 0, 0),
+        (2, "ISA", 1, 1, 0, 0, None, None, 1_000, 500),
+        (3, None, 0, 1, 0, 0, None, None, 0, 0),
+    ]
+    assert rows_of(live_log_status(spark, data_dir, workspace.folder)) == status
+    main(["status", "--data", data_dir, "--out", workspace.folder, "--save", str(tmp_path / "status")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "status"))) == status
     own = {"log_dir": workspace.folder}
     assert rows_of(stale_run_restart(spark, data_dir, **own), "account_id", "action") == [(1, "retry")]
     assert rows_of(stream_stale_runs(spark, data_dir, **own), "account_id", "alert_kind") == [(1, "stale")]
@@ -176,7 +184,8 @@ def test_undeclared_columns_survive_adopting_appending_and_reading(spark, book,
     book.marker(1, "old", NOW)
     book.land(tmp_path)
     book.marker(1, "newer", NOW)
-    book.frame(spark, "trade_log").selectExpr("*", "'web' AS channel").write.mode("append").parquet(landing.path("trade_log"))
+    wider = book.frame(spark, "trade_log").selectExpr("*", "'web' AS channel")
+    wider.write.mode("append").parquet(landing.path("trade_log"))
     log.adopt(landing)
     line = "1 AS request_id, 1 AS account_id, timestamp_seconds(0) AS requested_at, 0 AS plan_order, 1.5D AS fee"
     log.add_trades(spark.sql(f"SELECT {line}"))
@@ -216,7 +225,7 @@ def test_a_half_written_append_is_completed_beside_the_untouched_history(spark,
     data_dir, log = book.land(tmp_path), TradeLog(workspace)
     stopped = RebalanceRun(Landing(spark, data_dir), workspace)
     stopped.execute(["log_starts"])
-    stopped.decisions.carry_out("half", lambda decided: log.add_trades(decided.lines("completed").where("ticker = 'A'")))
+    stopped.decisions.carry_out("half", lambda decided: log.add_trades(decided.all_lines.where("ticker = 'A'")))
     appended = trade_log_append(spark, data_dir, workspace.folder)
     assert rows_of(appended, "entry_no", "filled_quantity") == [(0, None), (1, 5), (2, 10), (3, None)]
     assert rows_of(log.read().where("request_id IS NULL"), "run_id") == [("earlier",)] * 2

@@ -37,12 +37,14 @@ def test_query_equals_plain_sql(request, comparisons, name, tables):
     assert not SLOW_OPERATORS.search(plan)
 
 
-def test_only_estimates_and_models_lack_a_statement():
+def test_only_estimates_models_and_replays_lack_a_statement():
     assert set(QUERIES) - set(STATED) == {
         "allocation_clusters",
         "buy_limit_model",
         "drift_quantiles",
+        "live_log_status",
         "order_refusal_model",
+        "rebalance_backtest",
         "silent_failure_score",
         "ticker_reach",
     }

@@ -46,7 +46,9 @@ def test_equal_merges_do_not_rewrite_the_history_and_old_versions_expire(spark,
         return spark.range(start, stop, 1, 1).selectExpr("int(id) AS owner", "1 AS edition", "md5(string(id)) AS item")
 
     KeyedTable(spark, str(tmp_path), SCHEMA, key=["owner"]).merge(batch(0, 50_000))
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["owner"], deleted="item IS NULL", compact_after=6, keep_superseded=3)
+    table = KeyedTable(
+        spark, str(tmp_path), SCHEMA, key=["owner"], deleted="item IS NULL", compact_after=6, keep_superseded=3
+    )
     table.merge(spark.createDataFrame([(7, 1, None)], SCHEMA))
     written = {}
     for start in range(50_000, 54_000, 100):
@@ -81,7 +83,8 @@ def test_a_batch_with_late_rows_is_compared_with_few_stored_ones(spark, tmp_path
 
 
 def test_ranges_cover_more_clusters_than_there_are_ranges(spark):
-    wanted = spark.createDataFrame([(n**3,) for n in range(-MAX_RANGES, MAX_RANGES)] + [(-(2**63),), (2**63 - 1,)], "id long")
+    ids = [*(n**3 for n in range(-MAX_RANGES, MAX_RANGES)), -(2**63), 2**63 - 1]
+    wanted = spark.createDataFrame([(number,) for number in ids], "id long")
     for rows in (wanted, wanted.where("id BETWEEN -1e9 AND 1e9"), wanted.limit(0)):
         assert rows.where(covering_ranges(rows, "id")).count() == rows.count()
 

@@ -94,7 +94,8 @@ def test_three_definitions_of_cash(spark, book, tmp_path):
     book.page(2, figures=summary(-5))
     book.capacity(2, "opening", ruse_psbl_amt=50)
     book.page(3, figures=summary(5, dnca_tot_amt=None))
-    assert rows_of(broker.cash_definitions(spark, book.land(tmp_path))) == [(1, 1_200, 1_050, 900, -300), (2, -5, None, -5, 0)]
+    definitions = broker.cash_definitions(spark, book.land(tmp_path))
+    assert rows_of(definitions) == [(1, 1_200, 1_050, 900, -300), (2, -5, None, -5, 0)]
 
 
 def test_a_buy_limit_is_constant_or_varies(spark, book, tmp_path):
@@ -173,7 +174,8 @@ def test_the_log_audit_counts_and_stores_the_offending_rows(spark, book, tmp_pat
     book.trade(5, NOW, "SOUND", transaction_quantity=2)
     counts = ledger.trade_log_audit(spark, book.land(tmp_path), workspace.folder)
     assert rows_of(counts.where("bad_rows > 1")) == [(TODAY, "filled_over_requested", 3, 3)] and counts.count() == 8
-    everything = ["filled_over_requested", "requested_over_allowed", "alias_differs", "negative_quantity", "filled_without_success"]
+    everything = ["filled_over_requested", "requested_over_allowed", "alias_differs"]
+    everything += ["negative_quantity", "filled_without_success"]
     assert rows_of(spark.read.parquet(workspace.path("offending_log_rows")), "account_id", "rule_names") == [
         (1, ["repeated", "filled_over_requested"]),
         (2, ["filled_over_requested"]),
