@@ -5,8 +5,9 @@ segmentation" (2009). A word scores the probability that a word in such a place
 positive. A tag scores the logarithm of the probability that such a tag lies within the content,
 which is negative. Both are counted on labelled pages, and one scan finds the best region.
 
-Pages label themselves if they mark their article. Each is counted with its marks and again without,
-so the weights also serve the pages that have none. Pages with a known main text can be given too.
+Pages label themselves if they mark their article. Their tags and links are counted again as if there
+were no marks, to serve the pages that have none; which element holds the prose is a habit of one site,
+and does not carry over. Pages with a known main text can be given too.
 """
 
 import itertools
@@ -20,11 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.documents import bounded_sample, or_empty, per_text
-from evenkeel.llm.html_tokens import FURNITURE, MARKED, OUTSIDE, UNMARKED, Token, tokenize
+from evenkeel.llm.html_tokens import FURNITURE, INSET, MARKED, OUTSIDE, UNMARKED, Token, tokenize
 from evenkeel.llm.segments import best_segment
 
 # By zone, what is believed of a word and of a tag before any page is seen, and as how many sightings that counts.
-_PRIOR = {MARKED: (0.95, 0.95), UNMARKED: (0.7, 0.3), OUTSIDE: (0.001, 0.05), FURNITURE: (0.001, 0.05)}
+_PRIOR = {
+    MARKED: (0.95, 0.95),
+    INSET: (0.0001, 0.8),
+    UNMARKED: (0.7, 0.3),
+    OUTSIDE: (0.001, 0.05),
+    FURNITURE: (0.001, 0.05),
+}
 _PRIOR_SIGHTINGS = 5
 _LEAST_FOR_WORD, _LEAST_FOR_TAG, _MOST = 0.0001, 0.02, 0.999
 MAX_WEIGHTS = 10_000
@@ -49,7 +56,7 @@ class ContentWeights:
         block_of = [number for number, block in enumerate(blocks) for _ in block]
         start, stop, _ = best_segment(map(self.score, itertools.chain.from_iterable(blocks)))
         region = blocks[block_of[start] : block_of[stop - 1] + 1] if stop else []
-        texts = (_text([token for token in block if token.zone != FURNITURE]) for block in region)
+        texts = (_text([token for token in block if token.zone not in (FURNITURE, INSET)]) for block in region)
         return "\n".join(filter(None, texts))
 
 
@@ -120,7 +127,8 @@ def _count_sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for page, known in zip(batch["html"], batch["known"], strict=True):
             for token, is_content in _labelled(page.as_py(), known.as_py()):
-                zones = (token.zone, UNMARKED) if token.zone in (MARKED, OUTSIDE) else (token.zone,)
+                carries_over = token.zone in (MARKED, OUTSIDE) and (token.text is None or token.name == "a")
+                zones = (token.zone, UNMARKED) if carries_over else (token.zone,)
                 seen.update((zone, token.name, token.text is not None, is_content) for zone in zones)
     if seen:
         columns = [*map(pa.array, zip(*seen, strict=True)), pa.array(seen.values())]

@@ -8,8 +8,9 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
-# Zones. A page can mark its article, which puts the rest outside; furniture is known by its element or class.
-UNMARKED, MARKED, OUTSIDE, FURNITURE = "unmarked", "marked", "outside", "furniture"
+# Zones. A page can mark its article, which puts the rest outside; furniture is known by its element or class,
+# and is an inset if it stands within the marked article.
+UNMARKED, MARKED, OUTSIDE, FURNITURE, INSET = "unmarked", "marked", "outside", "furniture", "inset"
 
 # HTML elements, by how they take part in the text.
 _INLINE = frozenset(
@@ -36,6 +37,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_HIDDEN = re.compile(r"""\shidden(?=[\s=]|\Z)|aria-hidden=["']?true|display:\s*none""", re.IGNORECASE)
 # Such names tell what an element has or is filed under, not what it is.
 _DESCRIBING = re.compile(r"\S*\b(?:has|with|no|tag|category)-\S*")
 
@@ -56,16 +58,20 @@ class Token(NamedTuple):
 class _Element(NamedTuple):
     name: str
     holder: str
-    furniture: bool
+    # How deep it lies in a piece of furniture: 1 if it is one, 0 if it is in none.
+    furniture: int
     # The strength of the mark that says "this is the article", and the number of the element that has it.
     mark: tuple[int, int]
 
 
-_DOCUMENT = _Element("", "body", False, (0, 0))
+_DOCUMENT = _Element("", "body", 0, (0, 0))
 
 
 def tokenize(page: str) -> list[Token]:
-    """The page's tags and texts, without comments and what is never shown; references are decoded."""
+    """The page's tags and texts, with references decoded.
+
+    Comments and what is never shown are left out, and so are the tags inside a piece of furniture.
+    """
     found: list[tuple[str, _Element, str | None, int]] = []
     stack, open_names = [_DOCUMENT], Counter()
 
@@ -98,22 +104,25 @@ def tokenize(page: str) -> list[Token]:
             if tag not in _VOID and not markup["attributes"].endswith((" /", '"/', "'/")):
                 stack.append(element)
                 open_names[tag] += 1
-        found.append((tag, element, None, 0))
+        if element.furniture <= 1:
+            found.append((tag, element, None, 0))
     add_text(page[position:])
     return _zoned(found)
 
 
 def _open(name: str, attributes: str, parent: _Element, number: int) -> _Element:
-    names = " ".join(_NAMING.findall(attributes)).lower() if attributes and name not in ("html", "body") else ""
+    if name in ("html", "body"):
+        attributes = ""
+    names = " ".join(_NAMING.findall(attributes)).lower()
     words = re.findall("[a-z]+", _DESCRIBING.sub("", names)) if names else ()
     strength = 2 if name == "article" or "articlebody" in words else 1 if name == "main" else 0
     own_heading = name == "header" and parent.mark[0] == 2
     is_furniture = name in _FURNITURE_ELEMENTS and not own_heading or not _FURNITURE_WORDS.isdisjoint(words)
-    furniture = parent.furniture or is_furniture
+    in_furniture = name != "main" and (parent.furniture or is_furniture or _HIDDEN.search(attributes))
     return _Element(
         name,
         name if name == "a" or name not in _INLINE else parent.holder,
-        furniture and name != "main",
+        parent.furniture + 1 if in_furniture else 0,
         (strength, number) if strength > parent.mark[0] else parent.mark,
     )
 
@@ -125,8 +134,10 @@ def _zoned(found: list[tuple[str, _Element, str | None, int]]) -> list[Token]:
         if words and element.mark[0] and not element.furniture:
             marked[element.mark] += words * element.mark[0] ** 2
     article = max(marked, key=marked.get, default=None)
-    elsewhere = OUTSIDE if article else UNMARKED
-    return [
-        Token(name, FURNITURE if element.furniture else MARKED if element.mark == article else elsewhere, text, words)
-        for name, element, text, words in found
-    ]
+
+    def zone(element: _Element) -> str:
+        if element.mark == article:
+            return INSET if element.furniture else MARKED
+        return FURNITURE if element.furniture else OUTSIDE if article else UNMARKED
+
+    return [Token(name, zone(element), text, words) for name, element, text, words in found]

@@ -14,13 +14,14 @@ MENU = "<ul>" + "<li><a href='/x?a>b'>Section</a></li>" * 6 + "</ul>"
 LAYOUTS = {
     "marked": (
         "{head}<body class='has-sidebar'><header>{short}</header><nav>{menu}</nav><div><p>{long}</p></div>"
-        "<main><article><header><h1>{title}</h1></header>{first}<div class='inline-ad'>{short}</div>{rest}"
+        "<main><article><header><h1>{title}</h1></header>{first}<div class='inline-ad'>{short}{menu}</div>{rest}"
         "<section id=comments><article><p>{long}</p></article></section></article></main>"
         "<aside><article>{long}</article></aside><form><p>{short}</p></form><footer>{short}</footer>"
     ),
     "classes": (
         "{head}<div id='cookie-notice'><p>{long}</p></div><div class=menu>{menu}</div><div><h1>{title}</h1>{first}"
-        "<!-- <p>hidden</p> -->{rest}</div><div class='comment-list'><p>{long}</p><p>{long}</p></div>"
+        "<!-- <p>hidden</p> --><div class=related>{menu}{menu}</div><p hidden>{long}</p>{rest}</div>"
+        "<div class='comment-list'><p>{long}</p><p>{long}</p></div>"
     ),
     "bare": (
         "{head}<table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{menu}</table><div><div>{short}</div></div>"
@@ -48,6 +49,13 @@ def test_weights_from_marked_pages_serve_unseen_pages_of_every_layout(weights, l
         assert weights.extract(html.encode()) == text
 
 
+def test_prose_is_found_in_an_element_that_held_none_on_the_labelled_pages(spark):
+    labelled = [(n, None, f"<div>{prose(9, n)}</div><article><p>{prose(50, n)}</p></article>") for n in range(200)]
+    paragraphs = [prose(40, seed) for seed in range(3)]
+    html = MENU + "".join(f"<div>{paragraph}</div>" for paragraph in paragraphs)
+    assert fit_content_weights(spark.createDataFrame(labelled, PAGES)).extract(html.encode()) == "\n".join(paragraphs)
+
+
 def test_known_texts_teach_a_layout_that_has_no_marks(spark):
     def listing(seed):
         items = [prose(2, 10 * seed + n) for n in range(8)]
