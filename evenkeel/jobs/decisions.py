@@ -19,10 +19,14 @@ from evenkeel.sources.workspace import Workspace
 
 
 class Pass(NamedTuple):
-    """The requests that one pass decided, and the lines of those that run, both with their ``outcome``."""
+    """The requests that one pass decided, and the lines of those that run, both with their ``outcome``.
+
+    ``is_replay`` is false only if the step at hand cannot have written any of them yet.
+    """
 
     all_requests: DataFrame
     all_lines: DataFrame
+    is_replay: bool = True
 
     def requests(self, *outcomes: str) -> DataFrame:
         return self.all_requests.where(F.col("outcome").isin(*outcomes))
@@ -52,14 +56,16 @@ class Decisions:
     def carry_out(self, step: str, act: Callable[[Pass], None]) -> None:
         """Call ``act``, which must bear repeating, for each pass that ``step`` has not finished, oldest first."""
         newest_first = reversed(child_names(self.spark, self.folder))
-        waiting = itertools.takewhile(lambda name: not exists(self.spark, self._mark(name, step)), newest_first)
+        waiting = itertools.takewhile(lambda name: not exists(self.spark, self._mark(name, "done", step)), newest_first)
         for name in sorted(waiting):
             if decided := self._open(name):
-                act(decided)
-            make_folder(self.spark, self._mark(name, step))
+                was_begun = exists(self.spark, self._mark(name, "begun", step))
+                make_folder(self.spark, self._mark(name, "begun", step))
+                act(decided._replace(is_replay=was_begun))
+            make_folder(self.spark, self._mark(name, "done", step))
 
-    def _mark(self, name: str, step: str) -> str:
-        return join_path(self.folder, name, "done", step)
+    def _mark(self, name: str, state: str, step: str) -> str:
+        return join_path(self.folder, name, state, step)
 
     def _open(self, name: str) -> Pass | None:
         if name not in self._opened:

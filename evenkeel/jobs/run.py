@@ -117,18 +117,18 @@ class RebalanceRun:
 
     def log_starts(self, decided: Pass) -> None:
         """Mark every run that passed the gate, before anything is ordered."""
-        self.log.mark_started(decided.all_requests.where("rows_logged > 0"))
+        self.log.mark_started(decided.all_requests.where("rows_logged > 0"), decided.is_replay)
 
     def post_orders(self, decided: Pass) -> None:
         """Put the orders of the runs that complete into their outbox."""
-        self.orders.append_new(broker_requests(decided.lines("completed")))
+        self.orders.append_new(broker_requests(decided.lines("completed")), decided.is_replay)
 
     def log_results(self, decided: Pass) -> None:
         """Log the results, without account numbers and working figures, and only then that their runs are complete."""
         lines = decided.lines("completed")
         logged = [name for name in self.log.table.schema.names if name in lines.columns]
-        self.log.add_trades(lines.select("requested_at", *logged))
-        self.log.mark_completed(decided.requests("completed"))
+        self.log.add_trades(lines.select("requested_at", *logged), decided.is_replay)
+        self.log.mark_completed(decided.requests("completed"), decided.is_replay)
 
     def publish_plans(self, decided: Pass) -> None:
         """Replace the action plans of the retirement accounts that ran."""
@@ -139,7 +139,7 @@ class RebalanceRun:
         """Tell the owners where completed and tested runs left them, and what a retirement plan asks of them."""
         reports = run_messages(with_run_totals(decided.lines("completed", "tested")), self.options.log_link)
         notices = manual_plan_messages(decided.lines("planned"), self.options.plan_link)
-        self.messages.append_new(reports.union(notices.select(*reports.columns)))
+        self.messages.append_new(reports.union(notices.select(*reports.columns)), decided.is_replay)
 
     def _still_open(self, requests: DataFrame) -> DataFrame:
         """Those of ``requests`` that no earlier pass has settled."""

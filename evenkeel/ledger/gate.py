@@ -14,7 +14,7 @@ from evenkeel.functions.clock import kst_date, kst_midnight, plus_minutes, utc_d
 from evenkeel.ledger.log import IS_FINISH, IS_KNOWN_TYPE, IS_START
 from evenkeel.market.calendar import with_trading_flag
 from evenkeel.operators.asof import join_next
-from evenkeel.operators.links import follow_links
+from evenkeel.operators.links import SMALL_GROUP, follow_links
 from evenkeel.operators.reuse import checkpoint
 from evenkeel.operators.scan import max_before, scan_by_time, sum_before
 
@@ -136,9 +136,8 @@ def admit_in_turn(attempts: DataFrame, rule: GateRule = DEFAULT_RULE) -> DataFra
     """The ``request_id`` of those ``attempts`` that their account's earlier ones do not block.
 
     Attempts are requests that the log lets through, with ``is_force`` and with ``finishes``
-    (false if the run would die after starting). Forced ones always run. Of the rest, each
-    links to the first that comes after its own block would end, and those that run are the
-    ones reached by following the links from an account's first attempt.
+    (false if the run would die after starting). Forced ones always run. Accounts with a
+    counted few attempts take their turns within one row; the others stay spread over the cluster.
     """
     timed = attempts.select(
         "*",
@@ -146,6 +145,26 @@ def admit_in_turn(attempts: DataFrame, rule: GateRule = DEFAULT_RULE) -> DataFra
             free_at=f"IF(finishes, {rule.forgotten_at('requested_at')}, {rule.stale_at('requested_at')})"
         ),
     )
+    crowded = timed.groupBy("account_id").count().where(F.col("count") > SMALL_GROUP)
+    if crowded.isEmpty():
+        return _admit_in_row(timed)
+    crowded = checkpoint(crowded)
+    return _admit_in_row(timed.join(crowded, "account_id", "left_anti")).union(
+        _admit_by_links(timed.join(crowded, "account_id", "left_semi"))
+    )
+
+
+def _admit_in_row(timed: DataFrame) -> DataFrame:
+    admitted = """aggregate(
+        sort_array(collect_list(struct(requested_at, request_id, is_force, free_at))),
+        named_struct('free_at', timestamp(NULL), 'ids', CAST(array() AS ARRAY<BIGINT>)),
+        (gate, attempt) -> IF(NOT attempt.is_force AND attempt.requested_at < gate.free_at, gate, named_struct(
+            'free_at', greatest(gate.free_at, attempt.free_at), 'ids', array_append(gate.ids, attempt.request_id))))"""
+    return timed.groupBy("account_id").agg(*named(admitted=admitted)).selectExpr("explode(admitted.ids) AS request_id")
+
+
+def _admit_by_links(timed: DataFrame) -> DataFrame:
+    """Each unforced attempt links to the first after its own block would end; those reached from the first run."""
     # Whatever runs first at an instant blocks the unforced rest of that instant.
     instants = timed.groupBy("account_id", "requested_at").agg(
         *named(
@@ -166,5 +185,5 @@ def admit_in_turn(attempts: DataFrame, rule: GateRule = DEFAULT_RULE) -> DataFra
         *named(next_node="min(requested_at)", node=plus_minutes("next_node", -1), is_start="true")
     )
     reached = follow_links(links.unionByName(starts, allowMissingColumns=True), "account_id")
-    forced = attempts.where("is_force").select("request_id")
+    forced = timed.where("is_force").select("request_id")
     return reached.where("NOT is_start").select("request_id").union(forced)

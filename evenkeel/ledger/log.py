@@ -53,17 +53,17 @@ class TradeLog:
 
         take_in_new_files(landing, "trade_log", self.workspace, "trade_log", take)
 
-    def mark_started(self, runs: DataFrame) -> None:
+    def mark_started(self, runs: DataFrame, may_repeat: bool = True) -> None:
         """Log that ``runs`` are about to order, so that a crash leaves a trace."""
-        self.table.append_new(markers(runs, "started"))
+        self.table.append_new(markers(runs, "started"), may_repeat)
 
-    def add_trades(self, results: DataFrame) -> None:
+    def add_trades(self, results: DataFrame, may_repeat: bool = True) -> None:
         """Log every plan line with its order, also the lines that needed none. Any new column is kept."""
-        self.table.append_new(_stamped(results, row_type="'trade'", entry_no="plan_order + 1"))
+        self.table.append_new(_stamped(results, row_type="'trade'", entry_no="plan_order + 1"), may_repeat)
 
-    def mark_completed(self, runs: DataFrame) -> None:
+    def mark_completed(self, runs: DataFrame, may_repeat: bool = True) -> None:
         """Log the last of the ``rows_logged`` rows of ``runs``."""
-        self.table.append_new(markers(runs, "completed"))
+        self.table.append_new(markers(runs, "completed"), may_repeat)
 
 
 def markers(runs: DataFrame, status: str) -> DataFrame:

@@ -75,9 +75,12 @@ class AppendTable(_Table):
             no_rows(self.spark, new).write.mode("append").parquet(self._columns_folder)
         self._writer(self._in_stored_types(rows)).mode("append").save(self.path)
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Add the rows whose ``key``, by default all declared columns, is not stored; nulls are equal."""
-        if child_names(self.spark, self.path):
+    def append_new(self, rows: DataFrame, may_repeat: bool = True) -> None:
+        """Add the rows whose ``key``, by default all declared columns, is not stored; nulls are equal.
+
+        A caller that knows that none ``may_repeat`` is spared the search.
+        """
+        if may_repeat and child_names(self.spark, self.path):
             key = self.key or self.schema.names
             rows = self._in_stored_types(rows)
             if self.partition_by is None:
