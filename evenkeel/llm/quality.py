@@ -25,7 +25,7 @@ from evenkeel.llm.label_model import LabelModel, fit_label_model
 from evenkeel.llm.text_profile import FEATURES, LABELLERS, Profile, hashed_features, votes
 
 THRESHOLD = 0.5
-_TELLING_CHARACTERS = 60
+_TELLING_CHARACTERS = 150
 _LEAST_DOUBT = 1e-3
 _TRAINING_PARTITIONS = 4
 
@@ -39,7 +39,7 @@ class QualityModel:
     intercept: float
 
     def score(self, text: bytes) -> float:
-        """The scorer's probability. A text of a few characters says little, and leans on the share of good ones."""
+        """The scorer's probability. A text of a few words says little, and leans on the share of good ones."""
         profile = Profile(text)
         if not profile.visible:
             return 0.0
@@ -52,7 +52,7 @@ class QualityModel:
 def fit_quality(docs: DataFrame, max_examples: int = 10_000) -> QualityModel:
     """Fit the label model to the votes on all ``docs``, and the scorer to at most ``max_examples`` of them.
 
-    The driver gets one count for each pattern of votes, of which there are at most 3 to the power of
+    One count is collected for each pattern of votes, of which there are at most 3 to the power of
     the number of labellers. A table without any text gives a model that keeps every text it can read.
     """
     pattern = per_text(lambda text: votes(Profile(text)), "text", "array<tinyint>")
