@@ -54,7 +54,7 @@ def plan_mix(
 
     Null is a source like any other; one without a weight gets nothing. Null, empty and blank texts
     have size 0 and no spans. Rows with a null or repeated id each count. Other columns are ignored,
-    and an empty table gives an empty result. The driver holds one row per source, so more than
+    and an empty table gives an empty result. One row per source is collected, so more than
     ``MAX_SOURCES`` raise.
     """
     if min([budget_share, *weights.values()]) < 0 or min(max_repeats, shards) < 1:

@@ -1,8 +1,8 @@
 """Packing documents into training sequences without cutting any that fits into one.
 
 ``cut_into_pieces`` tokenizes, ``pack_pieces`` gives each piece its place, and ``assemble_sequences``
-joins the ids. The whole corpus is packed as one problem, yet the driver sees only one count for each
-length: Spark ranks the pieces of a length, and a piece's rank says which place of the plan is its own.
+joins the ids. The whole corpus is packed as one problem, yet only one count for each length is
+collected: Spark ranks the pieces of a length, and a piece's rank says which place of the plan is its own.
 """
 
 import itertools
@@ -35,8 +35,8 @@ def cut_into_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_file:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian, 32 bits each) of every piece.
 
     A document is its token ids and then ``end_id``. Only one longer than ``capacity`` is cut, into
-    full pieces after a first that may be shorter. The tokenizer is read on the driver, by default
-    from the folder that ``TOKENIZER_DIR`` names.
+    full pieces after a first that may be shorter. The tokenizer is read where the job starts, by
+    default from the folder that ``TOKENIZER_DIR`` names.
 
     A null or empty text is ``end_id`` alone, and bytes that are not UTF-8 read as U+FFFD. Rows with a
     null or repeated id are each cut. Other columns are ignored, and an empty table gives no pieces.

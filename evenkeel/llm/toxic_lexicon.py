@@ -54,7 +54,7 @@ class Lexicon:
 
 
 def fit_lexicon(examples: DataFrame) -> Lexicon:
-    """Learn from ``text`` and the boolean ``toxic``. Spark counts; the driver gets ``MAX_STEMS`` rows at most."""
+    """Learn from ``text`` and the boolean ``toxic``. Spark counts, and the best ``MAX_STEMS`` are collected."""
     counted = examples.select("text", "toxic").mapInArrow(_count_words, "word string, toxic long, clean long")
     words = checkpoint(_summed(counted, "word"))
     toxic_total, clean_total = words.agg(F.sum("toxic"), F.sum("clean")).first()

@@ -42,7 +42,7 @@ def sequence_count(layouts) -> int:
     return sum(layout.sequences for layout in layouts)
 
 
-@settings(deadline=None, max_examples=400)
+@settings(max_examples=400)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=5))
 def test_encoding_word_by_word_gives_the_tokenizers_ids(wordwise, encode, texts):
     ids, bounds = wordwise.encode(pa.array(["before the slice", *texts])[1:])
