@@ -7,6 +7,8 @@ from evenkeel.broker.paging import choose_pages, up_to_last_page
 from evenkeel.functions import first_match, named
 from evenkeel.functions.numbers import decimal_text, integer_or_zero, integer_text
 from evenkeel.functions.payloads import member_records
+from evenkeel.operators.reuse import checkpoint
+from evenkeel.operators.scan import with_totals
 
 # Cash today and after one and two days of settlement (D+0, D+1, D+2), all holdings, the total.
 REQUIRED_FIGURES = (
@@ -47,15 +49,14 @@ def chosen_pages(balance_pages: DataFrame, *phases: str) -> DataFrame:
 
 def paging_status(pages: DataFrame) -> DataFrame:
     """Whether each balance has all its ``chosen_pages``, and if so its tickers in order."""
-    listed = "IF(last_page IS NULL OR page IS NULL, NULL, struct(page_no, page.entries.pdno))"
+    # Pages are counted first, so that those of a balance with a gap are never gathered in one row.
+    counted = with_totals(
+        checkpoint(up_to_last_page(pages, BALANCE_KEY)), BALANCE_KEY, ["page_no"], page_count="int(page IS NOT NULL)"
+    )
+    listed = "IF(page_count = last_page AND page IS NOT NULL, struct(page_no, page.entries.pdno), NULL)"
     return (
-        up_to_last_page(pages, BALANCE_KEY)
-        .groupBy(*BALANCE_KEY, "last_page")
-        .agg(
-            *named(
-                page_count="count(page)", tickers=f"flatten(sort_array(collect_list({listed})).pdno)"
-            )
-        )
+        counted.groupBy(*BALANCE_KEY, "last_page", "page_count")
+        .agg(*named(tickers=f"flatten(sort_array(collect_list({listed})).pdno)"))
         .select(
             *BALANCE_KEY,
             *named(

@@ -4,9 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from evenkeel.sources.files import exists, no_rows
+from evenkeel.sources.files import exists
 from evenkeel.sources.landing import Landing
-from evenkeel.sources.schemas import LANDED
 from evenkeel.sources.tables import KeyedTable
 from evenkeel.sources.workspace import Workspace
 
@@ -19,7 +18,7 @@ def take_in_new_files(
     """Pass ``take`` the rows, with every column, of the files that are new or changed since its last success.
 
     ``into`` names what ``take`` maintains. It is not called without such files, and after a stop it may
-    get the same ones again. Only the paths of the new files pass through the driver.
+    get the same ones again. Only the paths of the new files are collected.
     """
     spark = workspace.spark
     if not exists(spark, landing.path(table)):
@@ -30,6 +29,5 @@ def take_in_new_files(
     )
     new = listed.join(taken.read(), listed.columns, "left_anti").collect()
     if new:
-        rows = spark.read.parquet(*(file.path for file in new), mergeSchema=True)
-        take(no_rows(spark, LANDED[table]).unionByName(rows, allowMissingColumns=True))
+        take(landing.read_files(table, [file.path for file in new]))
         taken.merge(spark.createDataFrame(new, _FILE).coalesce(1))

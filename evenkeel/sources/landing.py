@@ -52,6 +52,14 @@ class Landing:
         own = own.select(*StructType.fromDDL(LANDED[table]).names)
         return own if self._is_missing_log(table) else own.union(self._stream_files(table))
 
+    def read_files(self, table: str, files: list[str]) -> DataFrame:
+        """Some files of a landed table, with its declared columns and any others that they have."""
+        declared = StructType.fromDDL(LANDED[table])
+        base = {} if is_file(self.spark, self.path(table)) else {"basePath": self.path(table)}
+        found = self.spark.read.load(files, "parquet", mergeSchema=True, **base).schema
+        others = [column for column in found if column.name.lower() not in declared.names]
+        return self.spark.read.load(files, "parquet", StructType([*declared, *others]), **base)
+
     def path(self, table: str) -> str:
         return join_path(self.folder, f"{table}.parquet")
 
