@@ -44,6 +44,7 @@ class Decisions:
         schema = f"{OUTCOMES_SCHEMA}, account_type STRING, requested_at TIMESTAMP, pass_name STRING"
         self.outcomes = KeyedTable(self.spark, workspace.path("outcomes"), schema, key=["request_id"])
         self._opened: dict[str, Pass | None] = {}
+        self._begun: set[tuple[str, str]] = set()
 
     def commit(self, outcomes: DataFrame, lines: DataFrame) -> None:
         """Store a pass. If this stops midway, the pass has not happened."""
@@ -51,21 +52,21 @@ class Decisions:
         path = join_path(self.folder, name, "lines")
         lines.write.parquet(path)
         self.outcomes.merge(outcomes.withColumn("pass_name", F.lit(name)))
-        self._opened[name] = Pass(outcomes, self.spark.read.schema(lines.schema).parquet(path))
+        self._opened[name] = Pass(outcomes, self.spark.read.schema(lines.schema).parquet(path), is_replay=False)
 
     def carry_out(self, step: str, act: Callable[[Pass], None]) -> None:
         """Call ``act``, which must bear repeating, for each pass that ``step`` has not finished, oldest first."""
         newest_first = reversed(child_names(self.spark, self.folder))
-        waiting = itertools.takewhile(lambda name: not exists(self.spark, self._mark(name, "done", step)), newest_first)
+        waiting = itertools.takewhile(lambda name: not exists(self.spark, self._mark(name, step)), newest_first)
         for name in sorted(waiting):
             if decided := self._open(name):
-                was_begun = exists(self.spark, self._mark(name, "begun", step))
-                make_folder(self.spark, self._mark(name, "begun", step))
-                act(decided._replace(is_replay=was_begun))
-            make_folder(self.spark, self._mark(name, "done", step))
+                is_replay = decided.is_replay or (name, step) in self._begun
+                self._begun.add((name, step))
+                act(decided._replace(is_replay=is_replay))
+            make_folder(self.spark, self._mark(name, step))
 
-    def _mark(self, name: str, state: str, step: str) -> str:
-        return join_path(self.folder, name, state, step)
+    def _mark(self, name: str, step: str) -> str:
+        return join_path(self.folder, name, "done", step)
 
     def _open(self, name: str) -> Pass | None:
         if name not in self._opened:
