@@ -7,6 +7,7 @@ bare words, which need only the tokenizer's merges and not its costly splitting.
 
 import itertools
 import json
+import os
 import string
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 BARE_WORD = r"\A ?\pL+\z"
-_GAPS, _MARKS = " \n", ".,;:!?"
+_GAPS, _MARKS = " \n", '!"#$%&()*+,-./:;=?@'
 # No UTF-8 text has this byte, so no merge crosses it.
 _FENCE = 0xFF
 _WORDS_PER_TEXT = 32
@@ -26,7 +27,8 @@ def _cut_table() -> np.ndarray:
     """By the byte before and the byte after: whether a text may be cut between them."""
     table = np.zeros((256, 256), bool)
     table[:, list(_GAPS.encode())] = True
-    table[[chr(point).encode()[-1] for point in range(ord("\N{IDEOGRAPHIC SPACE}") + 1) if chr(point).isspace()]] = False
+    white_space = filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1)))
+    table[[space.encode()[-1] for space in white_space]] = False
     table[np.ix_(list(string.ascii_letters.encode()), list(_MARKS.encode()))] = True
     return table
 
@@ -34,7 +36,8 @@ def _cut_table() -> np.ndarray:
 def _byte_spellings() -> np.ndarray:
     """The character by which a vocabulary spells each byte: itself if visible, else the next free one from U+0100."""
     substitutes = itertools.count(0x100)
-    return np.array([byte if chr(byte).isprintable() and byte != 0x20 else next(substitutes) for byte in range(256)], "<u2")
+    visible = {byte for byte in range(0x21, 0x100) if chr(byte).isprintable()}
+    return np.array([byte if byte in visible else next(substitutes) for byte in range(0x100)], "<u2")
 
 
 class WordwiseEncoder:
@@ -45,6 +48,8 @@ class WordwiseEncoder:
         settings = json.loads(definition)
         if not _works_by_word(settings):
             raise ValueError("only a plain byte-level tokenizer can be applied word by word")
+        # Spark gives a task one core; the tokenizer's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         # Nothing reaches the model twice, and its cache would outlive the task in a reused worker.
         self.tokenizer.model._resize_cache(0)
@@ -57,32 +62,38 @@ class WordwiseEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one array, and the bounds of each text's ids in it."""
         content, text_bounds = _bytes_and_bounds(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        candidates = np.flatnonzero(self.may_cut.any(axis=0)[content])
-        is_cut[candidates] = self.may_cut[content[candidates - 1], content[candidates]]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(content, text_bounds)
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
 
         distinct = parts.dictionary_encode()
         is_bare = pc.match_substring_regex(distinct.dictionary, BARE_WORD).to_numpy(zero_copy_only=False)
         bare, others = distinct.dictionary.filter(is_bare), distinct.dictionary.filter(~is_bare)
-        known = pa.concat_arrays([self._by_part(bare, self._merge(bare)), self._by_part(others, self._tokenize(others))])
+        known = pa.concat_arrays([self._merge(bare), self._tokenize(others)])
         place = np.where(is_bare, np.cumsum(is_bare), len(bare) + np.cumsum(~is_bare)) - 1
         encoded = known.take(place[distinct.indices.to_numpy()])
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
-    def _merge(self, words: pa.Array) -> np.ndarray:
+    def _cuts(self, content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        candidates = np.flatnonzero(content[:-1] <= ord(max(_MARKS)))
+        before = candidates[self.may_cut[content[candidates - 1], content[candidates]]]
+        # A line feed between a word and a visible ASCII character is a token by itself.
+        line_feeds = before[content[before] == ord("\n")]
+        after = line_feeds[content[line_feeds + 1].view(np.int8) > ord(" ")] + 1
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[before] = is_cut[after] = is_cut[text_bounds] = True
+        return np.flatnonzero(is_cut)
+
+    def _merge(self, words: pa.Array) -> pa.LargeListArray:
         """The ids of bare words, a few dozen of which go through the merges as one text with fences in it."""
         content, bounds = _bytes_and_bounds(words)
         spelt = self.spellings[np.insert(content, bounds[1:], _FENCE)].tobytes().decode("utf-16-le")
         starts = (bounds + np.arange(len(bounds)))[::_WORDS_PER_TEXT].tolist()
         texts = [spelt[start:stop] for start, stop in itertools.pairwise([*starts, len(spelt)])]
         ids = _all_ids(self.merges_alone, texts)
-        return ids[ids != self.tokenizer.token_to_id(chr(_FENCE))]
+        return self._by_part(words, ids[ids != self.tokenizer.token_to_id(chr(_FENCE))])
 
-    def _tokenize(self, parts: pa.Array) -> np.ndarray:
-        return _all_ids(self.tokenizer, parts.to_pylist())
+    def _tokenize(self, parts: pa.Array) -> pa.LargeListArray:
+        return self._by_part(parts, _all_ids(self.tokenizer, parts.to_pylist()))
 
     def _by_part(self, parts: pa.Array, ids: np.ndarray) -> pa.LargeListArray:
         id_bounds = np.searchsorted(np.cumsum(self.token_bytes[ids]), _bytes_and_bounds(parts)[1], side="right")
@@ -92,7 +103,7 @@ class WordwiseEncoder:
 def _works_by_word(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and not any(settings[step] for step in ("normalizer", "truncation", "padding"))
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
         and [token for token in model["vocab"] if chr(_FENCE) in token] == [chr(_FENCE)]
@@ -112,5 +123,6 @@ def _bytes_and_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _all_ids(tokenizer: Tokenizer, texts: list[str]) -> np.ndarray:
-    calls = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in itertools.batched(texts, _PARTS_PER_CALL))
+    batches = itertools.batched(texts, _PARTS_PER_CALL)
+    calls = (tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
     return np.fromiter(itertools.chain.from_iterable(encoding.ids for call in calls for encoding in call), "<u4")
