@@ -1,102 +1,83 @@
 """Which lengths share a sequence, worked out from the count of each length alone.
 
-Longest first, each length looks up its gap in an index of the sums of one, two and three lengths,
-and takes the combination that fills it exactly, as often as the counts allow. What is left is
-packed by best fit. All steps handle equal sequences in bulk, so the work and the size of the plan
-depend on the capacity, not on the number of pieces.
+The longest length in stock opens a sequence and looks up its gap in an index of the sums of one, two
+and three lengths. A combination that fills the gap exactly is taken as often as the counts allow.
+Where there is none, the residual gap gets the piece that fits it best, and what is then left of it is
+looked up again. Equal sequences are handled in bulk, so the work and the size of the plan depend on
+the capacity, not on the number of pieces.
 """
 
-import bisect
-from collections import Counter, defaultdict
+import itertools
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 
 class Layout(NamedTuple):
-    """``sequences`` sequences that each hold pieces of these ``lengths``, in this order."""
+    """``sequences`` sequences that each hold pieces of these ``lengths``."""
 
     lengths: tuple[int, ...]
     sequences: int
 
 
-class _SumIndex:
-    """The lengths in stock, hashed by the sums of one, two and three of them.
+class _Stock:
+    """The count of each length, with the lengths hashed by the sums of two and of three of them.
 
     An entry of a pair or a triple is its longest length; the rest is found under the smaller sum.
     Entries are made when a sum is first asked for, and go when their lengths have run out.
     """
 
-    def __init__(self, stock: Counter):
-        self.stock = stock
+    def __init__(self, counts: Mapping[int, int]):
+        self.singles = Counter(counts)
         self.pairs: dict[int, list[int]] = {}
         self.triples: dict[int, list[int]] = {}
 
-    def combinations(self, total: int) -> Iterator[tuple[int, ...]]:
-        """Lengths that add up to ``total``: few and even ones first, which saves short pieces for small gaps."""
-        if total == 0:
-            yield ()
-        if self.stock[total]:
-            yield (total,)
-        for longest in self._pairs(total):
-            yield longest, total - longest
-        for longest in self._triples(total):
-            for middle in self._pairs(total - longest):
-                yield longest, middle, total - longest - middle
+    def sets_of(self, lengths: tuple[int, ...]) -> int:
+        """How often all of ``lengths`` can be taken."""
+        return min(self.singles[length] // needed for length, needed in Counter(lengths).items())
+
+    def take_all(self, lengths: tuple[int, ...]) -> Layout:
+        layout = Layout(lengths, self.sets_of(lengths))
+        for length in lengths:
+            self.singles[length] -= layout.sequences
+        return layout
+
+    def complements(self, gap: int) -> Iterator[tuple[int, ...]]:
+        """Lengths that add up to ``gap``, the fewest first. Even pairs lead, to save short pieces for small gaps."""
+        if self.singles[gap]:
+            yield (gap,)
+        for longest in self._pairs(gap):
+            yield longest, gap - longest
+        for longest in self._triples(gap):
+            for middle in self._pairs(gap - longest):
+                yield longest, middle, gap - longest - middle
 
     def _pairs(self, total: int) -> list[int]:
         known = self.pairs.get(total, range((total + 1) // 2, total))
-        self.pairs[total] = [longest for longest in known if self.stock[longest] and self.stock[total - longest]]
+        self.pairs[total] = [longest for longest in known if self.singles[longest] and self.singles[total - longest]]
         return self.pairs[total]
 
     def _triples(self, total: int) -> list[int]:
-        known = self.triples.get(total, range((total + 2) // 3, total - 1))
-        self.triples[total] = [longest for longest in known if self.stock[longest]]
+        known = self.triples.get(total, reversed(range((total + 2) // 3, total - 1)))
+        self.triples[total] = [longest for longest in known if self.singles[longest]]
         return self.triples[total]
 
 
 def plan_layouts(counts: Mapping[int, int], capacity: int) -> list[Layout]:
-    """Layouts that hold exactly ``counts[length]`` pieces of each length.
-
-    Exact fills can use up pieces that would have served better in the gaps of others. Where that
-    costs sequences, the plan is best fit throughout, so it is never worse than best-fit decreasing.
-    """
-    stock = Counter(counts)
-    exact = _fill_exactly(stock, capacity)
-    plans = (exact + best_fit(stock, capacity), best_fit(counts, capacity))
-    return min(plans, key=lambda layouts: sum(layout.sequences for layout in layouts))
-
-
-def best_fit(counts: Mapping[int, int], capacity: int) -> list[Layout]:
-    """Best-fit decreasing: each piece goes to the fullest sequence that has room for it."""
-    by_gap: dict[int, list[Layout]] = defaultdict(list)
-    for length in sorted(counts, reverse=True):
-        left = counts[length]
-        while left:
-            gaps = sorted(gap for gap, layouts in by_gap.items() if layouts)
-            fitting = bisect.bisect_left(gaps, length)
-            gap = gaps[fitting] if fitting < len(gaps) else capacity
-            host = by_gap[gap].pop() if gap < capacity else Layout((), left)
-            # A sequence that has just taken a piece is still the fullest for the next of that length.
-            each = min(gap // length, left)
-            filled = min(host.sequences, left // each)
-            by_gap[gap - each * length].append(Layout(host.lengths + (length,) * each, filled))
-            if host.lengths and filled < host.sequences:
-                by_gap[gap].append(Layout(host.lengths, host.sequences - filled))
-            left -= each * filled
-    return [layout for gap in sorted(by_gap) for layout in by_gap[gap]]
-
-
-def _fill_exactly(stock: Counter, capacity: int) -> list[Layout]:
-    """Full sequences of up to four pieces, which are taken out of ``stock``."""
-    index = _SumIndex(stock)
+    """Layouts that hold exactly ``counts[length]`` pieces of each length."""
+    stock = _Stock(counts)
     layouts = []
-    for length in sorted(stock, reverse=True):
-        for filler in index.combinations(capacity - length):
-            if not stock[length]:
-                break
-            needed = Counter((length, *filler))
-            sequences = min(stock[part] // count for part, count in needed.items())
-            if sequences:
-                layouts.append(Layout((length, *filler), sequences))
-                stock.subtract({part: count * sequences for part, count in needed.items()})
+    for longest in sorted(counts, reverse=True):
+        while stock.singles[longest]:
+            lengths = (longest,)
+            while filler := _filler(stock, lengths, capacity - sum(lengths)):
+                lengths += filler
+            layouts.append(stock.take_all(lengths))
     return layouts
+
+
+def _filler(stock: _Stock, lengths: tuple[int, ...], gap: int) -> tuple[int, ...]:
+    """What goes beside ``lengths`` next: an exact complement, else the best fit, else nothing."""
+    best_fits = ((length,) for length in range(gap - 1, 0, -1) if stock.singles[length])
+    candidates = itertools.chain(stock.complements(gap), best_fits)
+    return next((filler for filler in candidates if stock.sets_of(lengths + filler)), ())

@@ -1,6 +1,8 @@
 """Tokenizing, planning and packing, against the tokenizer itself and a plain best fit."""
 
+import bisect
 import os
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -14,7 +16,7 @@ from tokenizers import Tokenizer
 
 from evenkeel.llm import packing
 from evenkeel.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, cut_into_pieces, pack_pieces
-from evenkeel.llm.packing_plan import best_fit, plan_layouts
+from evenkeel.llm.packing_plan import plan_layouts
 from evenkeel.llm.tokens import BARE_WORD, WordwiseEncoder
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, with_clashes
@@ -60,24 +62,34 @@ def test_a_tokenizer_that_cannot_be_applied_by_word_is_refused():
         WordwiseEncoder(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8"))
 
 
-@given(st.lists(st.integers(1, 24), max_size=80))
-def test_plans_hold_every_piece_and_never_lose_to_best_fit(lengths):
+def best_fit_decreasing(lengths, capacity: int) -> int:
     gaps = []
     for length in sorted(lengths, reverse=True):
-        gap = min((gap for gap in gaps if gap >= length), default=24)
-        gaps = list((Counter(gaps) - Counter([gap])).elements()) + [gap - length]
-    assert sequence_count(best_fit(Counter(lengths), 24)) == len(gaps)
+        fitting = bisect.bisect_left(gaps, length)
+        bisect.insort(gaps, (gaps.pop(fitting) if fitting < len(gaps) else capacity) - length)
+    return len(gaps)
+
 
+@given(st.lists(st.integers(1, 24), max_size=80))
+def test_plans_hold_every_piece_and_leave_no_gap_that_a_later_one_fits(lengths):
     layouts = plan_layouts(Counter(lengths), 24)
     assert sorted(length for layout in layouts for length in layout.lengths * layout.sequences) == sorted(lengths)
-    assert all(sum(layout.lengths) <= 24 for layout in layouts) and sequence_count(layouts) <= len(gaps)
+    for place, layout in enumerate(layouts):
+        assert 0 <= 24 - sum(layout.lengths) < min((min(later.lengths) for later in layouts[place + 1 :]), default=25)
+
+
+@pytest.mark.parametrize("typical", [80, 250, 700])
+def test_a_corpus_needs_under_one_percent_more_than_the_least_possible(typical):
+    rng = random.Random(typical)
+    lengths = [int(typical * rng.lognormvariate(0, 1)) % 1024 + 1 for _ in range(30_000)]
+    assert sequence_count(plan_layouts(Counter(lengths), 1024)) < 1.01 * sum(lengths) / 1024
 
 
 def test_exact_complements_beat_best_fit_at_any_count():
-    billion = 10**9
-    counts = {51: 2 * billion, 27: 2 * billion, 26: 2 * billion, 23: 4 * billion}
-    assert sorted(plan_layouts(counts, 100)) == [((27, 27, 23, 23), billion), ((51, 26, 23), 2 * billion)]
-    assert sequence_count(best_fit(counts, 100)) > 3.6 * billion
+    counts, billion = {51: 6, 27: 6, 26: 6, 23: 12}, 10**9
+    assert best_fit_decreasing(Counter(counts).elements(), 100) == 11
+    layouts = plan_layouts({length: count * billion for length, count in counts.items()}, 100)
+    assert layouts == [((51, 26, 23), 6 * billion), ((27, 27, 23, 23), 3 * billion)]
 
 
 def test_sequences_give_back_every_document(spark, encode, monkeypatch):
