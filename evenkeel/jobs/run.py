@@ -79,7 +79,7 @@ class RebalanceRun:
 
     def adopt_log(self) -> None:
         """Copy what is new of the landed log into the job's own, which the gate then reads in its place."""
-        self.log.adopt(self.landing)
+        self.log.adopt_landed(self.landing)
         self._has_adopted = True
 
     def execute(self, steps: Sequence[str] = STEPS) -> DataFrame:

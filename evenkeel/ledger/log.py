@@ -1,10 +1,11 @@
 """The stored trade log and the kinds of row in it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions import named
 from evenkeel.functions.clock import kst_date
+from evenkeel.operators.columns import quoted
 from evenkeel.sources.arrivals import take_in_new_files
 from evenkeel.sources.landing import Landing
 from evenkeel.sources.workspace import Workspace
@@ -38,18 +39,20 @@ class TradeLog:
         """The rows that runs appended here, as opposed to adopted ones."""
         return self.read().where("request_id IS NOT NULL")
 
-    def adopt(self, landing: Landing) -> None:
-        """Take over the landed log unchanged, with all its columns. Doing so again looks only at new files."""
+    def adopt(self, history: DataFrame) -> None:
+        """Take over whole days of an existing log, with all its columns; doing so again adds only what is missing."""
+        if self.table.exists():
+            adopted = self.read().where("request_id IS NULL").where(_on_days_of(history))
+            with_new_columns = adopted.unionByName(history.limit(0), allowMissingColumns=True)
+            history = history.exceptAll(with_new_columns.select(*map(quoted, history.columns)))
+        self.table.append(history)
+
+    def adopt_landed(self, landing: Landing) -> None:
+        """``adopt`` the days of the landed log on which files have arrived since the last time."""
 
         def take(arrived: DataFrame) -> None:
-            if self.table.exists():
-                # A stopped attempt may have stored some of them, so their days are counted off on both sides.
-                days = [day for (day,) in arrived.select("reg_date").distinct().collect()]
-                on_their_days = F.col("reg_date").isin(days)
-                landed = landing.spark.read.schema(arrived.schema).parquet(landing.path("trade_log"))
-                adopted = self.read().where("request_id IS NULL").unionByName(landed.limit(0), allowMissingColumns=True)
-                arrived = landed.where(on_their_days).exceptAll(adopted.where(on_their_days).to(landed.schema))
-            self.table.append(arrived)
+            landed = landing.spark.read.schema(arrived.schema).parquet(landing.path("trade_log"))
+            self.adopt(landed.where(_on_days_of(arrived)))
 
         take_in_new_files(landing, "trade_log", self.workspace, "trade_log", take)
 
@@ -72,6 +75,10 @@ def markers(runs: DataFrame, status: str) -> DataFrame:
     return _stamped(numbered, row_type="'run_marker'", run_status=f"'{status}'")
 
 
+def _on_days_of(rows: DataFrame) -> Column:
+    return F.col("reg_date").isin([day for (day,) in rows.select("reg_date").distinct().collect()])
+
+
 def _stamped(rows: DataFrame, **stamps: str) -> DataFrame:
     run = named(run_id=RUN_ID, update_dt="requested_at", reg_date=kst_date("requested_at"), **stamps)
     return rows.select("*", *run).drop("requested_at")

@@ -180,13 +180,13 @@ def test_undeclared_columns_survive_adopting_appending_and_reading(spark, book,
     log, landing = TradeLog(workspace), Landing(spark, str(tmp_path))
     book.marker(1, "old", NOW)
     book.land(tmp_path)
-    log.adopt(landing)
+    log.adopt_landed(landing)
     book.marker(1, "old", NOW)
     book.land(tmp_path)
     book.marker(1, "newer", NOW)
     wider = book.frame(spark, "trade_log").selectExpr("*", "'web' AS channel")
     wider.write.mode("append").parquet(landing.path("trade_log"))
-    log.adopt(landing)
+    log.adopt_landed(landing)
     line = "1 AS request_id, 1 AS account_id, timestamp_seconds(0) AS requested_at, 0 AS plan_order, 1.5D AS fee"
     log.add_trades(spark.sql(f"SELECT {line}"))
     assert rows_of(TradeLog(workspace).read(), "request_id", "channel", "fee") == [
