@@ -12,6 +12,7 @@ from evenkeel.broker.queries import cash_verification
 from evenkeel.catalog import all_queries
 from evenkeel.jobs.queries import rebalance_dry_run, rebalance_run
 from evenkeel.jobs.run import RunOptions
+from evenkeel.ledger.compaction import compact_log
 from evenkeel.ledger.gate import GateRule
 from evenkeel.ledger.log import TradeLog
 from evenkeel.ledger.status import account_status
@@ -77,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--log-label", help="the text of the link for run reports")
     run.add_argument("--plan-label", help="the text of the link for plan notices")
     command("status", _status, "data", "out")
+    command("compact-log", _compact_log, "out")
     command("verify-cash", _verify_cash, "data", "out")
     command("query", _query, "data", "out", "log").add_argument("name", choices=all_queries(), metavar="NAME")
     stream = command("stream", _stream, "data", "out", "log")
@@ -114,6 +116,16 @@ def _status(args: argparse.Namespace) -> DataFrame:
     return account_status(TradeLog(Workspace(spark, args.out)).read(), Landing(spark, args.data)["market_calendar"])
 
 
+def _compact_log(args: argparse.Namespace) -> DataFrame:
+    """Merge the small files of past days in a job's log, and list the replaced ones in 'superseded_log_files'."""
+    if args.out is None:
+        raise SystemExit("compact-log needs --out, the workspace of the job")
+    log = TradeLog(Workspace(build_session(), args.out))
+    report = compact_log(log)
+    log.workspace.publish("superseded_log_files", log.table.superseded_files())
+    return report
+
+
 def _verify_cash(args: argparse.Namespace) -> DataFrame:
     """Show the balances that disagree with the broker's own figures."""
     return failed_checks(cash_verification(build_session(), args.data, args.out))

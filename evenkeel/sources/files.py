@@ -80,6 +80,19 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
+def remove_file(spark: SparkSession, path: str) -> None:
+    """Remove a file that the caller has made itself in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, False)
+
+
+def move_file(spark: SparkSession, path: str, target: str) -> None:
+    """Give a finished file its final place on the same file system."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {path} to {target}")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from evenkeel.session import shared_folder
+from evenkeel.sources.compaction import CompactingTable
 from evenkeel.sources.files import JSON, join_path
 from evenkeel.sources.schemas import LOG_SCHEMA
 from evenkeel.sources.tables import AppendTable, SnapshotTable
@@ -25,10 +26,10 @@ class Workspace:
     def path(self, *names: str) -> str:
         return join_path(self.folder, *names)
 
-    def log_table(self) -> AppendTable:
+    def log_table(self) -> CompactingTable:
         """The trade log that the rebalancing job keeps here."""
         key = ["request_id", "entry_no"]
-        return AppendTable(self.spark, self.path("trade_log"), LOG_SCHEMA, partition_by="reg_date", key=key)
+        return CompactingTable(self.spark, self.path("trade_log"), LOG_SCHEMA, partition_by="reg_date", key=key)
 
     def quarantine(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> None:
         """Set ``rows`` aside for an operator, each row or ``key`` once however often a job runs."""
