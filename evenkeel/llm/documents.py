@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from evenkeel.operators.columns import quoted
 from evenkeel.session import apply_defaults
-from evenkeel.sources.files import is_few_files, join_path
+from evenkeel.sources.files import JSON, is_few_files, join_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 _BYTES_PER_CORE = 16 << 20
@@ -37,6 +38,12 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64(or_empty("text")).alias("text_hash")).alias("row_key")
 
 
+def whole_row_key(docs: DataFrame) -> Column:
+    """``row_key`` with a hash of all other columns, for operators in which one row may not stand in for another."""
+    others = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
+    return row_key().withField("others_hash", F.xxhash64(F.to_json(others, JSON.options))).alias("row_key")
+
+
 def claim(largest: bool = False) -> Column:
     """A row's claim to stand for its copies; the least claim wins.
 
@@ -50,13 +57,13 @@ def claim(largest: bool = False) -> Column:
     ).alias("claim")
 
 
-def fetch_documents(docs: DataFrame, picks: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each row of ``picks``, found by ``row_key`` in one shuffle.
+def fetch_documents(docs: DataFrame, picks: DataFrame, key: Column) -> DataFrame:
+    """One whole row of ``docs`` for each row of ``picks``, whose ``row_key`` is its ``key``, in one shuffle.
 
     Further columns of ``picks`` are added, and replace those of ``docs`` with the same name.
     """
     repeat_no = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    once = docs.select(row_key(), F.struct("*").alias("document")).withColumn("repeat_no", repeat_no)
+    once = docs.select(key, F.struct("*").alias("document")).withColumn("repeat_no", repeat_no)
     found = once.where("repeat_no = 1").join(picks, "row_key")
     return unpack(found, "document", *(name for name in picks.columns if name != "row_key"))
 

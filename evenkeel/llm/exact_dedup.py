@@ -62,7 +62,7 @@ def group_exact_copies(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 4
 
 def drop_exact_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
     """``docs`` with all their columns, and only the row that ``group_exact_copies`` keeps of each text."""
-    return fetch_documents(docs, group_exact_copies(docs, keep).where("kept").select("row_key"))
+    return fetch_documents(docs, group_exact_copies(docs, keep).where("kept").select("row_key"), row_key())
 
 
 def _identity() -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.llm.apportionment import capped_shares, sainte_lague
 from evenkeel.llm.arrays import count_below
-from evenkeel.llm.documents import WORD, fetch_documents, or_empty, row_key
+from evenkeel.llm.documents import WORD, fetch_documents, or_empty, whole_row_key
 from evenkeel.llm.ranks import running_totals, seeded_fraction
 from evenkeel.operators.reuse import checkpoint
 
@@ -60,7 +60,7 @@ def plan_mix(
     if min([budget_share, *weights.values()]) < 0 or min(max_repeats, shards) < 1:
         raise ValueError("the budget and the weights must not be negative, and repeats and shards at least 1")
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long")
-    sizes = checkpoint(docs.select(row_key(), "source", size.alias("size")))
+    sizes = checkpoint(docs.select(whole_row_key(docs), "source", size.alias("size")))
     sources = _per_source(sizes.groupBy("source").agg(F.sum("size").alias("size")))
 
     caps = [max_repeats * row.size for row in sources]
@@ -72,7 +72,7 @@ def plan_mix(
         "quota_source string, target double, shard_ends array<long>",
     )
 
-    shuffled = sizes.withColumn("draw", seeded_fraction(seed, "row_key"))
+    shuffled = sizes.withColumn("draw", seeded_fraction(seed, "row_key.doc_id", "row_key.text_hash"))
     streams = running_totals(shuffled, ["source"], "draw", ["row_key"], amount="size")
     return streams.join(F.broadcast(quotas), F.col("source").eqNullSafe(F.col("quota_source"))).select(
         "row_key.doc_id",
@@ -97,7 +97,7 @@ def mix_documents(docs: DataFrame, weights: Weights, **settings) -> DataFrame:
     """
     copies = F.round(F.try_divide(taken_words(), "size")).cast("int")
     picks = plan_mix(docs, weights, **settings).select(F.explode(F.array_repeat("row_key", copies)).alias("row_key"))
-    return fetch_documents(docs, picks)
+    return fetch_documents(docs, picks, whole_row_key(docs))
 
 
 def _per_source(rows: DataFrame) -> list[Row]:

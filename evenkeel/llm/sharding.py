@@ -8,7 +8,7 @@ stretch of the result has their proportions. Equal stretches become the shards.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.llm.documents import fetch_documents, row_key, unpack
+from evenkeel.llm.documents import fetch_documents, unpack, whole_row_key
 from evenkeel.llm.ranks import running_totals, seeded_fraction
 
 
@@ -40,7 +40,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
 def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 0) -> None:
     """Write ``docs`` as Parquet to a new folder, under ``shard=N``, in files that follow the slots."""
-    places = assign_shards(docs.select("doc_id", "source", row_key()), shards, seed)
-    placed = fetch_documents(docs, places.select("row_key", "shard", "slot"))
+    key = whole_row_key(docs)
+    places = assign_shards(docs.select("doc_id", "source", key), shards, seed)
+    placed = fetch_documents(docs, places.select("row_key", "shard", "slot"), key)
     in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(folder)

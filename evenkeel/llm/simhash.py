@@ -63,4 +63,5 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """``docs`` with all their columns, and only the row that ``group_near_copies`` keeps of each component."""
-    return fetch_documents(docs, group_near_copies(docs, shingle_words, max_distance).where("kept").select("row_key"))
+    kept = group_near_copies(docs, shingle_words, max_distance).where("kept")
+    return fetch_documents(docs, kept.select("row_key"), row_key())

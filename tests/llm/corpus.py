@@ -56,6 +56,12 @@ def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("clash").alias(name) for name in names))
 
 
+def lookalikes(spark: SparkSession) -> DataFrame:
+    """Rows that share their id and text, and differ only in the source or in a further column."""
+    rows = [(None, "two words", source, {"crawl": crawl}) for source in ("a", "b") for crawl in (1, 2)]
+    return spark.createDataFrame(rows, f"{DOCUMENTS}, origin map<string, int>")
+
+
 def odd_documents(spark: SparkSession) -> DataFrame:
     """Nulls in every column, empty and very long texts, repeated rows and ids, and clashing columns."""
     return with_clashes(documents(spark, ODD_ROWS))

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 
 from evenkeel.llm.sharding import assign_shards, write_shards
 from tests.compare import rows_of
-from tests.llm.corpus import ODD_ROWS, documents, odd_documents
+from tests.llm.corpus import ODD_ROWS, documents, lookalikes, odd_documents
 
 SIZES = {"hot": 1000, "warm": 301, None: 50, "rare": 3}
 ROWS = [(7 * n, None, source) for n, source in enumerate(Counter(SIZES).elements())]
@@ -60,3 +60,9 @@ def test_written_shards_hold_every_row_in_slot_order(spark, tmp_path):
     for folder in tmp_path.glob("shards/shard=*"):
         slots = [slot for file in sorted(folder.glob("*.parquet")) for slot in pq.read_table(file)["slot"].to_pylist()]
         assert slots == list(range(len(slots)))
+
+
+def test_rows_with_one_id_and_text_are_each_written_as_they_are(spark, tmp_path):
+    write_shards(lookalikes(spark), str(tmp_path / "shards"), 2)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert rows_of(written, "source", "origin.crawl") == [("a", 1), ("a", 2), ("b", 1), ("b", 2)]
