@@ -39,7 +39,9 @@ _MARKUP = re.compile(
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?=[\s=]|\Z)|aria-hidden=["']?true|display:\s*none""", re.IGNORECASE)
 # Such names tell what an element has or is filed under, not what it is.
-_DESCRIBING = re.compile(r"\S*\b(?:has|with|no|tag|category)-\S*")
+_DESCRIBING = re.compile(r"(?<!\S)\S*?\b(?:has|with|no|tag|category)-\S*")
+_FORM_TAG = re.compile(r"</?form\b", re.IGNORECASE)
+_ARTICLE_TAG = re.compile(r"<(?:article|main)\b", re.IGNORECASE)
 
 
 class Token(NamedTuple):
@@ -100,7 +102,10 @@ def tokenize(page: str) -> list[Token]:
                 close("p")
             if tag in _CLOSED_BY_SIBLING and stack[-1].holder == tag:
                 close(tag)
-            element = _open(tag, markup["attributes"], stack[-1], len(found))
+            if tag == "form" and _encloses_article(page, position):
+                element = stack[-1]._replace(name=tag, holder=tag)
+            else:
+                element = _open(tag, markup["attributes"], stack[-1], len(found))
             if tag not in _VOID and not markup["attributes"].endswith((" /", '"/', "'/")):
                 stack.append(element)
                 open_names[tag] += 1
@@ -110,6 +115,12 @@ def tokenize(page: str) -> list[Token]:
     return _zoned(found)
 
 
+def _encloses_article(page: str, start: int) -> bool:
+    """Whether the form that opens at ``start`` is the kind that some site builders put around a whole page."""
+    end = _FORM_TAG.search(page, start)
+    return _ARTICLE_TAG.search(page, start, end.start() if end else len(page)) is not None
+
+
 def _open(name: str, attributes: str, parent: _Element, number: int) -> _Element:
     if name in ("html", "body"):
         attributes = ""

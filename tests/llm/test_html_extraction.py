@@ -74,6 +74,8 @@ def test_known_texts_teach_a_layout_that_has_no_marks(spark):
         ("<article><p> A&amp;B &lt;p&gt;\n\t&#x1F600; &amp;amp; caf&eacute;</p></article>", "A&B <p> 😀 &amp; café"),
         ("<ARTICLE><P>un<B>believ</B>able <a href=/x/>link</a><BR>next<p>open", "unbelievable link\nnext\nopen"),
         ("<article><p>1 < 2 and 3 > 2</p></b></div><p class=ad>Buy<p>More words here to read on</article>", None),
+        ("<form id=page><nav>Home</nav><article><p>Inside</p></article><footer>Imprint</footer></form>", "Inside"),
+        ("<form><p>Sign up for all our news</p></form><article><p>Beside</p></article>", "Beside"),
         ("plain words only", "plain words only"),
         ("<nav>Home</nav><footer>Imprint</footer>", ""),
         ("<p>seen</p><script>never closed <p>unseen</p>", "seen"),
@@ -90,11 +92,15 @@ def test_tag_soup_gives_tidy_lines(fragments):
     assert all(line == " ".join(line.split()) != "" for line in text.splitlines())
 
 
-@pytest.mark.parametrize("fragment", ["<div>", "<a b='", "</b>", "<", "<p><b>", '<i x="'])
+@pytest.mark.parametrize("fragment", ["<div>", "<a b='", "</b>", "<", "<p><b>", '<i x="', "<form>"])
 def test_hostile_markup_takes_linear_time(fragment):
     ContentWeights().extract(fragment.encode() * 50_000)
 
 
+def test_a_very_long_class_name_takes_linear_time():
+    assert ContentWeights().extract(b"<p class=" + b"x" * 1_000_000 + b">seen") == "seen"
+
+
 def test_odd_rows(spark):
     short = (3, "u", "<article><p>Twice 😀</p></article>")
     rows = [(None, None, None), (1, None, ""), (2, "u", f"<article><p>{LONG_TEXT}</p></article>"), short, short]
