@@ -40,8 +40,18 @@ def row_key() -> Column:
 
 def whole_row_key(docs: DataFrame) -> Column:
     """``row_key`` with a hash of all other columns, for operators in which one row may not stand in for another."""
-    others = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
-    return row_key().withField("others_hash", F.xxhash64(F.to_json(others, JSON.options))).alias("row_key")
+    others = [name for name in docs.columns if name != "text"]
+    return row_key().withField("others_hash", _hash_of(others)).alias("row_key")
+
+
+def hash_if_unnamed(rows: DataFrame) -> Column:
+    """A hash of all columns where the id is null. A draw that includes it spreads such rows over the tasks."""
+    return F.when(F.isnull("doc_id"), _hash_of(rows.columns))
+
+
+def _hash_of(columns: list[str]) -> Column:
+    """The hash goes by way of JSON, since Spark refuses to hash maps and variants."""
+    return F.xxhash64(F.to_json(F.struct(*map(quoted, columns)), JSON.options))
 
 
 def claim(largest: bool = False) -> Column:

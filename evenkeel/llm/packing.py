@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.llm.documents import or_empty, unpack
+from evenkeel.llm.documents import hash_if_unnamed, or_empty, unpack
 from evenkeel.llm.packing_plan import Layout, plan_layouts
 from evenkeel.llm.ranks import running_totals, seeded_fraction
 from evenkeel.llm.tokens import WordwiseEncoder
@@ -54,7 +54,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     Repeated pieces each get a place. Other columns are carried along, except that those named like
     the two new ones are replaced. A length that is null or not from 1 to ``capacity`` raises.
     """
-    draw = seeded_fraction(seed, "doc_id", "piece").alias("draw")
+    draw = seeded_fraction(seed, "doc_id", "piece", hash_if_unnamed(pieces)).alias("draw")
     stored = checkpoint(pieces.select("doc_id", "piece", "length", draw, F.struct("*").alias("row")))
     counts = dict(stored.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in counts:

@@ -8,7 +8,7 @@ stretch of the result has their proportions. Equal stretches become the shards.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.llm.documents import fetch_documents, unpack, whole_row_key
+from evenkeel.llm.documents import fetch_documents, hash_if_unnamed, unpack, whole_row_key
 from evenkeel.llm.ranks import running_totals, seeded_fraction
 
 
@@ -18,13 +18,13 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     Shards differ by one row at most, and slots are gapless from 0. Every column is carried through
     two shuffles, so leave the texts behind, as ``write_shards`` does.
 
-    Null is a source like any other, and the text plays no part. Rows with a null or repeated id
-    each get a slot. Columns named ``shard`` or ``slot`` are replaced. With fewer rows than shards,
-    some shards stay empty; an empty table gives an empty result.
+    Null is a source like any other. Rows are shuffled by their id, or by their content if it is null,
+    and repeated rows each get a slot. Columns named ``shard`` or ``slot`` are replaced. With fewer rows
+    than shards, some shards stay empty; an empty table gives an empty result.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    draw = seeded_fraction(seed, "doc_id").alias("draw")
+    draw = seeded_fraction(seed, "doc_id", hash_if_unnamed(rows)).alias("draw")
     shuffled = rows.select("doc_id", "source", draw, F.struct("*").alias("row"))
     ranked = running_totals(shuffled, ["source"], "draw", ["doc_id"])
 

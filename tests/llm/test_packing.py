@@ -118,6 +118,11 @@ def test_odd_rows(spark, encode):
     assert tokens == sum((Counter({doc_id: len(encode(text)) + 1}) for doc_id, text, _ in ODD_ROWS), Counter())
 
 
+def test_pieces_without_an_id_are_placed_whatever_the_partitions(spark):
+    pieces = spark.range(40).selectExpr("bigint(NULL) AS doc_id", "0 AS piece", "4L AS length", "id AS checksum")
+    assert rows_of(pack_pieces(pieces, 8)) == rows_of(pack_pieces(pieces.repartition(3), 8))
+
+
 def test_an_empty_table(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []), 8, end_id=2), 8).collect() == []
 

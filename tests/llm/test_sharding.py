@@ -45,6 +45,14 @@ def test_one_row_sources_are_spread_over_the_shards(spark):
     assert len(small) == 4 and min(small.values()) > 25
 
 
+def test_rows_without_an_id_are_shuffled_by_the_seed_alone(spark):
+    def placed(partitions, seed):
+        unnamed = documents(spark, [(None, f"text {n}", "web") for n in range(100)], partitions)
+        return rows_of(assign_shards(unnamed, 4, seed))
+
+    assert placed(1, seed=0) == placed(5, seed=0) != placed(1, seed=1)
+
+
 def test_odd_rows_and_more_shards_than_rows(spark):
     docs = odd_documents(spark)
     placed = assign_shards(docs, 24)
