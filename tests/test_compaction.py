@@ -108,9 +108,8 @@ def test_a_row_appended_meanwhile_survives_and_is_merged_next_time(spark, worksp
 def test_a_large_day_of_one_account_ends_as_several_files(spark, workspace):
     log = TradeLog(workspace)
     log.table = replace(log.table, file_bytes=40_000)
-    rows = spark.range(4000).selectExpr(
-        "1L AS account_id", "md5(string(id)) AS run_id", f"TIMESTAMP '{NOW}' AS update_dt", f"DATE '{SINGLE}' AS reg_date"
-    )
+    times = [f"TIMESTAMP '{NOW}' AS update_dt", f"DATE '{SINGLE}' AS reg_date"]
+    rows = spark.range(4000).selectExpr("1L AS account_id", "md5(string(id)) AS run_id", *times)
     for _ in range(2):
         log.table.append(rows)
     day = compact_log(log).first()
