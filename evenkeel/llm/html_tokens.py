@@ -6,8 +6,11 @@ The scan is linear and forgiving: stray end tags are skipped, and elements left
 import html
 import re
 from collections import Counter
+from collections.abc import Container
 from typing import NamedTuple
 
+from evenkeel.llm.html_hints import ARTICLE, MAIN, NO_MARK, read_hints
+
 # Zones. A page can mark its article, which puts the rest outside; furniture is known by its element or class,
 # and is an inset if it stands within the marked article.
 UNMARKED, MARKED, OUTSIDE, FURNITURE, INSET = "unmarked", "marked", "outside", "furniture", "inset"
@@ -15,18 +18,16 @@ UNMARKED, MARKED, OUTSIDE, FURNITURE, INSET = "unmarked", "marked", "outside", "
 # HTML elements, by how they take part in the text.
 _INLINE = frozenset(
     "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr q s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "span strike strong sub sup svg time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 _NOT_SHOWN = "iframe noscript script style template textarea title".split()
-_FURNITURE_ELEMENTS = frozenset("aside button dialog footer form header menu nav select svg".split())
-# Words in a class, id or role that name something other than the article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
-)
+
+# What seems furniture needs so many words of prose to pass for the wrapper of an article.
+_WRAPPED_WORDS = 25
+# A marked element without the headline is a teaser if the unmarked prose is this many times as long.
+_TEASER_RATIO = 4
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
 _MARKUP = re.compile(
@@ -36,10 +37,6 @@ _MARKUP = re.compile(
     r"|[!?/][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_NAMING = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\shidden(?=[\s=]|\Z)|aria-hidden=["']?true|display:\s*none""", re.IGNORECASE)
-# Such names tell what an element has or is filed under, not what it is.
-_DESCRIBING = re.compile(r"(?<!\S)\S*?\b(?:has|with|no|tag|category)-\S*")
 _FORM_TAG = re.compile(r"</?form\b", re.IGNORECASE)
 _ARTICLE_TAG = re.compile(r"<(?:article|main)\b", re.IGNORECASE)
 
@@ -64,9 +61,28 @@ class _Element(NamedTuple):
     furniture: int
     # The strength of the mark that says "this is the article", and the number of the element that has it.
     mark: tuple[int, int]
+    # Where its start tag ends in the page.
+    number: int
+
+
+class _Found(NamedTuple):
+    """A token whose zone is not known yet."""
 
+    name: str
+    element: _Element
+    text: str | None = None
+    words: int = 0
 
-_DOCUMENT = _Element("", "body", 0, (0, 0))
+    @property
+    def is_headline(self) -> bool:
+        return self.name == "h1" and self.words > 0
+
+    @property
+    def prose_words(self) -> int:
+        return 0 if self.name in ("a", "h1") else self.words
+
+
+_DOCUMENT = _Element("", "body", 0, (NO_MARK, 0), 0)
 
 
 def tokenize(page: str) -> list[Token]:
@@ -74,13 +90,22 @@ def tokenize(page: str) -> list[Token]:
 
     Comments and what is never shown are left out, and so are the tags inside a piece of furniture.
     """
-    found: list[tuple[str, _Element, str | None, int]] = []
+    found, parents = _scan(page)
+    if wrappers := _wrappers(found, parents):
+        found, _ = _scan(page, wrappers)
+    return _zoned(found)
+
+
+def _scan(page: str, wrappers: Container[int] = ()) -> tuple[list[_Found], dict[int, int]]:
+    """The tokens, and the parent of each element in page order, both by number."""
+    found: list[_Found] = []
+    parents: dict[int, int] = {}
     stack, open_names = [_DOCUMENT], Counter()
 
     def add_text(raw: str) -> None:
         if raw:
             text = html.unescape(raw)
-            found.append((stack[-1].holder, stack[-1], text, len(text.split())))
+            found.append(_Found(stack[-1].holder, stack[-1], text, len(text.split())))
 
     def close(name: str) -> _Element:
         while (element := stack.pop()).name != name:
@@ -98,21 +123,20 @@ def tokenize(page: str) -> list[Token]:
         if tag.startswith("/"):
             element = close(tag[1:]) if open_names[tag[1:]] else stack[-1]
         else:
-            if open_names["p"] and tag not in _INLINE and tag not in _VOID:
+            if open_names["p"] and not open_names["svg"] and tag not in _INLINE and tag not in _VOID:
                 close("p")
             if tag in _CLOSED_BY_SIBLING and stack[-1].holder == tag:
                 close(tag)
-            if tag == "form" and _encloses_article(page, position):
-                element = stack[-1]._replace(name=tag, holder=tag)
-            else:
-                element = _open(tag, markup["attributes"], stack[-1], len(found))
-            if tag not in _VOID and not markup["attributes"].endswith((" /", '"/', "'/")):
+            wraps = position in wrappers or (tag == "form" and _encloses_article(page, position))
+            element = _open(tag, markup["attributes"], stack[-1], position, wraps)
+            if tag not in _VOID and not f" {markup['attributes']}".endswith((" /", '"/', "'/")):
+                parents[position] = stack[-1].number
                 stack.append(element)
                 open_names[tag] += 1
         if element.furniture <= 1:
-            found.append((tag, element, None, 0))
+            found.append(_Found(tag, element))
     add_text(page[position:])
-    return _zoned(found)
+    return found, parents
 
 
 def _encloses_article(page: str, start: int) -> bool:
@@ -121,30 +145,53 @@ def _encloses_article(page: str, start: int) -> bool:
     return _ARTICLE_TAG.search(page, start, end.start() if end else len(page)) is not None
 
 
-def _open(name: str, attributes: str, parent: _Element, number: int) -> _Element:
-    if name in ("html", "body"):
-        attributes = ""
-    names = " ".join(_NAMING.findall(attributes)).lower()
-    words = re.findall("[a-z]+", _DESCRIBING.sub("", names)) if names else ()
-    strength = 2 if name == "article" or "articlebody" in words else 1 if name == "main" else 0
-    own_heading = name == "header" and parent.mark[0] == 2
-    is_furniture = name in _FURNITURE_ELEMENTS and not own_heading or not _FURNITURE_WORDS.isdisjoint(words)
-    in_furniture = name != "main" and (parent.furniture or is_furniture or _HIDDEN.search(attributes))
+def _open(name: str, attributes: str, parent: _Element, number: int, wraps: bool) -> _Element:
+    hints = read_hints(name, attributes, in_marked=parent.mark[0] != NO_MARK)
+    # In a listing, classes such as "comment" only colour the code.
+    by_name = hints.seems_furniture and not wraps and parent.holder != "pre"
+    in_furniture = hints.mark != MAIN and (parent.furniture or hints.is_furniture or by_name)
     return _Element(
         name,
         name if name == "a" or name not in _INLINE else parent.holder,
         parent.furniture + 1 if in_furniture else 0,
-        (strength, number) if strength > parent.mark[0] else parent.mark,
+        (hints.mark, number) if hints.mark > parent.mark[0] else parent.mark,
+        number,
     )
 
 
-def _zoned(found: list[tuple[str, _Element, str | None, int]]) -> list[Token]:
-    """Of the marked elements, the article is the one with the most words, weighted by the mark's strength."""
-    marked: Counter = Counter()
-    for _, element, _, words in found:
-        if words and element.mark[0] and not element.furniture:
-            marked[element.mark] += words * element.mark[0] ** 2
-    article = max(marked, key=marked.get, default=None)
+def _wrappers(found: list[_Found], parents: dict[int, int]) -> set[int]:
+    """If furniture swallowed every headline and article: the elements with a headline and a third of the prose.
+
+    Their names, such as "content-sidebar", describe the layout of the page.
+    """
+    headed = {token.element.number for token in found if token.element.furniture and token.is_headline}
+    in_the_open = (token for token in found if token.words and not token.element.furniture)
+    if not headed or any(token.is_headline or token.element.mark[0] == ARTICLE for token in in_the_open):
+        return set()
+    prose: Counter = Counter()
+    for token in found:
+        prose[token.element.number] += token.prose_words
+    for number, parent in reversed(parents.items()):
+        prose[parent] += prose[number]
+        if number in headed:
+            headed.add(parent)
+    return {number for number in headed if prose[number] >= max(_WRAPPED_WORDS, prose[_DOCUMENT.number] / 3)}
+
+
+def _article(found: list[_Found]) -> tuple[int, int] | None:
+    """The mark with the most words, weighted by its strength, unless it is a mere teaser."""
+    shown = [token for token in found if token.words and not token.element.furniture]
+    words: Counter = Counter()
+    for token in shown:
+        words[token.element.mark] += token.prose_words if token.element.mark == _DOCUMENT.mark else token.words
+    unmarked_prose = words.pop(_DOCUMENT.mark, 0)
+    article = max(words, key=lambda mark: words[mark] * mark[0] ** 2, default=None)
+    headed = {token.element.mark for token in shown if token.is_headline}
+    return None if headed == {_DOCUMENT.mark} and unmarked_prose > _TEASER_RATIO * words[article] else article
+
+
+def _zoned(found: list[_Found]) -> list[Token]:
+    article = _article(found)
 
     def zone(element: _Element) -> str:
         if element.mark == article:

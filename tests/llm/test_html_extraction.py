@@ -26,6 +26,24 @@ LAYOUTS = {
     "bare": (
         "{head}<table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{menu}</table><div><div>{short}</div></div>"
     ),
+    "wrapped": (
+        "{head}<div class='page sidebar-right'><div class=content-sidebar-wrap><article class='post comments-open'>"
+        "<h1>{title}</h1>{first}{rest}</article><div class=sidebar><p>{long}</p></div></div></div>"
+    ),
+    "page-wide form": "{head}<form>{menu}<div><h1>{title}</h1>{first}{rest}</div><footer>{long}</footer></form>",
+    "roles": (
+        "{head}<div><p>{long}</p></div><div role=main><header><h1>{title}</h1></header>{first}{rest}</div>"
+        "<div role=dialog><p>{long}</p></div>"
+    ),
+    "camel case": (
+        "{head}<div id=header><p>{long}</p></div><div><h1>{title}</h1>{first}<div class=adSlot>{short}</div>{rest}"
+        "</div><div class=readerComments><p>{long}</p></div><div id=sideBar2><p>{long}</p></div>"
+    ),
+    "marked teaser": "{head}<div><h1>{title}</h1>{first}{rest}</div>{menu}<div><article>{short}</article></div>",
+    "headed comments": (
+        "{head}<div><h1>{title}</h1>{first}{rest}</div>"
+        "<div id=comments><h1>{short}</h1><p>{long}</p><p>{long}</p><p>{long}</p><p>{long}</p></div>"
+    ),
 }
 
 
@@ -76,6 +94,14 @@ def test_known_texts_teach_a_layout_that_has_no_marks(spark):
         ("<article><p>1 < 2 and 3 > 2</p></b></div><p class=ad>Buy<p>More words here to read on</article>", None),
         ("<form id=page><nav>Home</nav><article><p>Inside</p></article><footer>Imprint</footer></form>", "Inside"),
         ("<form><p>Sign up for all our news</p></form><article><p>Beside</p></article>", "Beside"),
+        ("<article><p>One<p id=3ad7>Two<p class=css-1ad2f>Three</article>", "One\nTwo\nThree"),
+        ("<article><p>One<h2 id=related-work>Related work</h2><p>Two</article>", "One\nRelated work\nTwo"),
+        ("<article><pre>x = 1 <span class='token comment'># why</span></pre></article>", "x = 1 # why"),
+        ("<article><p>A <a title='a hidden gem of class=ad'>cove</a> nearby</article>", "A cove nearby"),
+        ("<article><p>One<p class='a hidden'>No<p style='DISPLAY : none'>No<p>Two three</article>", "One\nTwo three"),
+        ("<article><svg/><p>After an icon</p></article>", "After an icon"),
+        ("<article><p>Press <svg><path d='M0'/></svg> to play</p></article>", "Press to play"),
+        ("<div class=masthead><h1>Site name</h1><p>Its motto</p></div>", ""),
         ("plain words only", "plain words only"),
         ("<nav>Home</nav><footer>Imprint</footer>", ""),
         ("<p>seen</p><script>never closed <p>unseen</p>", "seen"),
@@ -92,7 +118,9 @@ def test_tag_soup_gives_tidy_lines(fragments):
     assert all(line == " ".join(line.split()) != "" for line in text.splitlines())
 
 
-@pytest.mark.parametrize("fragment", ["<div>", "<a b='", "</b>", "<", "<p><b>", '<i x="', "<form>"])
+@pytest.mark.parametrize(
+    "fragment", ["<div>", "<a b='", "</b>", "<", "<p><b>", '<i x="', "<form>", "<div class=ad><h1>a</h1>b"]
+)
 def test_hostile_markup_takes_linear_time(fragment):
     ContentWeights().extract(fragment.encode() * 50_000)
 
