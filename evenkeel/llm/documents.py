@@ -44,9 +44,9 @@ def whole_row_key(docs: DataFrame) -> Column:
     return row_key().withField("others_hash", _hash_of(others)).alias("row_key")
 
 
-def hash_if_unnamed(rows: DataFrame) -> Column:
+def hash_if_unnamed(rows: DataFrame, id_column: str = "doc_id") -> Column:
     """A hash of all columns where the id is null. A draw that includes it spreads such rows over the tasks."""
-    return F.when(F.isnull("doc_id"), _hash_of(rows.columns))
+    return F.when(F.isnull(id_column), _hash_of(rows.columns))
 
 
 def _hash_of(columns: list[str]) -> Column:
@@ -97,11 +97,15 @@ def per_text(function: Callable[[bytes], object], text: Column | str, return_typ
 
 
 def bounded_sample(rows: DataFrame, key: str, max_rows: int, seed: int = 0) -> DataFrame:
-    """At most ``max_rows`` rows, those whose ``key`` hashes lowest. Only hashes are shuffled."""
-    total = rows.count()
+    """At most ``max_rows`` rows, those whose ``key`` hashes lowest. Only hashes are shuffled.
+
+    A row whose key is null is drawn by its content, which is read only if there are such rows.
+    """
+    total, named = rows.agg(F.count("*"), F.count(key)).first()
     if total <= max_rows:
         return rows
-    draw = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 12)
+    content = [hash_if_unnamed(rows, key)] if named < total else []
+    draw = F.shiftrightunsigned(F.xxhash64(key, *content, F.lit(seed)), 12)
     generous = int(2**52 * min(1.0, 2 * max_rows / total))
     lowest = rows.select(draw.alias("draw")).where(F.col("draw") < generous).orderBy("draw").limit(max_rows + 1)
     found, last = lowest.agg(F.count("*"), F.max("draw")).first()

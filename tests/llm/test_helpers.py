@@ -42,6 +42,14 @@ def test_a_sample_keeps_its_bound_whatever_the_partitions(spark):
     assert bounded_sample(spark.range(100), "id", 100).count() == 100
 
 
+@pytest.mark.parametrize("named", [0, 2500])
+def test_rows_without_a_key_get_their_share_of_a_sample(spark, named):
+    rows = spark.range(5000).selectExpr(f"if(id < {named}, id, NULL) AS key", "string(id) AS text")
+    sample = bounded_sample(rows, "key", 200).collect()
+    assert len(sample) == 200
+    assert sum(row.key is not None for row in sample) == pytest.approx(200 * named / 5000, abs=25)
+
+
 def test_components_of_a_shuffled_path_a_star_and_a_loop(spark):
     path = random.Random(2).sample(range(-30, 30), 60)
     links = [*itertools.pairwise(path), *((500, leaf) for leaf in range(100, 400)), (900, 900), (path[1], path[0])]
