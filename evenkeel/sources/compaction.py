@@ -11,12 +11,14 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row
 from pyspark.sql import functions as F
 
 from evenkeel.functions import named
 from evenkeel.operators.columns import quoted
+from evenkeel.session import default_setting
 from evenkeel.sources import files
 from evenkeel.sources.files import child_names, join_path, no_rows
 from evenkeel.sources.tables import AppendTable, SnapshotTable
@@ -36,9 +38,12 @@ class CompactingTable(AppendTable):
     One compaction may run at a time, beside one appending job. Only the names of files are collected.
     ``stream`` delivers the rows of a merged file once more, and a plain Parquet reader sees them twice
     until the ``superseded_files`` are gone.
+
+    However large the table, a task compares about ``task_rows`` distinct rows, or sorts those of one merged file.
     """
 
     file_bytes: int = 128 << 20
+    task_rows: int = 200_000
     # Part of the name of every file that this object writes, which shows what it may remove.
     _mark: str = field(default_factory=lambda: uuid.uuid4().hex, init=False, repr=False)
 
@@ -80,8 +85,10 @@ class CompactingTable(AppendTable):
         if not changed:
             return
 
-        untidy = self._untidy(changed)
-        merged = self._merge(untidy, order) if untidy else []
+        # A task may buffer its whole split for the shuffle, and rows unpack to some twenty times their stored size.
+        with default_setting(self.spark, "spark.sql.files.maxPartitionBytes", "16m"):
+            untidy = self._untidy(changed)
+            merged = self._merge(untidy, order) if untidy else []
         verdicts = {file.name: verdicts[file.name] for file in listed if file.name in verdicts}
         verdicts |= dict.fromkeys([*_names(changed), *merged], True) | dict.fromkeys(_names(untidy), False)
         self._record.replace(self.spark.createDataFrame(list(verdicts.items()), self._record.schema).coalesce(1))
@@ -109,6 +116,18 @@ class CompactingTable(AppendTable):
         """The rows of just these files, whatever has been appended since they were listed."""
         return super().read().where(_is_among(_names(days)))
 
+    def _shares_of(self, days: FilesByDay) -> DataFrame:
+        """The rows of these files with a task for each ``_share``, in which all copies of a row meet.
+
+        Grouping straight after the scan would hold all rows of a split in memory, however many those are.
+        Grouping these by columns that include ``_share`` needs no further shuffle.
+        """
+        rows = self._rows_of(days)
+        shares = max(math.ceil(rows.count() / self.task_rows), self.spark.sparkContext.defaultParallelism)
+        hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
+        share = F.pmod(F.xxhash64(*hashable), F.lit(shares)).cast("int")
+        return rows.withColumn("_share", share).repartitionById(shares, "_share")
+
     def _files_needed(self, held: list[Row]) -> int:
         return math.ceil(sum(file.length for file in held) / self.file_bytes)
 
@@ -117,21 +136,20 @@ class CompactingTable(AppendTable):
         few_files = {day: held for day, held in days.items() if len(held) <= self._files_needed(held)}
         tidy = set(few_files)
         if few_files:
-            rows = self._rows_of(few_files)
+            rows = self._shares_of(few_files)
             repeats = rows.groupBy(*map(quoted, rows.columns)).agg(*named(_copies="count(*)")).where("_copies > 1")
             tidy -= {day for (day,) in repeats.select(self.partition_by).distinct().collect()}
         return {day: held for day, held in days.items() if day not in tidy}
 
     def _merge(self, days: FilesByDay, order: Sequence[str]) -> list[str]:
         """Put the distinct rows of ``days`` into their partitions, as files that do not count yet, and name these."""
-        rows = _distinct_as_stored(self._rows_of(days))
-        needed = {day: self._files_needed(held) for day, held in days.items()}
-        by_day = ", ".join(f"DATE '{day}', {count}" for day, count in needed.items())
+        rows = _distinct_as_stored(self._shares_of(days)).drop("_share")
+        needed = [self._files_needed(held) for held in days.values()]
         # Rows are dealt out by their whole content, so that no key can make one file outgrow the others.
-        piece = F.pmod(F.xxhash64(F.struct("*").cast("string")), F.expr(f"map({by_day})[{self.partition_by}]"))
-        tasks = min(sum(needed.values()), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        dealt = rows.withColumn("_piece", piece).repartition(max(tasks, *needed.values()), self.partition_by, "_piece")
-        in_order = dealt.drop("_piece").sortWithinPartitions(self.partition_by, *order)
+        piece = F.pmod(F.xxhash64(F.struct("*").cast("string")), self._by_day(days, needed))
+        file_number = (self._by_day(days, accumulate(needed, initial=0)) + piece).cast("int")
+        dealt = rows.withColumn("_file", file_number).repartitionById(sum(needed), "_file")
+        in_order = dealt.drop("_file").sortWithinPartitions(self.partition_by, *order)
 
         aside = join_path(self._record.path, f"merging-{uuid.uuid4().hex}")
         self._marked(self.file_format.writer(in_order)).partitionBy(self.partition_by).save(aside)
@@ -143,6 +161,11 @@ class CompactingTable(AppendTable):
         files.remove_folder(self.spark, aside)
         return merged
 
+    def _by_day(self, days: Iterable[date], numbers: Iterable[int]) -> Column:
+        """For each row, the one of ``numbers`` that stands at the place of its day in ``days``."""
+        pairs = ", ".join(f"DATE '{day}', {number}" for day, number in zip(days, numbers))
+        return F.expr(f"map({pairs})[{self.partition_by}]")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._marked(super()._writer(rows))
 

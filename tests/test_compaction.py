@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from evenkeel.cli import main
 from evenkeel.ledger import gate, runs
@@ -116,6 +117,63 @@ def test_a_large_day_of_one_account_ends_as_several_files(spark, workspace):
     assert (day.rows_before, day.rows_after) == (8000, 4000) and day.files_after > 2
 
 
+def test_no_task_sorts_more_than_one_merged_file(spark, workspace):
+    log = TradeLog(workspace)
+    times = [f"TIMESTAMP '{NOW}' AS update_dt", f"DATE '{SINGLE}' - int(id) AS reg_date"]
+    for _ in range(2):
+        log.table.append(spark.range(30).selectExpr("1L AS account_id", *times))
+    assert rows_of(compact_log(log).drop("reg_date")) == [(True, 2, 1, 2, 1)] * 30
+    # Files that one task wrote have the same name.
+    assert len({file.name for file in stored_files(log)}) == 30
+
+
+@pytest.mark.parametrize("appends", [1, 2])
+def test_rows_are_compared_in_small_shares_however_many_a_file_holds(spark, workspace, monkeypatch, appends):
+    log = TradeLog(workspace)
+    log.table.task_rows = 200
+    times = [f"TIMESTAMP '{NOW}' AS update_dt", f"DATE '{SINGLE}' AS reg_date"]
+    rows = spark.range(4000, numPartitions=1).selectExpr("1L AS account_id", "double(id % 3900) AS weight", *times)
+    for _ in range(appends):
+        log.table.append(rows)
+    shares, group_by = [], type(rows).groupBy
+
+    def measured(method):
+        def call(frame, *keys):
+            shares.extend(task["count"] for task in group_by(frame, F.spark_partition_id()).count().collect())
+            return method(frame, *keys)
+
+        return call
+
+    with monkeypatch.context() as patch:
+        for name in ("groupBy", "dropDuplicates"):
+            patch.setattr(type(rows), name, measured(getattr(type(rows), name)))
+        log.table.compact(F.lit(True))
+    assert max(shares) < 1.5 * log.table.task_rows
+    assert rows_of(log.read().select("weight")) == [(float(weight),) for weight in range(3900)]
+    assert rows_of(log.table.sizes()) == [(SINGLE, 3900, 1)]
+
+
+def test_copies_meet_whatever_the_sign_of_their_zero(spark, workspace):
+    log = TradeLog(workspace)
+    log.table.task_rows = 10
+    times = [f"TIMESTAMP '{NOW}' AS update_dt", f"DATE '{SINGLE}' AS reg_date"]
+    weights = "explode(array(0D, double('-0.0'), double('NaN'), double('NaN'), NULL, NULL)) AS weight"
+    log.table.append(spark.range(20, numPartitions=1).selectExpr("id AS account_id", weights, *times))
+    assert rows_of(compact_log(log)) == [(SINGLE, True, 120, 60, 1, 1)]
+
+
+def test_files_are_merged_from_small_splits_and_the_session_stays_as_it_was(spark, log, monkeypatch):
+    setting, seen, merge = "spark.sql.files.maxPartitionBytes", [], CompactingTable._merge
+
+    def note_then_merge(*arguments):
+        seen.append(spark.conf.get(setting))
+        return merge(*arguments)
+
+    monkeypatch.setattr(CompactingTable, "_merge", note_then_merge)
+    compact_log(log)
+    assert seen == ["16m"] and spark.conf.get(setting, None) is None
+
+
 def test_a_log_without_rows(spark, book, workspace):
     log = TradeLog(workspace)
     assert rows_of(compact_log(log)) == []
