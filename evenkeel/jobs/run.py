@@ -14,7 +14,7 @@ from evenkeel.ledger.gate import DEFAULT_RULE, GateRule
 from evenkeel.ledger.log import TradeLog, markers
 from evenkeel.market.quote_book import QuoteBook
 from evenkeel.operators.pick import latest
-from evenkeel.operators.reuse import checkpoint
+from evenkeel.operators.reuse import checkpoint, checkpoint_partitioned
 from evenkeel.plans.messages import MESSAGE_SCHEMA, Link, manual_plan_messages, run_messages
 from evenkeel.plans.orders import BROKER_REQUEST_SCHEMA, broker_requests
 from evenkeel.plans.rebalancer import Rebalancer
@@ -100,7 +100,8 @@ class RebalanceRun:
         quote_book = None if is_first_pass else QuoteBook(self.landing, self.workspace)
         rebalancer = Rebalancer(self.landing, requests, self.options.policy, quote_book)
         worksheets = rebalancer.keep_worksheets()
-        results = checkpoint(rebalancer.with_closing_cash(rebalancer.results()))
+        # Every side of these joins has at most one row per request and ticker, so none has a hot key.
+        results = checkpoint_partitioned(rebalancer.results())
 
         log = rebalancer.narrowed(self.log.read() if self._has_adopted else self.landing["trade_log"], "account_id")
         if not is_first_pass:
@@ -108,8 +109,9 @@ class RebalanceRun:
         calendar = self.landing["market_calendar"]
         outcomes = checkpoint(decide_outcomes(worksheets, results, calendar, log, self.options.rule))
         running = outcomes.where("outcome IN ('completed', 'tested', 'planned')").select("request_id", "outcome")
-        lines = results.unionByName(rebalancer.plan("is_irp"), allowMissingColumns=True)
-        self.decisions.commit(outcomes, lines.join(running, "request_id"))
+        ordered = rebalancer.with_closing_cash(results).join(running, "request_id")
+        planned = rebalancer.plan("is_irp").join(running, "request_id")
+        self.decisions.commit(outcomes, ordered.unionByName(planned, allowMissingColumns=True))
 
     def quarantine(self, decided: Pass) -> None:
         """Set aside the requests that could not run, with the reason."""

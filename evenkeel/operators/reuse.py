@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.session import shared_folder
+from evenkeel.session import default_setting, shared_folder
 
 BROADCAST_ROWS = 1_000_000
 
@@ -14,6 +14,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_partitioned(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` that keeps the partitioning, so that a later join on the same key does not shuffle the rows.
+
+    Spark records it only for a plan that is not adaptive. So no join in ``rows`` may need a hot key split.
+    """
+    with default_setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return checkpoint(rows)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """A join side of narrow rows: broadcast if its counted size allows, else shuffled."""
     stored = checkpoint(rows)

@@ -54,8 +54,24 @@ def execute_sells(plan: DataFrame, order_capacity: DataFrame, order_responses: D
 
 
 def _with_answers(plan: DataFrame, order_capacity: DataFrame, order_responses: DataFrame) -> DataFrame:
-    return plan.join(ticker_capacity(order_capacity).drop("broker_quantity"), LINE_KEY, "left").join(
-        order_answers(order_responses), LINE_KEY, "left"
+    """Add to each line the broker's answers on its ticker, else nulls.
+
+    The lines are wide, and the steps before and after need them by request. So the answers come to
+    them, as one row per request; a join on the ticker too would shuffle and sort the lines twice more.
+    """
+    answer = "struct(sellable_quantity, calc_price, is_accepted, answer_msg)"
+    answers = (
+        ticker_capacity(order_capacity)
+        .join(order_answers(order_responses), LINE_KEY, "full")
+        .dropna(subset=LINE_KEY)
+        .repartition("request_id")
+        .groupBy("request_id")
+        .agg(*named(answers=f"map_from_entries(collect_list(struct(ticker, {answer})))"))
+    )
+    return (
+        plan.join(answers, "request_id", "left")
+        .select("*", *named(answer="try_element_at(answers, ticker)"))
+        .select(*plan.columns, "answer.*")
     )
 
 

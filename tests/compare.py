@@ -59,6 +59,17 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(result: DataFrame, column: str) -> int:
+    """How many shuffles in the plan of ``result`` move ``column``; stored rows count as a source."""
+    plan = result._jdf.queryExecution().executedPlan()
+    pending, count = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan], 0
+    while pending:
+        node = pending.pop()
+        count += node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+    return count
+
+
 def rows_scanned(result: DataFrame) -> int:
     """Run a plan without shuffles, and count the rows that its scans decode."""
     result.collect()

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from evenkeel.session import build_session
+from evenkeel.session import apply_defaults, build_session
 from evenkeel.sources.workspace import Workspace
 from tests.book import Book
 from tests.odd_data import write_odd_copy
@@ -34,6 +34,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """A session that joins small tables as it would large ones."""
+    session = apply_defaults(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder that holds the sample data sets."""

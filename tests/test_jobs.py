@@ -8,6 +8,7 @@ import pytest
 from evenkeel.cli import main
 from evenkeel.history.queries import top_traded_tickers
 from evenkeel.jobs.action_plans import ActionPlans
+from evenkeel.jobs.decisions import Decisions
 from evenkeel.jobs.queries import live_log_status, order_outbox, pension_plan_publish, rebalance_run, trade_log_append
 from evenkeel.jobs.run import RebalanceRun
 from evenkeel.ledger.log import TradeLog
@@ -16,7 +17,7 @@ from evenkeel.sources.landing import Landing
 from evenkeel.sources.tables import AppendTable, KeyedTable
 from evenkeel.streaming.queries import stream_stale_runs
 from tests.book import DAY, MINUTE, NOW, Book, holding, summary
-from tests.compare import rows_of
+from tests.compare import rows_of, shuffles_of
 
 
 def sound_request(book: Book, request: int, account: int, at=NOW, **flags) -> None:
@@ -249,3 +250,23 @@ def test_a_new_plan_replaces_only_its_own_accounts_lines(spark, book, tmp_path,
     notices = spark.read.json(workspace.path("outbox", "plan_notices")).where("title IS NOT NULL")
     assert rows_of(notices, "request_id", "account_id") == [(1, 3), (2, 4), (3, 3)]
     assert not TradeLog(workspace).table.exists()
+
+
+def test_order_results_are_stored_without_being_shuffled_again(no_broadcasts, book, tmp_path, monkeypatch):
+    sound_request(book, 1, 1)
+    sound_request(book, 2, 1)
+    sound_request(book, 3, 3)
+
+    def inspect(_decisions, _outcomes, lines):
+        assert shuffles_of(lines, "filled_quantity") == 0
+        assert rows_of(lines, "request_id", "ticker", "outcome", "closing_cash") == [
+            (1, "A", "completed", 10_000),
+            (1, "B", "completed", 10_000),
+            (3, "A", "planned", None),
+            (3, "B", "planned", None),
+        ]
+        stop()
+
+    monkeypatch.setattr(Decisions, "commit", inspect)
+    with pytest.raises(InterruptedError):
+        trade_log_append(no_broadcasts, book.land(tmp_path))

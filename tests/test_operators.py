@@ -12,10 +12,10 @@ from evenkeel.operators.columns import evaluate_once, require_columns
 from evenkeel.operators.links import follow_links
 from evenkeel.operators.periods import split_into_periods
 from evenkeel.operators.pick import earliest, latest
-from evenkeel.operators.reuse import broadcast_if_small
+from evenkeel.operators.reuse import broadcast_if_small, checkpoint_partitioned
 from evenkeel.session import apply_defaults
 from tests.book import NOW
-from tests.compare import assert_same_rows, physical_plan, rows_of
+from tests.compare import assert_same_rows, physical_plan, rows_of, shuffles_of
 
 
 def timed_rows(seed: int, count: int) -> list[tuple]:
@@ -157,6 +157,14 @@ def test_only_a_counted_small_side_is_broadcast(spark):
         assert join in physical_plan(spark.range(99).join(broadcast_if_small(spark.range(10), max_rows), "id"))
 
 
+def test_a_partitioned_checkpoint_is_joined_where_it_lies(no_broadcasts):
+    counts = no_broadcasts.range(9).selectExpr("nullif(id % 3, 0) AS key").groupBy("key").count()
+    joined = checkpoint_partitioned(counts).join(no_broadcasts.range(2).selectExpr("id AS key", "id"), "key", "left")
+    assert shuffles_of(joined, "count") == 0
+    assert rows_of(joined) == [(None, 3, None), (1, 3, 1), (2, 3, None)]
+    assert no_broadcasts.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_a_costly_column_is_not_copied_into_filters(spark):
     rows = evaluate_once(spark.range(5), digest="sha2(string(id), 256)").where("digest > '1' AND digest < 'a'")
     assert physical_plan(rows).count("sha2(") == 1

@@ -8,7 +8,7 @@ from evenkeel.plans import rebalancer as rebalancer_module
 from evenkeel.plans.rebalancer import Rebalancer
 from evenkeel.sources.landing import Landing
 from tests.book import DAY, NOW, TICK, Book, holding, summary
-from tests.compare import by_key, physical_plan, rows_of
+from tests.compare import by_key, physical_plan, rows_of, shuffles_of
 
 PLAIN, BUFFERED, MIXED, TRACKED, TESTED, RETIRED, SETTLED, NO_LIMIT, ABSURD = range(1, 10)
 GUARDED = {
@@ -242,3 +242,28 @@ def test_the_notice_on_a_manual_plan(rebalancer):
 def test_a_manual_plan_without_a_required_column_fails_by_name(rebalancer):
     with pytest.raises(ValueError, match="current_pct"):
         reports.with_manual_actions(rebalancer.plan().drop("current_pct"))
+
+
+def test_lines_are_shuffled_once_and_get_only_their_own_answers(no_broadcasts, book, tmp_path):
+    for ticker in "ABCD":
+        book.quote(ticker, 100)
+    for number in (1, 2):
+        portfolio(book, number, dict.fromkeys("ABCD", 0.25), 4000)
+    book.capacity(1, "funded", nrcvb_buy_amt=9000)
+    for request, ticker in [(1, "A"), (1, None), (None, "D")] * 2:
+        book.capacity(request, "buy", ticker, psbl_qty_calc_unpr=100)
+        book.response(request, ticker, "1", "refused")
+        book.response(request, ticker)
+    book.capacity(1, "buy", "B", psbl_qty_calc_unpr=100)
+    book.response(1, "C")
+    rebalancer = Rebalancer(Landing(no_broadcasts, book.land(tmp_path)))
+    rebalancer.keep_worksheets()
+    results = rebalancer.results()
+    assert shuffles_of(results, "target_value") == 1
+    columns = ("request_id", "ticker", "requested_quantity", "is_success", "response_msg", "skipped_reason")
+    assert rows_of(results, *columns) == [
+        (1, "A", 10, True, None, None),
+        (1, "B", 10, None, None, None),
+        *[(1, ticker, 0, None, None, "no_capacity") for ticker in "CD"],
+        *[(2, ticker, 0, None, None, "no_capacity") for ticker in "ABCD"],
+    ]
