@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from evenkeel.broker.answers import HOLDING_ENTRIES, check_calls
-from evenkeel.broker.paging import choose_pages, up_to_last_page
+from evenkeel.broker.paging import PAGE_BLOCK, choose_pages, up_to_last_page
 from evenkeel.functions import first_match, named
 from evenkeel.functions.numbers import decimal_text, integer_or_zero, integer_text
 from evenkeel.functions.payloads import member_records
-from evenkeel.operators.reuse import checkpoint
+from evenkeel.operators.reuse import broadcast_if_small, checkpoint, checkpoint_partitioned
 from evenkeel.operators.scan import with_totals
 
 # Cash today and after one and two days of settlement (D+0, D+1, D+2), all holdings, the total.
@@ -87,12 +87,19 @@ def cash_figures(balance_pages: DataFrame, *phases: str) -> DataFrame:
     )
 
 
-def assemble_balances(pages: DataFrame) -> DataFrame:
+def assemble_balances(pages: DataFrame, few_pages: bool = False) -> DataFrame:
     """One row per request, from the ``chosen_pages`` of one phase.
 
     ``problem`` says why a balance is unusable. Where it is null, ``holdings`` has one element
     per ticker and one for cash, so its length is bounded by the market's listings.
+
+    Balances known to have ``few_pages`` each are moved to their request once, and summed there.
+    Others stay spread over tasks, which takes a shuffle for every step.
     """
+    if few_pages:
+        pages = checkpoint_partitioned(up_to_last_page(pages.repartition("request_id"), ["request_id"]))
+    else:
+        pages = up_to_last_page(pages, ["request_id"])
     faults = {
         **PAGING_FAULTS,
         "bad_field": f"{_BAD_FIELD} IS NOT NULL",
@@ -104,7 +111,7 @@ def assemble_balances(pages: DataFrame) -> DataFrame:
         "'current_quantity', 0D, 'current_price', 0D, 'current_value', double(cash))"
     )
     return (
-        _sum_lots(up_to_last_page(pages, ["request_id"]))
+        _sum_lots(pages)
         .groupBy("request_id")
         .agg(
             *named(
@@ -167,7 +174,13 @@ def _sum_lots(pages: DataFrame) -> DataFrame:
 
 def opening_balances(balance_pages: DataFrame) -> DataFrame:
     """``assemble_balances`` for the balances that were fetched before any order."""
-    return assemble_balances(chosen_pages(balance_pages, "before"))
+    runaway = balance_pages.where(f"phase = 'before' AND page_no NOT BETWEEN 0 AND {PAGE_BLOCK}").select("request_id")
+    if runaway.isEmpty():
+        return assemble_balances(chosen_pages(balance_pages, "before"), few_pages=True)
+    runaway = broadcast_if_small(runaway.distinct())
+    short = chosen_pages(balance_pages.join(runaway, "request_id", "left_anti"), "before")
+    long = chosen_pages(balance_pages.join(runaway, "request_id", "left_semi"), "before")
+    return assemble_balances(short, few_pages=True).union(assemble_balances(long))
 
 
 def balance_lines(balances: DataFrame, *keep: str) -> DataFrame:

@@ -40,12 +40,13 @@ def plan_lines(worksheets: DataFrame) -> DataFrame:
     """
     both_sides = f"""map_zip_with({_by_ticker("targets")}, {_by_ticker("holdings")},
         (ticker, target, held) -> named_struct('target', target, 'held', held))"""
+    spare = "(total_value - buffer_cash)"
+    target_value = f"weight * ({spare} - mod({spare}, 1))"
     sides = {"sell": "is_liquidation OR required_value < 0", "buy": "required_value > 0"}
     shares = "IF(is_liquidation, current_quantity, abs(try_divide(required_value, current_price)))"
     order = "row_number() OVER (PARTITION BY request_id ORDER BY required_value, ticker) - 1"
     return (
         worksheets.where("status = 'ready'")
-        .select("*", *named(spare="total_value - buffer_cash", investable="spare - mod(spare, 1)"))
         .selectExpr("*", f"explode({both_sides}) AS (ticker, line)")
         .where(f"line.target IS NOT NULL OR ticker != '{CASH_TICKER}'")
         .select(
@@ -55,23 +56,26 @@ def plan_lines(worksheets: DataFrame) -> DataFrame:
                 stock_nm="IF(is_liquidation, line.held.stock_nm, line.target.stock_nm)",
                 category_1="line.target.category_1",
                 category_2="line.target.category_2",
-                currency_type="IF(line.held IS NULL, NULL, 'domestic')",
+                is_held="line.held IS NOT NULL",
                 weight="coalesce(line.target.weight, 0)",
                 current_price="coalesce(line.target.current_price, line.held.current_price)",
                 current_quantity="coalesce(line.held.current_quantity, 0)",
                 current_value="coalesce(line.held.current_value, 0)",
+                required_value=f"{target_value} - current_value",
             ),
         )
+        .drop("targets", "holdings", "line", "status", "detail")
+        # What the order does not depend on is derived after it, which keeps the sorted rows narrow.
+        .select("*", *named(plan_order=order))
         .select(
             "*",
             *named(
-                target_value="weight * investable",
-                required_value="target_value - current_value",
+                currency_type="IF(is_held, 'domestic', NULL)",
+                target_value=target_value,
                 required_quantity=whole_part(shares),
                 required_transaction=first_match(sides),
                 current_pct="try_divide(current_value, total_value) * 100",
             ),
         )
-        .drop("targets", "holdings", "line", "spare", "investable", "status", "detail")
-        .select("*", *named(plan_order=order))
+        .drop("is_held")
     )

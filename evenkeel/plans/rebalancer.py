@@ -10,7 +10,7 @@ from evenkeel.accounts.register import DEFAULT_POLICY, Policy, classify_accounts
 from evenkeel.broker.balances import cash_figures, opening_balances
 from evenkeel.functions import named
 from evenkeel.market.quote_book import QuoteBook
-from evenkeel.operators.reuse import BROADCAST_ROWS, checkpoint
+from evenkeel.operators.reuse import BROADCAST_ROWS, checkpoint, checkpoint_partitioned
 from evenkeel.plans.lines import plan_lines
 from evenkeel.plans.orders import execute_plan, execute_sells, preview_plan
 from evenkeel.plans.reports import with_run_totals
@@ -73,7 +73,7 @@ class Rebalancer:
 
     def keep_worksheets(self) -> DataFrame:
         """Compute the worksheets now, for a job that uses them more than once."""
-        self.worksheets = checkpoint(self.worksheets)
+        self.worksheets = checkpoint_partitioned(self.worksheets)
         return self.worksheets
 
     def quarantine_unready(self, workspace: Workspace) -> None:

@@ -1,12 +1,17 @@
-"""Gathering, for each run request, everything that its plan depends on."""
+"""Gathering, for each run request, everything that its plan depends on.
+
+The joins on accounts, sheets and tickers, whose hot keys need splitting, end in checkpoints. What
+follows them goes by request alone, so the worksheets can be stored with that partitioning.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.allocations.sheets import LABEL_COLUMNS, read_sheets
 from evenkeel.functions import first_match, named
-from evenkeel.market.quotes import answered_quotes, with_quote_at
+from evenkeel.market.quotes import QUOTE_ORDER, answered_quotes, with_quote_at
 from evenkeel.operators.asof import join_latest
+from evenkeel.operators.reuse import checkpoint
 
 # Faults in what the owner set up. They stop a request before it starts.
 SETUP_GUARDS = {
@@ -34,8 +39,10 @@ def sheets_in_force(requests: DataFrame, sheets: DataFrame) -> DataFrame:
         at="requested_at",
         order=["saved_at", "sheet_id"],
     )
+    fields = ", ".join(f"line.{name}" for name in ("ticker", "weight", *LABEL_COLUMNS))
+    lines = f"transform(lines, line -> struct({fields}))"
     return chosen.select("request_id", "requested_at", "sheet_id").join(
-        read_sheets(sheets).select("sheet_id", "verdict", "lines"), "sheet_id"
+        read_sheets(sheets).select("sheet_id", "verdict", *named(lines=lines)), "sheet_id"
     )
 
 
@@ -62,11 +69,12 @@ def allocated_prices(requests: DataFrame, sheets: DataFrame, quotes: DataFrame)
 def priced_targets(requests: DataFrame, sheets: DataFrame, quotes: DataFrame) -> DataFrame:
     """One row per request that has a sheet; ``targets`` lists a sound sheet's priced lines."""
     lines = sheets_in_force(requests, sheets).selectExpr(
-        "*", "inline_outer(IF(verdict = 'ok', lines, NULL))"
+        "request_id", "requested_at", "sheet_id", "verdict", "inline_outer(IF(verdict = 'ok', lines, NULL))"
     )
     target = f"struct(ticker, weight, current_price, {', '.join(LABEL_COLUMNS)})"
     return (
-        _with_prices(lines, requests, quotes)
+        checkpoint(_with_prices(lines, requests, quotes).drop("requested_at", *QUOTE_ORDER))
+        .repartition("request_id")
         .groupBy("request_id")
         .agg(
             *named(
@@ -90,10 +98,11 @@ def build_worksheets(
     usable = balances.where("problem IS NULL").select("request_id", "cash", "total_value", "holdings")
     detail = """CASE status WHEN 'bad_sheet' THEN verdict
                             WHEN 'bad_price' THEN array_join(sort_array(unpriced), ',') END"""
+    # Targets and balances grow with the requests, but Spark underrates their arrays and would broadcast them.
     return (
-        requests.join(accounts, "account_id", "left")
-        .join(targets, "request_id", "left")
-        .join(usable, "request_id", "left")
+        checkpoint(requests.join(accounts, "account_id", "left"))
+        .join(targets.hint("merge"), "request_id", "left")
+        .join(usable.hint("merge"), "request_id", "left")
         .select("*", *named(status=first_match(SETUP_GUARDS | ANSWER_GUARDS, "ready"), detail=detail))
         .drop("problem", "is_valid", "verdict", "unpriced")
     )

@@ -5,7 +5,7 @@ import json
 from evenkeel.accounts.register import resolve_policies, with_irp_flag
 from evenkeel.broker import answers, balances, capacity, cash_checks, diagnostics, overseas, queries
 from tests.book import holding, summary
-from tests.compare import by_key, rows_of
+from tests.compare import by_key, rows_of, shuffles_of
 
 
 def test_failed_calls_are_quarantined_once_and_without_payloads(spark, book, tmp_path, workspace):
@@ -235,3 +235,24 @@ def test_an_amount_is_found_at_any_depth(spark, book, tmp_path):
     found = queries.payload_value_hunt(spark, data_dir)
     assert rows_of(found, "json_path", "leaf_text") == [("a" + "[0].b" * 550, " 42"), ("top", "42")]
     assert rows_of(queries.response_guard(spark, data_dir), "verdict") == [("ok",)]
+
+
+def test_only_runaway_balances_are_shuffled_to_be_summed(spark, book):
+    for request in (1, None):
+        for page_no, end in [(None, "D"), (0, "D"), (1, "M"), (2, "D"), (3, "D")]:
+            page = book.page(request, [holding("A", 1, 10)] * 2, summary(5), page_no=page_no, tr_cont=end)
+            book.rows["balance_pages"].append(page)
+    book.page(2, page_no=2)
+    columns = ("request_id", "problem", "total_value")
+    expected = [(None, None, 45), (1, None, 45), (2, "gap", None)]
+    short = balances.opening_balances(book.frame(spark, "balance_pages"))
+    assert shuffles_of(short, "ticker") == 0
+    assert rows_of(short, *columns) == expected
+
+    for page_no in range(1, 601):
+        book.page(3, [holding("A", 1, 10)], page_no=page_no, tr_cont="M" if page_no < 590 else "D")
+    pages = book.frame(spark, "balance_pages")
+    mixed = balances.opening_balances(pages)
+    assert shuffles_of(mixed, "ticker") == 1
+    assert rows_of(mixed, *columns) == [*expected, (3, None, 5900)]
+    assert balances.opening_balances(pages.limit(0)).isEmpty()

@@ -244,7 +244,7 @@ def test_a_manual_plan_without_a_required_column_fails_by_name(rebalancer):
         reports.with_manual_actions(rebalancer.plan().drop("current_pct"))
 
 
-def test_lines_are_shuffled_once_and_get_only_their_own_answers(no_broadcasts, book, tmp_path):
+def test_lines_stay_with_their_worksheet_and_get_only_their_own_answers(no_broadcasts, book, tmp_path):
     for ticker in "ABCD":
         book.quote(ticker, 100)
     for number in (1, 2):
@@ -259,7 +259,7 @@ def test_lines_are_shuffled_once_and_get_only_their_own_answers(no_broadcasts, b
     rebalancer = Rebalancer(Landing(no_broadcasts, book.land(tmp_path)))
     rebalancer.keep_worksheets()
     results = rebalancer.results()
-    assert shuffles_of(results, "target_value") == 1
+    assert shuffles_of(results, "target_value") == 0
     columns = ("request_id", "ticker", "requested_quantity", "is_success", "response_msg", "skipped_reason")
     assert rows_of(results, *columns) == [
         (1, "A", 10, True, None, None),
@@ -267,3 +267,7 @@ def test_lines_are_shuffled_once_and_get_only_their_own_answers(no_broadcasts, b
         *[(1, ticker, 0, None, None, "no_capacity") for ticker in "CD"],
         *[(2, ticker, 0, None, None, "no_capacity") for ticker in "ABCD"],
     ]
+
+
+def test_targets_and_balances_are_not_broadcast_however_small_they_look(rebalancer):
+    assert "Broadcast" not in physical_plan(Rebalancer(rebalancer.landing).worksheets)
