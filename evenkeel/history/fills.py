Filter orders and runs before searching them in unlogged_orders

Symptom: unlogged_orders wrote 413 MB of shuffle and read 436 MB for 32 MB of input, to return 2 % of the orders.
Evidence: In the event log every order and log entry went through the as-of search (127 MB), after whole log rows were shuffled to drop repeats (69 MB), and every run was cut into blocks of time (147 MB).
Fix: Only what can matter is searched. One join with the first and last log entry of each half hour settles most orders, and only runs with an unknown order nearby are cut into blocks. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 821 -> 501 s, shuffle 5.13 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.19 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2750 -> 1188 s, shuffle 32.34 -> 7.66 GB, spill 1.08 -> 0.00 GB, read 2.49 -> 1.19 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 805 -> 503 MB; with hot keys, at 1 GB of input CPU 868 -> 785 s, shuffle 5.91 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.20 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 286 MB.

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 
 from evenkeel.functions import first_match, named
-from evenkeel.functions.clock import plus_minutes
+from evenkeel.functions.clock import MINUTE, plus_minutes
 from evenkeel.functions.numbers import sum_if
-from evenkeel.history.activity import SIDE
 from evenkeel.ledger.gate import DEFAULT_RULE, GateRule
 from evenkeel.market.quotes import usable_quotes, with_quote_at
 from evenkeel.operators.asof import join_next
-from evenkeel.operators.reuse import checkpoint
+from evenkeel.operators.reuse import checkpoint, checkpoint_partitioned
 from evenkeel.operators.scan import min_after, scan_by_time
 from evenkeel.operators.spans import join_covering
 
@@ -93,8 +92,8 @@ def orders_without_log(
 
     An order outside any run was made by hand. One of a run that never finished would be made again by a retry.
     """
-    orders = join_next(order_progress(notices.distinct()), _logged_orders(trades), TRADE_KEY, "placed_at", ["instant"])
-    unknown = checkpoint(orders.where(f"(instant <= {plus_minutes('placed_at', MAX_DELAY_MINUTES)}) IS NOT TRUE"))
+    orders = order_progress(notices.distinct()).select(*ORDER_KEY, "placed_at", "filled_quantity", "order_state")
+    unknown = checkpoint(_not_logged_in_time(orders, _logged_orders(trades)))
     last_instant = f"coalesce(finished_at, timestamp_micros(unix_micros({rule.stale_at('started_at')}) - 1))"
     spans = runs.where("run_id IS NOT NULL").select(
         "account_id", "started_at", "run_id", "finished_at", *named(under_way_until=last_instant)
@@ -110,9 +109,42 @@ def orders_without_log(
     )
 
 
+def _not_logged_in_time(orders: DataFrame, logged: DataFrame) -> DataFrame:
+    """The ``orders`` that no ``logged`` one of their account, ticker and side follows within the delay.
+
+    Time is cut into slots as long as the delay. An order that is followed within its own slot is settled
+    by one plain join. Only the others need a search, and only among the first entries of their next slot.
+    """
+
+    def slot(instant: str) -> str:
+        return f"floor(unix_seconds({instant}) / {MAX_DELAY_MINUTES * MINUTE})"
+
+    slot_key = [*TRADE_KEY, "slot"]
+    slots = checkpoint_partitioned(
+        logged.groupBy(*TRADE_KEY, *named(slot=slot("instant"))).agg(
+            *named(first_logged_at="min(instant)", last_logged_at="max(instant)")
+        )
+    )
+    unsettled = checkpoint(
+        orders.select("*", *named(slot=slot("placed_at")))
+        .join(slots.hint("merge"), slot_key, "left")
+        .where("(placed_at <= last_logged_at) IS NOT TRUE")
+        .select(*orders.columns)
+    )
+    next_slots = unsettled.select(*TRADE_KEY, *named(slot=f"{slot('placed_at')} + 1")).distinct()
+    candidates = slots.join(next_slots, slot_key, "left_semi").select(*TRADE_KEY, "first_logged_at")
+    return (
+        join_next(unsettled, checkpoint(candidates), TRADE_KEY, "placed_at", ["first_logged_at"])
+        .where(f"(first_logged_at <= {plus_minutes('placed_at', MAX_DELAY_MINUTES)}) IS NOT TRUE")
+        .select(*orders.columns)
+    )
+
+
 def _logged_orders(trades: DataFrame) -> DataFrame:
+    # With ``direction`` read only once, Spark spares a min or max over these rows the search for repeated ones.
+    side = "IF(direction = 1, 'buy', 'sell')"
     return trades.where("requested_quantity > 0 AND direction != 0").select(
-        "account_id", "ticker", *named(side=SIDE, instant="update_dt", logged="filled_quantity")
+        "account_id", "ticker", *named(side=side, instant="update_dt", logged="filled_quantity")
     )
 
 

@@ -15,7 +15,8 @@ def join_covering(probes: DataFrame, spans: DataFrame, key: Sequence[str], at: s
     A span reaches from the timestamp ``first`` to ``last``, both included; ties go to the greatest other
     columns. No probe is paired with spans. As in a segment tree, a span is cut into the few aligned blocks
     of 1, 2, 4, ... microseconds that make it up, each block keeps its best span, and a probe reads the one
-    block of each size that it lies in.
+    block of each size that it lies in. Only spans with a probe nearby are cut up: one in a block that the
+    span touches, of the least size that could hold it.
     """
     best = f"struct({', '.join([first, *(name for name in spans.columns if name not in (*key, first))])})"
     bounded = checkpoint(
@@ -23,24 +24,29 @@ def join_covering(probes: DataFrame, spans: DataFrame, key: Sequence[str], at: s
         .where("low < high")
         .select("*", *named(height="int(ceil(log2(high - low)))"))
     )
+    heights = bounded.agg(F.collect_set("height")).first()[0]
+    block_key = [*key, "_level", "_block"]
+    asked = (
+        probes.select(*key, at)
+        .distinct()
+        .selectExpr("*", f"explode(sequence(0, {max(heights, default=0)})) AS _level")
+        .select("*", *named(_block=f"shiftright(unix_micros({at}), _level)"))
+    )
+    touched = "sequence(shiftright(low, height), shiftright(high - 1, height))"
+    nearby = (
+        bounded.selectExpr("*", "height AS _level", f"explode({touched}) AS _block")
+        .join(asked.where(F.col("_level").isin(heights)).select(*block_key).distinct(), block_key, "left_semi")
+        .select(*bounded.columns)
+    )
     # Of the blocks of one size inside a span, only an odd one out at either end is not part of a larger block.
     odd_ends = "array_compact(array(IF(lowest & 1 = 1, lowest, NULL), IF(beyond & 1 = 1, beyond - 1, NULL)))"
     blocks = (
-        bounded.selectExpr("*", "explode(sequence(0, height)) AS _level")
+        nearby.selectExpr("*", "explode(sequence(0, height)) AS _level")
         .select("*", *named(lowest="-shiftright(-low, _level)", beyond="shiftright(high, _level)"))
         .where("lowest < beyond")
         .selectExpr(*key, "_span", "_level", f"explode({odd_ends}) AS _block")
-        .groupBy(*key, "_level", "_block")
-        .agg(*named(_span="max(_span)"))
-    )
-    top_level = bounded.agg(F.max("height")).first()[0] or 0
-    matches = (
-        probes.select(*key, at)
-        .distinct()
-        .selectExpr("*", f"explode(sequence(0, {top_level})) AS _level")
-        .select("*", *named(_block=f"shiftright(unix_micros({at}), _level)"))
-        .join(checkpoint(blocks), [*key, "_level", "_block"])
-        .groupBy(*key, at)
+        .groupBy(*block_key)
         .agg(*named(_span="max(_span)"))
     )
+    matches = asked.join(checkpoint(blocks), block_key).groupBy(*key, at).agg(*named(_span="max(_span)"))
     return probes.join(matches.select(*key, at, "_span.*"), [*key, at], "left")

@@ -4,14 +4,17 @@ import operator
 import random
 from collections import defaultdict
 from functools import reduce
+from unittest.mock import patch
 
 import pytest
 
 from evenkeel import plain_sql
+from evenkeel.history import fills
 from evenkeel.history.queries import account_performance, rebalance_backtest, unlogged_orders
+from evenkeel.operators import spans as spans_module
 from evenkeel.operators.spans import join_covering
 from tests.book import DAY, MINUTE, NOW, TICK
-from tests.compare import assert_same_rows, connect, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, connect, rows_of, shuffles_of
 
 
 def worth(cash: float, held: dict, prices: dict) -> float:
@@ -99,6 +102,44 @@ def test_unlogged_orders_are_told_apart_by_the_run_under_way(spark, book, tmp_pa
     ]
 
 
+def test_only_unsettled_orders_and_nearby_runs_are_searched(spark, book, tmp_path):
+    for day in range(20):
+        at = NOW + day * DAY
+        book.marker(1, str(day), at)
+        book.notice(day, at + MINUTE)
+        book.trade(1, at + 2 * MINUTE, "A", required_transaction="buy", requested_quantity=1)
+    book.notice(20, NOW - MINUTE)
+    book.notice(21, NOW - DAY, fill_quantity=3)
+    book.notice(22, NOW - DAY, ticker=None)
+    book.notice(23, NOW, account_id=None)
+    book.notice(24, None)
+    book.add("trade_log", **book.rows["trade_log"][1] | {"update_dt": None})
+    book.add("trade_log", **book.rows["trade_log"][1] | {"account_id": None})
+    for table in ("trade_log", "fill_notices"):
+        book.rows[table] *= 2
+    with (
+        patch.object(fills, "join_next", wraps=fills.join_next) as search,
+        patch.object(fills, "checkpoint_partitioned", wraps=fills.checkpoint_partitioned) as slots,
+        patch.object(spans_module, "checkpoint", wraps=spans_module.checkpoint) as blocks,
+    ):
+        found = unlogged_orders(spark, book.land(tmp_path))
+    assert rows_of(found, "order_no", "filled_quantity") == [(21, 3), (22, 0), (23, 0), (24, 0)]
+    assert [side.count() for side in search.call_args.args[:2]] == [5, 1]
+    assert shuffles_of(slots.call_args.args[0], "stock_nm") == 0
+    assert blocks.call_args.args[0].isEmpty()
+
+
+def test_the_delay_is_exact_wherever_an_order_lies_in_its_slot(spark, book, tmp_path):
+    half_hour = 30 * MINUTE
+    offsets = [-TICK, 0 * TICK, TICK, 17 * MINUTE, half_hour - TICK, half_hour, half_hour + TICK, 2 * half_hour]
+    for account, (placed, delay) in enumerate((placed, delay) for placed in offsets for delay in offsets):
+        book.notice(1, NOW + placed, account_id=account)
+        for logged_at in (NOW + placed + delay, NOW + placed + 31 * MINUTE):
+            book.trade(account, logged_at, "A", required_transaction="buy", requested_quantity=1)
+    data_dir = book.land(tmp_path)
+    assert assert_matches_sql(unlogged_orders(spark, data_dir), plain_sql.statement("unlogged_orders"), data_dir) == 24
+
+
 def test_a_deposit_is_no_gain(spark, book, tmp_path):
     for day, price in enumerate([100, 200, 100]):
         book.quote("A", price, NOW + day * DAY)
